@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from itertools import count, islice
+from itertools import batched, count
 
-from pyspark.errors import PySparkException, UnknownException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -38,6 +39,9 @@ REFUSED = "refused"
 _ANSWERS_DDL = "sql_text string, row_count bigint, preview string, summary string"
 _FAMILIES_AT_A_TIME = 256
 
+# The SQLSTATE classes for unsupported features, cardinality, bad data, bad syntax, limits and raise_error.
+_STATEMENT_ERROR = re.compile(r"\[([A-Z0-9_.]+)\].*?SQLSTATE: (?:0A|21|22|42|54|P0)", re.DOTALL)
+
 _LITERAL = r"'([^'\\]*+)'"
 _COLUMNS = r"select\s(?:(?!\bfrom\b)[\w\s,*])++from\s++\w++\s++where\s++"
 _TOTALS = r"select\s++(?:(?:count|sum|avg|min|max)\([\w*]++\)(?:\s++as\s++\w++)?[\s,]++)++from\s++\w++\s++where\s++"
@@ -62,9 +66,13 @@ def answer_replies(desk: SqlDesk, replies: DataFrame) -> DataFrame:
     statements = stage(in_families(runnable).sortWithinPartitions("kind", "template"))
 
     folder = scratch_folder(spark, "answers")
-    families = statements.groupBy("kind", "template").agg(F.max("length").alias("longest")).toLocalIterator()
-    while some_families := list(islice(families, _FAMILIES_AT_A_TIME)):
-        map_concurrently(spark, lambda family: _answer_family(desk, statements, family, folder), some_families)
+
+    def answer_family(family: Row) -> None:
+        members = statements.where((F.col("kind") == family.kind) & (F.col("template") == family.template))
+        _answer(desk, members, family, folder)
+
+    for families in batched(statements.select("kind", "template").distinct().toLocalIterator(), _FAMILIES_AT_A_TIME):
+        map_concurrently(spark, answer_family, families)
     answers = spark.read.schema(_ANSWERS_DDL).option("recursiveFileLookup", True).parquet(folder)
 
     is_refused = F.col("verdict") != guard.OK
@@ -107,41 +115,52 @@ def in_families(statements: DataFrame) -> DataFrame:
     )
 
 
-def _answer_family(desk: SqlDesk, statements: DataFrame, family: Row, folder: str) -> None:
-    members = statements.where((F.col("kind") == family.kind) & (F.col("template") == family.template))
+def _answer(desk: SqlDesk, members: DataFrame, family: Row, folder: str) -> None:
+    """Write the answers of some members of a family into a new subfolder of ``folder``."""
     path = files.join(folder, uuid.uuid4().hex)
+    run = {"lookup": _run_lookups, "top_n": _run_top_n, "single": _run_single}[family.kind]
     try:
-        run = {"lookup": _run_lookups, "top_n": _run_top_n, "single": _run_single}[family.kind]
-        _summarise(members, run(desk, members, family)).write.parquet(path)
-    except UnknownException:
-        raise
-    except (PySparkException, guard.RefusedStatementError) as error:
-        if family.kind == "single":
-            reason = error.getCondition() if isinstance(error, PySparkException) else guard.BANNED
-            members.select("sql_text", F.lit(f"Could not run: {reason}.").alias("summary")).write.mode("append").parquet(path)
+        _summarise(members, run(desk, members, family.template)).write.parquet(path)
+    except (guard.RefusedStatementError, PySparkException, Py4JJavaError) as error:
+        fault = _fault_of_statement(error)
+        if fault is None:
+            raise
+        [(first, last)] = members.agg(F.min("statement_id"), F.max("statement_id")).collect()
+        if first == last or isinstance(error, (guard.RefusedStatementError, AnalysisException)):
+            failures = members.select("sql_text", F.lit(f"Could not run: {fault}.").alias("summary"))
+            failures.write.mode("overwrite").parquet(path)
         else:
-            # One member's bad literal must not cost the others their answers.
-            for member in members.select("sql_text").toLocalIterator():
-                alone = members.withColumns({"kind": F.lit("single"), "template": F.col("sql_text")})
-                _answer_family(desk, alone, Row(kind="single", template=member.sql_text), folder)
+            # One member's bad literal must not cost the others their answers, so it is found by halving.
+            in_first_half = F.col("statement_id") <= (first + last) // 2
+            _answer(desk, members.where(in_first_half), family, folder)
+            _answer(desk, members.where(~in_first_half), family, folder)
+
+
+def _fault_of_statement(error: Exception) -> str | None:
+    """What is wrong with the statement, or ``None`` if the cluster or the storage is to blame."""
+    if isinstance(error, guard.RefusedStatementError):
+        return guard.BANNED
+    found = _STATEMENT_ERROR.search(str(error))
+    return found and found.group(1)
 
 
-def _run_single(desk: SqlDesk, members: DataFrame, family: Row) -> DataFrame:
+def _run_single(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
     """Like the other runners, returns ``statement_id``, a ``position`` that orders rows, and the result."""
-    is_ordered = re.search(r"order\s+by", family.template, re.IGNORECASE)
+    is_ordered = re.search(r"order\s+by", template, re.IGNORECASE)
     position = F.monotonically_increasing_id() if is_ordered else F.lit(0)
-    return desk.select(family.template).select(members.select(F.max("statement_id")).scalar(), position, "*")
+    return desk.select(template).select(members.select(F.max("statement_id")).scalar(), position, "*")
 
 
-def _run_top_n(desk: SqlDesk, members: DataFrame, family: Row) -> DataFrame:
-    longest = desk.select(f"{family.template} {family.longest}")
+def _run_top_n(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
+    [(length,)] = members.agg(F.max("length")).collect()
+    longest = desk.select(f"{template} {length}")
     numbered = by_position(longest).coalesce(1).withColumn("position", F.monotonically_increasing_id() + 1)
     wanted = members.select("statement_id", F.explode(F.sequence(F.lit(1), "length")).alias("position"))
     cut = wanted.join(numbered, "position").select("statement_id", "position", *numbered.columns[:-1])
     return cut.toDF("statement_id", "position", *longest.columns)
 
 
-def _run_lookups(desk: SqlDesk, members: DataFrame, family: Row) -> DataFrame:
+def _run_lookups(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
     view = f"asked_{uuid.uuid4().hex}"
     positions = count()
 
@@ -149,7 +168,7 @@ def _run_lookups(desk: SqlDesk, members: DataFrame, family: Row) -> DataFrame:
         value = f"{view}.literal_{next(positions)}"
         return f"CAST({value} AS DATE)" if placeholder.group(1) else value
 
-    correlated = re.sub(r"(?i)(\bdate\s*)?\?", literal, family.template)
+    correlated = re.sub(r"(?i)(\bdate\s*)?\?", literal, template)
     members.select("statement_id", F.explode("literals").alias("literals")).select(
         "statement_id", *[F.col("literals")[i].alias(f"literal_{i}") for i in range(next(positions))]
     ).createTempView(view)

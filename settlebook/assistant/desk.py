@@ -17,15 +17,16 @@ from settlebook.book import Book
 from settlebook.functions.csv_text import format_line
 from settlebook.kpi.tables import KPI_TABLE_DDL
 from settlebook.plans.refresh import compute_kpis, stored_kpis
-from settlebook.schemas import TRADES
+from settlebook.schemas import STAR, TRADES
 from settlebook.sources.scratch import stage
 from settlebook.views import catalog
 
 PREVIEW_ROWS = 30
 RELATIONS = (*catalog.BASE_TABLES, *catalog.VIEWS, *KPI_TABLE_DDL)
 
-# In Spark SQL a plain SELECT can call JVM methods, read files by path and expand environment variables.
-_JVM_CALL = re.compile(r"(reflect|java_method|identifier)\W*\(", re.IGNORECASE)
+# In Spark SQL a plain SELECT can call JVM methods, pipe rows through a command, read files by path
+# and expand environment variables. The first two are refused and the last two switched off.
+_RUNS_CODE = re.compile(r"""(reflect|java_method|identifier)\W*\(|using[^\w(]*r?['"]""", re.IGNORECASE)
 _SWITCHED_OFF = ("spark.sql.runSQLOnFiles", "spark.sql.variable.substitute")
 _SESSION_LOCK = threading.Lock()
 
@@ -58,7 +59,7 @@ class SqlDesk:
     def select(self, statement: str) -> DataFrame:
         """The statement's lazy result. Raises ``RefusedStatementError`` before anything is read."""
         verdict = guard.verdict_of(statement.strip())
-        if verdict == guard.OK and _JVM_CALL.search(statement):
+        if verdict == guard.OK and _RUNS_CODE.search(statement):
             verdict = guard.BANNED
         if verdict != guard.OK:
             raise guard.RefusedStatementError(f"Only a single read-only SELECT may run ({verdict}).")
@@ -70,6 +71,14 @@ class SqlDesk:
             with _confined(self.book.spark):
                 return self.book.spark.sql(statement)
 
+    def describe(self) -> str:
+        """One line per table and view with its columns, for a person or a model that writes SQL."""
+        trades = self.book.trades.select(TRADES.columns)
+        lines = [f"{name} ({columns})" for name, columns in KPI_TABLE_DDL.items()]
+        for name in (*catalog.VIEWS, *(table.name for table in STAR)):
+            lines.append(f"{name} ({', '.join(map(' '.join, catalog.relation(name, self.book, trades).dtypes))})")
+        return "\n".join(lines)
+
     def relation(self, name: str) -> DataFrame:
         """One of the :data:`RELATIONS`."""
         if name not in self._relations:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlebook.assistant import analyses, guard
 from settlebook.assistant.answering import answer_replies
 from settlebook.assistant.desk import SqlDesk
+from settlebook.assistant.language_model import Model, with_model_replies, with_model_summaries
 from settlebook.book import Book
 from settlebook.kpi.tables import DAILY_GRAIN, book_subtotals, kpi_rows, monthly_table
 from settlebook.views.definitions import counterparty_totals
@@ -27,15 +28,26 @@ def assistant_sql_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return guard.with_verdict(Book(spark, data_dir).assistant_replies).select("reply_id", "sql_text", "verdict")
 
 
-def adhoc_sql_answer(spark: SparkSession, data_dir: str, statement: str = FAILURES_BY_NAME_AND_ASSET_CLASS) -> DataFrame:
+def adhoc_sql_answer(
+    spark: SparkSession, data_dir: str, statement: str = FAILURES_BY_NAME_AND_ASSET_CLASS, kpi_dir: str | None = None
+) -> DataFrame:
     """The header and first 30 rows of a guarded SELECT, as CSV lines. ``SqlDesk.ask`` also gives the full result."""
-    return SqlDesk(Book(spark, data_dir)).ask(statement).preview
+    return SqlDesk(Book(spark, data_dir), kpi_dir).ask(statement).preview
 
 
-def assistant_question_answering(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
-    """Every logged question's outcome, and for those whose SQL ran, a preview and summary of the result."""
+def assistant_question_answering(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Every logged question's outcome, and for those whose SQL ran, a preview and summary of the result.
+
+    The SQL is the logged reply. A ``model``, if given, writes it afresh and adds a commentary.
+    """
     book = Book(spark, data_dir)
-    return answer_replies(SqlDesk(book, kpi_dir, reuse=True), book.assistant_replies)
+    desk = SqlDesk(book, kpi_dir, reuse=True)
+    if model is None:
+        return answer_replies(desk, book.assistant_replies)
+    replies = with_model_replies(book.assistant_replies, model, desk.describe())
+    return with_model_summaries(answer_replies(desk, replies), model)
 
 
 def failure_change_drivers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import ratio
 from settlebook.operators.medians import exact_medians
-from settlebook.operators.reshape import drill_down, overall
+from settlebook.operators.reshape import aggregate_levels, overall
 from settlebook.sources.scratch import checkpoint
 
 
@@ -18,11 +18,10 @@ def revenue_by_date_level(daily: DataFrame) -> DataFrame:
     dated = daily.withColumns(
         {"trade_year": F.year("trade_date"), "trade_quarter": F.quarter("trade_date"), "trade_month": F.month("trade_date")}
     )
-    return drill_down(
-        dated,
-        levels={"year": ["trade_year"], "quarter": ["trade_quarter"], "month": ["trade_month"], "day": ["trade_date"]},
-        totals={"revenue_usd": F.sum("total_revenue_usd"), "profit_usd": F.sum("profit_usd")},
-    )
+    hierarchy = ["trade_year", "trade_quarter", "trade_month", "trade_date"]
+    levels = {name: hierarchy[:depth] for depth, name in enumerate(["total", "year", "quarter", "month", "day"])}
+    totals = {"revenue_usd": F.sum("total_revenue_usd"), "profit_usd": F.sum("profit_usd")}
+    return aggregate_levels(dated, "level", levels, totals)
 
 
 def regional_shares(regions: DataFrame) -> DataFrame:
@@ -76,11 +75,8 @@ def mean_employee_sla(productivity: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def trades_by_department_level(productivity: DataFrame) -> DataFrame:
     """Trades handled in total, per department and per employee."""
-    return drill_down(
-        productivity,
-        levels={"department": ["department"], "employee": ["employee_id", "name"]},
-        totals={"trades_handled": F.zeroifnull(F.sum("trades_handled"))},
-    )
+    levels = {"total": [], "department": ["department"], "employee": ["department", "employee_id", "name"]}
+    return aggregate_levels(productivity, "level", levels, {"trades_handled": F.zeroifnull(F.sum("trades_handled"))})
 
 
 def reason_shares(reason_totals: DataFrame) -> DataFrame:

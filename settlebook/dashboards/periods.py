@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_label, month_number
-from settlebook.functions.numbers import money_sum, relative_change
+from settlebook.functions.dates import month_label
+from settlebook.functions.numbers import relative_change
 
 
 def months_earlier(value: str, months: int, by: Sequence[str] = (), month: Column | str = "month") -> Column:
@@ -20,12 +20,12 @@ def months_earlier(value: str, months: int, by: Sequence[str] = (), month: Colum
     return F.max(value).over(Window.partitionBy(*by).orderBy(month).rangeBetween(-months, -months))
 
 
-def monthly_growth(rows: DataFrame, by: Sequence[str], revenue: str = "total_revenue_usd") -> DataFrame:
-    """Per group and month: revenue, year to date, and the month before and a year before with the changes.
+def monthly_growth(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Revenue with its year to date, the month before and the year before, and the changes on those two.
 
-    ``rows`` are dated by ``trade_date``, at any grain. Comparisons that are not selected cost nothing.
+    ``monthly`` has one KPI row per group and ``month`` number. Comparisons that are not selected cost nothing.
     """
-    months = rows.groupBy(*by, month_number("trade_date").alias("month")).agg(money_sum(revenue).alias("revenue_usd"))
+    months = monthly.withColumnRenamed("total_revenue_usd", "revenue_usd")
     this_year = Window.partitionBy(*by, F.floor(F.col("month") / 12)).orderBy("month")
     compared = months.select(
         *by,
@@ -43,8 +43,8 @@ def monthly_growth(rows: DataFrame, by: Sequence[str], revenue: str = "total_rev
     )
 
 
-def daily_year_to_date(rows: DataFrame, by: Sequence[str], revenue: str = "total_revenue_usd") -> DataFrame:
-    """Per group and day: revenue, and its running sum since 1 January."""
-    days = rows.groupBy(*by, "trade_date").agg(money_sum(revenue).alias("revenue_usd"))
+def daily_year_to_date(daily: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Revenue and its running sum since 1 January, from one KPI row per group and ``trade_date``."""
+    days = daily.select(*by, "trade_date", F.col("total_revenue_usd").alias("revenue_usd"))
     this_year = Window.partitionBy(*by, F.year("trade_date")).orderBy("trade_date")
     return days.withColumn("revenue_ytd_usd", F.sum("revenue_usd").over(this_year))

@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 
 from settlebook.book import Book
 from settlebook.dashboards import pages, periods
-from settlebook.dashboards.measures import Slicers, evaluate
+from settlebook.dashboards.measures import Slicers, cross_filter, evaluate
 from settlebook.functions.dates import year_month
 from settlebook.kpi.cleaning import clean_book
-from settlebook.kpi.tables import DAILY_GRAIN, USD_TOTALS, daily_failure_rates, kpi_rows
+from settlebook.kpi.tables import (
+    DAILY_GRAIN,
+    USD_TOTALS,
+    daily_failure_rates,
+    kpi_rows,
+    monthly_table,
+    sources_of,
+    subtotals,
+)
 from settlebook.operators.joins import with_calendar
 from settlebook.operators.ranking import top_rows
 from settlebook.views.definitions import counterparty_totals, employee_productivity, failure_reason_totals
 
-DEFAULT_SLICERS = Slicers(date(2021, 7, 1), date(2022, 6, 30), regions=("APAC", "NA"), calendar_filter="NOT is_holiday")
-
 
 def kpi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven core measures per fiscal quarter and region, with rates weighted by volume."""
@@ -61,8 +67,16 @@ def executive_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sliced_scorecard(spark: SparkSession, data_dir: str, slicers: Slicers = DEFAULT_SLICERS) -> DataFrame:
+def sliced_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = date(2021, 7, 1),
+    end: date | None = date(2022, 6, 30),
+    regions: Sequence[str] | None = ("APAC", "NA"),
+    calendar_filter: str | None = "NOT is_holiday",
+) -> DataFrame:
     """Volume, revenue and success per region and weekday under a selection, which never moves the medians."""
+    slicers = Slicers(start, end, regions, calendar_filter)
     book = Book(spark, data_dir)
     daily = kpi_rows(book, DAILY_GRAIN, ["transaction_count", "total_revenue_usd", "failure_rate_pct"])
     return evaluate(
@@ -74,28 +88,35 @@ def sliced_scorecard(spark: SparkSession, data_dir: str, slicers: Slicers = DEFA
     )
 
 
+def risk_rating_trend(spark: SparkSession, data_dir: str, ratings: Sequence[str] = ("High",)) -> DataFrame:
+    """The monthly KPIs under the risk-rating slicer: only trades with counterparties of those ratings count."""
+    book = Book(spark, data_dir)
+    clean = clean_book(book, ["trade_date", "counterparty_id", *sources_of()], require_rates=False).rows
+    selected = cross_filter(clean, book.counterparties, "counterparty_id", F.col("risk_rating").isin(list(ratings)))
+    return monthly_table(subtotals(selected, ["trade_date"]))
+
+
 def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's monthly revenue against the calendar month before."""
-    growth = periods.monthly_growth(_trade_revenue(spark, data_dir, "region"), ["region"], "revenue_usd")
+    growth = _revenue_growth(spark, data_dir, "region")
     return growth.select("region", "year_month", "revenue_usd", "previous_revenue_usd", "mom_change")
 
 
 def revenue_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily revenue and its running sum for the year."""
-    return periods.daily_year_to_date(_trade_revenue(spark, data_dir, "region"), ["region"], "revenue_usd")
+    return periods.daily_year_to_date(kpi_rows(Book(spark, data_dir), DAILY_GRAIN, ["total_revenue_usd"]), ["region"])
 
 
 def revenue_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per region and asset class against the same month a year earlier."""
-    by = ["region", "asset_class"]
-    growth = periods.monthly_growth(_trade_revenue(spark, data_dir, *by), by, "revenue_usd")
-    return growth.select(*by, "year_month", "revenue_usd", "prior_year_revenue_usd", "yoy_change")
+    growth = _revenue_growth(spark, data_dir, "region", "asset_class")
+    return growth.select("region", "asset_class", "year_month", "revenue_usd", "prior_year_revenue_usd", "yoy_change")
 
 
 def counterparty_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counterparty's monthly revenue, year to date, a year earlier, and change on the month before."""
-    trades = _trade_revenue(spark, data_dir, "counterparty_id").where("counterparty_id IS NOT NULL")
-    return periods.monthly_growth(trades, ["counterparty_id"], "revenue_usd").select(
+    growth = _revenue_growth(spark, data_dir, "counterparty_id").where("counterparty_id IS NOT NULL")
+    return growth.select(
         "counterparty_id", "year_month", "revenue_usd", "revenue_ytd_usd", "prior_year_revenue_usd", "mom_change"
     )
 
@@ -188,5 +209,5 @@ def failure_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.reason_shares(failure_reason_totals(Book(spark, data_dir).trades))
 
 
-def _trade_revenue(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    return clean_book(Book(spark, data_dir), [*by, "trade_date", "revenue_usd"], require_rates=False).rows
+def _revenue_growth(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return periods.monthly_growth(kpi_rows(Book(spark, data_dir), [*by, "month"], ["total_revenue_usd"]), by)

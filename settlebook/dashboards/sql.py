@@ -1,7 +1,15 @@
 """What the dashboard queries return, stated in DuckDB SQL for the tests."""
 
 from settlebook.kpi.sql import DAILY_KPI
-from settlebook.sql_fragments import CLEAN, FAILED, FIRST_DELIVERIES, KPI_RATES, KPI_TRADES, fraction
+from settlebook.sql_fragments import (
+    CLEAN,
+    FAILED,
+    FIRST_DELIVERIES,
+    KPI_RATES,
+    KPI_TOTALS_AND_MEANS,
+    KPI_TRADES,
+    fraction,
+)
 from settlebook.views.sql import VW_EMPLOYEE_PRODUCTIVITY, VW_TOP_COUNTERPARTIES
 
 
@@ -57,6 +65,10 @@ FROM ({DAILY_KPI}) JOIN trade_calendar ON cal_date = trade_date
 WHERE trade_date BETWEEN '2021-07-01' AND '2022-06-30' AND region IN ('APAC', 'NA') AND NOT is_holiday
 GROUP BY 1, 2"""
 
+RISK_RATING_TREND = f"""
+SELECT year_month, {KPI_TOTALS_AND_MEANS}, {KPI_RATES}
+FROM {CLEAN} JOIN counterparties USING (counterparty_id) WHERE risk_rating = 'High' GROUP BY year_month"""
+
 REVENUE_MOM = f"""
 SELECT region, year_month, revenue_usd, previous_revenue_usd, mom_change FROM {_against_earlier_months("region")}"""
 

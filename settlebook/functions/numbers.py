@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(38,2)"
-_EXACT = "decimal(38,4)"
+_SLICE_BITS = 21
 
 
 def as_column(value: Column | str) -> Column:
@@ -33,25 +33,57 @@ def relative_change(current: Column | str, earlier: Column | str) -> Column:
     return ratio(as_column(current) - as_column(earlier), earlier)
 
 
-def quotient_half_up(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """The exact quotient of two decimals or integers, rounded once, with ties away from zero."""
-    return _rounded_quotient(numerator, denominator, places, F.round)
+def mean_half_up(total: Column | str, count: Column | str, places: int) -> Column:
+    """An exact total over a count, to at most two decimals, with ties away from zero."""
+    return F.round(_mean(total, count), places)
 
 
-def quotient_half_even(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """The exact quotient of two decimals or integers, rounded once, with ties to the even digit."""
-    return _rounded_quotient(numerator, denominator, places, F.bround)
+def mean_half_even(total: Column | str, count: Column | str, places: int) -> Column:
+    """An exact total over a count, to at most two decimals, with ties to the even digit."""
+    return F.bround(_mean(total, count), places)
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """A count as a percentage of another, to two decimals, with ties away from zero."""
-    return quotient_half_up(as_column(part) * 100, whole, 2).cast("decimal(5,2)")
+    return mean_half_up(as_column(part) * 100, whole, 2).cast("decimal(5,2)")
+
+
+def quotient_half_up(numerator: Column, denominator: Column, places: int) -> Column:
+    """The exact quotient of two money totals, to at most five decimals, with ties away from zero.
+
+    Dividing such wide decimals rounds at the sixth decimal, and rounding that again can be off by
+    one. Removing the remainder first cuts the quotient off exactly, one digit after ``places``.
+    """
+    shift = 10 ** (places + 1)
+    shifted, divisor = numerator.cast(MONEY_TOTAL) * shift, denominator.cast(MONEY_TOTAL)
+    truncated = F.try_divide(shifted - F.try_mod(shifted, divisor), divisor) / shift
+    return F.round(truncated, places).cast(f"decimal(38,{places})")
+
+
+def usd_cents(amount: Column | str, fx_rate: Column | str) -> Column:
+    """An amount in whole US cents: converted in doubles, rounded half-even, and exact from then on."""
+    return F.rint(as_column(amount).cast("double") * as_column(fx_rate) * 100).cast("bigint")
+
+
+def dollars(cents: Column) -> Column:
+    return cents * Decimal("0.01")
 
 
 def to_usd(amount: Column | str, fx_rate: Column | str) -> Column:
-    """An amount in US dollars: converted in doubles, rounded half-even to cents, and exact from then on."""
-    cents = F.rint(as_column(amount).cast("double") * as_column(fx_rate) * 100).cast("bigint")
-    return (cents * F.lit(Decimal("0.01"))).cast("decimal(20,2)")
+    return dollars(usd_cents(amount, fx_rate)).cast("decimal(20,2)")
+
+
+def wide_sum(whole: Column | str) -> Column:
+    """The sum of 64-bit integers, as a decimal that may exceed 64 bits.
+
+    Three 21-bit slices are summed apart, which is several times faster than summing decimals and
+    has room for four trillion rows in a group.
+    """
+    whole = as_column(whole)
+    base = 2**_SLICE_BITS
+    high = F.sum(F.shiftright(whole, 2 * _SLICE_BITS)).cast("decimal(38,0)")
+    middle = F.sum(F.shiftright(whole, _SLICE_BITS).bitwiseAND(base - 1))
+    return (high * base + middle) * base + F.sum(whole.bitwiseAND(base - 1))
 
 
 def clip(value: Column, low: float | Decimal | None = None, high: float | Decimal | None = None) -> Column:
@@ -61,7 +93,7 @@ def clip(value: Column, low: float | Decimal | None = None, high: float | Decima
     return F.when(value.isNotNull(), bounded)
 
 
-def value_for(key: Column | str, values: Mapping[str, object]) -> Column:
+def value_for(key: Column | str, values: Mapping[str | int, object]) -> Column:
     """Look a key up in a short table of constants or expressions; null if it is not there."""
     result = F.when(F.lit(False), None)
     for name, value in values.items():
@@ -83,18 +115,10 @@ def magnitude_cell(value: Column, cells_per_factor_e: int, exact_below: int = 1)
     return (F.signum(value) * cell).cast("int")
 
 
-def _rounded_quotient(
-    numerator: Column | str, denominator: Column | str, places: int, rounding: Callable[[Column], Column]
-) -> Column:
-    """Spark's decimal division rounds by itself, so rounding its result would round twice.
+def _mean(total: Column | str, count: Column | str) -> Column:
+    """The quotient to 16 decimals, which is enough to round it as if it were exact.
 
-    The remainder is exact. It tells whether the dropped digits are below, at or above one half,
-    and any stand-in on the same side rounds the same way. Inputs may have up to four decimals.
+    With a count below 10^13, a mean is either on a tie or at least 5e-16 away from it. Spark's
+    ``avg`` keeps only four more decimals than its input, and would turn 0.00499975 into 0.01.
     """
-    scaled = as_column(numerator).cast(_EXACT) * 10**places
-    divisor = as_column(denominator).cast(_EXACT)
-    remainder = F.try_mod(scaled, divisor)
-    truncated = F.try_divide(scaled - remainder, divisor)
-    side_of_half = F.signum(F.abs(remainder) * 2 - F.abs(divisor))
-    stand_in = F.signum(scaled) * F.signum(divisor) * (0.5 + side_of_half / 4)
-    return (rounding(truncated + stand_in.cast("decimal(2,2)")) / 10**places).cast(f"decimal(38,{places})")
+    return F.try_divide(as_column(total).cast("decimal(24,2)"), as_column(count).cast("decimal(13,0)"))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
-from settlebook.functions.dates import year_month
-from settlebook.functions.numbers import to_usd
+from settlebook.functions.dates import month_number, year_month
+from settlebook.functions.numbers import dollars, to_usd, usd_cents
 from settlebook.functions.outcomes import is_failed, is_sla_met
 from settlebook.operators.joins import lookup
 from settlebook.operators.medians import Median, exact_medians
@@ -31,18 +31,18 @@ class _Derivation:
     expression: Callable[[], Column]
 
 
-def _usd(amount: str) -> Column:
-    return to_usd(amount, "fx_rate")
+def _converted(amount: str, convert: Callable[[str, str], Column]) -> _Derivation:
+    return _Derivation((amount,), lambda: convert(amount, "fx_rate"))
 
 
-_DERIVATIONS = {
+def _profit_usd() -> Column:
+    return dollars(usd_cents("revenue", "fx_rate") - usd_cents("operational_cost", "fx_rate")).cast("decimal(20,2)")
+
+
+_FOR_READERS = {
     "fx_rate": _Derivation((), lambda: F.col("fx_rate")),
-    "trade_value_usd": _Derivation(("trade_value",), lambda: _usd("trade_value")),
-    "revenue_usd": _Derivation(("revenue",), lambda: _usd("revenue")),
-    "operational_cost_usd": _Derivation(("operational_cost",), lambda: _usd("operational_cost")),
-    "profit_usd": _Derivation(
-        ("revenue", "operational_cost"), lambda: (_usd("revenue") - _usd("operational_cost")).cast("decimal(20,2)")
-    ),
+    **{f"{amount}_usd": _converted(amount, to_usd) for amount in AMOUNTS},
+    "profit_usd": _Derivation(("revenue", "operational_cost"), _profit_usd),
     "settlement_delay_days": _Derivation(
         ("trade_date", "settlement_date"), lambda: F.datediff("settlement_date", "trade_date")
     ),
@@ -51,8 +51,16 @@ _DERIVATIONS = {
     "year_month": _Derivation(("trade_date",), lambda: year_month("trade_date")),
 }
 
+# The same facts as integers, which are cheaper to sum and to group by.
+_FOR_AGGREGATION = {
+    **{f"{amount}_cents": _converted(amount, usd_cents) for amount in AMOUNTS},
+    "month": _Derivation(("trade_date",), lambda: month_number("trade_date")),
+}
+
+_DERIVATIONS = _FOR_READERS | _FOR_AGGREGATION
+
 CARRIED_COLUMNS = tuple(name for name in TRADES.columns if name != "trade_hour")
-DERIVED_COLUMNS = tuple(_DERIVATIONS)
+DERIVED_COLUMNS = tuple(_FOR_READERS)
 CLEAN_COLUMNS = CARRIED_COLUMNS + DERIVED_COLUMNS
 
 

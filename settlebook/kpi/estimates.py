@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import year_month
-from settlebook.operators.reshape import one_row_each
+from settlebook.operators.reshape import aggregate_levels, one_row_each
 from settlebook.schemas import NUMBERS
 
 PROCESSING_QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
@@ -43,17 +43,12 @@ def active_counterparties(trades: DataFrame) -> DataFrame:
     sketches = trades.groupBy("region", F.trunc("trade_date", "month").alias("month")).agg(
         F.count("*").alias("trades"), F.hll_sketch_agg("counterparty_id", _HLL_PRECISION).alias("sketch")
     )
-    grain = F.lit(["region_month", "region", "month", "total"])[F.grouping_id().cast("int")]
-    merged = (
-        sketches.withColumn("year_month", year_month("month"))
-        .cube("region", "year_month")
-        .agg(
-            grain.alias("grain"),
-            F.sum("trades").alias("transaction_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_counterparties"),
-        )
-    )
-    return merged.select("grain", "region", "year_month", "transaction_count", "approx_counterparties")
+    grains = {"region_month": ["region", "year_month"], "region": ["region"], "month": ["year_month"], "total": []}
+    totals = {
+        "transaction_count": F.zeroifnull(F.sum("trades")),
+        "approx_counterparties": F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True)),
+    }
+    return aggregate_levels(sketches.withColumn("year_month", year_month("month")), "grain", grains, totals)
 
 
 def processing_percentiles(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from settlebook.book import Book
 from settlebook.functions.dates import year_month
-from settlebook.functions.numbers import MONEY_TOTAL, quotient_half_even
+from settlebook.functions.numbers import MONEY_TOTAL, dollars, mean_half_even, wide_sum
 from settlebook.functions.outcomes import is_failed
 from settlebook.kpi.cleaning import clean_book
 
@@ -28,24 +28,22 @@ class _Kpi:
 
 
 def _total(source: str) -> _Kpi:
-    return _Kpi(MONEY_TOTAL, (source,), lambda: F.sum(source))
+    return _Kpi(MONEY_TOTAL, (source,), lambda: dollars(F.sum(source)))
 
 
 def _mean(source: str, places: int, factor: int = 1) -> _Kpi:
-    return _Kpi(
-        "double", (source,), lambda: quotient_half_even(F.sum(source) * factor, F.sum(count_of(source)), places)
-    )
+    return _Kpi("double", (source,), lambda: mean_half_even(F.sum(source) * factor, F.sum(count_of(source)), places))
 
 
 _KPIS = {
     "transaction_count": _Kpi("bigint", (), lambda: F.sum("trades")),
-    "total_trade_value_usd": _total("trade_value_usd"),
-    "total_revenue_usd": _total("revenue_usd"),
-    "total_operational_cost_usd": _total("operational_cost_usd"),
+    "total_trade_value_usd": _total("trade_value_cents"),
+    "total_revenue_usd": _total("revenue_cents"),
+    "total_operational_cost_usd": _total("operational_cost_cents"),
     "profit_usd": _Kpi(
         MONEY_TOTAL,
-        ("revenue_usd", "operational_cost_usd"),
-        lambda: F.sum("revenue_usd") - F.sum("operational_cost_usd"),
+        ("revenue_cents", "operational_cost_cents"),
+        lambda: dollars(F.sum("revenue_cents") - F.sum("operational_cost_cents")),
     ),
     "avg_processing_time": _mean("processing_time", 1),
     "avg_settlement_delay_days": _mean("settlement_delay_days", 2),
@@ -86,12 +84,17 @@ def count_of(source: str) -> str:
     return f"{source}_count"
 
 
+def sum_of(source: str) -> Column:
+    """The exact sum of a cleaned column."""
+    return wide_sum(source) if source.endswith("_cents") else F.sum(source)
+
+
 def subtotals(clean: DataFrame, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
     """Per group: ``trades``, and the sum and non-null count of each source of ``kpis``."""
     sources = sources_of(kpis)
     return clean.groupBy(*by).agg(
         F.count("*").alias("trades"),
-        *[F.sum(source).alias(source) for source in sources],
+        *[sum_of(source).alias(source) for source in sources],
         *[F.count(source).alias(count_of(source)) for source in sources],
     )
 

@@ -14,7 +14,7 @@ from settlebook.rules.risk import RISK_FACTORS, STANDARD_RISK_RULE
 from settlebook.sources.scratch import checkpoint, stage
 
 # All are known when a trade is booked. The joint factor lets the rule's factors interact.
-_ATTRIBUTES = (*RISK_FACTORS, "asset_class", "counterparty_type", "region")
+_ATTRIBUTES = (*RISK_FACTORS, "asset_class")
 _FEATURES = (*_ATTRIBUTES, "joint_risk")
 
 # Hashing fixes the model's size, however many spellings the free-text categories have.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from settlebook.concurrency import map_concurrently
@@ -30,10 +30,12 @@ def segment(counterparty_totals: DataFrame, segments: int = 4) -> DataFrame:
             ratio("failed_trades", "total_trades").alias("failure_rate"),
         )
     )
-    if points.isEmpty():
+    scales = _scales(points)
+    if not scales:
         return points.withColumn("segment", F.lit(0))
 
-    scaled = _standardised(points)
+    features = [(F.col(axis) - mean) / deviation for axis, (mean, deviation) in scales.items()]
+    scaled = points.withColumn("features", array_to_vector(F.array(*features)))
     model = _best_fit(scaled, segments)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     in_order = sorted(range(len(centres)), key=centres.__getitem__)
@@ -41,16 +43,12 @@ def segment(counterparty_totals: DataFrame, segments: int = 4) -> DataFrame:
     return model.transform(scaled).select(*points.columns, numbering[F.col("prediction")].alias("segment"))
 
 
-def _standardised(points: DataFrame) -> DataFrame:
-    """Add ``features``: each axis scaled to mean 0 and variance 1, or 0 if it is constant."""
-    [statistics] = points.agg(
-        *[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in _AXES]
+def _scales(points: DataFrame) -> dict[str, Row]:
+    """The mean and standard deviation of each axis that varies. A constant one adds nothing to a distance."""
+    [scales] = points.agg(
+        *[F.when(F.min(axis) < F.max(axis), F.struct(F.avg(axis), F.stddev_pop(axis))) for axis in _AXES]
     ).collect()
-    features = [
-        (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
-        for axis, (mean, deviation, varies) in zip(_AXES, statistics)
-    ]
-    return points.withColumn("features", array_to_vector(F.array(*features)))
+    return {axis: scale for axis, scale in zip(_AXES, scales) if scale is not None}
 
 
 def _best_fit(scaled: DataFrame, segments: int) -> KMeansModel:

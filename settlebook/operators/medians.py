@@ -3,28 +3,27 @@
 Spark's own ``median`` gathers every distinct value in one task. Here each pass counts the values
 into a histogram with a bounded number of cells, finds the cell that holds the middle, and looks
 only inside that cell on the next pass. Small values have a cell each, so minutes and fees need one
-pass and trade values usually two; every further pass narrows the range a thousandfold.
+pass and trade values usually two; every further pass narrows the range a hundred thousand times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Context, Decimal
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import magnitude_cell
 from settlebook.operators.reshape import union_all
 
-_EXACT_BELOW = 2**15
-_CELLS_PER_FACTOR_E = 1024
-_BEYOND_ANY_CELL = 2**30
+_EXACT_BELOW = 2**14
+_CELLS_PER_FACTOR_E = 256
+_CELLS_WITHIN_RANGE = 2**17
+_NULL_CELL = 2**30
 _UNROUNDED = Context(prec=80)
 
-Range = tuple[Decimal, Decimal]
-
 
 @dataclass(frozen=True)
 class Median:
@@ -42,40 +41,28 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], histogram: DataFrame
     maintains the :func:`histogram_of` the rows can pass it in to save the first scan.
     """
     medians = dict.fromkeys(columns, Median())
-    searching: dict[str, Range | None] = dict.fromkeys(columns)
-    while searching:
-        if histogram is None:
-            histogram = histogram_of(histogram_entries(rows, columns, searching))
-        middles = _middle_cells(histogram)
-        histogram, searching = None, {}
-        for middle in middles:
+    if histogram is None and columns:
+        histogram = histogram_of(histogram_entries(rows, columns))
+    while histogram is not None:
+        closer_looks = []
+        for middle in _middle_cells(histogram):
             name = columns[middle.column_no]
             if middle.cells == 1 and middle.low != middle.high:
-                searching[name] = (middle.low, middle.high)
+                cell = _cell_within(F.col(name), middle.low, middle.high)
+                closer_looks.append(_entries(rows, F.lit(middle.column_no), cell, name))
             else:
                 value = _UNROUNDED.divide(_UNROUNDED.add(middle.low, middle.high), 2) if middle.cells else None
                 medians[name] = Median(value, middle.present, middle.missing)
+        histogram = histogram_of(union_all(closer_looks)) if closer_looks else None
     return medians
 
 
-def histogram_entries(
-    rows: DataFrame, columns: Sequence[str], searching: Mapping[str, Range | None] | None = None
-) -> DataFrame:
-    """Each value as a histogram of its own: ``column_no``, ``cell``, ``size``, ``low`` and ``high``.
-
-    ``searching`` limits the columns, and gives the range that each one's cells should resolve.
-    """
-    searching = searching or dict.fromkeys(columns)
-    return union_all(
-        rows.select(
-            F.lit(columns.index(name)).alias("column_no"),
-            _cell(F.col(name), rows.schema[name].dataType.scale, within).alias("cell"),
-            F.lit(1).alias("size"),
-            F.col(name).alias("low"),
-            F.col(name).alias("high"),
-        )
-        for name, within in searching.items()
-    )
+def histogram_entries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value as a histogram of its own: ``column_no``, ``cell``, ``size``, ``low`` and ``high``."""
+    values = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    in_last_digits = F.col("value").cast("double") * 10 ** values.schema["value"].dataType.scale
+    cell = magnitude_cell(F.col("digits"), _CELLS_PER_FACTOR_E, _EXACT_BELOW)
+    return _entries(values.withColumn("digits", in_last_digits), F.col("column_no"), cell, "value")
 
 
 def histogram_of(entries: DataFrame) -> DataFrame:
@@ -85,42 +72,35 @@ def histogram_of(entries: DataFrame) -> DataFrame:
     )
 
 
-def _cell(value: Column, scale: int, within: Range | None) -> Column:
-    def cell_of(offset: Column) -> Column:
-        return magnitude_cell(offset.cast("double") * 10**scale, _CELLS_PER_FACTOR_E, _EXACT_BELOW)
+def _entries(rows: DataFrame, column_no: Column, cell: Column, value: str) -> DataFrame:
+    cell = F.coalesce(cell, F.lit(_NULL_CELL))
+    return rows.select(column_no, cell, F.lit(1), value, value).toDF("column_no", "cell", "size", "low", "high")
+
 
-    missing = F.when(value.isNull(), _BEYOND_ANY_CELL + 1)
-    if within is None:
-        return missing.otherwise(cell_of(value))
-    low, high = map(F.lit, within)
-    outside = missing.when(value < low, -_BEYOND_ANY_CELL).when(value > high, _BEYOND_ANY_CELL)
-    return outside.otherwise(cell_of(value - low))
+def _cell_within(value: Column, low: Decimal, high: Decimal) -> Column:
+    """Cells of equal width from ``low`` to ``high``, and one for everything on either side."""
+    inside = (value - low).cast("double") * (_CELLS_WITHIN_RANGE / float(high - low))
+    return F.when(value < low, -1).when(value > high, _CELLS_WITHIN_RANGE + 1).otherwise(inside.cast("int"))
 
 
 def _middle_cells(histogram: DataFrame) -> list[Row]:
     """One row per column, on the one or two cells that hold its middle values.
 
-    With one cell, ``low`` and ``high`` are its ends. With two, the middle values are the top of the
-    lower cell and the bottom of the upper one, and ``low`` and ``high`` are exactly those.
+    With one cell, ``low`` and ``high`` are its ends. With two, they are the middle values themselves:
+    the bottom of the upper cell and the top of the lower one.
     """
-    whole_column = Window.partitionBy("column_no")
-    values = F.when(F.col("low").isNull(), 0).otherwise(F.col("size"))
-    counted = histogram.withColumns(
-        {
-            "values": values,
-            "through": F.sum(values).over(whole_column.orderBy("cell")),
-            "present": F.sum(values).over(whole_column),
-        }
+    in_order = "PARTITION BY column_no ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    counted = histogram.withColumn("values", F.expr("IF(low IS NULL, 0, size)")).selectExpr(
+        "*",
+        f"sum(values) OVER ({in_order} CURRENT ROW) AS through",
+        f"sum(values) OVER ({in_order} UNBOUNDED FOLLOWING) AS present",
     )
-    holds_middle = F.expr("values > 0 AND 2 * through >= present AND 2 * (through - values) <= present")
-    return (
-        counted.groupBy("column_no")
-        .agg(
-            F.count_if(holds_middle).alias("cells"),
-            F.max(F.when(holds_middle, F.col("low"))).alias("low"),
-            F.min(F.when(holds_middle, F.col("high"))).alias("high"),
-            F.sum("values").alias("present"),
-            F.expr("sum(size - values)").alias("missing"),
-        )
-        .collect()
+    in_the_middle = "FILTER (WHERE values > 0 AND present BETWEEN 2 * (through - values) AND 2 * through)"
+    middles = counted.groupBy("column_no").agg(
+        F.expr(f"count(*) {in_the_middle} AS cells"),
+        F.expr(f"max(low) {in_the_middle} AS low"),
+        F.expr(f"min(high) {in_the_middle} AS high"),
+        F.expr("sum(values) AS present"),
+        F.expr("sum(size - values) AS missing"),
     )
+    return middles.collect()

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.numbers import as_column
+from settlebook.functions.numbers import as_column, value_for
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,26 +25,34 @@ def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column | str]])
     return F.inline(F.array(*rows))
 
 
-def drill_down(rows: DataFrame, levels: Mapping[str, Sequence[str]], totals: Mapping[str, Column]) -> DataFrame:
-    """Aggregate at every level of a hierarchy, and once over everything as the level ``total``.
+def aggregate_levels(
+    rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Aggregate at several grains in one pass. ``levels`` maps each one's name to its grouping columns.
 
-    ``levels`` maps each level's name, from the top down, to the columns that it adds. ``totals``
-    must ignore nulls: an all-null row is added so that the grand total exists even without input.
+    A level without columns has its row even if there is no input. An all-null row is added to that
+    end, so ``totals`` must skip nulls.
     """
-    keys = [column for columns in levels.values() for column in columns]
-    depths = list(accumulate(map(len, levels.values()), initial=0))
-    level = F.lit("total")
-    for name, depth in zip(levels, depths[1:]):
-        level = F.when(F.grouping(keys[depth - 1]) == 0, name).otherwise(level)
-
-    padding = rows.sparkSession.range(1).select(F.lit(False).alias("_real"))
+    keys = list(dict.fromkeys(column for columns in levels.values() for column in columns))
+    names_by_grouping_id = {
+        sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in columns): name
+        for name, columns in levels.items()
+    }
+    padding = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_real"))
     grouped = (
         rows.withColumn("_real", F.lit(True))
         .unionByName(padding, allowMissingColumns=True)
-        .groupingSets([keys[:depth] for depth in depths], *keys)
-        .agg(level.alias("level"), F.max("_real").alias("_real"), *[total.alias(name) for name, total in totals.items()])
+        .groupingSets([list(columns) for columns in levels.values()], *keys)
+        .agg(
+            F.grouping_id().alias("_level"),
+            F.max("_real").alias("_real"),
+            *[total.alias(name) for name, total in totals.items()],
+        )
+    )
+    is_grand_total = F.col("_level") == 2 ** len(keys) - 1
+    return grouped.where(F.col("_real") | is_grand_total).select(
+        value_for("_level", names_by_grouping_id).alias(label), *keys, *totals
     )
-    return grouped.where("_real OR level = 'total'").select("level", *keys, *totals)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -13,11 +13,11 @@ from settlebook.operators.dedupe import first_per_key
 from settlebook.operators.joins import lookup
 from settlebook.operators.reshape import union_all
 from settlebook.quality import records
-from settlebook.schemas import DIMENSIONS, FOREIGN_KEYS, TRADES, Table
+from settlebook.schemas import DIMENSIONS, FOREIGN_KEYS, STAR, TRADES, Table
 from settlebook.sources import files
 from settlebook.sources.csv_files import read_lines
-from settlebook.sources.scratch import checkpoint, stage
-from settlebook.sources.tables import replace_table, table_path
+from settlebook.sources.scratch import stage
+from settlebook.sources.tables import read_table, replace_table, table_path
 
 ORPHAN = "orphan"
 DUPLICATE = "duplicate"
@@ -47,6 +47,15 @@ def load_star(spark: SparkSession, source: str, destination: str, *, strict: boo
     return union_all(reports)
 
 
+def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
+    """The lines that the last load into ``destination`` refused, over all four tables."""
+    folder = files.join(destination, QUARANTINE_FOLDER)
+    return union_all(
+        read_table(spark, folder, table.name, records.QUARANTINE_DDL).select(F.lit(table.name).alias("table_name"), "*")
+        for table in STAR
+    )
+
+
 def _load_table(
     lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str, strict: bool
 ) -> DataFrame:
@@ -72,7 +81,7 @@ def _with_key_faults(judged: DataFrame, key: str, foreign_keys: Mapping[str, Dat
     # An orphan is not loaded and so makes no later line a duplicate: each competes only with itself.
     survivors = first_per_key(candidates, [key, F.when(F.col("is_orphan"), F.col("line_id"))], "line_id")
     key_fault = F.when(F.col("is_orphan"), ORPHAN).when(F.isnull("is_orphan"), DUPLICATE)
-    return judged.join(checkpoint(survivors.select("line_id", "is_orphan")), "line_id", "left").withColumn(
+    return judged.join(stage(survivors.select("line_id", "is_orphan")), "line_id", "left").withColumn(
         "fault", F.coalesce("fault", key_fault)
     )
 

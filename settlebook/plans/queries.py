@@ -6,13 +6,15 @@ removed when the application exits.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.book import Book
 from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.daily_run import run_daily
 from settlebook.plans.export import export_star
-from settlebook.plans.load import load_star
+from settlebook.plans.load import load_star, read_quarantine
 from settlebook.plans.refresh import compute_kpis, publish_kpis, refresh_kpis
 from settlebook.quality import records
 from settlebook.schemas import TRADES
@@ -31,19 +33,38 @@ def star_load(spark: SparkSession, data_dir: str, destination: str | None = None
     return load_star(spark, data_dir, destination or scratch_folder(spark, "star"), strict=strict)
 
 
+def star_load_quarantine(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Load the CSV input, and list each refused line with its file, position and fault, to be mended and resent."""
+    destination = destination or scratch_folder(spark, "star")
+    load_star(spark, data_dir, destination)
+    return read_quarantine(spark, destination)
+
+
 def star_csv_export(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the star's four tables as CSV, and return the trades as read back from the files."""
     return export_star(Book(spark, data_dir), destination or scratch_folder(spark, "export"))[TRADES.name]
 
 
+def star_csv_reload(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Export a book as CSV files and load them, to show how much of it a new warehouse would accept."""
+    exported = scratch_folder(spark, "export")
+    export_star(Book(spark, data_dir), exported)
+    return star_load(spark, exported, destination)
+
+
 def kpi_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the three KPI tables, and return each one's row count and sums as written."""
     return refresh_kpis(spark, data_dir, destination or scratch_folder(spark, "kpi")).control_totals()
 
 
-def kpi_database_publish(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Replace the KPI tables in a database, by default an embedded one, and read ``monthly_kpi`` back."""
-    database = database or Database.embedded(spark)
+def kpi_database_publish(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace the KPI tables in the database at a JDBC ``url``, and read ``monthly_kpi`` back.
+
+    Without a URL this is a trial run against an embedded database, which works in local mode only.
+    """
+    database = Database(url, properties or {}) if url else Database.embedded(spark)
     return publish_kpis(spark, compute_kpis(Book(spark, data_dir)).tables, database)["monthly_kpi"]
 
 

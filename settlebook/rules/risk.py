@@ -46,11 +46,11 @@ STANDARD_RISK_RULE = RiskRule()
 def with_risk_factors(
     trades: DataFrame, counterparties: DataFrame, calendar: DataFrame, rule: RiskRule = STANDARD_RISK_RULE
 ) -> DataFrame:
-    """The trades of known counterparties, with the :data:`RISK_FACTORS` and ``counterparty_type``.
+    """The trades of known counterparties, with the :data:`RISK_FACTORS`.
 
     A trade dated before its counterparty's onboarding counts as new.
     """
-    attributes = counterparties.selectExpr("counterparty_id", "risk_rating", "onboard_date", "type AS counterparty_type")
+    attributes = counterparties.select("counterparty_id", "risk_rating", "onboard_date")
     near = days_near_holidays(calendar, rule.holiday_reach_days).withColumn("near_holiday", F.lit(True))
     joined = lookup(trades, attributes, "counterparty_id").join(
         calendar_days(near, "settlement_date", "near_holiday"), "settlement_date", "left"

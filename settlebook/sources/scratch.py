@@ -19,7 +19,9 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute a large frame once, as Parquet, so that later passes read only the columns they need."""
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(path)
+    # Amounts seldom repeat, so trying to build dictionaries for them only slows the write.
+    amounts = [name for name, kind in rows.dtypes if kind.startswith("decimal(18")]
+    rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in amounts}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.concurrency import map_concurrently
-from settlebook.functions.numbers import to_usd
+from settlebook.functions.numbers import usd_cents
 from settlebook.kpi import cleaning
-from settlebook.kpi.tables import DAILY_GRAIN, count_of, kpi_tables, sources_of
+from settlebook.kpi.tables import DAILY_GRAIN, count_of, kpi_tables, sources_of, sum_of
 from settlebook.operators.joins import calendar_days, in_calendar
 from settlebook.operators.medians import Median, exact_medians, histogram_entries
 from settlebook.plans.refresh import store_kpis
@@ -23,7 +23,7 @@ from settlebook.schemas import AMOUNTS, DELIVERIES_DDL, NUMBERS
 from settlebook.sources import files
 from settlebook.sources.scratch import checkpoint
 from settlebook.streaming.facts import FirstDeliveries
-from settlebook.streaming.totals import MAX, MIN, SUM, RunningTotals
+from settlebook.streaming.totals import MAX, MIN, SUM, Fold, RunningTotals
 
 
 class IncrementalKpis:
@@ -39,7 +39,7 @@ class IncrementalKpis:
         def running(name: str, *definition) -> RunningTotals:
             return RunningTotals(self._facts.table, files.join(destination, "totals", name), *definition)
 
-        booked_sums = dict.fromkeys([*sources_of(), *map(count_of, sources_of())], SUM)
+        booked_sums = dict.fromkeys([*sources_of(), *map(count_of, sources_of())], Fold(sum_of, SUM.combine))
         self._booked = running("booked", [*DAILY_GRAIN, "currency"], self._booked_values, {**booked_sums, "fx_rate": MAX})
         self._dealings = running(
             "dealings", ["counterparty_id", "region"], lambda trades: trades.where("counterparty_id IS NOT NULL"), {}
@@ -96,7 +96,8 @@ def _with_gaps_filled(booked: DataFrame, medians: Mapping[str, Median]) -> DataF
         if median.value is None:
             continue
         fill = cleaning.fill_value(name, median)
-        source, per_gap = (f"{name}_usd", to_usd(fill, "fx_rate")) if name in AMOUNTS else (name, fill)
-        filled[source] = F.zeroifnull(source) + per_gap * (F.col("trades") - F.col(count_of(source)))
+        source, per_gap = (f"{name}_cents", usd_cents(fill, "fx_rate")) if name in AMOUNTS else (name, fill)
+        gaps = (F.col("trades") - F.col(count_of(source))).cast("decimal(18,0)")
+        filled[source] = F.zeroifnull(source) + per_gap * gaps
         filled[count_of(source)] = F.col("trades")
     return booked.withColumns(filled)

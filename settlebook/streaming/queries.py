@@ -1,7 +1,8 @@
 """The incremental jobs, each run until it has caught up with ``data_dir``, returning its stored table.
 
 Calling one again with the same ``destination`` resumes it: only new files are read, and after a stop
-nothing is lost or counted twice. Without a destination it starts afresh in a scratch folder.
+nothing is lost or counted twice. Without a destination it starts afresh in a scratch folder. Given a
+``poll_interval`` such as ``1 minute``, a job keeps watching for files instead of returning.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from settlebook.streaming.runner import feed, landed_deliveries
 
 
 def trade_ingest_stream(
-    spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    files_per_batch: int | None = None,
+    poll_interval: str | None = None,
 ) -> DataFrame:
     """Merge streamed deliveries into a fact table that holds each trade once, as first delivered."""
     facts = FirstDeliveries(spark, destination or scratch_folder(spark, "ingest"))
-    feed(landed_deliveries(spark, data_dir, files_per_batch), facts)
+    feed(landed_deliveries(spark, data_dir, files_per_batch), facts, poll_interval)
     return facts.read()
 
 
@@ -46,27 +51,39 @@ def kpi_refresh_incremental(
 
 
 def settlement_monitor_stream(
-    spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    files_per_batch: int | None = None,
+    poll_interval: str | None = None,
 ) -> DataFrame:
     """Keep hourly counts of trades, failures and service-level breaches per region."""
     monitor = SettlementMonitor(spark, destination or scratch_folder(spark, "monitor"))
-    feed(landed_deliveries(spark, data_dir, files_per_batch), monitor)
+    feed(landed_deliveries(spark, data_dir, files_per_batch), monitor, poll_interval)
     return monitor.read()
 
 
 def counterparty_scorecard_stream(
-    spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    files_per_batch: int | None = None,
+    poll_interval: str | None = None,
 ) -> DataFrame:
     """Keep each known counterparty's trades, failures, revenue and latest dates current."""
     scorecard = CounterpartyScorecard(spark, destination or scratch_folder(spark, "scorecard"))
-    feed(landed_deliveries(spark, data_dir, files_per_batch), scorecard)
+    feed(landed_deliveries(spark, data_dir, files_per_batch), scorecard, poll_interval)
     return scorecard.read(Book(spark, data_dir).counterparties)
 
 
 def trade_csv_stream_load(
-    spark: SparkSession, data_dir: str, destination: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    files_per_batch: int | None = None,
+    poll_interval: str | None = None,
 ) -> DataFrame:
     """Load trade CSV files as they land, quarantining bad lines, and reconcile each file's record count."""
     load = CsvLoad(spark, destination or scratch_folder(spark, "csv-load"))
-    feed(landed_trade_lines(spark, data_dir, files_per_batch), load)
+    feed(landed_trade_lines(spark, data_dir, files_per_batch), load, poll_interval)
     return load.reconciliation()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.numbers import money_sum, percentage, quotient_half_up, to_usd
+from settlebook.functions.numbers import mean_half_up, money_sum, percentage, quotient_half_up, to_usd
 from settlebook.functions.outcomes import is_failed, is_settled, is_sla_met
 from settlebook.operators.joins import lookup, with_calendar
 from settlebook.operators.ranking import with_descending_rank
@@ -141,11 +141,11 @@ def _dated(days: DataFrame, calendar: DataFrame, *attributes: str) -> DataFrame:
 
 
 def _mean_amount(amount: str) -> Column:
-    return quotient_half_up(F.sum(amount), F.count(amount), 2).cast("decimal(18,2)")
+    return mean_half_up(F.sum(amount), F.count(amount), 2).cast("decimal(18,2)")
 
 
 def _mean_minutes() -> Column:
-    return quotient_half_up(F.sum("processing_time"), F.count("processing_time"), 1).cast("decimal(6,1)")
+    return mean_half_up(F.sum("processing_time"), F.count("processing_time"), 1).cast("decimal(6,1)")
 
 
 def _share(condition: Column) -> Column:

@@ -1,6 +1,6 @@
 """The analytics views and trade lists of the book in ``data_dir``.
 
-All count each trade once, as first delivered, and leave amounts in their own currencies.
+All count each trade once, as first delivered. Amounts stay in their own currencies unless stated.
 """
 
 from __future__ import annotations
@@ -38,6 +38,12 @@ def vw_revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.revenue_trends(book.trades, book.calendar)
 
 
+def revenue_trends_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue view with amounts restated in USD, so that its totals can be compared and added up."""
+    book = Book(spark, data_dir)
+    return definitions.revenue_trends(definitions.in_usd(book.trades, book.fx_rates), book.calendar)
+
+
 def vw_top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue, processing time and failures of every trading counterparty, ranked by revenue."""
     book = Book(spark, data_dir)

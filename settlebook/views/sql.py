@@ -1,7 +1,7 @@
 """What the views and trade lists return, stated in DuckDB SQL for the tests."""
 
 from settlebook.schemas import TRADES
-from settlebook.sql_fragments import FAILED, FIRST_DELIVERIES, SLA_MET, count_where, half_up
+from settlebook.sql_fragments import FAILED, FIRST_DELIVERIES, SLA_MET, count_where, half_up, usd
 
 
 def mean_amount(name: str) -> str:
@@ -12,6 +12,14 @@ def percent(part: str, whole: str = "count(*)") -> str:
     return half_up(f"100 * {part}", whole, 2) + "::DECIMAL(5,2)"
 
 
+def _revenue_trends(trades: str) -> str:
+    return f"""
+SELECT trade_date, fiscal_quarter, fiscal_year, region, asset_class, count(*) AS transaction_count,
+    sum(revenue) AS total_revenue, sum(operational_cost) AS total_operational_cost,
+    sum(revenue::DECIMAL(20,2) - operational_cost) AS net_profit
+FROM {trades} JOIN trade_calendar ON cal_date = trade_date GROUP BY ALL"""
+
+
 _MEAN_MINUTES = half_up("sum(processing_time)", "count(processing_time)", 1) + "::DECIMAL(6,1) AS avg_processing_time"
 _SETTLED = count_where("status = 'Settled'")
 
@@ -31,11 +39,13 @@ SELECT region, failure_reason, count(*) AS failed_trade_count,
     {percent("count(*)", "sum(count(*)) OVER (PARTITION BY region)")} AS pct_of_region_failures
 FROM {FIRST_DELIVERIES} WHERE status = 'Failed' GROUP BY region, failure_reason"""
 
-VW_REVENUE_TRENDS = f"""
-SELECT trade_date, fiscal_quarter, fiscal_year, region, asset_class, count(*) AS transaction_count,
-    sum(revenue) AS total_revenue, sum(operational_cost) AS total_operational_cost,
-    sum(revenue::DECIMAL(20,2) - operational_cost) AS net_profit
-FROM {FIRST_DELIVERIES} JOIN trade_calendar ON cal_date = trade_date GROUP BY ALL"""
+VW_REVENUE_TRENDS = _revenue_trends(FIRST_DELIVERIES)
+
+REVENUE_TRENDS_USD = _revenue_trends(
+    f"""(
+SELECT * REPLACE ({usd("revenue")} AS revenue, {usd("operational_cost")} AS operational_cost)
+FROM {FIRST_DELIVERIES} JOIN fx_rates USING (currency))"""
+)
 
 VW_TOP_COUNTERPARTIES = f"""
 SELECT *, rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS revenue_rank
