@@ -3,7 +3,8 @@ import os
 import pytest
 
 from settlebook import get_session
-from tests import awkward
+from settlebook.schemas import NUMBERS
+from tests import awkward, books
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -41,3 +42,31 @@ def large_book(data_root):
 @pytest.fixture(scope="session")
 def awkward_book(tmp_path_factory):
     return awkward.write(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_book(tmp_path_factory):
+    return books.write_book(tmp_path_factory.mktemp("empty"), **dict.fromkeys(books.TABLES, []))
+
+
+@pytest.fixture(scope="session")
+def worked_book(tmp_path_factory):
+    """Six deliveries whose figures are easy to work out by hand. The last one repeats the first trade."""
+    columns = ("trade_date", "settlement_date", "counterparty_id", "region", "currency", *NUMBERS, "status", "sla_met")
+    deliveries = [
+        ("TX1", "2024-07-01", "2024-07-03", "CP1", "NA", "USD", 100000, 80, 23, 30.0, "Settled", True),
+        ("TX2", "2024-07-01", "2024-07-03", "CP1", "NA", "CAD", 200000, 30, 62, 60.0, "Failed", False),
+        ("TX3", "2024-07-02", "2024-07-04", "CP2", "EMEA", "EUR", 50000, None, 19, 30.1, "Settled", False),
+        ("TX4", "2024-07-05", "2024-07-09", "CP3", "APAC", "JPY", 1000000, 1200, 95, 28.0, "Settled", True),
+        ("TX5", "2024-09-05", "2024-09-09", "CP2", "EMEA", "GBP", 62500, 50, 20, None, "Settled", True),
+        ("TX1", "2024-07-01", "2024-07-03", "CP1", "NA", "USD", 100000, 999, 23, 30.0, "Settled", True),
+    ]
+    return books.write_book(
+        tmp_path_factory.mktemp("worked"),
+        trades=[books.trade(name, seq, **dict(zip(columns, row))) for seq, (name, *row) in enumerate(deliveries)],
+        counterparties=[
+            books.counterparty("CP1", "Low", "2024-04-02"),
+            books.counterparty("CP2", "High", "2024-04-04"),
+            books.counterparty("CP3", "Medium", "2024-08-01"),
+        ],
+    )

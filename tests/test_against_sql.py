@@ -2,17 +2,21 @@
 
 import pytest
 
-from tests import books
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
+from tests.sessions import AS_IF_HUGE, plan_of, with_settings
 
 
-@pytest.fixture(scope="module")
-def empty_book(tmp_path_factory):
-    return books.write_book(tmp_path_factory.mktemp("empty"), **dict.fromkeys(books.TABLES, []))
-
-
-@pytest.mark.parametrize("book", ["medium_book", "awkward_book", "empty_book"])
+@pytest.mark.parametrize("book", ["medium_book", "empty_book"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(spark, request, name, book):
     folder = request.getfixturevalue(book)
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_odd_rows_under_the_plans_of_a_huge_book_in_another_time_zone(spark, awkward_book, name):
+    with with_settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Santiago"}):
+        result = QUERIES[name](spark, awkward_book)
+        plan = plan_of(result)
+        assert_matches_sql(result, awkward_book, STATEMENTS[name])
+    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
