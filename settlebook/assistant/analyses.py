@@ -13,7 +13,6 @@ from settlebook.functions.dates import month_label, month_number
 from settlebook.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from settlebook.functions.outcomes import is_failed, is_sla_met
 from settlebook.kpi.tables import STORED_KPIS
-from settlebook.operators.joins import lookup
 from settlebook.operators.ranking import top_rows
 from settlebook.operators.reshape import one_row_each, overall
 from settlebook.sources.scratch import checkpoint
@@ -111,9 +110,14 @@ def rank_regions(regions: DataFrame) -> DataFrame:
 
 def regional_leaders(dealings: DataFrame, counterparties: DataFrame, count: int) -> DataFrame:
     """Each trading region's top known counterparties, from KPI rows per region and counterparty."""
-    named = lookup(dealings, counterparties.select("counterparty_id", "name"), "counterparty_id")
+    named = dealings.join(counterparties.select("counterparty_id", "name"), "counterparty_id")
     return top_rows(named, count, [F.desc("total_revenue_usd"), "counterparty_id"], within="region").selectExpr(
-        "region", "place", "counterparty_id", "name", "transaction_count AS total_trades", "total_revenue_usd AS revenue_usd"
+        "region",
+        "place",
+        "counterparty_id",
+        "name",
+        "transaction_count AS total_trades",
+        "total_revenue_usd AS revenue_usd",
     )
 
 

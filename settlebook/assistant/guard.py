@@ -19,7 +19,19 @@ BANNED = "banned"
 
 # Words that write or change permissions, and the two comment openers. They match anywhere in the text.
 BANNED_TEXT = (
-    "insert", "update", "delete", "drop", "alter", "truncate", "grant", "revoke", "create", "--", "/*", "copy ", "call ",
+    "insert",
+    "update",
+    "delete",
+    "drop",
+    "alter",
+    "truncate",
+    "grant",
+    "revoke",
+    "create",
+    "--",
+    "/*",
+    "copy ",
+    "call ",
 )
 
 # Every character with the Unicode White_Space property.

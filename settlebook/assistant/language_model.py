@@ -43,7 +43,9 @@ def with_model_summaries(answers: DataFrame, model: Model) -> DataFrame:
     return _completed(answers, answers.where("row_count > 0"), inputs, prompt, model, "commentary")
 
 
-def _completed(rows: DataFrame, asking: DataFrame, inputs: list[str], prompt: Column, model: Model, name: str) -> DataFrame:
+def _completed(
+    rows: DataFrame, asking: DataFrame, inputs: list[str], prompt: Column, model: Model, name: str
+) -> DataFrame:
     """Calls are slow and paid for, so each distinct prompt is sent once and the replies are stored."""
 
     @F.pandas_udf("string")

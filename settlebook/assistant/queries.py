@@ -15,9 +15,9 @@ from settlebook.kpi.tables import DAILY_GRAIN, book_subtotals, kpi_rows, monthly
 from settlebook.views.definitions import counterparty_totals
 
 FAILURES_BY_NAME_AND_ASSET_CLASS = """
-SELECT name, asset_class, count(*) AS failed_trades
-FROM trades JOIN counterparties USING (counterparty_id)
-WHERE status = 'Failed'
+SELECT name, asset_class, sum(failures) AS failed_trades
+FROM (SELECT counterparty_id, asset_class, count(*) AS failures FROM trades WHERE status = 'Failed' GROUP BY ALL)
+JOIN counterparties USING (counterparty_id)
 GROUP BY name, asset_class
 ORDER BY failed_trades DESC, name, asset_class
 """

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook import schemas
-from settlebook.operators.dedupe import first_deliveries
+from settlebook.functions.outcomes import is_failed
+from settlebook.operators.dedupe import first_deliveries, first_deliveries_where
 from settlebook.operators.joins import in_calendar
 from settlebook.sources import files
 from settlebook.sources.tables import read_table, table_path
@@ -36,6 +37,13 @@ class Book:
         """Each trade once, as first delivered. The views and rules work on these."""
         return self._once_each(self.deliveries)
 
+    @cached_property
+    def failed_trades(self) -> DataFrame:
+        """Those of :attr:`trades` that failed, found with a smaller shuffle."""
+        if self.is_validated:
+            return self.deliveries.where(is_failed())
+        return first_deliveries_where(self.deliveries, is_failed())
+
     @cached_property
     def kpi_trades(self) -> DataFrame:
         """Each trade's first delivery among those dated in the calendar. The KPIs work on these.

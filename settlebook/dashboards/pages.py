@@ -15,10 +15,9 @@ from settlebook.sources.scratch import checkpoint
 
 def revenue_by_date_level(daily: DataFrame) -> DataFrame:
     """Revenue and profit in total and per year, quarter, month and day."""
-    dated = daily.withColumns(
-        {"trade_year": F.year("trade_date"), "trade_quarter": F.quarter("trade_date"), "trade_month": F.month("trade_date")}
-    )
-    hierarchy = ["trade_year", "trade_quarter", "trade_month", "trade_date"]
+    parts = {"trade_year": F.year, "trade_quarter": F.quarter, "trade_month": F.month}
+    dated = daily.withColumns({name: part("trade_date") for name, part in parts.items()})
+    hierarchy = [*parts, "trade_date"]
     levels = {name: hierarchy[:depth] for depth, name in enumerate(["total", "year", "quarter", "month", "day"])}
     totals = {"revenue_usd": F.sum("total_revenue_usd"), "profit_usd": F.sum("profit_usd")}
     return aggregate_levels(dated, "level", levels, totals)
@@ -81,5 +80,6 @@ def trades_by_department_level(productivity: DataFrame) -> DataFrame:
 
 def reason_shares(reason_totals: DataFrame) -> DataFrame:
     """Each failure reason's share of all failures, from counts rather than from regional percentages."""
-    reasons = checkpoint(reason_totals.groupBy("failure_reason").agg(F.sum("failed_trade_count").alias("failed_trades")))
+    failed_trades = F.sum("failed_trade_count").alias("failed_trades")
+    reasons = checkpoint(reason_totals.groupBy("failure_reason").agg(failed_trades))
     return reasons.withColumn("failure_share", ratio("failed_trades", overall(reasons, F.sum("failed_trades"))))

@@ -155,7 +155,8 @@ def settlement_trend(spark: SparkSession, data_dir: str, grain: str = "week") ->
 def regional_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume and weighted failure rate per region."""
     daily = daily_failure_rates(Book(spark, data_dir).kpi_trades)
-    return evaluate(daily, ["region", year_month("trade_date").alias("year_month")], "transaction_count", "failure_rate")
+    month = year_month("trade_date").alias("year_month")
+    return evaluate(daily, ["region", month], "transaction_count", "failure_rate")
 
 
 def regional_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +207,7 @@ def department_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failure reason's share of all failed trades, over all regions."""
-    return pages.reason_shares(failure_reason_totals(Book(spark, data_dir).trades))
+    return pages.reason_shares(failure_reason_totals(Book(spark, data_dir).failed_trades))
 
 
 def _revenue_growth(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:

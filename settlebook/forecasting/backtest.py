@@ -44,5 +44,9 @@ def backtest(history: DataFrame, held_out: int = 6) -> DataFrame:
         }
     )
     return fitted.where(~is_training).select(
-        "series", month_label("month").alias("year_month"), F.col("revenue_usd").alias("actual_usd"), "naive_usd", "forecast_usd"
+        "series",
+        month_label("month").alias("year_month"),
+        F.col("revenue_usd").alias("actual_usd"),
+        "naive_usd",
+        "forecast_usd",
     )

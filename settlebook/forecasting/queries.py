@@ -37,23 +37,30 @@ def forecast_season_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rates_clipped(choices, "next_forecast")
 
 
-def actuals_with_forecast(spark: SparkSession, data_dir: str, destination: str | None = None, months: int = 6) -> DataFrame:
+def actuals_with_forecast(
+    spark: SparkSession, data_dir: str, destination: str | None = None, months: int = 6
+) -> DataFrame:
     """Replace the table ``revenue_forecast``: monthly revenue followed by its projection, told apart by a flag."""
     history = checkpoint(_history(spark, data_dir))
     actuals = history.select(
-        "series", month_label("month").alias("year_month"), F.col("revenue_usd").cast("double"), F.lit(False).alias("is_forecast")
+        "series",
+        month_label("month").alias("year_month"),
+        F.col("revenue_usd").cast("double"),
+        F.lit(False).alias("is_forecast"),
     )
     projected = STANDARD_SMOOTHING.forecast(series.measure_series(history, ["revenue_usd"]), months).selectExpr(
         "series", "year_month", "forecast AS revenue_usd", "true AS is_forecast"
     )
-    return replace_table(actuals.unionByName(projected), destination or scratch_folder(spark, "forecast"), "revenue_forecast")
+    destination = destination or scratch_folder(spark, "forecast")
+    return replace_table(actuals.unionByName(projected), destination, "revenue_forecast")
 
 
 def counterparty_volume_forecast(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
     """Every counterparty's monthly trade count for the coming months."""
     counts = series.trade_count_series(Book(spark, data_dir).kpi_trades, "counterparty_id")
     forecast = F.when(F.abs("forecast") < TOLERANCE, 0.0).otherwise(F.col("forecast"))
-    return STANDARD_SMOOTHING.forecast(counts, months).select("counterparty_id", "horizon", "year_month", forecast.alias("forecast"))
+    forecasts = STANDARD_SMOOTHING.forecast(counts, months)
+    return forecasts.select("counterparty_id", "horizon", "year_month", forecast.alias("forecast"))
 
 
 def revenue_forecast_backtest(spark: SparkSession, data_dir: str, held_out: int = 6) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import last_whole_month, month_number
 from settlebook.functions.numbers import MONEY_TOTAL, ratio
 from settlebook.operators.reshape import one_row_each, overall
-from settlebook.sources.scratch import checkpoint
+from settlebook.sources.scratch import checkpoint, stage
 
 ALL_REGIONS = "(all)"
 MEASURES = ("transactions", "revenue_usd", "failure_rate")
@@ -61,7 +61,7 @@ def trade_count_series(trades: DataFrame, by: str) -> DataFrame:
     That is the book's last whole month. Trades are counted before they are gathered, so a row's
     length is bounded by the calendar however many trades its key has.
     """
-    months = checkpoint(
+    months = stage(
         trades.groupBy(by, month_number("trade_date").alias("month")).agg(
             F.count("*").cast("double").alias("trades"), F.max("trade_date").alias("last_day")
         )
@@ -70,8 +70,11 @@ def trade_count_series(trades: DataFrame, by: str) -> DataFrame:
     sparse = (
         months.where(F.col(by).isNotNull() & (F.col("month") <= last_month))
         .groupBy(by)
-        .agg(F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(F.struct("month", "trades"))).alias("counts"))
+        .agg(
+            F.min("month").alias("first_month"),
+            F.map_from_entries(F.collect_list(F.struct("month", "trades"))).alias("counts"),
+        )
         .withColumn("last_month", last_month)
     )
-    values = F.transform(F.sequence("first_month", "last_month"), lambda month: F.coalesce(F.col("counts")[month], F.lit(0.0)))
+    values = F.transform(F.sequence("first_month", "last_month"), lambda month: F.zeroifnull(F.col("counts")[month]))
     return sparse.select(by, values.alias("values"), "last_month")

@@ -64,11 +64,11 @@ class HoltWinters:
     def choose_season(self, series: DataFrame) -> DataFrame:
         """Fit each series of two or more seasons with a season and without, and keep the better fit.
 
-        Both are judged by their one-step errors over the same months, those after the first season.
+        Both are scored by their one-step errors over the same months, those after the first season.
         """
         fits = series.where(F.size("values") >= 2 * self.season_length)
         for name, seasonal in (("seasonal", True), ("plain", False)):
-            fits = self._fit(fits, F.lit(seasonal), name, judged_from=self.season_length)
+            fits = self._fit(fits, F.lit(seasonal), name, scored_from=self.season_length)
             fits = fits.withColumn(f"{name}_rmse", F.sqrt(_mean_squared_error(name)))
 
         season_helps = F.col("plain_rmse") - F.col("seasonal_rmse") > TOLERANCE
@@ -83,7 +83,7 @@ class HoltWinters:
             .alias("next_forecast"),
         )
 
-    def _fit(self, series: DataFrame, seasonal: Column, name: str, judged_from: int = 0) -> DataFrame:
+    def _fit(self, series: DataFrame, seasonal: Column, name: str, scored_from: int = 0) -> DataFrame:
         """Add the state after the last value. Its ``season`` is a queue that starts with next month's term."""
         length, mean, trend = F.col("_length"), F.col("_mean"), F.col("_trend")
         centre = (length - 1) / 2
@@ -95,14 +95,14 @@ class HoltWinters:
         def step(state: Column, y: Column) -> Column:
             term = state["season"][0]
             error = y - state["level"] - state["trend"] - term
-            judged = (state["month"] >= judged_from).cast("int")
+            scored = (state["month"] >= scored_from).cast("int")
             return _state(
                 level=state["level"] + (state["trend"] + self.level_gain * error),
                 trend=state["trend"] + self.trend_gain * error,
                 season=F.concat(F.slice(state["season"], 2, length), F.array(term + season_gain * error)),
                 month=state["month"] + 1,
-                errors=state["errors"] + judged,
-                squared_error=state["squared_error"] + judged * F.pow(error, 2),
+                errors=state["errors"] + scored,
+                squared_error=state["squared_error"] + scored * F.pow(error, 2),
             )
 
         start = _state(

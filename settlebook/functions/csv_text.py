@@ -1,7 +1,7 @@
 """Strict CSV syntax as column expressions.
 
 Spark's CSV parser is forgiving: it repairs stray quotes, accepts ``1,200.50`` as a number and reads
-``2021-3-4`` as a date. A loader must refuse those and say why, so lines are judged here instead.
+``2021-3-4`` as a date. A loader must refuse those and say why, so lines are checked here instead.
 """
 
 from __future__ import annotations

@@ -82,9 +82,8 @@ def restatements(trades: DataFrame, run_hour: int = DAILY_RUN_HOUR_UTC) -> DataF
 
 def _kept_per_day(kept: DataFrame, fx_rates: DataFrame) -> DataFrame:
     had_gap = F.greatest(*[F.col(name).isNull() for name in NUMBERS])
-    flagged = stage(
-        kept.select("trade_date", "currency", "revenue", had_gap.alias("had_gap"), F.isnull("revenue").alias("no_revenue"))
-    )
+    gaps = [had_gap.alias("had_gap"), F.isnull("revenue").alias("no_revenue")]
+    flagged = stage(kept.select("trade_date", "currency", "revenue", *gaps))
     rated = with_fx_rate(fill_gaps(flagged, exact_medians(flagged, ["revenue"])), fx_rates)
     return (
         rated.withColumn("revenue_usd", to_usd("revenue", "fx_rate"))

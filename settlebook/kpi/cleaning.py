@@ -97,7 +97,7 @@ def clean(
     A trade without a rate raises :class:`MissingRateError`, or is left out if ``require_rates`` is
     false. ``has_gaps=False`` promises that no number is null, and skips the medians and the copy.
     """
-    inputs = _inputs_of(columns)
+    inputs = inputs_of(columns)
     rated = with_fx_rate(trades.select(*inputs), fx_rates)
     fillable = [name for name in NUMBERS if has_gaps and name in inputs]
     if fillable:
@@ -141,10 +141,12 @@ def fill_value(column: str, median: Median) -> Column:
 
 def derive(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` from trades that have their ``fx_rate``, computing the derived ones."""
-    return rated.select([_DERIVATIONS[name].expression().alias(name) if name in _DERIVATIONS else name for name in columns])
+    derived = {name: _DERIVATIONS[name].expression().alias(name) for name in columns if name in _DERIVATIONS}
+    return rated.select([derived.get(name, name) for name in columns])
 
 
-def _inputs_of(columns: Sequence[str]) -> list[str]:
+def inputs_of(columns: Sequence[str]) -> list[str]:
+    """The trade columns that the given cleaned columns are made from."""
     inputs = ["currency"]
     for name in columns:
         inputs.extend(_DERIVATIONS[name].inputs if name in _DERIVATIONS else [name])

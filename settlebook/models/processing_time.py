@@ -16,7 +16,10 @@ def fit_processing_time(trades: DataFrame, by: str = "asset_class", min_trades:
     are null where the solution is not unique: one of the two is empty, or size varies in neither.
     """
     usable = trades.where("processing_time IS NOT NULL AND trade_value >= 0").select(
-        by, is_failed().alias("failed"), F.log1p("trade_value").alias("x"), F.col("processing_time").cast("double").alias("y")
+        by,
+        is_failed().alias("failed"),
+        F.log1p("trade_value").alias("x"),
+        F.col("processing_time").cast("double").alias("y"),
     )
     lines = usable.groupBy(by, "failed").agg(
         F.count("*").alias("trades"),

@@ -25,3 +25,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column |
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each trade as it was first delivered."""
     return first_per_key(deliveries, ["transaction_id"], "ingest_seq")
+
+
+def first_deliveries_where(deliveries: DataFrame, condition: Column) -> DataFrame:
+    """The trades whose first delivery meets ``condition``.
+
+    The filter cannot go before the shuffle, or a later delivery would take the first one's place.
+    But a row that fails it only has to hold that place, so it is shuffled without its content.
+    """
+    content = {name: F.when(condition, F.col(name)) for name in deliveries.drop("transaction_id", "ingest_seq").columns}
+    blanked = deliveries.withColumns({"_wanted": condition, **content})
+    return first_deliveries(blanked).where("_wanted").drop("_wanted")

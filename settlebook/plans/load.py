@@ -41,7 +41,7 @@ def load_star(spark: SparkSession, source: str, destination: str, *, strict: boo
 
     reports = map_concurrently(spark, load, DIMENSIONS)
     star = Book(spark, destination)
-    known = {column: star.dimension(table).select(F.col(table.key).alias(column)) for column, table in FOREIGN_KEYS.items()}
+    known = {column: star.dimension(table).select(table.key).toDF(column) for column, table in FOREIGN_KEYS.items()}
     reports.append(load(TRADES, known))
     files.touch(spark, files.join(table_path(destination, TRADES.stored_as), VALIDATED_MARKER))
     return union_all(reports)
@@ -59,21 +59,21 @@ def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
 def _load_table(
     lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str, strict: bool
 ) -> DataFrame:
-    judged = _with_key_faults(stage(records.judge(lines, table)), table.key, foreign_keys)
+    checked = _with_key_faults(stage(records.check(lines, table)), table.key, foreign_keys)
 
-    rejected = judged.where("fault IS NOT NULL").select(*records.QUARANTINE_COLUMNS)
+    rejected = checked.where("fault IS NOT NULL").select(*records.QUARANTINE_COLUMNS)
     quarantined = replace_table(rejected, files.join(destination, QUARANTINE_FOLDER), table.name)
     if strict:
         records.raise_on_first(quarantined, table)
 
-    accepted = judged.where("fault IS NULL").select(table.columns)
+    accepted = checked.where("fault IS NULL").select(table.columns)
     loaded = replace_table(_clustered_by_date(accepted) if table is TRADES else accepted, destination, table.stored_as)
     return _reconcile(table, lines, loaded, quarantined)
 
 
-def _with_key_faults(judged: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
+def _with_key_faults(checked: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
     """Add the faults that involve other rows. Only key columns take part in finding them."""
-    candidates = judged.where("fault IS NULL").select("line_id", key, *foreign_keys, F.lit(False).alias("is_orphan"))
+    candidates = checked.where("fault IS NULL").select("line_id", key, *foreign_keys, F.lit(False).alias("is_orphan"))
     for column, known in foreign_keys.items():
         matched = lookup(candidates, known.withColumn("is_known", F.lit(True)), column, "left")
         candidates = matched.withColumn("is_orphan", F.expr("is_orphan OR is_known IS NULL")).drop("is_known")
@@ -81,7 +81,7 @@ def _with_key_faults(judged: DataFrame, key: str, foreign_keys: Mapping[str, Dat
     # An orphan is not loaded and so makes no later line a duplicate: each competes only with itself.
     survivors = first_per_key(candidates, [key, F.when(F.col("is_orphan"), F.col("line_id"))], "line_id")
     key_fault = F.when(F.col("is_orphan"), ORPHAN).when(F.isnull("is_orphan"), DUPLICATE)
-    return judged.join(stage(survivors.select("line_id", "is_orphan")), "line_id", "left").withColumn(
+    return checked.join(stage(survivors.select("line_id", "is_orphan")), "line_id", "left").withColumn(
         "fault", F.coalesce("fault", key_fault)
     )
 

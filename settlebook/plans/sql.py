@@ -33,6 +33,13 @@ FROM {table.name}_outcomes"""
     for table in STAR
 )
 
+STAR_LOAD_QUARANTINE = _WITH_OUTCOMES + " UNION ALL ".join(
+    f"""
+SELECT '{table.name}' AS table_name, file_name, line_no, outcome AS fault, line
+FROM {table.name}_outcomes WHERE outcome <> 'loaded_rows'"""
+    for table in STAR
+)
+
 TRADE_CSV_SCAN = f"""
 SELECT line_id, malformed, {", ".join(f"if(malformed, NULL, {name}) AS {name}" for name in TRADES.columns)}
 FROM (

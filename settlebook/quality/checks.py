@@ -104,7 +104,7 @@ def unrated_currencies(deliveries: DataFrame, calendar: DataFrame, fx_rates: Dat
         .agg(F.count("*").alias("rows"), F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
     )
     suspects = lookup(rows, unrated.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    kept = first_deliveries(in_calendar(suspects, calendar)).select("transaction_id", "currency", F.lit(1).alias("kept"))
+    kept = first_deliveries(in_calendar(suspects, calendar)).selectExpr("transaction_id", "currency", "true AS kept")
     return (
         unrated.join(kept, ["transaction_id", "currency"], "left")
         .groupBy("currency")

@@ -42,7 +42,7 @@ def scan(lines: DataFrame, table: Table, *, strict: bool = False) -> DataFrame:
     return records.select("line_id", "malformed", values).select("line_id", "malformed", "values.*")
 
 
-def judge(lines: DataFrame, table: Table) -> DataFrame:
+def check(lines: DataFrame, table: Table) -> DataFrame:
     """Each record's line, its typed columns, and the first ``fault`` that it shows on its own, if any."""
     fault = (
         F.when(F.isnull("fields"), BAD_SHAPE)

@@ -8,7 +8,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "kpi", "views", "quality", "streaming", "dashboards", "assistant", "rules", "forecasting", "models")
+PACKAGES = (
+    "plans",
+    "kpi",
+    "views",
+    "quality",
+    "streaming",
+    "dashboards",
+    "assistant",
+    "rules",
+    "forecasting",
+    "models",
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -35,7 +35,9 @@ MARKETS = {
 def settlement_dates(trades: DataFrame, business_days: int = SETTLEMENT_BUSINESS_DAYS) -> DataFrame:
     """Every trade's standard settlement date, and whether the booked one is early, on time, late or missing."""
     days_off = F.col("days_off")
-    finding = F.when(days_off < 0, "early").when(days_off == 0, "on_time").when(days_off > 0, "late").otherwise("missing")
+    finding = (
+        F.when(days_off < 0, "early").when(days_off == 0, "on_time").when(days_off > 0, "late").otherwise("missing")
+    )
     return (
         trades.select("transaction_id", "trade_date", "settlement_date")
         .withColumn("expected_settlement_date", add_business_days("trade_date", business_days))
@@ -45,7 +47,7 @@ def settlement_dates(trades: DataFrame, business_days: int = SETTLEMENT_BUSINESS
 
 
 def wrong_sla_flags(trades: DataFrame, minutes: int = SLA_MINUTES) -> DataFrame:
-    """Trades whose flag is missing or contradicts their processing time. Untimed ones cannot be judged."""
+    """Trades whose flag is missing or contradicts their processing time. Untimed ones cannot be checked."""
     return (
         trades.select("transaction_id", "region", "employee_id", "processing_time", "sla_met")
         .withColumn("expected_sla_met", F.col("processing_time") <= minutes)

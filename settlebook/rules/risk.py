@@ -24,7 +24,9 @@ class RiskRule:
     base: Decimal = Decimal("0.03")
     new_counterparty: Decimal = Decimal("0.15")
     near_holiday: Decimal = Decimal("0.10")
-    by_rating: Mapping[str, Decimal] = field(default_factory=lambda: {"High": Decimal("0.08"), "Medium": Decimal("0.03")})
+    by_rating: Mapping[str, Decimal] = field(
+        default_factory=lambda: {"High": Decimal("0.08"), "Medium": Decimal("0.03")}
+    )
     ceiling: Decimal = Decimal("0.85")
     new_for_days: int = 90
     holiday_reach_days: int = 1
@@ -62,7 +64,9 @@ def with_risk_factors(
 def calibration(trades_with_factors: DataFrame, rule: RiskRule = STANDARD_RISK_RULE) -> DataFrame:
     """Expected against actual failures for each combination of risk factors."""
     groups = trades_with_factors.groupBy(*RISK_FACTORS).agg(
-        rule.score().alias("risk_score"), F.count("*").alias("total_trades"), F.count_if(is_failed()).alias("failed_trades")
+        rule.score().alias("risk_score"),
+        F.count("*").alias("total_trades"),
+        F.count_if(is_failed()).alias("failed_trades"),
     )
     return groups.withColumns(
         {

@@ -68,7 +68,8 @@ def number_lines(blocks: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files, each with a header. Booleans are ``True`` or ``False``; null is empty."""
-    spelled = {name: F.when(F.col(name), "True").when(~F.col(name), "False") for name, kind in rows.dtypes if kind == "boolean"}
+    flags = [name for name, kind in rows.dtypes if kind == "boolean"]
+    spelled = {name: F.when(F.col(name), "True").when(~F.col(name), "False") for name in flags}
     writer = rows.withColumns(spelled).write.mode(mode)
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 

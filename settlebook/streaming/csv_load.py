@@ -39,14 +39,15 @@ class CsvLoad:
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.spark = spark
         self.destination = destination
+        self.inputs = ["*"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
-        judged = records.judge(lines, TRADES)
-        judged = stage(judged.withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
+        checked = records.check(lines, TRADES)
+        checked = stage(checked.withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
         outputs = {
-            "trades": judged.where("fault IS NULL").select(*TRADES.columns, "file_name", "line_no"),
-            "quarantine": judged.where("fault IS NOT NULL").select(*records.QUARANTINE_COLUMNS),
+            "trades": checked.where("fault IS NULL").select(*TRADES.columns, "file_name", "line_no"),
+            "quarantine": checked.where("fault IS NOT NULL").select(*records.QUARANTINE_COLUMNS),
             "source_counts": lines.groupBy("file_name").agg(F.count_if(records.is_record()).alias("source_records")),
         }
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,16 @@ from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
 
 
 class FirstDeliveries:
-    """The fact table. An earlier delivery replaces a stored one however late it is read."""
+    """The fact table. An earlier delivery replaces a stored one however late it is read.
 
-    def __init__(self, spark: SparkSession, destination: str) -> None:
+    A job that needs only some ``columns`` names them, and the rest are neither read nor stored.
+    """
+
+    def __init__(self, spark: SparkSession, destination: str, columns: Collection[str] = tuple(TRADES.columns)) -> None:
+        kept = replace(TRADES, fields=tuple(field for field in TRADES.fields if field.name in {TRADES.key, *columns}))
         self.destination = destination
-        self.table = KeyedTable(spark, files.join(destination, "trades"), [TRADES.key], f"{TRADES.ddl}, ingest_seq bigint")
+        self.inputs = [*kept.columns, "ingest_seq"]
+        self.table = KeyedTable(spark, files.join(destination, "trades"), [kept.key], f"{kept.ddl}, ingest_seq bigint")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(first_deliveries(batch), WhenMatched(F.expr("new.ingest_seq < old.ingest_seq")), batch_id)
@@ -33,12 +41,14 @@ class CurrentTrades:
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.destination = destination
+        self.inputs = [*TRADES.columns, "ingest_seq"]
         schema = f"{TRADES.ddl}, ingest_seq bigint, first_ingest_seq bigint, original struct<{TRADES.ddl}>"
         self.table = KeyedTable(spark, files.join(destination, "current_trades"), [TRADES.key], schema)
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Upsert deliveries. Applying them twice changes nothing, so the stream's batch id is not needed."""
-        is_later, is_earlier = F.expr("new.ingest_seq > old.ingest_seq"), F.expr("new.first_ingest_seq < old.first_ingest_seq")
+        is_later = F.expr("new.ingest_seq > old.ingest_seq")
+        is_earlier = F.expr("new.first_ingest_seq < old.first_ingest_seq")
         values = {
             name: F.when(is_later, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
             for name in [*TRADES.columns[1:], "ingest_seq"]

@@ -119,7 +119,8 @@ class KeyedTable:
         batches = [batch for batch in batches if batch >= start]
         rows = self._scan(self._folders(batches))
         if replacements := self._folders(batches, "replace"):
-            return rows.join(self._replaced_by(replacements), [*self.keys, "_version"], "left_anti").select(rows.columns)
+            replaced = self._replaced_by(replacements)
+            return rows.join(replaced, [*self.keys, "_version"], "left_anti").select(rows.columns)
         return rows
 
     def _replaced_by(self, replacements: Sequence[str]) -> DataFrame:

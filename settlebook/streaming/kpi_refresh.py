@@ -19,7 +19,7 @@ from settlebook.kpi.tables import DAILY_GRAIN, count_of, kpi_tables, sources_of,
 from settlebook.operators.joins import calendar_days, in_calendar
 from settlebook.operators.medians import Median, exact_medians, histogram_entries
 from settlebook.plans.refresh import store_kpis
-from settlebook.schemas import AMOUNTS, DELIVERIES_DDL, NUMBERS
+from settlebook.schemas import AMOUNTS, NUMBERS
 from settlebook.sources import files
 from settlebook.sources.scratch import checkpoint
 from settlebook.streaming.facts import FirstDeliveries
@@ -34,13 +34,17 @@ class IncrementalKpis:
         self._spark = calendar.sparkSession
         self._calendar = calendar
         self._fx_rates = fx_rates
-        self._facts = FirstDeliveries(self._spark, destination)
+        needed = cleaning.inputs_of([*DAILY_GRAIN, "counterparty_id", *sources_of()])
+        self._facts = FirstDeliveries(self._spark, destination, needed)
+        self.inputs = self._facts.inputs
 
         def running(name: str, *definition) -> RunningTotals:
             return RunningTotals(self._facts.table, files.join(destination, "totals", name), *definition)
 
         booked_sums = dict.fromkeys([*sources_of(), *map(count_of, sources_of())], Fold(sum_of, SUM.combine))
-        self._booked = running("booked", [*DAILY_GRAIN, "currency"], self._booked_values, {**booked_sums, "fx_rate": MAX})
+        self._booked = running(
+            "booked", [*DAILY_GRAIN, "currency"], self._booked_values, {**booked_sums, "fx_rate": MAX}
+        )
         self._dealings = running(
             "dealings", ["counterparty_id", "region"], lambda trades: trades.where("counterparty_id IS NOT NULL"), {}
         )
@@ -74,7 +78,7 @@ class IncrementalKpis:
         folder = files.join(self.destination, "off_calendar")
         outside = batch.join(calendar_days(self._calendar, "trade_date"), "trade_date", "left_anti")
         outside.write.mode("overwrite").parquet(files.join(folder, f"batch={batch_id}"))
-        set_aside = self._spark.read.schema(DELIVERIES_DDL).parquet(folder).where(F.col("batch") < batch_id)
+        set_aside = self._spark.read.schema(batch.schema).parquet(folder).where(F.col("batch") < batch_id)
         return in_calendar(batch.unionByName(set_aside.drop("batch")), self._calendar)
 
     def _booked_values(self, trades: DataFrame) -> DataFrame:

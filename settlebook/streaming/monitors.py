@@ -19,7 +19,8 @@ class SettlementMonitor:
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.destination = destination
-        self._facts = FirstDeliveries(spark, destination)
+        self._facts = FirstDeliveries(spark, destination, [*self._HOUR, "status", "sla_met", "processing_time"])
+        self.inputs = self._facts.inputs
         self._hours = RunningTotals(
             self._facts.table,
             files.join(destination, "hourly_settlement"),
@@ -61,7 +62,8 @@ class CounterpartyScorecard:
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.destination = destination
-        self._facts = FirstDeliveries(spark, destination)
+        self._facts = FirstDeliveries(spark, destination, ["counterparty_id", "trade_date", "status", "revenue"])
+        self.inputs = self._facts.inputs
         self._totals = RunningTotals(
             self._facts.table,
             files.join(destination, "counterparty_scorecard"),

@@ -17,9 +17,13 @@ from settlebook.sources.tables import stream_table, table_path
 
 
 class BatchJob(Protocol):
-    """After a stop, Spark offers the last batch again under the same id; that must change nothing."""
+    """A job with the folder that it writes to and the columns that it reads.
+
+    After a stop, Spark offers the last batch again under the same id; that must change nothing.
+    """
 
     destination: str
+    inputs: list[str]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None: ...
 
@@ -35,7 +39,7 @@ def feed(stream: DataFrame, job: BatchJob, poll_interval: str | None = None) ->
     The stream's checkpoint lives beside the job's tables, because batch ids tie the two together.
     """
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(job.apply).trigger(**trigger)
+    writer = stream.select(job.inputs).writeStream.foreachBatch(job.apply).trigger(**trigger)
     query = writer.option("checkpointLocation", files.join(job.destination, "checkpoint")).start()
     try:
         query.awaitTermination()

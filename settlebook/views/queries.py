@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.book import Book
-from settlebook.functions.outcomes import is_failed
 from settlebook.schemas import TRADES
 from settlebook.sources.scratch import checkpoint, stage
 from settlebook.views import catalog, definitions
@@ -28,7 +27,7 @@ def vw_settlement_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_failed_trades_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed trades per region and reason, with each reason's share of the region's failures."""
-    reasons = definitions.failure_reason_totals(Book(spark, data_dir).trades)
+    reasons = definitions.failure_reason_totals(Book(spark, data_dir).failed_trades)
     return definitions.with_share_of_region(checkpoint(reasons))
 
 
@@ -78,7 +77,7 @@ def views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exception list: every trade whose first delivery has status ``Failed``."""
-    return Book(spark, data_dir).trades.where(is_failed()).select(TRADES.columns)
+    return Book(spark, data_dir).failed_trades.select(TRADES.columns)
 
 
 def trade_star_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,24 @@ from datetime import datetime, time, timedelta
 from tests import books
 
 REGIONS = ["APAC", "APAC", "NA", "NA", "EMEA", "emea", "APAC ", ""]
-TEXTS = [None, "", " ", "N/A", "NA", "null", "System Error", 'a "b", c', '"', "x\ny", "x\r\ny", "x\ry", "end\\", "#1", "遅延😀"]
-AMOUNTS = [None, None, 0, "0.01", "-0.01", "0.05", "0.50", "12.50", "-40.10", "62.50", "1875.00", "99999.99", "12345678901234.56"]
+TEXTS = [None, "", " ", "N/A", "NA", "null", "System Error"]
+TEXTS += ['a "b", c', '"', "x\ny", "x\r\ny", "x\ry", "end\\", "#1", "遅延😀"]
+AMOUNTS = [None, None, 0, "0.01", "-0.01", "0.05", "0.50", "12.50", "-40.10", "62.50"]
+AMOUNTS += ["1875.00", "99999.99", "12345678901234.56"]
 MINUTES = [None, 0, "0.1", "29.9", "30.0", "30.1", "45.5", "-1.5", "99999.9"]
 
 BAD_FIELDS = {
     "transaction_id": ["", "T" * 15, "T" * 16, "😀" * 15, '"T,1"'],
-    "trade_date": ["", "2021-02-29", "2021-7-01", "2021-07-01 ", "20210701", "2021-07-01T00", "1999-01-01", '"2021-07-02"'],
+    "trade_date": [
+        "",
+        "2021-02-29",
+        "2021-7-01",
+        "2021-07-01 ",
+        "20210701",
+        "2021-07-01T00",
+        "1999-01-01",
+        '"2021-07-02"',
+    ],
     "trade_hour": ["", "24", "-1", "-0", "+1", "007", "1.0", "32767", "32768", "-32768", " 1", "١"],
     "settlement_date": ["", "2021-13-01", "2021-07-31", "0000-01-01", "1582-10-10"],
     "counterparty_id": ["", "C9", "c1", "C3"],
@@ -80,7 +91,7 @@ def deliveries(rng, count=600):
                 failure_reason=rng.choice([*TEXTS, "long note " * 300]),
                 sla_met=rng.choice([None, True, False]),
                 employee_id=rng.choice([None, "E1", "NOBODY", f"E{rng.randrange(8)}"]),
-                received_at=next_run + rng.choice([timedelta(0), timedelta(microseconds=1), timedelta(1), timedelta(-3)]),
+                received_at=next_run + timedelta(seconds=rng.choice([0, 0.000001, 86400, -3 * 86400])),
             )
         )
     rows += rng.sample(rows, count // 20)
@@ -93,7 +104,8 @@ def trade_lines(rng):
     lines.append(",".join(f'"{text}"' for text in books.SOUND_TRADE_FIELDS.values()))
     for name, texts in BAD_FIELDS.items():
         lines += [books.trade_line(**{"transaction_id": f"T{rng.randrange(40)}", name: text}) for text in texts]
-    lines += [books.trade_line(transaction_id=f"T{rng.randrange(40)}", currency="JPY", region="APAC") for _ in range(20)]
+    for _ in range(20):
+        lines.append(books.trade_line(transaction_id=f"T{rng.randrange(40)}", currency="JPY", region="APAC"))
     rng.shuffle(lines)
     return lines
 
@@ -115,7 +127,9 @@ def write(folder, seed):
             for number in range(35)
         ],
         employees=[
-            books.employee(f"E{number}", rng.choice(["NA", "APAC"]), name=rng.choice(names), department=rng.choice("AB"))
+            books.employee(
+                f"E{number}", rng.choice(["NA", "APAC"]), name=rng.choice(names), department=rng.choice("AB")
+            )
             for number in range(7)
         ],
         trades_csv=books.csv_lines({"b.csv": lines[:50], "header only.csv": [], "a.csv": lines[50:]}),

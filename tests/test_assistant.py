@@ -15,8 +15,8 @@ from tests.compare import STATEMENTS, by_key, connect, run_sql
 
 def test_one_statement_gets_the_same_verdict_as_in_a_log(spark, awkward_book, medium_book):
     for book in (awkward_book, medium_book):
-        judged = queries.assistant_sql_guard(spark, book).where("sql_text IS NOT NULL").collect()
-        assert [guard.verdict_of(row.sql_text) for row in judged] == [row.verdict for row in judged]
+        checked = queries.assistant_sql_guard(spark, book).where("sql_text IS NOT NULL").collect()
+        assert [guard.verdict_of(row.sql_text) for row in checked] == [row.verdict for row in checked]
 
 
 @pytest.mark.parametrize(

@@ -43,7 +43,8 @@ def test_a_selection_does_not_move_the_median(spark, worked_book):
 
 def test_a_selection_does_not_change_a_contribution(spark, worked_book):
     [high] = queries.counterparty_contribution(spark, worked_book, ["High"]).collect()
-    everyone = by_key(queries.counterparty_contribution(spark, worked_book, ["High", "Medium", "Low"]), "counterparty_id")
+    all_ratings = ["High", "Medium", "Low"]
+    everyone = by_key(queries.counterparty_contribution(spark, worked_book, all_ratings), "counterparty_id")
     assert high == everyone["CP2"]
     assert sum(row.contribution for row in everyone.values()) == pytest.approx(1)
 

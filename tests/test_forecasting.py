@@ -34,7 +34,8 @@ def test_a_noise_free_trend_and_season_is_continued_exactly(spark):
 
 
 def test_a_short_series_worked_by_hand(spark):
-    rows = by_key(STANDARD_SMOOTHING.forecast(series_of(spark, short=[10, 20, 40], single=[10]), 2), "series", "horizon")
+    series = series_of(spark, short=[10, 20, 40], single=[10])
+    rows = by_key(STANDARD_SMOOTHING.forecast(series, 2), "series", "horizon")
     assert rows.keys() == {("short", 1), ("short", 2)}
     assert [rows["short", horizon].forecast for horizon in (1, 2)] == pytest.approx([43.5, 54.0])
     mean_squared_error = (0**2 + 10**2) / 2

@@ -38,7 +38,7 @@ def test_means_round_like_exact_fractions(spark, mean, ties, cases):
 
 def test_means_on_and_beside_a_tie(spark):
     huge = 10**13 - 1
-    cases = [("1", 8), ("-1", 8), ("3", 8), ("199.99", 40000), ("50000000000", huge), ("49999999999.99", huge), ("1", 0)]
+    cases = [(1, 8), (-1, 8), (3, 8), ("199.99", 40000), (5 * 10**10, huge), ("49999999999.99", huge), (1, 0)]
     rows = [(Decimal(total), count) for total, count in cases]
     schema = "total decimal(38,2), count bigint"
     up = evaluate(spark, rows, schema, numbers.mean_half_up("total", "count", 2).cast("string"))
@@ -51,20 +51,22 @@ def test_means_on_and_beside_a_tie(spark):
 @given(st.lists(st.tuples(money(10**22), money(10**24).filter(bool)), min_size=50))
 def test_money_quotients_round_like_exact_fractions(spark, cases):
     cases += [(Decimal("0.01"), Decimal("200.00")), (Decimal("49999999.99"), Decimal("-1000000000000.00"))]
-    results = evaluate(spark, cases, "a decimal(38,2), b decimal(38,2)", numbers.quotient_half_up(F.col("a"), F.col("b"), 4))
+    quotient = numbers.quotient_half_up(F.col("a"), F.col("b"), 4)
+    results = evaluate(spark, cases, "a decimal(38,2), b decimal(38,2)", quotient)
     assert results == [rounded(Fraction(a) / Fraction(b), 4, "up") for a, b in cases]
 
 
 def test_usd_amounts_round_like_numpy(spark):
     amounts = [Decimal(thousandths).scaleb(-3) for thousandths in range(-3000, 20000, 5)]
     for rate in (1.0, 1.08, 0.0067):
-        results = evaluate(spark, [(amount,) for amount in amounts], "a decimal(19,3)", numbers.to_usd("a", F.lit(rate)))
+        results = evaluate(spark, list(zip(amounts)), "a decimal(19,3)", numbers.to_usd("a", F.lit(rate)))
         assert list(map(float, results)) == np.round(np.array(amounts, dtype=float) * rate, 2).tolist()
 
 
 def test_wide_sum_exceeds_64_bits_and_skips_nulls(spark):
     groups = {"high": [2**63 - 1] * 5, "low": [-(2**63)] * 3, "mixed": [-1, 2**42, None, -(2**21) - 7], "none": [None]}
-    rows = spark.createDataFrame([(name, value) for name, values in groups.items() for value in values], "g string, v long")
+    pairs = [(name, value) for name, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "g string, v long")
     totals = dict(rows.groupBy("g").agg(numbers.wide_sum("v")).collect())
     assert totals == {"high": 5 * (2**63 - 1), "low": -3 * 2**63, "mixed": 2**42 - 2**21 - 8, "none": None}
 

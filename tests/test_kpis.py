@@ -30,7 +30,8 @@ def test_medians_are_taken_after_repeats_are_removed(spark, worked_book):
 
 
 def test_a_trade_first_delivered_with_a_mistyped_date_counts_by_its_correction(spark, tmp_path):
-    book = books.write_book(tmp_path, trades=[trade("T1", 1, trade_date="2031-07-01", revenue=1), trade("T1", 2, revenue=2)])
+    mistyped = trade("T1", 1, trade_date="2031-07-01", revenue=1)
+    book = books.write_book(tmp_path, trades=[mistyped, trade("T1", 2, revenue=2)])
     assert queries.clean_trades(spark, book).first().revenue == 2
 
 
@@ -59,7 +60,14 @@ def test_stored_kpis_fail_on_a_missing_rate_and_name_the_currencies(spark, unrat
 
 @pytest.mark.parametrize(
     "name",
-    ["kpi_reconciliation", "unknown_currencies", "kpi_measures", "region_revenue_trend", "monthly_series", "regional_trend"],
+    [
+        "kpi_reconciliation",
+        "unknown_currencies",
+        "kpi_measures",
+        "region_revenue_trend",
+        "monthly_series",
+        "regional_trend",
+    ],
 )
 def test_reports_still_run_with_unrated_trades(spark, unrated_book, name):
     assert_matches_sql(QUERIES[name](spark, unrated_book), unrated_book, STATEMENTS[name])
@@ -70,7 +78,8 @@ def test_unrated_trades_count_towards_the_median(spark, unrated_book):
 
 
 def test_a_trade_received_exactly_at_the_run_is_not_late(spark, tmp_path):
-    arrivals = [datetime(2021, 7, 2, 6), datetime(2021, 7, 2, 6, 0, 0, 1), datetime(2021, 7, 3, 6), datetime(2021, 7, 9, 7)]
+    run = datetime(2021, 7, 2, 6)
+    arrivals = [run, run.replace(microsecond=1), run.replace(day=3), run.replace(day=9, hour=7)]
     book = books.write_book(tmp_path, trades=[trade(f"T{i}", i, received_at=at) for i, at in enumerate(arrivals)])
     [day] = queries.late_trade_restatement(spark, book).collect()
     assert (day.first_count, day.final_count, day.restatements, day.complete_on) == (1, 4, 2, books.day("2021-07-10"))
@@ -110,9 +119,8 @@ def test_approximate_percentiles_are_near_their_ranks(spark, any_book):
 def test_approximate_counterparty_counts_are_within_five_percent(spark, any_book):
     estimates = by_key(queries.approx_active_counterparties(spark, any_book), "region", "year_month")
     months = f"(SELECT *, strftime(trade_date, '%Y-%m') AS ym FROM {KPI_TRADES})"
-    exact = run_sql(
-        any_book, f"SELECT region, ym, count(*), count(DISTINCT counterparty_id) FROM {months} GROUP BY CUBE (region, ym)"
-    )
+    counts = "count(*), count(DISTINCT counterparty_id)"
+    exact = run_sql(any_book, f"SELECT region, ym, {counts} FROM {months} GROUP BY CUBE (region, ym)")
     grains = {(False, False): "region_month", (False, True): "region", (True, False): "month", (True, True): "total"}
     assert len(estimates) == len(exact)
     for region, month, trades, counterparties in exact:

@@ -50,7 +50,8 @@ def test_each_refused_line_is_quarantined_with_its_first_fault(spark, tmp_path):
     quarantine = queries.star_load_quarantine(spark, csv_source(tmp_path / "in", lines), star)
 
     numbered = enumerate(lines.items(), 2)
-    assert_same_rows(quarantine.collect(), [("trades", "trades.csv", no, fault, line) for no, (line, fault) in numbered if fault])
+    expected = [("trades", "trades.csv", line_no, fault, line) for line_no, (line, fault) in numbered if fault]
+    assert_same_rows(quarantine.collect(), expected)
     assert [row.revenue for row in Book(spark, star).trades.collect()] == [1]
 
 
@@ -123,7 +124,7 @@ def exported_records(folder):
 def test_an_export_replaces_the_last_one_and_is_ordinary_csv(spark, awkward_book, tmp_path):
     out = str(tmp_path / "out")
     read_back = by_key(queries.star_csv_export(spark, awkward_book, out), "transaction_id")
-    reasons = {record["transaction_id"]: record["failure_reason"] or None for record in exported_records(f"{out}/trades")}
+    reasons = {row["transaction_id"]: row["failure_reason"] or None for row in exported_records(f"{out}/trades")}
     assert reasons == {name: row.failure_reason for name, row in read_back.items()}
 
     queries.star_csv_export(spark, books.write_book(tmp_path / "book", trades=[trade("T1", 1)]), out)

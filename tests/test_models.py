@@ -79,12 +79,13 @@ def test_processing_time_has_no_coefficients_unless_they_are_unique(spark, tmp_p
         "just enough": lambda i: (0.1, "Failed") if i == 0 else (0.3 + (i == 1), "Settled"),
     }
     trades = [
-        trade(f"{name}{i}", 100 * n + i, asset_class=name, trade_value=design(i)[0], status=design(i)[1], processing_time=i)
+        trade(f"{name}{i}", 100 * n + i, asset_class=name, trade_value=value, status=status, processing_time=i)
         for n, (name, design) in enumerate(designs.items())
-        for i in range(30)
+        for i, (value, status) in enumerate(map(design, range(30)))
     ]
     fits = queries.processing_time_model(spark, books.write_book(tmp_path, trades=trades)).collect()
-    assert {row.asset_class: row[2:].count(None) for row in fits} == {"none failed": 4, "size follows outcome": 4, "just enough": 0}
+    null_figures = {row.asset_class: row[2:].count(None) for row in fits}
+    assert null_figures == {"none failed": 4, "size follows outcome": 4, "just enough": 0}
 
 
 @pytest.mark.parametrize("book", ["small_book", "medium_book", "large_book", "awkward_book"])
@@ -92,7 +93,8 @@ def test_segments_are_tight_and_settled(spark, request, book):
     folder = request.getfixturevalue(book)
     rows = queries.counterparty_segments(spark, folder).collect()
     axes = "ln(1 + greatest(coalesce(total_revenue, 0), 0)), failed_trades / total_trades"
-    assert_same_rows([row[:3] for row in rows], run_sql(folder, f"SELECT counterparty_id, {axes} FROM ({STATEMENTS['vw_top_counterparties']})"))
+    expected = run_sql(folder, f"SELECT counterparty_id, {axes} FROM ({STATEMENTS['vw_top_counterparties']})")
+    assert_same_rows([row[:3] for row in rows], expected)
 
     points, segments = np.array([row[1:3] for row in rows]), np.array([row.segment for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -104,7 +106,8 @@ def test_segments_are_tight_and_settled(spark, request, book):
 
 
 @pytest.mark.parametrize(
-    ("revenues", "expected"), [([], []), ([5], [0]), ([5, 5, 900], [0, 0, 1]), ([1] * 300 + [2, 3, 10**9], [0] * 300 + [1, 2, 3])]
+    ("revenues", "expected"),
+    [([], []), ([5], [0]), ([5, 5, 900], [0, 0, 1]), ([1] * 300 + [2, 3, 10**9], [0] * 300 + [1, 2, 3])],
 )
 def test_few_distinct_points_get_a_segment_each(spark, tmp_path, revenues, expected):
     names = [f"C{i:03}" for i in range(len(revenues))]

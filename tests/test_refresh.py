@@ -1,8 +1,6 @@
 import csv
 import logging
 
-import pytest
-
 from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
 from settlebook.kpi.tables import KPI_TABLE_DDL
@@ -63,7 +61,8 @@ def test_the_briefing_lists_regions_then_the_newest_months(spark, small_book, tm
 def test_publishing_replaces_the_database_tables_and_keeps_their_types(spark, worked_book, awkward_book):
     database = Database.embedded(spark)
     publish_kpis(spark, compute_kpis(Book(spark, worked_book)).tables, database)
-    months = database.read_query(spark, 'SELECT "year_month", "profit_usd" FROM monthly_kpi', "profit_usd decimal(38,2)")
+    query = 'SELECT "year_month", "profit_usd" FROM monthly_kpi'
+    months = database.read_query(spark, query, "profit_usd decimal(38,2)")
     assert sorted(f"{month} {profit}" for month, profit in months.collect()) == ["2024-07 90.72", "2024-09 38.10"]
 
     assert_tables_of(awkward_book, publish_kpis(spark, compute_kpis(Book(spark, awkward_book)).tables, database))

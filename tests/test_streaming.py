@@ -70,7 +70,8 @@ def test_new_trades_restate_the_filled_values_of_earlier_days(spark, tmp_path):
 
 def test_the_refresh_follows_new_rates_and_a_longer_calendar(spark, tmp_path):
     book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
-    land(book, "a", [trade("T1", 1, currency="SEK"), trade("T2", 2, currency="EUR"), trade("T3", 3, trade_date="2025-01-02")])
+    beyond_the_calendar = trade("T3", 3, trade_date="2025-01-02")
+    land(book, "a", [trade("T1", 1, currency="SEK"), trade("T2", 2, currency="EUR"), beyond_the_calendar])
     with pytest.raises(MissingRateError, match="SEK"):
         queries.kpi_refresh_incremental(spark, book, out)
     assert not (tmp_path / "out" / "daily_kpi.parquet").exists()

@@ -34,7 +34,7 @@ def test_equal_revenues_share_a_rank_and_no_revenue_ranks_last(spark, tmp_path):
     revenues = {"C1": 10, "C2": 10, "C3": -5, "C4": None}
     book = books.write_book(
         tmp_path,
-        trades=[trade(name, i, counterparty_id=name, revenue=revenue) for i, (name, revenue) in enumerate(revenues.items())],
+        trades=[trade(name, i, counterparty_id=name, revenue=revenues[name]) for i, name in enumerate(revenues)],
         counterparties=map(books.counterparty, [*revenues, "IDLE"]),
     )
     ranks = dict(queries.vw_top_counterparties(spark, book).select("counterparty_id", "revenue_rank").collect())
@@ -48,5 +48,6 @@ def test_cost_has_no_percentage_when_values_cancel_out(spark, tmp_path):
 
 def test_only_the_first_delivery_decides_whether_a_trade_failed(spark, tmp_path):
     statuses = [("T1", "Pending"), ("T1", "Failed"), ("T2", "Failed"), ("T2", "Settled"), ("T3", "FAILED")]
-    book = books.write_book(tmp_path, trades=[trade(name, i, status=status) for i, (name, status) in enumerate(statuses)])
+    trades = [trade(name, i, status=status) for i, (name, status) in enumerate(statuses)]
+    book = books.write_book(tmp_path, trades=trades)
     assert by_key(queries.failed_trades(spark, book), "transaction_id").keys() == {"T2"}
