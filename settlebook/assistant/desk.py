@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from settlebook.assistant import guard
 from settlebook.book import Book
 from settlebook.functions.csv_text import format_line
-from settlebook.kpi.tables import KPI_TABLE_DDL
-from settlebook.plans.refresh import compute_kpis, stored_kpis
+from settlebook.kpi.tables import KPI_TABLE_DDL, stored_kpis
+from settlebook.plans.refresh import compute_kpis
 from settlebook.schemas import STAR, TRADES
 from settlebook.sources.scratch import stage
 from settlebook.views import catalog
@@ -42,13 +42,12 @@ class Answer:
 class SqlDesk:
     """Runs SELECT statements, publishing only the tables and views that each one names.
 
-    KPI tables are read from ``kpi_dir`` if given, and otherwise computed from the book on first use.
+    KPI tables are computed on first use, unless the book has stored ones.
     With ``reuse``, trades and views are stored on first use too, which pays when many statements follow.
     """
 
-    def __init__(self, book: Book, kpi_dir: str | None = None, *, reuse: bool = False) -> None:
+    def __init__(self, book: Book, *, reuse: bool = False) -> None:
         self.book = book
-        self._kpi_dir = kpi_dir
         self._reuse = reuse
         self._relations: dict[str, DataFrame] = {}
 
@@ -84,7 +83,7 @@ class SqlDesk:
         if name not in self._relations:
             is_kpi = name in KPI_TABLE_DDL
             rows = self._kpi_tables[name] if is_kpi else catalog.relation(name, self.book, self._trades)
-            is_computed = name in catalog.VIEWS or (is_kpi and self._kpi_dir is None)
+            is_computed = name in catalog.VIEWS or (is_kpi and not self.book.kpi_dir)
             self._relations[name] = stage(rows) if self._reuse and is_computed else rows
         return self._relations[name]
 
@@ -95,7 +94,9 @@ class SqlDesk:
 
     @cached_property
     def _kpi_tables(self) -> dict[str, DataFrame]:
-        return stored_kpis(self.book.spark, self._kpi_dir) if self._kpi_dir else dict(compute_kpis(self.book).tables)
+        if self.book.kpi_dir:
+            return stored_kpis(self.book.spark, self.book.kpi_dir)
+        return dict(compute_kpis(self.book).tables)
 
 
 def preview(result: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

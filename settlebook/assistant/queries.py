@@ -1,4 +1,7 @@
-"""Questions put to the book in ``data_dir``, as ad hoc SQL or as fixed analyses."""
+"""Questions put to the book in ``data_dir``, as ad hoc SQL or as fixed analyses.
+
+Given a ``kpi_dir``, the KPI tables stored there are read instead of being computed from the trades.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from settlebook.assistant.answering import answer_replies
 from settlebook.assistant.desk import SqlDesk
 from settlebook.assistant.language_model import Model, with_model_replies, with_model_summaries
 from settlebook.book import Book
-from settlebook.kpi.tables import DAILY_GRAIN, book_subtotals, kpi_rows, monthly_table
+from settlebook.kpi.tables import DAILY_GRAIN, kpi_rows
 from settlebook.views.definitions import counterparty_totals
 
 FAILURES_BY_NAME_AND_ASSET_CLASS = """
@@ -32,7 +35,7 @@ def adhoc_sql_answer(
     spark: SparkSession, data_dir: str, statement: str = FAILURES_BY_NAME_AND_ASSET_CLASS, kpi_dir: str | None = None
 ) -> DataFrame:
     """The header and first 30 rows of a guarded SELECT, as CSV lines. ``SqlDesk.ask`` also gives the full result."""
-    return SqlDesk(Book(spark, data_dir), kpi_dir).ask(statement).preview
+    return SqlDesk(Book(spark, data_dir, kpi_dir)).ask(statement).preview
 
 
 def assistant_question_answering(
@@ -42,8 +45,8 @@ def assistant_question_answering(
 
     The SQL is the logged reply. A ``model``, if given, writes it afresh and adds a commentary.
     """
-    book = Book(spark, data_dir)
-    desk = SqlDesk(book, kpi_dir, reuse=True)
+    book = Book(spark, data_dir, kpi_dir)
+    desk = SqlDesk(book, reuse=True)
     if model is None:
         return answer_replies(desk, book.assistant_replies)
     replies = with_model_replies(book.assistant_replies, model, desk.describe())
@@ -60,9 +63,11 @@ def sla_change_drivers(spark: SparkSession, data_dir: str, as_of: date | None =
     return analyses.sla_change(Book(spark, data_dir).kpi_trades, as_of)
 
 
-def region_revenue_trend(spark: SparkSession, data_dir: str, region: str = "APAC", months: int = 6) -> DataFrame:
+def region_revenue_trend(
+    spark: SparkSession, data_dir: str, region: str = "APAC", months: int = 6, kpi_dir: str | None = None
+) -> DataFrame:
     """One region's monthly trades and USD revenue over the book's last months."""
-    daily = kpi_rows(Book(spark, data_dir), DAILY_GRAIN, ["transaction_count", "total_revenue_usd"])
+    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["transaction_count", "total_revenue_usd"])
     return analyses.recent_revenue(daily, region, months)
 
 
@@ -72,15 +77,15 @@ def most_failing_counterparties(spark: SparkSession, data_dir: str) -> DataFrame
     return analyses.most_failing(counterparty_totals(book.trades, book.counterparties))
 
 
-def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_over_day(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Each region's nine KPIs on its latest day against its previous day with trades."""
-    return analyses.latest_day_change(kpi_rows(Book(spark, data_dir), DAILY_GRAIN))
+    return analyses.latest_day_change(kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN))
 
 
-def region_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_rankings(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """The regions ranked by profit margin and by failure rate."""
     kpis = ["total_revenue_usd", "profit_usd", "failure_rate_pct"]
-    return analyses.rank_regions(kpi_rows(Book(spark, data_dir), ["region"], kpis))
+    return analyses.rank_regions(kpi_rows(Book(spark, data_dir, kpi_dir), ["region"], kpis))
 
 
 def top_counterparties_usd(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -90,8 +95,7 @@ def top_counterparties_usd(spark: SparkSession, data_dir: str, count: int = 5) -
     return analyses.regional_leaders(dealings, book.counterparties, count)
 
 
-def kpi_risk_flags(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+def kpi_risk_flags(spark: SparkSession, data_dir: str, months: int = 3, kpi_dir: str | None = None) -> DataFrame:
     """For the latest months: is the failure rate rising, the service level falling or profit shrinking?"""
     kpis = ["profit_usd", "failure_rate_pct", "sla_adherence_pct"]
-    days = book_subtotals(Book(spark, data_dir), ["trade_date"], kpis, require_rates=False)
-    return analyses.risk_flags(monthly_table(days, kpis), months)
+    return analyses.risk_flags(kpi_rows(Book(spark, data_dir, kpi_dir), ["year_month"], kpis), months)

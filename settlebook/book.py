@@ -21,11 +21,14 @@ class Book:
     """The tables under ``path``, each a Parquet file or folder called ``<table>.parquet``.
 
     Tables are opened on first use, so a folder needs only those that the job at hand reads.
+    ``kpi_dir`` is where a refresh has stored the book's KPI tables; reports then read those tables
+    instead of the trades wherever they suffice.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kpi_dir: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.kpi_dir = kpi_dir
 
     @cached_property
     def deliveries(self) -> DataFrame:

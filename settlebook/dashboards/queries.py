@@ -2,6 +2,9 @@
 
 USD figures follow the KPI tables' rules, except that a trade without an exchange rate is left out
 instead of failing the report. Counterparty and employee figures follow the views.
+
+Given a ``kpi_dir``, a dataset comes from the KPI tables stored there and no trade is read. That is
+the way to serve dashboards over a large book: refresh once, then query the small tables.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from settlebook.book import Book
 from settlebook.dashboards import pages, periods
 from settlebook.dashboards.measures import Slicers, cross_filter, evaluate
-from settlebook.functions.dates import year_month
+from settlebook.functions.dates import month_number, year_month
 from settlebook.kpi.cleaning import clean_book
 from settlebook.kpi.tables import (
     DAILY_GRAIN,
@@ -31,9 +34,9 @@ from settlebook.operators.ranking import top_rows
 from settlebook.views.definitions import counterparty_totals, employee_productivity, failure_reason_totals
 
 
-def kpi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_measures(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """The eleven core measures per fiscal quarter and region, with rates weighted by volume."""
-    book = Book(spark, data_dir)
+    book = Book(spark, data_dir, kpi_dir)
     daily = with_calendar(kpi_rows(book, DAILY_GRAIN), book.calendar, "fiscal_year", "fiscal_quarter")
     return evaluate(
         daily,
@@ -49,12 +52,12 @@ def kpi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def executive_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_scorecard(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """The executive page's headline cards, in one row."""
     totals = ["transaction_count", "total_revenue_usd", "profit_usd"]
     rates = ["avg_processing_time", "failure_rate_pct", "sla_adherence_pct"]
     return evaluate(
-        kpi_rows(Book(spark, data_dir), DAILY_GRAIN, totals + rates),
+        kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, totals + rates),
         by=[],
         total_transactions="transaction_count",
         total_revenue_usd="total_revenue_usd",
@@ -74,10 +77,11 @@ def sliced_scorecard(
     end: date | None = date(2022, 6, 30),
     regions: Sequence[str] | None = ("APAC", "NA"),
     calendar_filter: str | None = "NOT is_holiday",
+    kpi_dir: str | None = None,
 ) -> DataFrame:
     """Volume, revenue and success per region and weekday under a selection, which never moves the medians."""
     slicers = Slicers(start, end, regions, calendar_filter)
-    book = Book(spark, data_dir)
+    book = Book(spark, data_dir, kpi_dir)
     daily = kpi_rows(book, DAILY_GRAIN, ["transaction_count", "total_revenue_usd", "failure_rate_pct"])
     return evaluate(
         with_calendar(slicers.apply(daily, book.calendar), book.calendar, "day_of_week"),
@@ -96,15 +100,18 @@ def risk_rating_trend(spark: SparkSession, data_dir: str, ratings: Sequence[str]
     return monthly_table(subtotals(selected, ["trade_date"]))
 
 
-def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_mom(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Each region's monthly revenue against the calendar month before."""
-    growth = _revenue_growth(spark, data_dir, "region")
+    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["total_revenue_usd"])
+    monthly = evaluate(daily, ["region", month_number("trade_date").alias("month")], "total_revenue_usd")
+    growth = periods.monthly_growth(monthly, ["region"])
     return growth.select("region", "year_month", "revenue_usd", "previous_revenue_usd", "mom_change")
 
 
-def revenue_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_ytd(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Each region's daily revenue and its running sum for the year."""
-    return periods.daily_year_to_date(kpi_rows(Book(spark, data_dir), DAILY_GRAIN, ["total_revenue_usd"]), ["region"])
+    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["total_revenue_usd"])
+    return periods.daily_year_to_date(daily, ["region"])
 
 
 def revenue_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,16 +128,16 @@ def counterparty_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_drilldown(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Revenue and profit at every level of the date hierarchy: total, year, quarter, month and day."""
-    days = kpi_rows(Book(spark, data_dir), ["trade_date"], ["total_revenue_usd", "profit_usd"])
-    return pages.revenue_by_date_level(days)
+    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["total_revenue_usd", "profit_usd"])
+    return pages.revenue_by_date_level(daily)
 
 
-def region_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_mix(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Each region's trades, revenue and profit, with its share of each."""
-    regions = kpi_rows(Book(spark, data_dir), ["region"], ["transaction_count", "total_revenue_usd", "profit_usd"])
-    return pages.regional_shares(regions)
+    kpis = ["transaction_count", "total_revenue_usd", "profit_usd"]
+    return pages.regional_shares(kpi_rows(Book(spark, data_dir, kpi_dir), ["region"], kpis))
 
 
 def revenue_by_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,22 +146,22 @@ def revenue_by_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumnRenamed("total_revenue_usd", "revenue_usd")
 
 
-def cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_trend(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Trades and USD operational cost per day, over all regions."""
-    days = kpi_rows(Book(spark, data_dir), ["trade_date"], ["transaction_count", "total_operational_cost_usd"])
-    return days.withColumnRenamed("total_operational_cost_usd", "operational_cost_usd")
+    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["transaction_count", "total_operational_cost_usd"])
+    return evaluate(daily, ["trade_date"], "transaction_count", operational_cost_usd="total_operational_cost_usd")
 
 
-def settlement_trend(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+def settlement_trend(spark: SparkSession, data_dir: str, grain: str = "week", kpi_dir: str | None = None) -> DataFrame:
     """Volume and weighted settlement success per ``week`` (from Monday), ``month``, ``quarter`` or ``year``."""
     period = F.trunc("trade_date", grain).alias(f"{grain}_start")
-    daily = daily_failure_rates(Book(spark, data_dir).kpi_trades)
+    daily = daily_failure_rates(Book(spark, data_dir, kpi_dir))
     return evaluate(daily, [period], "transaction_count", "settlement_success")
 
 
-def regional_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_trend(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Monthly volume and weighted failure rate per region."""
-    daily = daily_failure_rates(Book(spark, data_dir).kpi_trades)
+    daily = daily_failure_rates(Book(spark, data_dir, kpi_dir))
     month = year_month("trade_date").alias("year_month")
     return evaluate(daily, ["region", month], "transaction_count", "failure_rate")
 

@@ -139,10 +139,10 @@ def fill_value(column: str, median: Median) -> Column:
     return F.lit(median.value).cast(FILLED_TYPES[column])
 
 
-def derive(rated: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select ``columns`` from trades that have their ``fx_rate``, computing the derived ones."""
+def derive(trades: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select ``columns``, computing the derived ones. For USD amounts the trades must have their ``fx_rate``."""
     derived = {name: _DERIVATIONS[name].expression().alias(name) for name in columns if name in _DERIVATIONS}
-    return rated.select([derived.get(name, name) for name in columns])
+    return trades.select([derived.get(name, name) for name in columns])
 
 
 def inputs_of(columns: Sequence[str]) -> list[str]:

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
 from settlebook.functions.dates import year_month
 from settlebook.functions.numbers import MONEY_TOTAL, dollars, mean_half_even, wide_sum
-from settlebook.functions.outcomes import is_failed
-from settlebook.kpi.cleaning import clean_book
+from settlebook.kpi.cleaning import clean_book, derive
+from settlebook.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ _RATES = ("failure_rate_pct", "sla_adherence_pct")
 STORED_KPIS = ("transaction_count", *USD_TOTALS, *_MEANS, *_RATES)
 
 DAILY_GRAIN = ("trade_date", "region")
+_STORED_TABLE_BY_GRAIN = {DAILY_GRAIN: "daily_kpi", ("year_month",): "monthly_kpi", ("region",): "region_kpi"}
 
 
 def _ddl(*names: str) -> str:
@@ -113,23 +114,36 @@ def book_subtotals(
 
 
 def kpi_rows(book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
-    """KPI rows for a report. Unlike the stored tables, these leave out trades that have no rate."""
+    """KPI rows for a report: a stored table's if the book has a fitting one, otherwise from the trades.
+
+    A report does not fail on a trade without a rate, but leaves it out.
+    """
+    stored = _STORED_TABLE_BY_GRAIN.get(tuple(by))
+    if book.kpi_dir and stored and set(kpis) <= set(STORED_KPIS):
+        return stored_kpis(book.spark, book.kpi_dir)[stored].select(*by, *kpis)
     return roll_up(book_subtotals(book, by, kpis, require_rates=False), by, kpis)
 
 
-def daily_failure_rates(trades: DataFrame) -> DataFrame:
+def daily_failure_rates(book: Book) -> DataFrame:
     """The daily rows' trade count and failure rate, which need neither medians nor exchange rates."""
     kpis = ["transaction_count", "failure_rate_pct"]
-    flagged = trades.withColumn("is_failed", is_failed().cast("int"))
+    if book.kpi_dir:
+        return kpi_rows(book, DAILY_GRAIN, kpis)
+    flagged = derive(book.kpi_trades, [*DAILY_GRAIN, *sources_of(kpis)])
     return roll_up(subtotals(flagged, DAILY_GRAIN, kpis), DAILY_GRAIN, kpis)
 
 
+def stored_kpis(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three KPI tables in a folder, under their declared schemas."""
+    return {name: read_table(spark, folder, name, schema) for name, schema in KPI_TABLE_DDL.items()}
+
+
 def daily_table(totals: DataFrame) -> DataFrame:
     return roll_up(totals, DAILY_GRAIN)
 
 
-def monthly_table(totals: DataFrame, kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
-    return roll_up(totals, [year_month("trade_date").alias("year_month")], kpis)
+def monthly_table(totals: DataFrame) -> DataFrame:
+    return roll_up(totals, [year_month("trade_date").alias("year_month")])
 
 
 def region_table(totals: DataFrame, dealings: DataFrame) -> DataFrame:

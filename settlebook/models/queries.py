@@ -15,7 +15,7 @@ from settlebook.views.definitions import counterparty_totals
 def failure_model(spark: SparkSession, data_dir: str, scored_days: int = 180) -> DataFrame:
     """The chance of failure of each recent settled or failed trade, learned from the trades before them."""
     book = Book(spark, data_dir)
-    return score_recent_trades(with_risk_factors(book.kpi_trades, book.counterparties, book.calendar), scored_days)
+    return score_recent_trades(with_risk_factors(book.kpi_trades, book), scored_days)
 
 
 def processing_time_model(spark: SparkSession, data_dir: str) -> DataFrame:

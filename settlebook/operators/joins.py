@@ -29,17 +29,22 @@ def calendar_days(calendar: DataFrame, date_name: str, *attributes: str) -> Data
     return F.broadcast(calendar.select(F.col("cal_date").alias(date_name), *attributes))
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a dimension that is unique on ``on`` and may be of any size.
 
     The dimension is measured first, and broadcast only if it is within the limit. Beyond that both
     sides are shuffled, with the most frequent keys salted. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.
+
+    Frequent keys are found in a sample. If ``rows`` is costly to compute, pass a stored table with
+    much the same keys as ``like``, and that is sampled instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    return _salted_join(rows, dimension, keys, how)
+    return _salted_join(rows, dimension, keys, how, _is_frequent(rows if like is None else like, keys))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -51,15 +56,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each frequent key over all shuffle partitions, and copy only those dimension rows.
-
-    The sample decides which keys are spread and has no effect on the result. The salt is the input
-    partition, which separates even identical rows and is the same when a task is run again.
-    """
+def _is_frequent(rows: DataFrame, keys: list[str]) -> Column:
+    """Whether a key is among the most frequent in ``rows``. A wrong guess costs time, never a result."""
     key_hash = F.xxhash64(*keys)
     counts = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    is_hot = key_hash.isin([row.key_hash for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
+    return key_hash.isin([row.key_hash for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, is_hot: Column) -> DataFrame:
+    """Spread each hot key over all shuffle partitions, and copy only those dimension rows.
+
+    The salt is the input partition, which separates even identical rows and is the same when a task
+    is run again.
+    """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from settlebook.book import Book
 from settlebook.plans.load import load_star
 from settlebook.plans.refresh import Refresh, refresh_kpis
-from settlebook.sources.tables import replace_table
+from settlebook.sources import files
+from settlebook.sources.rates import write_rates
+from settlebook.sources.scratch import checkpoint
+from settlebook.sources.tables import replace_table, table_path
 from settlebook.views import catalog
 
 
@@ -25,11 +28,14 @@ class Warehouse:
 def bootstrap(spark: SparkSession, source: str, destination: str, *, strict: bool = False) -> Warehouse:
     """Load, publish the views, then refresh the KPIs. A stage that fails stops the later ones.
 
-    ``source`` holds the CSV input and ``fx_rates``. The rates are copied along, which makes
-    ``destination`` a complete book for every other job.
+    ``source`` holds the CSV input. Its ``fx_rates`` are copied along, or the standard rates if it has
+    none, which makes ``destination`` a complete book for every other job.
     """
     report = replace_table(load_star(spark, source, destination, strict=strict), destination, "load_report")
-    replace_table(Book(spark, source).fx_rates, destination, "fx_rates")
+    if files.exists(spark, table_path(source, "fx_rates")):
+        replace_table(checkpoint(Book(spark, source).fx_rates), destination, "fx_rates")
+    else:
+        write_rates(spark, destination)
     book = Book(spark, destination)
     catalog.publish(book)
     return Warehouse(book, report, refresh_kpis(spark, destination, destination))

@@ -39,7 +39,7 @@ def expected_trade_economics(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_risk_score(spark: SparkSession, data_dir: str, rule: risk.RiskRule = risk.STANDARD_RISK_RULE) -> DataFrame:
     """Each trade's chance of failing, from its counterparty's age and rating and nearness to a holiday."""
     book = Book(spark, data_dir)
-    factors = risk.with_risk_factors(book.trades, book.counterparties, book.calendar, rule)
+    factors = risk.with_risk_factors(book.trades, book, rule)
     return factors.select("transaction_id", "counterparty_id", *risk.RISK_FACTORS, rule.score().alias("risk_score"))
 
 
@@ -48,7 +48,7 @@ def failure_risk_calibration(
 ) -> DataFrame:
     """The risk rule against outcomes: expected and actual failures for each combination of its factors."""
     book = Book(spark, data_dir)
-    return risk.calibration(risk.with_risk_factors(book.trades, book.counterparties, book.calendar, rule), rule)
+    return risk.calibration(risk.with_risk_factors(book.trades, book, rule), rule)
 
 
 def assign_within_region(spark: SparkSession, data_dir: str) -> DataFrame:

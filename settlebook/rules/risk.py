@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.book import Book
 from settlebook.functions.numbers import clip, ratio, value_for
 from settlebook.functions.outcomes import is_failed
 from settlebook.operators.joins import calendar_days, lookup
@@ -45,16 +46,14 @@ class RiskRule:
 STANDARD_RISK_RULE = RiskRule()
 
 
-def with_risk_factors(
-    trades: DataFrame, counterparties: DataFrame, calendar: DataFrame, rule: RiskRule = STANDARD_RISK_RULE
-) -> DataFrame:
-    """The trades of known counterparties, with the :data:`RISK_FACTORS`.
+def with_risk_factors(trades: DataFrame, book: Book, rule: RiskRule = STANDARD_RISK_RULE) -> DataFrame:
+    """Those of a book's ``trades`` whose counterparty is known, with the :data:`RISK_FACTORS`.
 
     A trade dated before its counterparty's onboarding counts as new.
     """
-    attributes = counterparties.select("counterparty_id", "risk_rating", "onboard_date")
-    near = days_near_holidays(calendar, rule.holiday_reach_days).withColumn("near_holiday", F.lit(True))
-    joined = lookup(trades, attributes, "counterparty_id").join(
+    attributes = book.counterparties.select("counterparty_id", "risk_rating", "onboard_date")
+    near = days_near_holidays(book.calendar, rule.holiday_reach_days).withColumn("near_holiday", F.lit(True))
+    joined = lookup(trades, attributes, "counterparty_id", like=book.deliveries).join(
         calendar_days(near, "settlement_date", "near_holiday"), "settlement_date", "left"
     )
     is_new = F.datediff("trade_date", "onboard_date") < rule.new_for_days

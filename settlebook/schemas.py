@@ -23,6 +23,12 @@ class Table:
     name: str
     stored_as: str
     fields: tuple[Field, ...]
+    also_called: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> set[str]:
+        """Every name that the table answers to, in SQL and as CSV input."""
+        return {self.name, self.stored_as, *self.also_called}
 
     @property
     def key(self) -> str:
@@ -78,6 +84,7 @@ COUNTERPARTIES = Table(
 TRADES = Table(
     name="trades",
     stored_as="trades",
+    also_called=("transactions",),
     fields=(
         Field("transaction_id", "string", max_length=15),
         Field("trade_date", "date"),

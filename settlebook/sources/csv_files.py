@@ -34,12 +34,17 @@ def landed_lines_path(source: str, table: Table) -> str:
 def read_lines(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """A table's CSV input as ``line_id``, ``file_name``, ``line_no`` and ``line``, headers included.
 
-    ``source`` holds either the landed lines ``<table>_csv.parquet`` or a folder ``<table>`` of files.
+    ``source`` holds the landed lines ``<table>_csv.parquet``, or else a file ``<table>.csv`` or a
+    folder ``<table>`` of files. Those may go by any of the table's names, in any case.
     """
     landed = landed_lines_path(source, table)
     if files.exists(spark, landed):
         return spark.read.schema(CSV_LINES_DDL).parquet(landed)
-    return number_lines(with_block(spark.read.text(files.join(source, table.name))))
+    entries = files.matching(spark, files.join(source, "*"))
+    paths = [path for path in entries if path.rpartition("/")[2].lower().removesuffix(".csv") in table.names]
+    if not paths:
+        raise FileNotFoundError(f"{source} holds no CSV input for {table.name}")
+    return number_lines(with_block(spark.read.text(paths)))
 
 
 def with_block(text: DataFrame) -> DataFrame:

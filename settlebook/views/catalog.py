@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from settlebook.book import Book
 from settlebook.operators.reshape import union_all
-from settlebook.schemas import CALENDAR, COUNTERPARTIES, EMPLOYEES, TRADES, Table
+from settlebook.schemas import CALENDAR, COUNTERPARTIES, EMPLOYEES, STAR, TRADES, Table
 from settlebook.views import definitions
 
 
@@ -34,15 +34,7 @@ VIEWS = {
     "vw_employee_productivity": View(definitions.employee_productivity, (EMPLOYEES,), "trades_handled"),
 }
 
-# The fact table and the calendar each answer to two names.
-BASE_TABLES = {
-    "trades": TRADES,
-    "transactions": TRADES,
-    "trade_calendar": CALENDAR,
-    "calendar": CALENDAR,
-    "counterparties": COUNTERPARTIES,
-    "employees": EMPLOYEES,
-}
+BASE_TABLES = {name: table for table in STAR for name in table.names}
 
 
 def publish(book: Book, trades: DataFrame | None = None) -> None:

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from settlebook.book import Book
 from settlebook.operators.joins import lookup, with_calendar
 
 _TRADE_COLUMNS = ("transaction_id", "trade_date", "region", "currency", "trade_value", "status")
 _CALENDAR_COLUMNS = ("fiscal_quarter", "fiscal_year", "is_holiday")
 
 
-def enrich(trades: DataFrame, calendar: DataFrame, counterparties: DataFrame, employees: DataFrame) -> DataFrame:
-    """One wide row per trade whose date, counterparty and employee are all known."""
-    counterparty = counterparties.selectExpr(
+def enrich(trades: DataFrame, book: Book) -> DataFrame:
+    """One wide row for each of a book's ``trades`` whose date, counterparty and employee are all known."""
+    counterparty = book.counterparties.selectExpr(
         "counterparty_id",
         "name AS counterparty_name",
         "region AS counterparty_region",
         "type AS counterparty_type",
         "risk_rating",
     )
-    employee = employees.selectExpr("employee_id", "name AS employee_name", "region AS employee_region", "department")
+    employee = book.employees.selectExpr(
+        "employee_id", "name AS employee_name", "region AS employee_region", "department"
+    )
 
-    wide = with_calendar(trades, calendar, *_CALENDAR_COLUMNS)
-    wide = lookup(lookup(wide, employee, "employee_id"), counterparty, "counterparty_id")
+    wide = with_calendar(trades, book.calendar, *_CALENDAR_COLUMNS)
+    wide = lookup(wide, employee, "employee_id", like=book.deliveries)
+    wide = lookup(wide, counterparty, "counterparty_id", like=book.deliveries)
     return wide.select(*_TRADE_COLUMNS, *_CALENDAR_COLUMNS, *counterparty.columns, *employee.columns)

@@ -83,4 +83,4 @@ def failed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_star_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per trade with its calendar, counterparty and employee attributes."""
     book = Book(spark, data_dir)
-    return enrich(book.trades, book.calendar, book.counterparties, book.employees)
+    return enrich(book.trades, book)

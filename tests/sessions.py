@@ -1,7 +1,6 @@
 """Look at plans, and run code under other session settings."""
 
-import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 
 from settlebook.operators.joins import BROADCAST_LIMIT_SETTING
 
@@ -29,6 +28,4 @@ def with_settings(spark, settings):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,22 +1,42 @@
 """Every query with an exact result must equal its plain SQL statement, column types included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
 from tests.sessions import AS_IF_HUGE, plan_of, with_settings
 
-
-@pytest.mark.parametrize("book", ["medium_book", "empty_book"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, request, name, book):
-    folder = request.getfixturevalue(book)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+SETTINGS_BY_BOOK = {
+    "medium_book": {},
+    "empty_book": {},
+    "awkward_book": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Santiago"},
+}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_rows_under_the_plans_of_a_huge_book_in_another_time_zone(spark, awkward_book, name):
-    with with_settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Santiago"}):
-        result = QUERIES[name](spark, awkward_book)
+def compare(session, name, folder, settings):
+    with with_settings(session, settings):
+        result = QUERIES[name](session, folder)
         plan = plan_of(result)
-        assert_matches_sql(result, awkward_book, STATEMENTS[name])
+        assert_matches_sql(result, folder, STATEMENTS[name])
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """One small query leaves most cores idle, so the selected comparisons run side by side."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, book): pool.submit(
+            compare, spark.newSession(), name, request.getfixturevalue(book), SETTINGS_BY_BOOK[book]
+        )
+        for name, book in ((case["name"], case["book"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("book", SETTINGS_BY_BOOK)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_statement(comparisons, name, book):
+    comparisons[name, book].result()

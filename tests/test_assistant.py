@@ -58,7 +58,7 @@ def test_kpi_tables_are_computed_unless_stored_ones_are_given(spark, worked_book
     refresh_kpis(spark, small_book, str(tmp_path))
     statement = "SELECT count(*) FROM monthly_kpi"
     assert SqlDesk(Book(spark, worked_book)).select(statement).first()[0] == 2
-    assert SqlDesk(Book(spark, worked_book), str(tmp_path)).select(statement).first()[0] == 48
+    assert SqlDesk(Book(spark, worked_book, str(tmp_path))).select(statement).first()[0] == 48
 
 
 def test_logged_questions_get_the_answers_of_their_own_statements(spark, medium_book):

@@ -1,11 +1,12 @@
+from inspect import signature
+
 import pytest
 
 from settlebook.dashboards import queries
-from settlebook.dashboards.measures import evaluate
 from settlebook.plans.refresh import refresh_kpis
 from tests import books
 from tests.books import trade
-from tests.compare import by_key
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, by_key
 
 
 def test_rates_are_weighted_by_volume_from_the_rounded_daily_figures(spark, tmp_path):
@@ -16,10 +17,22 @@ def test_rates_are_weighted_by_volume_from_the_rounded_daily_figures(spark, tmp_
     assert cards.settlement_success == pytest.approx(1 - 1.9999 / 4)
 
 
-def test_measures_work_on_the_stored_daily_table(spark, small_book, tmp_path):
-    stored = refresh_kpis(spark, small_book, str(tmp_path)).tables["daily_kpi"]
-    names = ["profit_usd", "failure_rate", "sla_adherence", "avg_processing_time"]
-    assert evaluate(stored, [], *names).first() == queries.executive_scorecard(spark, small_book).select(names).first()
+@pytest.fixture(scope="module")
+def stored_kpi_dir(spark, awkward_book, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("kpi"))
+    refresh_kpis(spark, awkward_book, folder)
+    return folder
+
+
+SERVED_FROM_KPI_TABLES = [
+    name for name in STATEMENTS if "kpi_dir" in signature(QUERIES[name]).parameters and name != "adhoc_sql_answer"
+]
+
+
+@pytest.mark.parametrize("name", SERVED_FROM_KPI_TABLES)
+def test_stored_kpi_tables_give_the_same_result_without_any_trade(spark, awkward_book, stored_kpi_dir, tmp_path, name):
+    result = QUERIES[name](spark, books.write_book(tmp_path), kpi_dir=stored_kpi_dir)
+    assert_matches_sql(result, awkward_book, STATEMENTS[name])
 
 
 def test_a_month_after_an_empty_one_has_no_change(spark, worked_book):

@@ -8,9 +8,11 @@ from settlebook.kpi.cleaning import MissingRateError
 from settlebook.plans import queries
 from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.load import load_star, read_quarantine
+from settlebook.plans.migrate import import_star
 from settlebook.quality.records import BadRecordError
-from settlebook.schemas import STAR, TRADES
+from settlebook.schemas import DIMENSIONS, STAR, TRADES
 from settlebook.sources.csv_files import read_lines
+from settlebook.sources.database import Database
 from settlebook.views.catalog import VIEWS
 from tests import books
 from tests.books import trade, trade_line
@@ -105,6 +107,34 @@ def test_bootstrap_gives_a_book_with_views_that_needs_no_deduplication(spark, tm
     assert "Exchange" not in plan_of(warehouse.book.trades)
 
 
+def test_four_plain_files_are_enough_to_bootstrap(spark, tmp_path):
+    for table, records in {**SOUND_DIMENSIONS, "transactions": [trade_line(currency="SGD")]}.items():
+        write_csv_file(tmp_path / f"{table.title()}.csv", records)
+    for _ in range(2):
+        [region] = queries.warehouse_bootstrap(spark, str(tmp_path), str(tmp_path)).collect()
+        assert region.total_trade_value_usd == 74000
+
+
+def test_missing_input_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV input for trades"):
+        queries.trade_csv_scan(spark, str(tmp_path))
+
+
+def test_a_star_is_imported_from_a_database(spark, small_book, tmp_path):
+    original = bootstrap(spark, small_book, str(tmp_path / "original")).book
+    trades = original.trades.select(TRADES.columns).fillna("")
+    database = Database.embedded(spark)
+    database.replace_table("transactions", trades)
+    for table in DIMENSIONS:
+        database.replace_table(table.name, original.dimension(table))
+
+    imported = import_star(spark, database, str(tmp_path / "imported"), {"trades": "transactions"})
+    assert len(imported.deliveries.inputFiles()) == database.max_connections
+    assert_same_rows(imported.trades.select(TRADES.columns).collect(), trades.collect())
+    for table in DIMENSIONS:
+        assert_same_rows(imported.dimension(table).collect(), original.dimension(table).collect())
+
+
 def test_a_failed_bootstrap_stage_stops_the_later_ones(spark, tmp_path):
     with pytest.raises(BadRecordError):
         bootstrap(spark, csv_source(tmp_path / "bad", ["x"]), str(tmp_path / "star"), strict=True)

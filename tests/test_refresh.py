@@ -3,9 +3,9 @@ import logging
 
 from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
-from settlebook.kpi.tables import KPI_TABLE_DDL
+from settlebook.kpi.tables import KPI_TABLE_DDL, stored_kpis
 from settlebook.plans import daily_run
-from settlebook.plans.refresh import compute_kpis, publish_kpis, refresh_kpis, stored_kpis
+from settlebook.plans.refresh import compute_kpis, publish_kpis, refresh_kpis
 from settlebook.sources.database import Database
 from tests import books
 from tests.books import trade

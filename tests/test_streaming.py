@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
-from settlebook.plans.refresh import stored_kpis
+from settlebook.kpi.tables import stored_kpis
 from settlebook.sources import files
 from settlebook.streaming import csv_load, queries
 from settlebook.streaming.facts import CurrentTrades
