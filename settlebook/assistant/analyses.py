@@ -54,10 +54,8 @@ def sla_change(trades: DataFrame, as_of: date | None = None, days: int = 7) -> D
 
 def recent_revenue(daily: DataFrame, region: str, months: int) -> DataFrame:
     """One region's trades and revenue in the last ``months`` calendar months that the book has reached."""
-    monthly = checkpoint(
-        daily.groupBy("region", month_number("trade_date").alias("month")).agg(
-            F.sum("transaction_count").alias("transaction_count"), money_sum("total_revenue_usd").alias("revenue_usd")
-        )
+    monthly = daily.groupBy("region", month_number("trade_date").alias("month")).agg(
+        F.sum("transaction_count").alias("transaction_count"), money_sum("total_revenue_usd").alias("revenue_usd")
     )
     recent = monthly.where((F.col("region") == region) & (F.col("month") > overall(monthly, F.max("month")) - months))
     return recent.select(month_label("month").alias("year_month"), "region", "transaction_count", "revenue_usd")

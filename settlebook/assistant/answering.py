@@ -40,7 +40,8 @@ _ANSWERS_DDL = "sql_text string, row_count bigint, preview string, summary strin
 _FAMILIES_AT_A_TIME = 256
 
 # The SQLSTATE classes for unsupported features, cardinality, bad data, bad syntax, limits and raise_error.
-_STATEMENT_ERROR = re.compile(r"\[([A-Z0-9_.]+)\].*?SQLSTATE: (?:0A|21|22|42|54|P0)", re.DOTALL)
+_STATEMENT_ERROR = re.compile(r"SQLSTATE: (?:0A|21|22|42|54|P0)")
+_ERROR_CONDITION = re.compile(r"\[([A-Z][A-Z0-9_.]+)\]")
 
 _LITERAL = r"'([^'\\]*+)'"
 _COLUMNS = r"select\s(?:(?!\bfrom\b)[\w\s,*])++from\s++\w++\s++where\s++"
@@ -140,8 +141,11 @@ def _fault_of_statement(error: Exception) -> str | None:
     """What is wrong with the statement, or ``None`` if the cluster or the storage is to blame."""
     if isinstance(error, guard.RefusedStatementError):
         return guard.BANNED
-    found = _STATEMENT_ERROR.search(str(error))
-    return found and found.group(1)
+    message, *rest = _STATEMENT_ERROR.split(str(error), maxsplit=1)
+    if not rest:
+        return None
+    # Spark wraps simultaneous failures in a condition of their own; the last one named is the cause.
+    return ["ERROR", *_ERROR_CONDITION.findall(message)][-1]
 
 
 def _run_single(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
@@ -169,9 +173,11 @@ def _run_lookups(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
         return f"CAST({value} AS DATE)" if placeholder.group(1) else value
 
     correlated = re.sub(r"(?i)(\bdate\s*)?\?", literal, template)
-    members.select("statement_id", F.explode("literals").alias("literals")).select(
-        "statement_id", *[F.col("literals")[i].alias(f"literal_{i}") for i in range(next(positions))]
-    ).createTempView(view)
+    # The literals are small but each can match many rows, so they are spread over the cluster first.
+    spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "statement_id")
+    asked = spread.select("statement_id", F.explode("literals").alias("literals"))
+    literals = [F.col("literals")[i].alias(f"literal_{i}") for i in range(template.count("?"))]
+    asked.select("statement_id", *literals).createTempView(view)
     try:
         return desk.select(f"SELECT {view}.statement_id, 0, found.* FROM {view} JOIN LATERAL ({correlated}) found")
     finally:

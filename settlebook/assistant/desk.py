@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from settlebook.assistant import guard
 from settlebook.book import Book
 from settlebook.functions.csv_text import format_line
-from settlebook.kpi.tables import KPI_TABLE_DDL, stored_kpis
-from settlebook.plans.refresh import compute_kpis
+from settlebook.kpi.tables import KPI_TABLE_DDL, book_kpi_tables, stored_kpis
 from settlebook.schemas import STAR, TRADES
 from settlebook.sources.scratch import stage
 from settlebook.views import catalog
@@ -89,14 +88,14 @@ class SqlDesk:
 
     @cached_property
     def _trades(self) -> DataFrame:
-        trades = self.book.trades.select(TRADES.columns)
-        return stage(trades) if self._reuse and not self.book.is_validated else trades
+        return self.book.stored_trades() if self._reuse else self.book.trades.select(TRADES.columns)
 
     @cached_property
     def _kpi_tables(self) -> dict[str, DataFrame]:
         if self.book.kpi_dir:
             return stored_kpis(self.book.spark, self.book.kpi_dir)
-        return dict(compute_kpis(self.book).tables)
+        tables, _ = book_kpi_tables(self.book)
+        return tables
 
 
 def preview(result: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -15,6 +15,7 @@ from settlebook.assistant.desk import SqlDesk
 from settlebook.assistant.language_model import Model, with_model_replies, with_model_summaries
 from settlebook.book import Book
 from settlebook.kpi.tables import DAILY_GRAIN, kpi_rows
+from settlebook.sources.scratch import temporary_stages
 from settlebook.views.definitions import counterparty_totals
 
 FAILURES_BY_NAME_AND_ASSET_CLASS = """
@@ -47,10 +48,10 @@ def assistant_question_answering(
     """
     book = Book(spark, data_dir, kpi_dir)
     desk = SqlDesk(book, reuse=True)
-    if model is None:
-        return answer_replies(desk, book.assistant_replies)
-    replies = with_model_replies(book.assistant_replies, model, desk.describe())
-    return with_model_summaries(answer_replies(desk, replies), model)
+    replies = with_model_replies(book.assistant_replies, model, desk.describe()) if model else book.assistant_replies
+    with temporary_stages():
+        answers = answer_replies(desk, replies)
+    return with_model_summaries(answers, model) if model else answers
 
 
 def failure_change_drivers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:

@@ -11,10 +11,13 @@ from settlebook.functions.outcomes import is_failed
 from settlebook.operators.dedupe import first_deliveries, first_deliveries_where
 from settlebook.operators.joins import in_calendar
 from settlebook.sources import files
+from settlebook.sources.scratch import stage
 from settlebook.sources.tables import read_table, table_path
 
-# The loader leaves this file in the trades table once every constraint is known to hold.
+# Marker files in the trades table. The loader's says that every constraint holds; a snapshot's, that
+# only the deliveries that count are left, with the first of each trade flagged.
 VALIDATED_MARKER = "_VALIDATED"
+SNAPSHOT_MARKER = "_SNAPSHOT"
 
 
 class Book:
@@ -33,18 +36,20 @@ class Book:
     @cached_property
     def deliveries(self) -> DataFrame:
         """Every row of ``trades`` as it landed, repeats included."""
-        return read_table(self.spark, self.path, schemas.TRADES.stored_as, schemas.DELIVERIES_DDL)
+        return self._trades_table(schemas.DELIVERIES_DDL)
 
     @cached_property
     def trades(self) -> DataFrame:
         """Each trade once, as first delivered. The views and rules work on these."""
-        return self._once_each(self.deliveries)
+        if self._is_marked(SNAPSHOT_MARKER):
+            return self._trades_table(f"{schemas.DELIVERIES_DDL}, is_first boolean").where("is_first").drop("is_first")
+        return self.deliveries if self.is_validated else first_deliveries(self.deliveries)
 
     @cached_property
     def failed_trades(self) -> DataFrame:
         """Those of :attr:`trades` that failed, found with a smaller shuffle."""
-        if self.is_validated:
-            return self.deliveries.where(is_failed())
+        if self.is_deduplicated:
+            return self.trades.where(is_failed())
         return first_deliveries_where(self.deliveries, is_failed())
 
     @cached_property
@@ -53,7 +58,8 @@ class Book:
 
         A trade that first came with a mistyped date therefore counts by its corrected delivery.
         """
-        return self._once_each(in_calendar(self.deliveries, self.calendar))
+        dated = in_calendar(self.deliveries, self.calendar)
+        return dated if self.is_deduplicated else first_deliveries(dated)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -79,14 +85,25 @@ class Book:
 
     @cached_property
     def is_validated(self) -> bool:
-        """Whether the loader wrote the trades. Jobs then skip deduplication and gap filling."""
-        trades_path = table_path(self.path, schemas.TRADES.stored_as)
-        return files.is_folder(self.spark, trades_path) and files.exists(
-            self.spark, files.join(trades_path, VALIDATED_MARKER)
-        )
+        """Whether the loader wrote the trades, so that each occurs once and none has a gap."""
+        return self._is_marked(VALIDATED_MARKER)
+
+    @cached_property
+    def is_deduplicated(self) -> bool:
+        """Whether :attr:`trades` and :attr:`kpi_trades` are plain scans, with no shuffle behind them."""
+        return self.is_validated or self._is_marked(SNAPSHOT_MARKER)
+
+    def stored_trades(self) -> DataFrame:
+        """The trade columns of :attr:`trades`, staged unless that is a plain scan, for reading many times."""
+        trades = self.trades.select(schemas.TRADES.columns)
+        return trades if self.is_deduplicated else stage(trades)
 
     def dimension(self, table: schemas.Table) -> DataFrame:
         return read_table(self.spark, self.path, table.stored_as, table.ddl)
 
-    def _once_each(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries if self.is_validated else first_deliveries(deliveries)
+    def _trades_table(self, schema: str) -> DataFrame:
+        return read_table(self.spark, self.path, schemas.TRADES.stored_as, schema)
+
+    def _is_marked(self, marker: str) -> bool:
+        folder = table_path(self.path, schemas.TRADES.stored_as)
+        return files.is_folder(self.spark, folder) and files.exists(self.spark, files.join(folder, marker))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Call ``action`` on every item and return the results in order, or raise the first failure.
 
-    Each call inherits the caller's job group and tags, so cancelling the caller cancels them too.
+    Each call inherits the caller's context, job group and tags, so cancelling the caller cancels it too.
     """
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -31,6 +31,7 @@ from settlebook.kpi.tables import (
 )
 from settlebook.operators.joins import with_calendar
 from settlebook.operators.ranking import top_rows
+from settlebook.sources.scratch import checkpoint, temporary_stages
 from settlebook.views.definitions import counterparty_totals, employee_productivity, failure_reason_totals
 
 
@@ -95,9 +96,10 @@ def sliced_scorecard(
 def risk_rating_trend(spark: SparkSession, data_dir: str, ratings: Sequence[str] = ("High",)) -> DataFrame:
     """The monthly KPIs under the risk-rating slicer: only trades with counterparties of those ratings count."""
     book = Book(spark, data_dir)
-    clean = clean_book(book, ["trade_date", "counterparty_id", *sources_of()], require_rates=False).rows
-    selected = cross_filter(clean, book.counterparties, "counterparty_id", F.col("risk_rating").isin(list(ratings)))
-    return monthly_table(subtotals(selected, ["trade_date"]))
+    with temporary_stages():
+        clean = clean_book(book, ["trade_date", "counterparty_id", *sources_of()], require_rates=False).rows
+        selected = cross_filter(clean, book.counterparties, "counterparty_id", F.col("risk_rating").isin(list(ratings)))
+        return monthly_table(checkpoint(subtotals(selected, ["trade_date"])))
 
 
 def revenue_mom(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import last_whole_month, month_number
 from settlebook.functions.numbers import MONEY_TOTAL, ratio
 from settlebook.operators.reshape import one_row_each, overall
-from settlebook.sources.scratch import checkpoint, stage
+from settlebook.sources.scratch import stage
 
 ALL_REGIONS = "(all)"
 MEASURES = ("transactions", "revenue_usd", "failure_rate")
@@ -20,11 +20,11 @@ DAILY_INPUTS = ("transaction_count", "total_revenue_usd", "failed_trades")
 def monthly_history(daily: DataFrame) -> DataFrame:
     """Volume, revenue and failure rate per whole ``month``, for each region and for all together.
 
-    ``daily`` has the :data:`DAILY_INPUTS` per trade date and region. A series runs from its first
-    month to the last month of any. A month without trades is marked ``is_filled``; it has no volume
-    or revenue and repeats the failure rate before it.
+    ``daily`` has the :data:`DAILY_INPUTS` per trade date and region, and is read more than once.
+    A series runs from its first month to the last month of any. A month without trades is marked
+    ``is_filled``; it has no volume or revenue and repeats the failure rate before it.
     """
-    days = checkpoint(daily.withColumn("month", month_number("trade_date")))
+    days = daily.withColumn("month", month_number("trade_date"))
     whole = days.where(F.col("month") <= overall(days, last_whole_month(F.max("trade_date"))))
     months = whole.groupingSets([["month", "region"], ["month"]], "month", "region").agg(
         *[F.sum(name).alias(name) for name in DAILY_INPUTS]

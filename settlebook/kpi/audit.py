@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import year_month
-from settlebook.functions.numbers import MONEY_TOTAL, ratio, to_usd
+from settlebook.functions.numbers import MONEY_TOTAL, dollars, ratio, usd_cents, wide_sum
 from settlebook.functions.outcomes import is_failed
 from settlebook.kpi.cleaning import fill_gaps, with_fx_rate
-from settlebook.operators.joins import calendar_days
+from settlebook.operators.joins import with_in_calendar
 from settlebook.operators.medians import exact_medians
 from settlebook.operators.reshape import one_row_each
 from settlebook.schemas import NUMBERS
-from settlebook.sources.scratch import stage
+from settlebook.sources.scratch import checkpoint, stage, temporary_stages
 
 DAILY_RUN_HOUR_UTC = 6
 
 
+@temporary_stages()
 def repairs(extracted: DataFrame, kept: DataFrame) -> DataFrame:
     """Per numeric column: the trades kept, the repeats removed, the gaps and the median that fills them."""
     medians = exact_medians(stage(kept.select(*NUMBERS)), NUMBERS)
@@ -35,14 +36,13 @@ def repairs(extracted: DataFrame, kept: DataFrame) -> DataFrame:
 
 def monthly_bridge(deliveries: DataFrame, kept: DataFrame, calendar: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Split each month's delivered rows into off-calendar rows, repeats, unrated trades and KPI trades."""
-    known_days = calendar_days(calendar.withColumn("known", F.lit(True)), "trade_date", "known")
     delivered = deliveries.groupBy("trade_date").agg(F.count("*").alias("delivered"))
-    days = delivered.join(known_days, "trade_date", "left").join(_kept_per_day(kept, fx_rates), "trade_date", "left")
+    days = with_in_calendar(delivered, calendar).join(_kept_per_day(kept, fx_rates), "trade_date", "left")
 
     def total(value: Column | str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
 
-    in_calendar = total(F.when(F.col("known"), F.col("delivered")))
+    in_calendar = total(F.when(F.col("in_calendar"), F.col("delivered")))
     return days.groupBy(year_month("trade_date").alias("year_month")).agg(
         total("delivered").alias("delivered_rows"),
         (total("delivered") - in_calendar).alias("off_calendar_rows"),
@@ -80,19 +80,20 @@ def restatements(trades: DataFrame, run_hour: int = DAILY_RUN_HOUR_UTC) -> DataF
     return days.where(F.col("restatements") > 0)
 
 
+@temporary_stages()
 def _kept_per_day(kept: DataFrame, fx_rates: DataFrame) -> DataFrame:
     had_gap = F.greatest(*[F.col(name).isNull() for name in NUMBERS])
     gaps = [had_gap.alias("had_gap"), F.isnull("revenue").alias("no_revenue")]
     flagged = stage(kept.select("trade_date", "currency", "revenue", *gaps))
     rated = with_fx_rate(fill_gaps(flagged, exact_medians(flagged, ["revenue"])), fx_rates)
-    return (
-        rated.withColumn("revenue_usd", to_usd("revenue", "fx_rate"))
+    return checkpoint(
+        rated.withColumn("cents", usd_cents("revenue", "fx_rate"))
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("kept"),
             F.count("fx_rate").alias("rated"),
             F.count_if(F.col("had_gap") & F.col("fx_rate").isNotNull()).alias("filled"),
-            F.sum("revenue_usd").alias("revenue_usd"),
-            F.sum(F.when(F.col("no_revenue"), F.col("revenue_usd"))).alias("filled_revenue_usd"),
+            dollars(wide_sum("cents")).alias("revenue_usd"),
+            dollars(wide_sum(F.when(F.col("no_revenue"), F.col("cents")))).alias("filled_revenue_usd"),
         )
     )

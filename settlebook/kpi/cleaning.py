@@ -86,21 +86,22 @@ def clean(
     columns: Sequence[str] = CLEAN_COLUMNS,
     *,
     require_rates: bool = True,
+    is_stored: bool = False,
     has_gaps: bool = True,
 ) -> CleanTrades:
     """Fill missing numbers with medians, convert amounts to USD, and derive profit, delay and flags.
 
     ``trades`` holds each trade once. Medians span all of them, whatever their currency and whether
-    or not it has a rate. Only the inputs of ``columns`` are read; they are stored once, because the
-    medians and the result each need a pass over them.
+    or not it has a rate. Only the inputs of ``columns`` are read. The medians and the result each
+    need a pass over them, so they are staged unless ``is_stored`` says that ``trades`` is a plain scan.
 
     A trade without a rate raises :class:`MissingRateError`, or is left out if ``require_rates`` is
-    false. ``has_gaps=False`` promises that no number is null, and skips the medians and the copy.
+    false. ``has_gaps=False`` promises that no number is null, and skips the medians.
     """
     inputs = inputs_of(columns)
     rated = with_fx_rate(trades.select(*inputs), fx_rates)
     fillable = [name for name in NUMBERS if has_gaps and name in inputs]
-    if fillable:
+    if fillable and not is_stored:
         rated = stage(rated)
     if require_rates:
         check_rates(rated)
@@ -112,7 +113,14 @@ def clean(
 
 def clean_book(book: Book, columns: Sequence[str] = CLEAN_COLUMNS, *, require_rates: bool = True) -> CleanTrades:
     """:func:`clean` applied to the trades of a book that count towards KPIs."""
-    return clean(book.kpi_trades, book.fx_rates, columns, require_rates=require_rates, has_gaps=not book.is_validated)
+    return clean(
+        book.kpi_trades,
+        book.fx_rates,
+        columns,
+        require_rates=require_rates,
+        is_stored=book.is_deduplicated,
+        has_gaps=not book.is_validated,
+    )
 
 
 def with_fx_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:

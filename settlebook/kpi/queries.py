@@ -34,8 +34,8 @@ def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per region, with its number of active counterparties. Fails on a missing rate."""
-    clean = clean_book(Book(spark, data_dir), ["region", "counterparty_id", *tables.sources_of()]).rows
-    return tables.region_table(tables.subtotals(clean, ["region"]), clean)
+    kpi_tables, _ = tables.book_kpi_tables(Book(spark, data_dir))
+    return kpi_tables["region_kpi"]
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ grain, and a month's rate is never an average of daily rates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
+from settlebook.concurrency import map_concurrently
 from settlebook.functions.dates import year_month
 from settlebook.functions.numbers import MONEY_TOTAL, dollars, mean_half_even, wide_sum
 from settlebook.kpi.cleaning import clean_book, derive
+from settlebook.operators.medians import Median
+from settlebook.sources.scratch import checkpoint, temporary_stages
 from settlebook.sources.tables import read_table
 
 
@@ -105,12 +108,13 @@ def roll_up(totals: DataFrame, by: Sequence[Column | str], kpis: Sequence[str] =
     return totals.groupBy(*by).agg(*[_KPIS[name].aggregate().cast(_KPIS[name].type).alias(name) for name in kpis])
 
 
+@temporary_stages()
 def book_subtotals(
     book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS, *, require_rates: bool = True
 ) -> DataFrame:
     """:func:`subtotals` of a book, reading and cleaning only the columns that ``kpis`` need."""
     clean = clean_book(book, [*by, *sources_of(kpis)], require_rates=require_rates)
-    return subtotals(clean.rows, by, kpis)
+    return checkpoint(subtotals(clean.rows, by, kpis))
 
 
 def kpi_rows(book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
@@ -146,21 +150,33 @@ def monthly_table(totals: DataFrame) -> DataFrame:
     return roll_up(totals, [year_month("trade_date").alias("year_month")])
 
 
-def region_table(totals: DataFrame, dealings: DataFrame) -> DataFrame:
-    """Regional KPIs, with the exact number of distinct counterparties among ``dealings``.
+def active_counterparties(dealings: DataFrame) -> DataFrame:
+    """The exact number of distinct counterparties per region.
 
-    Distinct counts do not add up, so they come from a pass of their own over just ``region`` and
+    Distinct counts do not add up, so they take a pass of their own over just ``region`` and
     ``counterparty_id``. It shuffles on both, which keeps a large region spread over the cluster.
     """
-    active = dealings.groupBy("region").agg(F.count_distinct("counterparty_id").alias("active_counterparties"))
+    return dealings.groupBy("region").agg(F.count_distinct("counterparty_id").alias("active_counterparties"))
+
+
+def region_table(totals: DataFrame, active: DataFrame) -> DataFrame:
+    """Regional KPIs with their :func:`active_counterparties`."""
     regions = roll_up(totals, ["region"]).join(active, "region", "left").fillna({"active_counterparties": 0})
     return regions.select("region", "transaction_count", *USD_TOTALS, *_MEANS, "active_counterparties", *_RATES)
 
 
-def kpi_tables(daily_totals: DataFrame, dealings: DataFrame) -> dict[str, DataFrame]:
+def kpi_tables(daily_totals: DataFrame, active: DataFrame) -> dict[str, DataFrame]:
     """The three stored tables, by name, from subtotals at the daily grain or finer."""
     return {
         "daily_kpi": daily_table(daily_totals),
         "monthly_kpi": monthly_table(daily_totals),
-        "region_kpi": region_table(daily_totals, dealings),
+        "region_kpi": region_table(daily_totals, active),
     }
+
+
+@temporary_stages()
+def book_kpi_tables(book: Book) -> tuple[dict[str, DataFrame], Mapping[str, Median]]:
+    """The three tables from one cleaning of a book's trades, and the medians that filled their gaps."""
+    clean = clean_book(book, [*DAILY_GRAIN, "counterparty_id", *sources_of()])
+    aggregates = [subtotals(clean.rows, DAILY_GRAIN), active_counterparties(clean.rows)]
+    return kpi_tables(*map_concurrently(book.spark, checkpoint, aggregates)), clean.medians

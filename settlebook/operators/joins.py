@@ -24,6 +24,12 @@ def in_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(calendar_days(calendar, "trade_date"), "trade_date", "left_semi").select(rows.columns)
 
 
+def with_in_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``in_calendar``: whether the row's ``trade_date`` is a day of the calendar."""
+    days = calendar_days(calendar.withColumn("in_calendar", F.lit(True)), "trade_date", "in_calendar")
+    return rows.join(days, "trade_date", "left").fillna({"in_calendar": False})
+
+
 def calendar_days(calendar: DataFrame, date_name: str, *attributes: str) -> DataFrame:
     """The calendar as a broadcast side. It has one row per day, so trade volume cannot enlarge it."""
     return F.broadcast(calendar.select(F.col("cal_date").alias(date_name), *attributes))

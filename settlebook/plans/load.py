@@ -16,7 +16,7 @@ from settlebook.quality import records
 from settlebook.schemas import DIMENSIONS, FOREIGN_KEYS, STAR, TRADES, Table
 from settlebook.sources import files
 from settlebook.sources.csv_files import read_lines
-from settlebook.sources.scratch import stage
+from settlebook.sources.scratch import stage, temporary_stages
 from settlebook.sources.tables import read_table, replace_table, table_path
 
 ORPHAN = "orphan"
@@ -56,6 +56,7 @@ def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
+@temporary_stages()
 def _load_table(
     lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str, strict: bool
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.daily_run import run_daily
 from settlebook.plans.export import export_star
 from settlebook.plans.load import load_star, read_quarantine
-from settlebook.plans.refresh import compute_kpis, publish_kpis, refresh_kpis
+from settlebook.plans.refresh import publish_kpis, refresh_kpis
+from settlebook.plans.snapshot import monthly_contents, take_snapshot
 from settlebook.quality import records
 from settlebook.schemas import TRADES
 from settlebook.sources.csv_files import read_lines
@@ -52,6 +53,11 @@ def star_csv_reload(spark: SparkSession, data_dir: str, destination: str | None
     return star_load(spark, exported, destination)
 
 
+def book_snapshot(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Store a deduplicated copy of the book, on which reports shuffle no trades, and count its trades per month."""
+    return monthly_contents(take_snapshot(spark, data_dir, destination or scratch_folder(spark, "snapshot")))
+
+
 def kpi_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the three KPI tables, and return each one's row count and sums as written."""
     return refresh_kpis(spark, data_dir, destination or scratch_folder(spark, "kpi")).control_totals()
@@ -65,7 +71,7 @@ def kpi_database_publish(
     Without a URL this is a trial run against an embedded database, which works in local mode only.
     """
     database = Database(url, properties or {}) if url else Database.embedded(spark)
-    return publish_kpis(spark, compute_kpis(Book(spark, data_dir)).tables, database)["monthly_kpi"]
+    return publish_kpis(Book(spark, data_dir), database)["monthly_kpi"]
 
 
 def daily_briefing_run(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

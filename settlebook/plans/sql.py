@@ -3,7 +3,7 @@
 from settlebook.kpi.sql import DAILY_KPI, MONTHLY_KPI, REGION_KPI, kpis_by_region
 from settlebook.quality.sql import csv_records, misfit
 from settlebook.schemas import FOREIGN_KEYS, STAR, TRADES, Table
-from settlebook.sql_fragments import FIRST_DELIVERIES, cleaned, count_where
+from settlebook.sql_fragments import FIRST_DELIVERIES, KPI_TRADES, cleaned, count_where
 
 
 def _outcomes(table: Table) -> str:
@@ -50,6 +50,13 @@ STAR_CSV_EXPORT = f"""
 SELECT {", ".join(f"nullif({f.name}, '') AS {f.name}" if f.type == "string" else f.name for f in TRADES.fields)}
 FROM {FIRST_DELIVERIES}"""
 
+BOOK_SNAPSHOT = f"""
+SELECT strftime(trade_date, '%Y-%m') AS year_month, count(in_views) AS view_trades, count(in_kpis) AS kpi_trades
+FROM (
+    SELECT trade_date, 1 AS in_views FROM {FIRST_DELIVERIES}
+    UNION ALL BY NAME SELECT trade_date, 1 AS in_kpis FROM {KPI_TRADES})
+GROUP BY 1"""
+
 KPI_REFRESH = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS table_name, count(*) AS row_count, sum(transaction_count)::BIGINT AS transaction_count,

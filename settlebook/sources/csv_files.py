@@ -9,7 +9,7 @@ from settlebook.operators.joins import lookup
 from settlebook.operators.ranking import sum_before
 from settlebook.schemas import CSV_LINES_DDL, Table
 from settlebook.sources import files
-from settlebook.sources.scratch import checkpoint, stage
+from settlebook.sources.scratch import stage
 from settlebook.sources.tables import table_path
 
 # Quotes are doubled, spaces are data, and a carriage return inside quotes is left as it is.
@@ -66,7 +66,7 @@ def number_lines(blocks: DataFrame) -> DataFrame:
         (sum_before("lines", Window.orderBy("file_name", "block")) - F.col("first_id")).alias("overall"),
         (sum_before("lines", Window.partitionBy("file_name").orderBy("block")) - F.col("first_id")).alias("in_file"),
     )
-    return lookup(numbered, checkpoint(offsets), ["file_name", "block"]).selectExpr(
+    return lookup(numbered, stage(offsets), ["file_name", "block"]).selectExpr(
         "id + overall + 1 AS line_id", "file_name", "id + in_file + 1 AS line_no", "line"
     )
 

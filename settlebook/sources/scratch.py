@@ -3,30 +3,54 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.sources import files
 
+_stages_to_remove: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("stages_to_remove", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return files.TemporaryFolder(spark, _shared_folder(spark), purpose).path
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large frame once, as Parquet, so that later passes read only the columns they need."""
+    """Compute a large frame once, as Parquet, so that later passes read only the columns they need.
+
+    The copy lasts until the enclosing :func:`temporary_stages` block ends, or else the application.
+    """
     spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, "stage"), "rows")
+    folder = files.TemporaryFolder(spark, _shared_folder(spark), "stage")
+    if (to_remove := _stages_to_remove.get()) is not None:
+        to_remove.append(folder)
+
+    path = files.join(folder.path, "rows")
     # Amounts seldom repeat, so trying to build dictionaries for them only slows the write.
     amounts = [name for name, kind in rows.dtypes if kind.startswith("decimal(18")]
     rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in amounts}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what is staged within a block or decorated function, whose results must be stored by then."""
+    folders: list[files.TemporaryFolder] = []
+    token = _stages_to_remove.set(folders)
+    try:
+        yield
+    finally:
+        _stages_to_remove.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate once, for a plan that refers to it more than once."""
+    """Compute an aggregate now and store it, so that no later use goes back to its inputs."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(rows.sparkSession))

@@ -11,7 +11,7 @@ from settlebook.quality import records
 from settlebook.schemas import CSV_LINES_DDL, TRADES
 from settlebook.sources import files
 from settlebook.sources.csv_files import landed_lines_path, number_lines, with_block
-from settlebook.sources.scratch import stage
+from settlebook.sources.scratch import stage, temporary_stages
 from settlebook.sources.tables import stream_table
 
 _OUTPUT_DDL = {
@@ -41,6 +41,7 @@ class CsvLoad:
         self.destination = destination
         self.inputs = ["*"]
 
+    @temporary_stages()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
         checked = records.check(lines, TRADES)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from settlebook.operators.joins import fits_broadcast
 from settlebook.sources import files
-from settlebook.sources.scratch import stage
+from settlebook.sources.scratch import stage, temporary_stages
 
 _COMMITTED = "_COMMITTED"
 
@@ -70,6 +70,7 @@ class KeyedTable:
         earlier = self._scan(self._folders(batch for batch in self.batches() if batch < batch_id))
         return earlier.join(self._replaced_by(replacements), [*self.keys, "_version"], "left_semi").drop("_version")
 
+    @temporary_stages()
     def upsert(self, rows: DataFrame, when_matched: WhenMatched, batch_id: int) -> None:
         """Merge ``rows``, which are unique on the keys, unless this batch is already committed."""
         committed = self.batches()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from settlebook.concurrency import map_concurrently
 from settlebook.functions.numbers import usd_cents
 from settlebook.kpi import cleaning
-from settlebook.kpi.tables import DAILY_GRAIN, count_of, kpi_tables, sources_of, sum_of
+from settlebook.kpi.tables import DAILY_GRAIN, active_counterparties, count_of, kpi_tables, sources_of, sum_of
 from settlebook.operators.joins import calendar_days, in_calendar
 from settlebook.operators.medians import Median, exact_medians, histogram_entries
 from settlebook.plans.refresh import store_kpis
@@ -70,7 +70,7 @@ class IncrementalKpis:
         booked = self._booked.read() if self._repriced() is None else checkpoint(self._booked.recount())
         cleaning.check_rates(booked)
         medians = exact_medians(self._facts.read(), NUMBERS, self._histogram.read())
-        tables = kpi_tables(_with_gaps_filled(booked, medians), self._dealings.read())
+        tables = kpi_tables(_with_gaps_filled(booked, medians), active_counterparties(self._dealings.read()))
         return store_kpis(self._spark, tables, self.destination)
 
     def _dated_in_calendar(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from settlebook.operators.joins import lookup
 from settlebook.operators.reshape import union_all
-from settlebook.sources.scratch import checkpoint
+from settlebook.sources.scratch import stage, temporary_stages
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
 
 _SNAPSHOT_EVERY = 16
@@ -59,6 +59,7 @@ class RunningTotals:
         """The same totals from a scan of the whole fact table."""
         return self._total(self._contributions(self._facts.read()))
 
+    @temporary_stages()
     def advance(self, batch_id: int, outdated: DataFrame | None = None) -> None:
         """Take in a batch that the fact table has committed, and recount the ``outdated`` groups."""
         added = self._contributions(self._facts.written_in(batch_id))
@@ -68,7 +69,7 @@ class RunningTotals:
 
         changes = self._total(added).withColumn("is_recount", F.lit(False))
         if to_recount:
-            groups = checkpoint(union_all(rows.select(self._keys) for rows in to_recount).distinct())
+            groups = stage(union_all(rows.select(self._keys) for rows in to_recount).distinct())
             members = lookup(self._contributions(self._facts.read()), groups, self._keys, "left_semi")
             recounts = groups.join(self._total(members), self._keys, "left").withColumn("is_recount", F.lit(True))
             changes = changes.join(groups, self._keys, "left_anti").unionByName(recounts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.book import Book
 from settlebook.schemas import TRADES
-from settlebook.sources.scratch import checkpoint, stage
+from settlebook.sources.scratch import checkpoint
 from settlebook.views import catalog, definitions
 from settlebook.views.enrichment import enrich
 
@@ -71,7 +71,7 @@ def views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     The deduplicated trades are stored once as the fact table, so that no view repeats that shuffle.
     """
     book = Book(spark, data_dir)
-    catalog.publish(book, book.trades if book.is_validated else stage(book.trades.select(TRADES.columns)))
+    catalog.publish(book, book.stored_trades())
     return catalog.coverage(spark)
 
 

@@ -68,6 +68,7 @@ def deliveries(rng, count=600):
     first_day = books.day("2020-01-01")
     days = [first_day + timedelta(rng.randrange(-20, 1000)) for _ in range(70)]
     days += [first_day + timedelta(1000 + rng.randrange(16)) for _ in range(20)]
+    days += [first_day - timedelta(rng.randrange(1, 400)) for _ in range(8)]
     rows = []
     for ingest_seq in rng.sample(range(-50, 5 * count), count):
         traded = rng.choice(days)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from settlebook import get_session
+from settlebook.plans.snapshot import take_snapshot
 from settlebook.schemas import NUMBERS
 from tests import awkward, books
 
@@ -44,6 +45,11 @@ def awkward_book(tmp_path_factory):
     return awkward.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def snapshot_of_awkward_book(spark, awkward_book, tmp_path_factory):
+    return take_snapshot(spark, awkward_book, str(tmp_path_factory.mktemp("snapshot"))).path
+
+
 @pytest.fixture(scope="session")
 def empty_book(tmp_path_factory):
     return books.write_book(tmp_path_factory.mktemp("empty"), **dict.fromkeys(books.TABLES, []))

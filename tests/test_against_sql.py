@@ -7,36 +7,41 @@ import pytest
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
 from tests.sessions import AS_IF_HUGE, plan_of, with_settings
 
-SETTINGS_BY_BOOK = {
-    "medium_book": {},
-    "empty_book": {},
-    "awkward_book": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Santiago"},
-}
+SETTINGS_BY_BOOK = {"awkward_book": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Santiago"}}
 
+# Between them, these use every way in which a book hands out its trades.
+ON_SNAPSHOTS = ["clean_trades", "kpi_refresh", "star_csv_export", "failed_trades", "views_publish", "book_snapshot"]
 
-def compare(session, name, folder, settings):
+
+def compare(session, name, folder, original, settings):
     with with_settings(session, settings):
         result = QUERIES[name](session, folder)
         plan = plan_of(result)
-        assert_matches_sql(result, folder, STATEMENTS[name])
+        assert_matches_sql(result, original, STATEMENTS[name])
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """One small query leaves most cores idle, so the selected comparisons run side by side."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, book): pool.submit(
-            compare, spark.newSession(), name, request.getfixturevalue(book), SETTINGS_BY_BOOK[book]
-        )
-        for name, book in ((case["name"], case["book"]) for case in selected)
-    }
+
+    def start(name, book):
+        folder, original = (request.getfixturevalue(each) for each in (book, book.removeprefix("snapshot_of_")))
+        return pool.submit(compare, spark.newSession(), name, folder, original, SETTINGS_BY_BOOK.get(book, {}))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["name"], case["book"]): start(**case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("book", SETTINGS_BY_BOOK)
+@pytest.mark.parametrize("book", ["medium_book", "empty_book", "awkward_book"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(comparisons, name, book):
     comparisons[name, book].result()
+
+
+@pytest.mark.parametrize("book", ["snapshot_of_awkward_book"])
+@pytest.mark.parametrize("name", ON_SNAPSHOTS)
+def test_a_snapshot_gives_the_results_of_its_source(comparisons, name, book):
+    comparisons[name, book].result()

@@ -5,7 +5,7 @@ from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
 from settlebook.kpi.tables import KPI_TABLE_DDL, stored_kpis
 from settlebook.plans import daily_run
-from settlebook.plans.refresh import compute_kpis, publish_kpis, refresh_kpis
+from settlebook.plans.refresh import publish_kpis, refresh_kpis
 from settlebook.sources.database import Database
 from tests import books
 from tests.books import trade
@@ -60,12 +60,12 @@ def test_the_briefing_lists_regions_then_the_newest_months(spark, small_book, tm
 
 def test_publishing_replaces_the_database_tables_and_keeps_their_types(spark, worked_book, awkward_book):
     database = Database.embedded(spark)
-    publish_kpis(spark, compute_kpis(Book(spark, worked_book)).tables, database)
+    publish_kpis(Book(spark, worked_book), database)
     query = 'SELECT "year_month", "profit_usd" FROM monthly_kpi'
     months = database.read_query(spark, query, "profit_usd decimal(38,2)")
     assert sorted(f"{month} {profit}" for month, profit in months.collect()) == ["2024-07 90.72", "2024-09 38.10"]
 
-    assert_tables_of(awkward_book, publish_kpis(spark, compute_kpis(Book(spark, awkward_book)).tables, database))
+    assert_tables_of(awkward_book, publish_kpis(Book(spark, awkward_book), database))
 
 
 def test_a_database_does_not_print_its_password():
