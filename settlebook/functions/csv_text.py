@@ -40,7 +40,7 @@ def split_line(line: Column) -> Column:
 def parse_field(text: Column, data_type: str) -> Column:
     """The field's value; null if it is empty or does not fit. Extra decimals round half away from zero."""
     if data_type == "string":
-        return F.when(text != "", text)
+        return F.nullif(text, F.lit(""))
     spelling = _SPELLINGS[data_type.partition("(")[0]]
     return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
 

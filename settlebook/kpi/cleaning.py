@@ -106,7 +106,7 @@ def clean(
     if require_rates:
         check_rates(rated)
 
-    medians = exact_medians(rated, fillable)
+    medians = exact_medians(trades if is_stored else rated, fillable)
     filled = fill_gaps(rated, medians).where(F.col("fx_rate").isNotNull())
     return CleanTrades(derive(filled, columns), medians)
 

@@ -24,12 +24,12 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, USD totals, mean times and rates per day and region. Fails on a missing rate."""
-    return tables.daily_table(tables.book_subtotals(Book(spark, data_dir), tables.DAILY_GRAIN))
+    return tables.book_kpis(Book(spark, data_dir), tables.DAILY_GRAIN)
 
 
 def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, USD totals, mean times and rates per month. Fails on a missing rate."""
-    return tables.monthly_table(tables.book_subtotals(Book(spark, data_dir), ["trade_date"]))
+    return tables.book_kpis(Book(spark, data_dir), ["year_month"])
 
 
 def region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:

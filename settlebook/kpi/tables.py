@@ -109,12 +109,12 @@ def roll_up(totals: DataFrame, by: Sequence[Column | str], kpis: Sequence[str] =
 
 
 @temporary_stages()
-def book_subtotals(
+def book_kpis(
     book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS, *, require_rates: bool = True
 ) -> DataFrame:
-    """:func:`subtotals` of a book, reading and cleaning only the columns that ``kpis`` need."""
+    """KPI rows from a book's trades, reading and cleaning only the columns that they need."""
     clean = clean_book(book, [*by, *sources_of(kpis)], require_rates=require_rates)
-    return checkpoint(subtotals(clean.rows, by, kpis))
+    return checkpoint(roll_up(subtotals(clean.rows, by, kpis), by, kpis))
 
 
 def kpi_rows(book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
@@ -125,7 +125,7 @@ def kpi_rows(book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -
     stored = _STORED_TABLE_BY_GRAIN.get(tuple(by))
     if book.kpi_dir and stored and set(kpis) <= set(STORED_KPIS):
         return stored_kpis(book.spark, book.kpi_dir)[stored].select(*by, *kpis)
-    return roll_up(book_subtotals(book, by, kpis, require_rates=False), by, kpis)
+    return book_kpis(book, by, kpis, require_rates=False)
 
 
 def daily_failure_rates(book: Book) -> DataFrame:
@@ -142,11 +142,8 @@ def stored_kpis(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name, schema) for name, schema in KPI_TABLE_DDL.items()}
 
 
-def daily_table(totals: DataFrame) -> DataFrame:
-    return roll_up(totals, DAILY_GRAIN)
-
-
 def monthly_table(totals: DataFrame) -> DataFrame:
+    """Monthly KPIs from subtotals by ``trade_date``."""
     return roll_up(totals, [year_month("trade_date").alias("year_month")])
 
 
@@ -168,7 +165,7 @@ def region_table(totals: DataFrame, active: DataFrame) -> DataFrame:
 def kpi_tables(daily_totals: DataFrame, active: DataFrame) -> dict[str, DataFrame]:
     """The three stored tables, by name, from subtotals at the daily grain or finer."""
     return {
-        "daily_kpi": daily_table(daily_totals),
+        "daily_kpi": roll_up(daily_totals, DAILY_GRAIN),
         "monthly_kpi": monthly_table(daily_totals),
         "region_kpi": region_table(daily_totals, active),
     }

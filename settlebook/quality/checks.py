@@ -14,20 +14,6 @@ from settlebook.schemas import FOREIGN_KEYS, TRADES, Field, Table
 from settlebook.sources.scratch import checkpoint
 
 
-def measured(field: Field) -> Column:
-    """What a field's limit applies to: the length of text, or the number itself."""
-    return F.length(field.name) if field.max_length else F.col(field.name).cast("int")
-
-
-def breaks_limit(field: Field) -> Column:
-    """Whether the value is too long or out of range; null for a null value."""
-    return ~measured(field).between(*(field.bounds or (0, field.max_length)))
-
-
-def limited_fields(table: Table) -> list[Field]:
-    return [field for field in table.fields if field.max_length or field.bounds]
-
-
 def repeated_keys(rows: DataFrame, table: Table = TRADES, sequence: str = "ingest_seq") -> DataFrame:
     """Keys on more than one row, with their numbers of deliveries and of distinct contents.
 
@@ -81,10 +67,10 @@ def orphans(deliveries: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Dat
 
 def limit_violations(rows: DataFrame, table: Table = TRADES, sequence: str = "ingest_seq") -> DataFrame:
     """One row per delivery and column whose number is out of range or whose text is too long."""
-    fields = limited_fields(table)
-    findings = {field.name: {"found": measured(field), "broken": breaks_limit(field)} for field in fields}
+    fields = _limited_fields(table)
+    findings = {field.name: {"found": _measured(field), "broken": _breaks_limit(field)} for field in fields}
     return (
-        rows.where(F.greatest(F.lit(False), *[finding["broken"] for finding in findings.values()]))
+        rows.where(breaks_any_limit(table))
         .select(sequence, table.key, one_row_each("column_name", findings))
         .where("broken")
         .select(sequence, "column_name", table.key, "found")
@@ -116,3 +102,21 @@ def unrated_currencies(deliveries: DataFrame, calendar: DataFrame, fx_rates: Dat
             F.count("kept").alias("blocking_trades"),
         )
     )
+
+
+def breaks_any_limit(table: Table) -> Column:
+    """Whether a row has text that is too long or a number out of range."""
+    return F.greatest(F.lit(False), *map(_breaks_limit, _limited_fields(table)))
+
+
+def _limited_fields(table: Table) -> list[Field]:
+    return [field for field in table.fields if field.max_length or field.bounds]
+
+
+def _measured(field: Field) -> Column:
+    """What a field's limit applies to: the length of text, or the number itself."""
+    return F.length(field.name) if field.max_length else F.col(field.name).cast("int")
+
+
+def _breaks_limit(field: Field) -> Column:
+    return _measured(field) > field.max_length if field.max_length else ~_measured(field).between(*field.bounds)

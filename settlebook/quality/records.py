@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.csv_text import parse_field, split_line
-from settlebook.quality.checks import breaks_limit, limited_fields
+from settlebook.quality.checks import breaks_any_limit
 from settlebook.schemas import Field, Table
 
 BAD_SHAPE = "bad_shape"
@@ -44,10 +44,11 @@ def scan(lines: DataFrame, table: Table, *, strict: bool = False) -> DataFrame:
 
 def check(lines: DataFrame, table: Table) -> DataFrame:
     """Each record's line, its typed columns, and the first ``fault`` that it shows on its own, if any."""
+    required = [field for field in table.fields if field.required]
     fault = (
         F.when(F.isnull("fields"), BAD_SHAPE)
-        .when(_has_unreadable_field(table) | _any(map(breaks_limit, limited_fields(table))), BAD_VALUE)
-        .when(_any(F.isnull(field.name) for field in table.fields if field.required), MISSING_VALUE)
+        .when(_has_unreadable_field(table) | breaks_any_limit(table), BAD_VALUE)
+        .when(_values_among(required) < len(required), MISSING_VALUE)
     )
     return _parse(lines, table).withColumn("fault", fault).drop("fields")
 
@@ -57,7 +58,8 @@ def field_profile(lines: DataFrame, table: Table) -> DataFrame:
     per_column = []
     for position, field in enumerate(table.fields):
         text = f"fields[{position}]"
-        misfit = f"length({text}) > {field.max_length}" if field.max_length else _unreadable(field, position)
+        unreadable = f"{text} != '' AND {field.name} IS NULL"
+        misfit = f"length({text}) > {field.max_length}" if field.max_length else unreadable
         per_column.append(
             f"""struct(
                 '{table.name}' AS table_name,
@@ -87,14 +89,14 @@ def _parse(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _unreadable(field: Field, position: int) -> str:
-    return f"{field.name} IS NULL AND fields[{position}] != ''"
-
-
 def _has_unreadable_field(table: Table) -> Column:
-    return _any(F.expr(_unreadable(field, position)) for position, field in enumerate(table.fields))
+    """More fields have text than columns have a value.
+
+    Counting takes far less generated code than a test per field. That keeps the parser under the
+    8,000 bytes beyond which the JVM never compiles a method, and runs it four times slower.
+    """
+    return F.size(F.array_remove("fields", "")) > _values_among(table.fields)
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    """True if a condition holds, counting null as false."""
-    return F.greatest(F.lit(False), *conditions)
+def _values_among(fields: Sequence[Field]) -> Column:
+    return F.expr(" + ".join(f"int({field.name} IS NOT NULL)" for field in fields))

@@ -1,4 +1,5 @@
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from settlebook.plans import queries
 from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.load import load_star, read_quarantine
 from settlebook.plans.migrate import import_star
-from settlebook.quality.records import BadRecordError
+from settlebook.quality.records import BadRecordError, check
 from settlebook.schemas import DIMENSIONS, STAR, TRADES
 from settlebook.sources.csv_files import read_lines
 from settlebook.sources.database import Database
@@ -81,6 +82,11 @@ def test_lines_are_numbered_in_order_when_files_are_read_in_many_splits(spark, t
     assert all(line.line == ("header" if line.line_no == 1 else f"{line.file_name}:{line.line_no}") for line in lines)
 
 
+def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, small_book, capsys):
+    check(read_lines(spark, small_book, TRADES), TRADES).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7800
+
+
 def test_a_strict_load_fails_on_one_bad_record_and_leaves_its_table_unloaded(spark, tmp_path):
     source = csv_source(tmp_path / "in", [trade_line(), trade_line(transaction_id="T2", trade_date="2021-02-30")])
     with pytest.raises(BadRecordError, match=r"line 3 of trades.csv .*bad_value"):
