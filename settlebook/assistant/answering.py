@@ -1,21 +1,14 @@
 """Answer a whole log of questions from the SQL that a language model wrote for them.
 
-People ask the same few things about different dates, regions and ids. Running each statement by
-itself would make the number of Spark jobs grow with the log, so statements that differ only in such
-values form a *family* and are answered together:
-
-* lookups, whose ``WHERE`` only compares columns with literals, become one join against the literals;
-* top-n lists, which differ only in a small ``LIMIT``, are cut from the longest of them;
-* any other statement is a family of its own.
-
-Only one line of text per family leaves the executors. Results are summarised where they are.
+Repeated statements run once, and statements of one family run together. Only each family's template
+leaves the executors; results are summarised where they are.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from itertools import batched, count
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -25,7 +18,8 @@ from pyspark.sql.types import NumericType
 
 from settlebook.assistant import guard
 from settlebook.assistant.desk import PREVIEW_ROWS, SqlDesk, by_position
-from settlebook.concurrency import map_concurrently
+from settlebook.assistant.families import in_families, run_family
+from settlebook.concurrency import map_concurrently, time_limit
 from settlebook.functions.csv_text import format_line
 from settlebook.operators.joins import lookup
 from settlebook.operators.ranking import top_rows
@@ -43,23 +37,12 @@ _FAMILIES_AT_A_TIME = 256
 _STATEMENT_ERROR = re.compile(r"SQLSTATE: (?:0A|21|22|42|54|P0)")
 _ERROR_CONDITION = re.compile(r"\[([A-Z][A-Z0-9_.]+)\]")
 
-_LITERAL = r"'([^'\\]*+)'"
-_COLUMNS = r"select\s(?:(?!\bfrom\b)[\w\s,*])++from\s++\w++\s++where\s++"
-_TOTALS = r"select\s++(?:(?:count|sum|avg|min|max)\([\w*]++\)(?:\s++as\s++\w++)?[\s,]++)++from\s++\w++\s++where\s++"
-_EQUALS = rf"\w++\s*+=\s*+(?:date\s*+)?{_LITERAL}"
-_COMPARES = rf"\w++\s*+(?:[<>]=?|=)\s*+(?:date\s*+)?{_LITERAL}"
-
-# A lookup starts with an equality, so that Spark turns it into an equi-join.
-_LOOKUP = rf"(?i)\A(?:{_COLUMNS}{_EQUALS}(?:\s++and\s++{_COMPARES})*+|{_TOTALS}{_EQUALS}(?:\s++and\s++{_EQUALS})*+);?\z"
-_LIST_LOOKUP = rf"(?i)\A(?!select\s++distinct)({_COLUMNS}\w++)\s++in\s*+\({_LITERAL}(?:,\s*+{_LITERAL})*+\);?\z"
-_TOP_N = r"(?is)\A(.*\slimit)\s++([1-9][0-9]{0,2});?\z"
 
-
-def answer_replies(desk: SqlDesk, replies: DataFrame) -> DataFrame:
+def answer_replies(desk: SqlDesk, replies: DataFrame, seconds_per_family: float = 3600) -> DataFrame:
     """One row per reply with its ``outcome`` and, if answered, its row count, CSV preview and summary.
 
-    A reply that the guard stops is ``refused``, and one that Spark cannot run has ``failed``;
-    ``summary`` then gives the reason. Neither affects any other reply.
+    A reply that the guard stops is ``refused``, and one that Spark cannot run, or not in time, has
+    ``failed``; ``summary`` then gives the reason. The other replies are still answered.
     """
     spark = replies.sparkSession
     guarded = guard.with_verdict(replies)
@@ -70,7 +53,7 @@ def answer_replies(desk: SqlDesk, replies: DataFrame) -> DataFrame:
 
     def answer_family(family: Row) -> None:
         members = statements.where((F.col("kind") == family.kind) & (F.col("template") == family.template))
-        _answer(desk, members, family, folder)
+        _answer(desk, members, family, folder, seconds_per_family)
 
     for families in batched(statements.select("kind", "template").distinct().toLocalIterator(), _FAMILIES_AT_A_TIME):
         map_concurrently(spark, answer_family, families)
@@ -88,59 +71,34 @@ def answer_replies(desk: SqlDesk, replies: DataFrame) -> DataFrame:
     )
 
 
-def in_families(statements: DataFrame) -> DataFrame:
-    """Add each ``sql_text``'s family, ``kind`` and ``template``, and what sets it apart within the family.
-
-    That is its ``length`` for a top-n list, and for a lookup its ``literals``: one list for each
-    time that the template has to be looked up.
-    """
-    text = F.col("sql_text")
-    is_lookup, is_list, is_top_n = text.rlike(_LOOKUP), text.rlike(_LIST_LOOKUP), text.rlike(_TOP_N)
-    literals = F.regexp_extract_all(text, F.lit(_LITERAL), 1)
-    template = (
-        F.when(is_lookup, F.regexp_replace(F.rtrim(text, F.lit(";")), _LITERAL, "?"))
-        .when(is_list, F.concat(F.regexp_extract(text, _LIST_LOOKUP, 1), F.lit(" = ?")))
-        .when(is_top_n, F.regexp_extract(text, _TOP_N, 1))
-        .otherwise(text)
-    )
-    return statements.withColumns(
-        {
-            "statement_id": F.monotonically_increasing_id(),
-            "kind": F.when(is_lookup | is_list, "lookup").when(is_top_n, "top_n").otherwise("single"),
-            "template": template,
-            "literals": F.when(is_lookup, F.array(literals)).when(
-                is_list, F.transform(F.array_distinct(literals), lambda literal: F.array(literal))
-            ),
-            "length": F.when(is_top_n, F.regexp_extract(text, _TOP_N, 2).cast("int")),
-        }
-    )
-
-
-def _answer(desk: SqlDesk, members: DataFrame, family: Row, folder: str) -> None:
+def _answer(desk: SqlDesk, members: DataFrame, family: Row, folder: str, seconds: float) -> None:
     """Write the answers of some members of a family into a new subfolder of ``folder``."""
     path = files.join(folder, uuid.uuid4().hex)
-    run = {"lookup": _run_lookups, "top_n": _run_top_n, "single": _run_single}[family.kind]
     try:
-        _summarise(members, run(desk, members, family.template)).write.parquet(path)
-    except (guard.RefusedStatementError, PySparkException, Py4JJavaError) as error:
+        answers = _summarise(members, run_family(desk, members, family.kind, family.template))
+        with time_limit(members.sparkSession, seconds):
+            answers.write.parquet(path)
+    except (guard.RefusedStatementError, TimeoutError, PySparkException, Py4JJavaError) as error:
         fault = _fault_of_statement(error)
         if fault is None:
             raise
         [(first, last)] = members.agg(F.min("statement_id"), F.max("statement_id")).collect()
-        if first == last or isinstance(error, (guard.RefusedStatementError, AnalysisException)):
+        if first == last or isinstance(error, (guard.RefusedStatementError, TimeoutError, AnalysisException)):
             failures = members.select("sql_text", F.lit(f"Could not run: {fault}.").alias("summary"))
             failures.write.mode("overwrite").parquet(path)
         else:
             # One member's bad literal must not cost the others their answers, so it is found by halving.
             in_first_half = F.col("statement_id") <= (first + last) // 2
-            _answer(desk, members.where(in_first_half), family, folder)
-            _answer(desk, members.where(~in_first_half), family, folder)
+            _answer(desk, members.where(in_first_half), family, folder, seconds)
+            _answer(desk, members.where(~in_first_half), family, folder, seconds)
 
 
 def _fault_of_statement(error: Exception) -> str | None:
     """What is wrong with the statement, or ``None`` if the cluster or the storage is to blame."""
     if isinstance(error, guard.RefusedStatementError):
         return guard.BANNED
+    if isinstance(error, TimeoutError):
+        return "timed out"
     message, *rest = _STATEMENT_ERROR.split(str(error), maxsplit=1)
     if not rest:
         return None
@@ -148,42 +106,6 @@ def _fault_of_statement(error: Exception) -> str | None:
     return ["ERROR", *_ERROR_CONDITION.findall(message)][-1]
 
 
-def _run_single(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
-    """Like the other runners, returns ``statement_id``, a ``position`` that orders rows, and the result."""
-    is_ordered = re.search(r"order\s+by", template, re.IGNORECASE)
-    position = F.monotonically_increasing_id() if is_ordered else F.lit(0)
-    return desk.select(template).select(members.select(F.max("statement_id")).scalar(), position, "*")
-
-
-def _run_top_n(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
-    [(length,)] = members.agg(F.max("length")).collect()
-    longest = desk.select(f"{template} {length}")
-    numbered = by_position(longest).coalesce(1).withColumn("position", F.monotonically_increasing_id() + 1)
-    wanted = members.select("statement_id", F.explode(F.sequence(F.lit(1), "length")).alias("position"))
-    cut = wanted.join(numbered, "position").select("statement_id", "position", *numbered.columns[:-1])
-    return cut.toDF("statement_id", "position", *longest.columns)
-
-
-def _run_lookups(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
-    view = f"asked_{uuid.uuid4().hex}"
-    positions = count()
-
-    def literal(placeholder: re.Match) -> str:
-        value = f"{view}.literal_{next(positions)}"
-        return f"CAST({value} AS DATE)" if placeholder.group(1) else value
-
-    correlated = re.sub(r"(?i)(\bdate\s*)?\?", literal, template)
-    # The literals are small but each can match many rows, so they are spread over the cluster first.
-    spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "statement_id")
-    asked = spread.select("statement_id", F.explode("literals").alias("literals"))
-    literals = [F.col("literals")[i].alias(f"literal_{i}") for i in range(template.count("?"))]
-    asked.select("statement_id", *literals).createTempView(view)
-    try:
-        return desk.select(f"SELECT {view}.statement_id, 0, found.* FROM {view} JOIN LATERAL ({correlated}) found")
-    finally:
-        members.sparkSession.catalog.dropTempView(view)
-
-
 def _summarise(members: DataFrame, results: DataFrame) -> DataFrame:
     """Per statement: the row count, a CSV preview, and a sentence on the first numeric column."""
     fields = results.schema.fields[2:]

@@ -103,9 +103,14 @@ def preview(result: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     header = result.sparkSession.range(1).select(
         F.lit(0).alias("line_no"), format_line([F.lit(name) for name in result.columns]).alias("csv_line")
     )
+    head = numbered_head(result, rows)
+    return header.union(head.select("row_no", format_line([F.col(name) for name in head.columns[1:]])))
+
+
+def numbered_head(result: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` of a result in its own order: ``row_no`` from 1, then its columns by position."""
     head = by_position(result).limit(rows).coalesce(1)
-    line_no = (F.monotonically_increasing_id() + 1).cast("int")
-    return header.union(head.select(line_no, format_line([F.col(name) for name in head.columns])))
+    return head.select((F.monotonically_increasing_id() + 1).cast("int").alias("row_no"), "*")
 
 
 def by_position(result: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Run Spark jobs side by side, so that small ones do not leave the cluster idle, or against a clock."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -24,3 +27,28 @@ def map_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the jobs of a block once it has run for too long, and raise ``TimeoutError`` from it."""
+    context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # One query is a series of jobs, so a single cancellation could fall between two of them.
+        while not finished.wait(1 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"Cancelled after {seconds} seconds") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)

@@ -5,7 +5,7 @@ Each batch writes only the rows that it inserts or replaces, into a folder of it
     batch=7/kind=insert/...  batch=7/kind=replace/...  batch=7/_COMMITTED
 
 A replacement has the next ``_version`` of its key, and a read leaves out the versions replaced.
-Committed folders never change. A stop in mid-write therefore leaves the table as it was, readers
+Committed files never change. A stop in mid-write therefore leaves the table as it was, readers
 never see half a batch, and a batch that is offered again is recognised and skipped.
 """
 
@@ -24,6 +24,7 @@ from settlebook.sources import files
 from settlebook.sources.scratch import stage, temporary_stages
 
 _COMMITTED = "_COMMITTED"
+_COMPACTED = "_COMPACTED"
 
 
 @dataclass(frozen=True)
@@ -35,39 +36,32 @@ class WhenMatched:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, written by one job at a time.
+    """A table with one row per non-null key, written by one job at a time."""
 
-    Where most keys change in every batch, set ``snapshot_every``: every such batch stores the whole
-    table, and reads start there. Older folders are then unused and may be expired.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, snapshot_every: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = schema
         self._types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
-        self._snapshot_every = snapshot_every
 
     def batches(self) -> list[int]:
         """The ids of the committed batches, in order."""
-        return sorted(map(_batch_of, files.matching(self.spark, files.join(self.path, "batch=*", _COMMITTED))))
+        return self._marked(_COMMITTED)
 
     def read(self) -> DataFrame:
         return self._current(self.batches()).drop("_version")
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch inserted or put in place of others."""
-        return self._scan(self._folders([batch_id])).drop("_version")
+        return self._scan(self._folders([batch_id], "insert", "replace")).drop("_version")
 
     def replaced_in(self, batch_id: int) -> DataFrame | None:
         """The rows that a batch replaced, or ``None`` if it replaced nothing."""
         replacements = self._folders([batch_id], "replace")
         if not replacements:
             return None
-        earlier = self._scan(self._folders(batch for batch in self.batches() if batch < batch_id))
+        earlier = self._current([batch for batch in self.batches() if batch < batch_id])
         return earlier.join(self._replaced_by(replacements), [*self.keys, "_version"], "left_semi").drop("_version")
 
     @temporary_stages()
@@ -77,11 +71,7 @@ class KeyedTable:
         if batch_id in committed:
             return
         if committed:
-            stored = self._current(committed)
-            changes = self._changes(stage(rows), stored, when_matched)
-            if self._is_snapshot(batch_id):
-                unchanged = stored.join(changes, self.keys, "left_anti")
-                changes = changes.unionByName(unchanged).withColumn("_version", F.lit(1))
+            changes = self._changes(stage(rows), self._current(committed), when_matched)
         else:
             changes = rows.withColumn("_version", F.lit(1))
 
@@ -91,6 +81,17 @@ class KeyedTable:
         changes.select(*typed, "_version", kind).write.mode("overwrite").partitionBy("kind").parquet(folder)
         files.touch(self.spark, files.join(folder, _COMMITTED))
 
+    def compact(self) -> None:
+        """Store the whole table with its latest batch, so that reads start there.
+
+        Once a further batch is committed, the folders of earlier ones are unused and may be expired.
+        """
+        committed = self.batches()
+        if committed and committed[-1] not in self._marked(_COMPACTED):
+            folder = files.join(self.path, f"batch={committed[-1]}")
+            self._current(committed).write.mode("overwrite").parquet(files.join(folder, "kind=whole"))
+            files.touch(self.spark, files.join(folder, _COMPACTED))
+
     def _changes(self, rows: DataFrame, stored: DataFrame, when_matched: WhenMatched) -> DataFrame:
         pairs = rows.alias("new").join(self._near(rows, stored).alias("old"), self.keys, "left")
         is_insert = F.isnull("old._version")
@@ -116,9 +117,10 @@ class KeyedTable:
         return in_range.join(F.broadcast(keys), self.keys, "left_semi") if fits_broadcast(keys) else in_range
 
     def _current(self, batches: Sequence[int]) -> DataFrame:
-        start = max(filter(self._is_snapshot, batches), default=0)
-        batches = [batch for batch in batches if batch >= start]
-        rows = self._scan(self._folders(batches))
+        """The table after the given batches, with each row's ``_version``."""
+        start = max(set(batches).intersection(self._marked(_COMPACTED)), default=-1)
+        batches = [batch for batch in batches if batch > start]
+        rows = self._scan(self._folders([start], "whole") + self._folders(batches, "insert", "replace"))
         if replacements := self._folders(batches, "replace"):
             replaced = self._replaced_by(replacements)
             return rows.join(replaced, [*self.keys, "_version"], "left_anti").select(rows.columns)
@@ -127,12 +129,12 @@ class KeyedTable:
     def _replaced_by(self, replacements: Sequence[str]) -> DataFrame:
         return self._scan(replacements).select(*self.keys, (F.col("_version") - 1).alias("_version"))
 
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return bool(self._snapshot_every) and batch_id % self._snapshot_every == 0
+    def _marked(self, marker: str) -> list[int]:
+        return sorted(map(_batch_of, files.matching(self.spark, files.join(self.path, "batch=*", marker))))
 
-    def _folders(self, batches: Iterable[int], kind: str = "*") -> list[str]:
+    def _folders(self, batches: Iterable[int], *kinds: str) -> list[str]:
         wanted = set(batches)
-        found = files.matching(self.spark, files.join(self.path, "batch=*", f"kind={kind}"))
+        found = files.matching(self.spark, files.join(self.path, "batch=*", f"kind={{{','.join(kinds)}}}"))
         return [folder for folder in found if _batch_of(folder) in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

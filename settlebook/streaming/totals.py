@@ -13,7 +13,8 @@ from settlebook.operators.reshape import union_all
 from settlebook.sources.scratch import stage, temporary_stages
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
 
-_SNAPSHOT_EVERY = 16
+# Most groups change in every batch, so their replaced versions pile up quickly.
+_COMPACT_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class RunningTotals:
         self._contributions = contributions
         self._folds = folds
         schema = self.recount().schema.toNullable().toDDL()
-        self._table = KeyedTable(facts.spark, path, keys, schema, _SNAPSHOT_EVERY)
+        self._table = KeyedTable(facts.spark, path, keys, schema)
 
     def read(self) -> DataFrame:
         return self._table.read().where("trades > 0")
@@ -80,6 +81,8 @@ class RunningTotals:
 
         values = {name: merged(name, fold) for name, fold in {"trades": SUM, **self._folds}.items()}
         self._table.upsert(changes, WhenMatched(F.lit(True), values), batch_id)
+        if (batch_id + 1) % _COMPACT_EVERY == 0:
+            self._table.compact()
 
     def _total(self, rows: DataFrame) -> DataFrame:
         measures = [fold.aggregate(name).alias(name) for name, fold in self._folds.items()]

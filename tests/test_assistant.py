@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from settlebook import Book
-from settlebook.assistant import answering, guard, queries
+from settlebook.assistant import answering, families, guard, queries
 from settlebook.assistant.desk import SqlDesk
 from settlebook.plans.refresh import refresh_kpis
 from settlebook.sql_fragments import FIRST_DELIVERIES, KPI_TRADES
@@ -93,7 +93,7 @@ def csv_line(values):
 def test_families_do_not_multiply_with_the_log(spark, large_book):
     runnable = queries.assistant_sql_guard(spark, large_book).where("verdict = 'ok'").select("sql_text").distinct()
     assert runnable.count() > 2000
-    assert answering.in_families(runnable).select("kind", "template").distinct().count() < 15
+    assert families.in_families(runnable).select("kind", "template").distinct().count() < 15
 
 
 def test_a_bad_reply_affects_no_other(spark, tmp_path):
@@ -119,6 +119,13 @@ def test_a_bad_reply_affects_no_other(spark, tmp_path):
     assert dict(queries.assistant_question_answering(spark, book).select("sql_text", "summary").collect()) == expected
 
 
+def test_an_endless_statement_is_cancelled(spark, tmp_path):
+    endless = "SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1)"
+    book = Book(spark, books.write_book(tmp_path, assistant_replies=books.replies([endless])))
+    [answer] = answering.answer_replies(SqlDesk(book), book.assistant_replies, seconds_per_family=1).collect()
+    assert (answer.outcome, answer.summary) == ("failed", "Could not run: timed out.")
+
+
 def test_an_empty_log_has_no_answers(spark, empty_book):
     assert queries.assistant_question_answering(spark, empty_book).count() == 0
 

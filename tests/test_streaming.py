@@ -11,7 +11,7 @@ from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
 from settlebook.kpi.tables import stored_kpis
 from settlebook.sources import files
-from settlebook.streaming import csv_load, queries
+from settlebook.streaming import csv_load, queries, totals
 from settlebook.streaming.facts import CurrentTrades
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
 from tests import awkward, books
@@ -46,6 +46,7 @@ def test_shuffled_and_repeated_files_with_a_stop_in_between(spark, tmp_path, mon
             raise OSError("lost the storage")
         commit(session, path)
 
+    monkeypatch.setattr(totals, "_COMPACT_EVERY", 2)
     land(book, "a", deliveries[:200])
     land(book, "b", deliveries[200:400])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the storage"):
@@ -116,15 +117,18 @@ def test_an_unchanged_redelivery_is_no_amendment(spark, tmp_path):
     assert amended == {"same": False, "blanked": True}
 
 
-def test_a_batch_writes_only_its_changes_except_for_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, total bigint", snapshot_every=3)
+def test_a_batch_writes_only_its_changes_and_reads_start_at_the_last_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, total bigint")
     add = WhenMatched(F.lit(True), {"total": F.expr("old.total + new.total")})
     for batch_id in [0, 1, 2, 2, 3, 4]:
         table.upsert(spark.range(batch_id, batch_id + 2).withColumn("total", F.lit(1)), add, batch_id)
+        if batch_id == 2:
+            table.compact()
 
     assert_same_rows(table.read().collect(), [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1)])
-    assert [table.written_in(batch_id).count() for batch_id in table.batches()] == [2, 2, 2, 5, 2]
-    assert not any(f"batch={old}/" in path for path in table.read().inputFiles() for old in range(3))
+    assert [table.written_in(batch_id).count() for batch_id in table.batches()] == [2] * 5
+    assert [tuple(table.replaced_in(batch_id).first()) for batch_id in (2, 3)] == [(2, 1), (3, 1)]
+    assert not any(f"batch={old}/" in path for path in table.read().inputFiles() for old in (0, 1))
 
 
 def test_landed_lines_in_any_order_with_a_batch_run_twice(spark, tmp_path, monkeypatch):
