@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.dashboards.periods import months_earlier
 from settlebook.functions.dates import month_label, month_number
 from settlebook.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from settlebook.functions.outcomes import is_failed, is_sla_met
@@ -94,7 +93,10 @@ def latest_day_change(daily: DataFrame, kpis: Sequence[str] = STORED_KPIS) -> Da
 
 
 def rank_regions(regions: DataFrame) -> DataFrame:
-    """Rank regional KPI rows by profit margin and by failure rate, highest first."""
+    """Rank regional KPI rows by profit margin and by failure rate, highest first.
+
+    There is one row per region, so a single window over all of them stays small.
+    """
 
     def rank_by(column: str) -> Column:
         return F.rank().over(Window.orderBy(F.desc_nulls_last(column))).cast("bigint")
@@ -121,19 +123,18 @@ def regional_leaders(dealings: DataFrame, counterparties: DataFrame, count: int)
 
 def risk_flags(monthly: DataFrame, months: int = 3) -> DataFrame:
     """Whether each of the latest months did worse than the calendar month before; null if that had no trades."""
-    latest = top_rows(monthly, months + 1, [F.desc("year_month")])
-    month = month_number(F.to_date("year_month"))
-
-    def change(kpi: str) -> Column:
-        return F.col(kpi) - months_earlier(kpi, 1, month=month)
-
-    flags = {
-        "failure_rising": change("failure_rate_pct") > 0,
-        "sla_falling": change("sla_adherence_pct") < 0,
-        "profit_shrinking": change("profit_usd") < 0,
-    }
-    flagged = latest.withColumns(flags).where(F.col("place") <= months)
-    return flagged.select("year_month", "profit_usd", "failure_rate_pct", "sla_adherence_pct", *flags)
+    numbered = monthly.withColumn("month", month_number(F.to_date("year_month")))
+    latest = numbered.orderBy(F.desc("month")).limit(months)
+    before = numbered.select((F.col("month") + 1).alias("month"), F.struct(*monthly.columns).alias("before"))
+    return latest.join(before, "month", "left").selectExpr(
+        "year_month",
+        "profit_usd",
+        "failure_rate_pct",
+        "sla_adherence_pct",
+        "failure_rate_pct > before.failure_rate_pct AS failure_rising",
+        "sla_adherence_pct < before.sla_adherence_pct AS sla_falling",
+        "profit_usd < before.profit_usd AS profit_shrinking",
+    )
 
 
 def _two_periods(trades: DataFrame, segment: list[str], hit: Column, as_of: date | None, days: int) -> DataFrame:

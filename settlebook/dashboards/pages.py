@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import ratio
@@ -24,10 +24,10 @@ def revenue_by_date_level(daily: DataFrame) -> DataFrame:
 
 
 def regional_shares(regions: DataFrame) -> DataFrame:
-    """Each region's trades, revenue and profit with its share of each. The window sees a row per region."""
+    """Each region's trades, revenue and profit, with its share of each."""
 
     def share(kpi: str) -> Column:
-        return ratio(kpi, F.sum(kpi).over(Window.partitionBy()))
+        return ratio(kpi, overall(regions, F.sum(kpi)))
 
     return regions.select(
         "region",

@@ -15,24 +15,23 @@ from settlebook.functions.dates import month_label
 from settlebook.functions.numbers import relative_change
 
 
-def months_earlier(value: str, months: int, by: Sequence[str] = (), month: Column | str = "month") -> Column:
-    """The group's ``value`` exactly that many months before; null if that month has no row."""
-    return F.max(value).over(Window.partitionBy(*by).orderBy(month).rangeBetween(-months, -months))
-
-
 def monthly_growth(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     """Revenue with its year to date, the month before and the year before, and the changes on those two.
 
     ``monthly`` has one KPI row per group and ``month`` number. Comparisons that are not selected cost nothing.
     """
+
+    def months_earlier(count: int) -> Column:
+        return F.max("revenue_usd").over(Window.partitionBy(*by).orderBy("month").rangeBetween(-count, -count))
+
     months = monthly.withColumnRenamed("total_revenue_usd", "revenue_usd")
     this_year = Window.partitionBy(*by, F.floor(F.col("month") / 12)).orderBy("month")
     compared = months.select(
         *by,
         month_label("month").alias("year_month"),
         "revenue_usd",
-        months_earlier("revenue_usd", 1, by).alias("previous_revenue_usd"),
-        months_earlier("revenue_usd", 12, by).alias("prior_year_revenue_usd"),
+        months_earlier(1).alias("previous_revenue_usd"),
+        months_earlier(12).alias("prior_year_revenue_usd"),
         F.sum("revenue_usd").over(this_year).alias("revenue_ytd_usd"),
     )
     return compared.withColumns(

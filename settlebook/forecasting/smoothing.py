@@ -111,7 +111,8 @@ class HoltWinters:
             season=F.transform(F.slice("values", 1, length), lambda y, i: y - mean - trend * (i - centre)),
             month=length,
             errors=F.lit(0),
-            squared_error=F.lit(0.0),
+            # A plain zero would make the field non-nullable, and an unknown error would read as none.
+            squared_error=mean * 0.0,
         )
         return (
             series.withColumn("_length", F.when(seasonal, self.season_length).otherwise(1))

@@ -67,8 +67,9 @@ def _load_table(
     if strict:
         records.raise_on_first(quarantined, table)
 
-    accepted = checked.where("fault IS NULL").select(table.columns)
-    loaded = replace_table(_clustered_by_date(accepted) if table is TRADES else accepted, destination, table.stored_as)
+    accepted = checked.where("fault IS NULL")
+    rows = _as_fact_table(accepted) if table is TRADES else accepted.select(table.columns)
+    loaded = replace_table(rows, destination, table.stored_as)
     return _reconcile(table, lines, loaded, quarantined)
 
 
@@ -87,8 +88,12 @@ def _with_key_faults(checked: DataFrame, key: str, foreign_keys: Mapping[str, Da
     )
 
 
-def _clustered_by_date(trades: DataFrame) -> DataFrame:
-    """Give each row group few dates, so that date filters skip the rest. A crowded date is split over files."""
+def _as_fact_table(accepted: DataFrame) -> DataFrame:
+    """Trades with their line as delivery number, clustered so that date filters skip most row groups.
+
+    Rebalancing, unlike repartitioning, splits a crowded date over several tasks.
+    """
+    trades = accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq"))
     return trades.hint("rebalance", "trade_date").sortWithinPartitions("trade_date")
 
 

@@ -40,10 +40,8 @@ def counted_deliveries(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
     def first_where(condition: Column) -> Column:
         return F.min_by(F.when(condition, F.struct(*deliveries.columns)), F.when(condition, F.col("ingest_seq")))
 
-    # Trades from the loader have no delivery number, and min_by would skip them.
-    numbered = deliveries.fillna({"ingest_seq": 0})
     firsts = (
-        with_in_calendar(numbered, calendar)
+        with_in_calendar(deliveries, calendar)
         .groupBy(F.hash(TRADES.key), TRADES.key)
         .agg(first_where(F.col("in_calendar")).alias("inside"), first_where(~F.col("in_calendar")).alias("outside"))
     )

@@ -38,7 +38,7 @@ class CsvLoad:
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.spark = spark
-        self.destination = destination
+        self.folder = files.join(destination, "csv_load")
         self.inputs = ["*"]
 
     @temporary_stages()
@@ -53,13 +53,13 @@ class CsvLoad:
         }
 
         def write(name: str) -> None:
-            outputs[name].write.mode("overwrite").parquet(files.join(self.destination, name, f"batch={batch_id}"))
+            outputs[name].write.mode("overwrite").parquet(files.join(self.folder, name, f"batch={batch_id}"))
 
         map_concurrently(self.spark, write, outputs)
 
     def read(self, name: str) -> DataFrame:
         """``trades``, ``quarantine`` or ``source_counts``, over all batches so far."""
-        batches = files.matching(self.spark, files.join(self.destination, name, "batch=*"))
+        batches = files.matching(self.spark, files.join(self.folder, name, "batch=*"))
         return self.spark.read.schema(_OUTPUT_DDL[name]).parquet(*batches)
 
     def reconciliation(self) -> DataFrame:

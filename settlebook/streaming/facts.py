@@ -1,4 +1,8 @@
-"""Stored trade tables: each trade as first delivered, or in its current state."""
+"""Stored trade tables: each trade as first delivered, or in its current state.
+
+Both keep an extreme of ``ingest_seq`` per trade, so deliveries may be applied in any order and any
+number of times, and neither needs the stream's batch id.
+"""
 
 from __future__ import annotations
 
@@ -20,14 +24,14 @@ class FirstDeliveries:
     A job that needs only some ``columns`` names them, and the rest are neither read nor stored.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, columns: Collection[str] = tuple(TRADES.columns)) -> None:
+    def __init__(self, spark: SparkSession, folder: str, columns: Collection[str] = tuple(TRADES.columns)) -> None:
         kept = replace(TRADES, fields=tuple(field for field in TRADES.fields if field.name in {TRADES.key, *columns}))
-        self.destination = destination
+        self.folder = folder
         self.inputs = [*kept.columns, "ingest_seq"]
-        self.table = KeyedTable(spark, files.join(destination, "trades"), [kept.key], f"{kept.ddl}, ingest_seq bigint")
+        self.table = KeyedTable(spark, files.join(folder, "trades"), [kept.key], f"{kept.ddl}, ingest_seq bigint")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(first_deliveries(batch), WhenMatched(F.expr("new.ingest_seq < old.ingest_seq")), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        self.table.upsert(first_deliveries(batch), WhenMatched(F.expr("new.ingest_seq < old.ingest_seq")))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -39,14 +43,13 @@ class CurrentTrades:
     The first delivery's content is stored, as ``original``, only for trades that have a later one.
     """
 
-    def __init__(self, spark: SparkSession, destination: str) -> None:
-        self.destination = destination
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         self.inputs = [*TRADES.columns, "ingest_seq"]
         schema = f"{TRADES.ddl}, ingest_seq bigint, first_ingest_seq bigint, original struct<{TRADES.ddl}>"
-        self.table = KeyedTable(spark, files.join(destination, "current_trades"), [TRADES.key], schema)
+        self.table = KeyedTable(spark, files.join(folder, "trades"), [TRADES.key], schema)
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Upsert deliveries. Applying them twice changes nothing, so the stream's batch id is not needed."""
         is_later = F.expr("new.ingest_seq > old.ingest_seq")
         is_earlier = F.expr("new.first_ingest_seq < old.first_ingest_seq")
         values = {
@@ -55,8 +58,7 @@ class CurrentTrades:
         }
         values["first_ingest_seq"] = F.least("new.first_ingest_seq", "old.first_ingest_seq")
         values["original"] = F.when(is_earlier, _first_content("new")).otherwise(_first_content("old"))
-        next_batch = max(self.table.batches(), default=-1) + 1
-        self.table.upsert(_first_and_last(batch), WhenMatched(is_later | is_earlier, values), next_batch)
+        self.table.upsert(_first_and_last(batch), WhenMatched(is_later | is_earlier, values))
 
     def backfill(self, deliveries: DataFrame, batches: int) -> None:
         """Apply a long history in slices of about equal size, which bounds the shuffle that any one needs."""
@@ -69,8 +71,9 @@ class CurrentTrades:
         self.apply(rest)
 
     def read(self) -> DataFrame:
+        stored = self.table.read().alias("trade")
         first = _first_content("trade")
-        return self.table.read().alias("trade").select(
+        return stored.select(
             *TRADES.columns,
             "ingest_seq",
             "first_ingest_seq",

@@ -5,8 +5,8 @@ Each batch writes only the rows that it inserts or replaces, into a folder of it
     batch=7/kind=insert/...  batch=7/kind=replace/...  batch=7/_COMMITTED
 
 A replacement has the next ``_version`` of its key, and a read leaves out the versions replaced.
-Committed files never change. A stop in mid-write therefore leaves the table as it was, readers
-never see half a batch, and a batch that is offered again is recognised and skipped.
+Committed files never change. A stop in mid-write therefore leaves the table as it was, and readers
+never see half a batch.
 """
 
 from __future__ import annotations
@@ -49,8 +49,12 @@ class KeyedTable:
         """The ids of the committed batches, in order."""
         return self._marked(_COMMITTED)
 
-    def read(self) -> DataFrame:
-        return self._current(self.batches()).drop("_version")
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table now, or as it was after an earlier batch."""
+        return self._current([batch for batch in self.batches() if as_of is None or batch <= as_of]).drop("_version")
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch inserted or put in place of others."""
@@ -65,19 +69,16 @@ class KeyedTable:
         return earlier.join(self._replaced_by(replacements), [*self.keys, "_version"], "left_semi").drop("_version")
 
     @temporary_stages()
-    def upsert(self, rows: DataFrame, when_matched: WhenMatched, batch_id: int) -> None:
-        """Merge ``rows``, which are unique on the keys, unless this batch is already committed."""
-        committed = self.batches()
-        if batch_id in committed:
-            return
-        if committed:
+    def upsert(self, rows: DataFrame, when_matched: WhenMatched) -> None:
+        """Merge ``rows``, which are unique on the keys, as the next batch."""
+        if committed := self.batches():
             changes = self._changes(stage(rows), self._current(committed), when_matched)
         else:
             changes = rows.withColumn("_version", F.lit(1))
 
         typed = [F.col(name).cast(data_type) for name, data_type in self._types.items()]
         kind = F.when(F.col("_version") == 1, "insert").otherwise("replace").alias("kind")
-        folder = files.join(self.path, f"batch={batch_id}")
+        folder = files.join(self.path, f"batch={self.next_batch()}")
         changes.select(*typed, "_version", kind).write.mode("overwrite").partitionBy("kind").parquet(folder)
         files.touch(self.spark, files.join(folder, _COMMITTED))
 

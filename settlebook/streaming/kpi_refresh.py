@@ -7,7 +7,9 @@ the gaps. All gaps in such a group are worth the same, and are added in when the
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,8 @@ from settlebook.kpi.tables import DAILY_GRAIN, active_counterparties, count_of,
 from settlebook.operators.joins import calendar_days, in_calendar
 from settlebook.operators.medians import Median, exact_medians, histogram_entries
 from settlebook.plans.refresh import store_kpis
-from settlebook.schemas import AMOUNTS, NUMBERS
+from settlebook.schemas import AMOUNTS, DELIVERIES_DDL, NUMBERS
 from settlebook.sources import files
-from settlebook.sources.scratch import checkpoint
 from settlebook.streaming.facts import FirstDeliveries
 from settlebook.streaming.totals import MAX, MIN, SUM, Fold, RunningTotals
 
@@ -30,16 +31,19 @@ class IncrementalKpis:
     """Feed it deliveries, then call :meth:`publish`. Between runs the calendar may grow and rates may change."""
 
     def __init__(self, calendar: DataFrame, fx_rates: DataFrame, destination: str) -> None:
-        self.destination = destination
+        self.folder = files.join(destination, "incremental_kpis")
+        self._destination = destination
+        self._set_aside_folder = files.join(self.folder, "off_calendar")
+        self._is_updated = False
         self._spark = calendar.sparkSession
         self._calendar = calendar
         self._fx_rates = fx_rates
         needed = cleaning.inputs_of([*DAILY_GRAIN, "counterparty_id", *sources_of()])
-        self._facts = FirstDeliveries(self._spark, destination, needed)
+        self._facts = FirstDeliveries(self._spark, self.folder, needed)
         self.inputs = self._facts.inputs
 
         def running(name: str, *definition) -> RunningTotals:
-            return RunningTotals(self._facts.table, files.join(destination, "totals", name), *definition)
+            return RunningTotals(self._facts.table, files.join(self.folder, name), *definition)
 
         booked_sums = dict.fromkeys([*sources_of(), *map(count_of, sources_of())], Fold(sum_of, SUM.combine))
         self._booked = running(
@@ -55,11 +59,11 @@ class IncrementalKpis:
             {"size": SUM, "low": MIN, "high": MAX},
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._facts.apply(self._dated_in_calendar(batch, batch_id), batch_id)
-        repriced = self._repriced() if batch_id else None
-        updates = [(self._booked, repriced), (self._dealings, None), (self._histogram, None)]
-        map_concurrently(self._spark, lambda update: update[0].advance(batch_id, update[1]), updates)
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Take in deliveries. Those dated outside the calendar are set aside, in case it grows."""
+        outside = batch.join(calendar_days(self._calendar, "trade_date"), "trade_date", "left_anti")
+        outside.write.mode("append").parquet(self._set_aside_folder)
+        self._update(batch.select(self.inputs).unionByName(self._set_aside()))
 
     def publish(self) -> dict[str, DataFrame]:
         """Replace the three KPI tables under the destination, and return them.
@@ -67,19 +71,25 @@ class IncrementalKpis:
         Rates are checked here rather than per batch, since a later batch may bring an earlier
         delivery in another currency. After a ``MissingRateError``, add the rate and run again.
         """
-        booked = self._booked.read() if self._repriced() is None else checkpoint(self._booked.recount())
+        if not self._is_updated:
+            # No file has landed, but the calendar or the rates may have changed.
+            self._update(self._set_aside())
+        booked = self._booked.read()
         cleaning.check_rates(booked)
         medians = exact_medians(self._facts.read(), NUMBERS, self._histogram.read())
         tables = kpi_tables(_with_gaps_filled(booked, medians), active_counterparties(self._dealings.read()))
-        return store_kpis(self._spark, tables, self.destination)
-
-    def _dated_in_calendar(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Deliveries dated outside the calendar are set aside, and offered again with every later batch."""
-        folder = files.join(self.destination, "off_calendar")
-        outside = batch.join(calendar_days(self._calendar, "trade_date"), "trade_date", "left_anti")
-        outside.write.mode("overwrite").parquet(files.join(folder, f"batch={batch_id}"))
-        set_aside = self._spark.read.schema(batch.schema).parquet(folder).where(F.col("batch") < batch_id)
-        return in_calendar(batch.unionByName(set_aside.drop("batch")), self._calendar)
+        return store_kpis(self._spark, tables, self._destination)
+
+    def _update(self, deliveries: DataFrame) -> None:
+        repriced = self._repriced() if self._facts.table.batches() else None
+        self._facts.apply(in_calendar(deliveries, self._calendar))
+        updates = [partial(self._booked.catch_up, repriced), self._dealings.catch_up, self._histogram.catch_up]
+        map_concurrently(self._spark, operator.call, updates)
+        self._is_updated = True
+
+    def _set_aside(self) -> DataFrame:
+        stored = files.matching(self._spark, self._set_aside_folder)
+        return self._spark.read.schema(DELIVERIES_DDL).parquet(*stored).select(self.inputs)
 
     def _booked_values(self, trades: DataFrame) -> DataFrame:
         rated = cleaning.with_fx_rate(trades, self._fx_rates)

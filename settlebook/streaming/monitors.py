@@ -18,20 +18,20 @@ class SettlementMonitor:
     _HOUR = ("trade_date", "trade_hour", "region")
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
-        self.destination = destination
-        self._facts = FirstDeliveries(spark, destination, [*self._HOUR, "status", "sla_met", "processing_time"])
+        self.folder = files.join(destination, "settlement_monitor")
+        self._facts = FirstDeliveries(spark, self.folder, [*self._HOUR, "status", "sla_met", "processing_time"])
         self.inputs = self._facts.inputs
         self._hours = RunningTotals(
             self._facts.table,
-            files.join(destination, "hourly_settlement"),
+            files.join(self.folder, "hours"),
             self._HOUR,
             self._contributions,
             {"failed_trades": SUM, "sla_breaches": SUM, "max_processing_time": MAX},
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._facts.apply(batch, batch_id)
-        self._hours.advance(batch_id)
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        self._facts.apply(batch)
+        self._hours.catch_up()
 
     def read(self) -> DataFrame:
         return self._hours.read().select(
@@ -61,20 +61,20 @@ class CounterpartyScorecard:
     """
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
-        self.destination = destination
-        self._facts = FirstDeliveries(spark, destination, ["counterparty_id", "trade_date", "status", "revenue"])
+        self.folder = files.join(destination, "counterparty_scorecard")
+        self._facts = FirstDeliveries(spark, self.folder, ["counterparty_id", "trade_date", "status", "revenue"])
         self.inputs = self._facts.inputs
         self._totals = RunningTotals(
             self._facts.table,
-            files.join(destination, "counterparty_scorecard"),
+            files.join(self.folder, "scorecard"),
             ["counterparty_id"],
             self._contributions,
             {"failed_trades": SUM, "total_revenue": SUM, "last_trade_date": MAX, "last_failed_date": MAX},
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._facts.apply(batch, batch_id)
-        self._totals.advance(batch_id)
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        self._facts.apply(batch)
+        self._totals.catch_up()
 
     def read(self, counterparties: DataFrame) -> DataFrame:
         return counterparties.join(self._totals.read(), "counterparty_id").select(

@@ -1,8 +1,9 @@
 """The incremental jobs, each run until it has caught up with ``data_dir``, returning its stored table.
 
 Calling one again with the same ``destination`` resumes it: only new files are read, and after a stop
-nothing is lost or counted twice. Without a destination it starts afresh in a scratch folder. Given a
-``poll_interval`` such as ``1 minute``, a job keeps watching for files instead of returning.
+nothing is lost or counted twice. Each job has its own subfolder, so several can share a destination;
+without one, a job starts afresh in a scratch folder. Given a ``poll_interval`` such as ``1 hour``,
+it keeps watching for files instead of returning.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.book import Book
+from settlebook.sources import files
 from settlebook.sources.scratch import scratch_folder
 from settlebook.streaming.csv_load import CsvLoad, landed_trade_lines
 from settlebook.streaming.facts import CurrentTrades, FirstDeliveries
@@ -26,7 +28,7 @@ def trade_ingest_stream(
     poll_interval: str | None = None,
 ) -> DataFrame:
     """Merge streamed deliveries into a fact table that holds each trade once, as first delivered."""
-    facts = FirstDeliveries(spark, destination or scratch_folder(spark, "ingest"))
+    facts = FirstDeliveries(spark, files.join(destination or scratch_folder(spark, "ingest"), "first_deliveries"))
     feed(landed_deliveries(spark, data_dir, files_per_batch), facts, poll_interval)
     return facts.read()
 
@@ -35,7 +37,7 @@ def trade_corrections_upsert(
     spark: SparkSession, data_dir: str, destination: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Upsert all deliveries into a current-state table that shows which trades changed after the first."""
-    current = CurrentTrades(spark, destination or scratch_folder(spark, "corrections"))
+    current = CurrentTrades(spark, files.join(destination or scratch_folder(spark, "corrections"), "current_trades"))
     current.backfill(Book(spark, data_dir).deliveries, batches)
     return current.read()
 

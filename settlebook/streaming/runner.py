@@ -17,12 +17,12 @@ from settlebook.sources.tables import stream_table, table_path
 
 
 class BatchJob(Protocol):
-    """A job with the folder that it writes to and the columns that it reads.
+    """A job with a folder of its own, for its tables and the stream's checkpoint, and the columns that it reads.
 
     After a stop, Spark offers the last batch again under the same id; that must change nothing.
     """
 
-    destination: str
+    folder: str
     inputs: list[str]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None: ...
@@ -34,13 +34,10 @@ def landed_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int |
 
 
 def feed(stream: DataFrame, job: BatchJob, poll_interval: str | None = None) -> None:
-    """Apply the files that the job has not seen and return, or with ``poll_interval`` keep watching.
-
-    The stream's checkpoint lives beside the job's tables, because batch ids tie the two together.
-    """
+    """Apply the files that the job has not seen and return, or with ``poll_interval`` keep watching."""
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     writer = stream.select(job.inputs).writeStream.foreachBatch(job.apply).trigger(**trigger)
-    query = writer.option("checkpointLocation", files.join(job.destination, "checkpoint")).start()
+    query = writer.option("checkpointLocation", files.join(job.folder, "checkpoint")).start()
     try:
         query.awaitTermination()
     finally:

@@ -50,19 +50,23 @@ class RunningTotals:
         self._keys = list(keys)
         self._contributions = contributions
         self._folds = folds
-        schema = self.recount().schema.toNullable().toDDL()
+        schema = self._total(contributions(facts.read())).schema.toNullable().toDDL()
         self._table = KeyedTable(facts.spark, path, keys, schema)
 
     def read(self) -> DataFrame:
         return self._table.read().where("trades > 0")
 
-    def recount(self) -> DataFrame:
-        """The same totals from a scan of the whole fact table."""
-        return self._total(self._contributions(self._facts.read()))
+    def catch_up(self, outdated: DataFrame | None = None) -> None:
+        """Take in the fact table's new batches, recounting the ``outdated`` groups with the first of them.
+
+        Batch n of the totals reflects batch n of the facts, so after a stop none is missed or added twice.
+        """
+        for batch_id in range(self._table.next_batch(), self._facts.next_batch()):
+            self._advance(batch_id, outdated)
+            outdated = None
 
     @temporary_stages()
-    def advance(self, batch_id: int, outdated: DataFrame | None = None) -> None:
-        """Take in a batch that the fact table has committed, and recount the ``outdated`` groups."""
+    def _advance(self, batch_id: int, outdated: DataFrame | None) -> None:
         added = self._contributions(self._facts.written_in(batch_id))
         to_recount = [] if outdated is None else [outdated]
         if (replaced := self._facts.replaced_in(batch_id)) is not None:
@@ -71,7 +75,7 @@ class RunningTotals:
         changes = self._total(added).withColumn("is_recount", F.lit(False))
         if to_recount:
             groups = stage(union_all(rows.select(self._keys) for rows in to_recount).distinct())
-            members = lookup(self._contributions(self._facts.read()), groups, self._keys, "left_semi")
+            members = lookup(self._contributions(self._facts.read(batch_id)), groups, self._keys, "left_semi")
             recounts = groups.join(self._total(members), self._keys, "left").withColumn("is_recount", F.lit(True))
             changes = changes.join(groups, self._keys, "left_anti").unionByName(recounts)
 
@@ -80,7 +84,7 @@ class RunningTotals:
             return F.when(F.col("new.is_recount"), incoming).otherwise(fold.combine(stored, incoming))
 
         values = {name: merged(name, fold) for name, fold in {"trades": SUM, **self._folds}.items()}
-        self._table.upsert(changes, WhenMatched(F.lit(True), values), batch_id)
+        self._table.upsert(changes, WhenMatched(F.lit(True), values))
         if (batch_id + 1) % _COMPACT_EVERY == 0:
             self._table.compact()
 

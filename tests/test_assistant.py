@@ -7,10 +7,12 @@ from settlebook import Book
 from settlebook.assistant import answering, families, guard, queries
 from settlebook.assistant.desk import SqlDesk
 from settlebook.plans.refresh import refresh_kpis
+from settlebook.sources.scratch import stage
 from settlebook.sql_fragments import FIRST_DELIVERIES, KPI_TRADES
 from tests import books
 from tests.books import trade
 from tests.compare import STATEMENTS, by_key, connect, run_sql
+from tests.sessions import plan_of
 
 
 def test_one_statement_gets_the_same_verdict_as_in_a_log(spark, awkward_book, medium_book):
@@ -96,6 +98,17 @@ def test_families_do_not_multiply_with_the_log(spark, large_book):
     assert families.in_families(runnable).select("kind", "template").distinct().count() < 15
 
 
+@pytest.mark.parametrize("selection", ["revenue", "count(*)"])
+@pytest.mark.parametrize("comparison", ["=", ">="])
+def test_no_family_needs_a_cross_join(spark, worked_book, selection, comparison):
+    statement = f"SELECT {selection} FROM trades WHERE region = 'EMEA' AND trade_date {comparison} DATE '2024-09-05'"
+    members = families.in_families(spark.createDataFrame([(statement,)], "sql_text string"))
+    [member] = members.collect()
+    rows = families.run_family(SqlDesk(Book(spark, worked_book)), stage(members), member.kind, member.template)
+    assert not any(operator in plan_of(rows) for operator in ("CartesianProduct", "NestedLoopJoin"))
+    assert [row[2] for row in rows.collect()] == [50 if selection == "revenue" else 1]
+
+
 def test_a_bad_reply_affects_no_other(spark, tmp_path):
     lookup = "SELECT count(*) AS n FROM trades WHERE trade_date = DATE '{}'"
     expected = {

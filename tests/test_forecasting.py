@@ -42,6 +42,11 @@ def test_a_short_series_worked_by_hand(spark):
     assert rows["short", 2].upper_bound == pytest.approx(54 + 1.959964 * (mean_squared_error * (1 + 0.35**2)) ** 0.5)
 
 
+def test_a_series_of_unknown_values_has_unknown_errors(spark):
+    series = spark.createDataFrame([([None] * 24, DECEMBER_2022)], "values array<double>, last_month int")
+    assert tuple(STANDARD_SMOOTHING.choose_season(series).first()) == (None, None, 1, None)
+
+
 def test_other_season_lengths_work(spark):
     quarterly = HoltWinters(season_length=3).forecast(series_of(spark, s=[1, 5, 3] * 2), 3).orderBy("horizon")
     assert [row.forecast for row in quarterly.collect()] == pytest.approx([1, 5, 3])

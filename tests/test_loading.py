@@ -182,4 +182,4 @@ def test_reloading_an_export_keeps_exactly_the_trades_that_meet_the_constraints(
         SEMI JOIN trade_calendar settled ON settled.cal_date = settlement_date
         WHERE trade_hour BETWEEN 0 AND 23 AND {" AND ".join(conditions)}
             AND NOT regexp_matches(coalesce(failure_reason, ''), '[\\r\\n]')"""
-    assert_same_rows(run_sql(tmp_path, "SELECT * FROM trades"), run_sql(small_book, sound))
+    assert_same_rows(run_sql(tmp_path, "SELECT * EXCLUDE (ingest_seq) FROM trades"), run_sql(small_book, sound))

@@ -32,8 +32,8 @@ def assert_kpis_equal_a_full_refresh(spark, book, destination):
     ("name", "stop_before_committing"),
     [
         ("trade_ingest_stream", "trades"),
-        ("settlement_monitor_stream", "hourly_settlement"),
-        ("counterparty_scorecard_stream", "counterparty_scorecard"),
+        ("settlement_monitor_stream", "hours"),
+        ("counterparty_scorecard_stream", "scorecard"),
         ("kpi_refresh_incremental", "histogram"),
     ],
 )
@@ -56,7 +56,7 @@ def test_shuffled_and_repeated_files_with_a_stop_in_between(spark, tmp_path, mon
     land(book, "c", deliveries[350:])
     assert_matches_sql(QUERIES[name](spark, book, out), book, STATEMENTS[name])
     assert_matches_sql(QUERIES[name](spark, book, out), book, STATEMENTS[name])
-    assert len(list((tmp_path / "out" / "trades").glob("batch=*"))) == 3
+    assert len(list((tmp_path / "out").glob("*/checkpoint/commits/[0-9]"))) == 3
     if name == "kpi_refresh_incremental":
         assert_kpis_equal_a_full_refresh(spark, book, out)
 
@@ -83,6 +83,7 @@ def test_the_refresh_follows_new_rates_and_a_longer_calendar(spark, tmp_path):
     assert_kpis_equal_a_full_refresh(spark, book, out)
 
     books.write_book(book, fx_rates=rates, trade_calendar=books.calendar(last="2025-12-31"))
+    assert queries.kpi_refresh_incremental(spark, book, out).count() == 2
     land(book, "b", [trade("T4", 4, currency="EUR")])
     assert queries.kpi_refresh_incremental(spark, book, out).count() == 2
     assert_kpis_equal_a_full_refresh(spark, book, out)
@@ -97,6 +98,11 @@ def test_an_hour_disappears_when_its_only_trade_moves(spark, tmp_path):
     assert (hour.trade_hour, hour.total_trades, hour.max_processing_time) == (14, 2, 25)
 
 
+def test_jobs_can_share_a_destination(spark, worked_book, tmp_path):
+    for name in ("settlement_monitor_stream", "trade_ingest_stream", "trade_corrections_upsert"):
+        assert_matches_sql(QUERIES[name](spark, worked_book, str(tmp_path)), worked_book, STATEMENTS[name])
+
+
 def test_corrections_in_any_order_and_applied_twice(spark, awkward_book, tmp_path):
     deliveries = Book(spark, awkward_book).deliveries
     current = CurrentTrades(spark, str(tmp_path))
@@ -120,8 +126,8 @@ def test_an_unchanged_redelivery_is_no_amendment(spark, tmp_path):
 def test_a_batch_writes_only_its_changes_and_reads_start_at_the_last_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, total bigint")
     add = WhenMatched(F.lit(True), {"total": F.expr("old.total + new.total")})
-    for batch_id in [0, 1, 2, 2, 3, 4]:
-        table.upsert(spark.range(batch_id, batch_id + 2).withColumn("total", F.lit(1)), add, batch_id)
+    for batch_id in range(5):
+        table.upsert(spark.range(batch_id, batch_id + 2).withColumn("total", F.lit(1)), add)
         if batch_id == 2:
             table.compact()
 
