@@ -48,8 +48,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], histogram: DataFrame
         for middle in _middle_cells(histogram):
             name = columns[middle.column_no]
             if middle.cells == 1 and middle.low != middle.high:
-                cell = _cell_within(F.col(name), middle.low, middle.high)
-                closer_looks.append(_entries(rows, F.lit(middle.column_no), cell, name))
+                closer_looks.append(_entries_within(rows, name, middle))
             else:
                 value = _UNROUNDED.divide(_UNROUNDED.add(middle.low, middle.high), 2) if middle.cells else None
                 medians[name] = Median(value, middle.present, middle.missing)
@@ -77,14 +76,22 @@ def _entries(rows: DataFrame, column_no: Column, cell: Column, value: str) -> Da
     return rows.select(column_no, cell, F.lit(1), value, value).toDF("column_no", "cell", "size", "low", "high")
 
 
-def _cell_within(value: Column, low: Decimal, high: Decimal) -> Column:
-    """Cells of equal width from ``low`` to ``high``, and one for everything on either side."""
-    inside = (value - low).cast("double") * (_CELLS_WITHIN_RANGE / float(high - low))
-    return F.when(value < low, -1).when(value > high, _CELLS_WITHIN_RANGE + 1).otherwise(inside.cast("int"))
+def _entries_within(rows: DataFrame, name: str, middle: Row) -> DataFrame:
+    """The values of the middle cell in finer cells of equal width. All others are known by their count."""
+    inside = rows.where(F.col(name).between(middle.low, middle.high))
+    cell = (F.col(name) - middle.low).cast("double") * (_CELLS_WITHIN_RANGE / float(middle.high - middle.low))
+    others = [
+        (-1, middle.below, middle.low),
+        (_CELLS_WITHIN_RANGE + 1, middle.above, middle.high),
+        (_NULL_CELL, middle.missing, None),
+    ]
+    summaries = [F.struct(*map(F.lit, (middle.column_no, no, size, value, value))) for no, size, value in others]
+    outside = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*summaries)))
+    return _entries(inside, F.lit(middle.column_no), cell.cast("int"), name).union(outside)
 
 
 def _middle_cells(histogram: DataFrame) -> list[Row]:
-    """One row per column, on the one or two cells that hold its middle values.
+    """One row per column, on the one or two cells that hold its middle, and the counts around them.
 
     With one cell, ``low`` and ``high`` are its ends. With two, they are the middle values themselves:
     the bottom of the upper cell and the top of the lower one.
@@ -100,6 +107,8 @@ def _middle_cells(histogram: DataFrame) -> list[Row]:
         F.expr(f"count(*) {in_the_middle} AS cells"),
         F.expr(f"max(low) {in_the_middle} AS low"),
         F.expr(f"min(high) {in_the_middle} AS high"),
+        F.expr(f"min(through - values) {in_the_middle} AS below"),
+        F.expr(f"min(present - through) {in_the_middle} AS above"),
         F.expr("sum(values) AS present"),
         F.expr("sum(size - values) AS missing"),
     )

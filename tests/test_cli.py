@@ -1,6 +1,7 @@
 import pytest
 
 from settlebook.cli import main
+from settlebook.sources.database import Database
 from tests import books
 from tests.books import trade
 from tests.compare import QUERIES
@@ -25,6 +26,15 @@ def test_a_result_is_written_to_a_new_folder_only(spark, worked_book, tmp_path):
     assert written.read_text().splitlines()[1:] == ["1,CP3,Firm CP3,NA,Medium,1,1200.00"]
 
 
+def test_database_properties_come_from_a_file(spark, worked_book, tmp_path):
+    database = Database.embedded(spark)
+    properties = tmp_path / "db.properties"
+    properties.write_text("# The URL below does not ask for the database to be made.\ncreate = true\n")
+    url = database.url.removesuffix(";create=true")
+    assert main(["kpi_database_publish", worked_book, "--url", url, "--properties", str(properties)]) == 0
+    assert database.read_table(spark, "region_kpi").count() == 3
+
+
 def test_the_daily_run_reports_failure_by_its_exit_status(spark, tmp_path):
     book = books.write_book(tmp_path / "in", trades=[trade("T1", 1, currency="SEK")])
     assert main(["daily_briefing_run", book, "--destination", str(tmp_path / "out")]) == 1

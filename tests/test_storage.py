@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from settlebook.kpi import queries
 from settlebook.plans.snapshot import take_snapshot
 from settlebook.sources import scratch
+from settlebook.sources.database import Database
 from tests import books
 from tests.books import trade
 from tests.compare import QUERIES
@@ -24,6 +26,19 @@ def test_stages_live_in_the_checkpoint_folder(spark):
     assert checkpoints in Path(urlparse(path).path).parents
 
 
+def unconfigured_session(master):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, **{"conf.get.return_value": None})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_never_given_a_local_folder_or_an_embedded_database(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(unconfigured_session(master), "test")
+    with pytest.raises(ValueError, match="embedded"):
+        Database.embedded(unconfigured_session(master))
+
+
 def test_a_block_removes_its_own_stages_and_no_others(spark, shared_folder):
     kept = scratch.stage(spark.range(3))
     with pytest.raises(ZeroDivisionError), scratch.temporary_stages():
