@@ -12,11 +12,12 @@ from settlebook.sources import files
 from settlebook.sources.scratch import stage
 from settlebook.sources.tables import table_path
 
-# Quotes are doubled, spaces are data, and a carriage return inside quotes is left as it is.
+# Unlike Spark's defaults: quotes are doubled, spaces and NULs are data, and line ends never vary.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -42,7 +42,7 @@ REPLIES = [
     "```",
     "sql",
     "SELECT 1",
-    " 　 select 1 ; ",
+    "\u00a0\u3000 select 1 ; ",
     "```SQL\nselect 1;\n```\n",
     "```sql\nselect 1;;;```",
     "```\nselect 1;\n```",
@@ -59,7 +59,7 @@ REPLIES = [
     "select 1 /* note */",
     "select 1 --",
     "WITH x AS (SELECT 1) SELECT * FROM x",
-    "​select 1",
+    "\u200bselect 1",
     "Drop table trades; select 1",
 ]
 

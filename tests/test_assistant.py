@@ -1,5 +1,7 @@
 """The questions, replies and hostile statements here are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -11,7 +13,7 @@ from settlebook.sources.scratch import stage
 from settlebook.sql_fragments import FIRST_DELIVERIES, KPI_TRADES
 from tests import books
 from tests.books import trade
-from tests.compare import STATEMENTS, by_key, connect, run_sql
+from tests.compare import STATEMENTS, assert_matches_sql, by_key, connect, run_sql
 from tests.sessions import plan_of
 
 
@@ -21,6 +23,13 @@ def test_one_statement_gets_the_same_verdict_as_in_a_log(spark, awkward_book, me
         assert [guard.verdict_of(row.sql_text) for row in checked] == [row.verdict for row in checked]
 
 
+def test_every_short_mix_of_fences_tags_and_semicolons(spark, tmp_path):
+    pieces = ["`", ";", " ", "\n", "\u00a0", "SqL", "seLect", "CALL", "x"]
+    texts = ["".join(run) for length in range(6) for run in product(pieces, repeat=length)]
+    book = books.write_book(tmp_path, assistant_replies=books.replies(texts))
+    assert_matches_sql(queries.assistant_sql_guard(spark, book), book, STATEMENTS["assistant_sql_guard"])
+
+
 @pytest.mark.parametrize(
     "statement",
     [

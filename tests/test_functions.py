@@ -2,6 +2,7 @@ import csv
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -99,9 +100,28 @@ def test_formatted_lines_split_back_into_their_fields(spark, rows):
     assert [tuple(next(csv.reader([text]))) for text, _ in results] == rows
 
 
-def test_misplaced_quotes_make_a_line_unreadable(spark):
-    lines = ['a"b,c', '"a"b,c', 'a,"b', 'a, "b"', '"""', '"a" ,b']
-    assert evaluate(spark, [(line,) for line in lines], "line string", csv_text.split_line(F.col("line"))) == [None] * 6
+def split_by_hand(line):
+    fields, state = [""], "start"
+    for character in line:
+        if state == "quoted":
+            state = "closed" if character == '"' else state
+            fields[-1] += character.strip('"')
+        elif character == ",":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state != "plain":
+            fields[-1], state = fields[-1] + '"' * (state == "closed"), "quoted"
+        elif character != '"' and state != "closed":
+            fields[-1], state = fields[-1] + character, "plain"
+        else:
+            return None
+    return None if state == "quoted" else fields
+
+
+def test_every_short_line_splits_as_a_character_by_character_reading_does(spark):
+    lines = ["".join(run) for length in range(8) for run in product('a ,"', repeat=length)]
+    results = evaluate(spark, list(zip(lines)), "line string", csv_text.split_line(F.col("line")))
+    assert results == list(map(split_by_hand, lines))
+    assert all(results[lines.index(line)] is None for line in ['a"a,a', '"a"a,a', 'a,"a', 'a, "a"', '"""', '"a" ,a'])
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):

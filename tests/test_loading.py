@@ -1,5 +1,6 @@
 import csv
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from settlebook.plans.load import load_star, read_quarantine
 from settlebook.plans.migrate import import_star
 from settlebook.quality.records import BadRecordError, check
 from settlebook.schemas import DIMENSIONS, STAR, TRADES
-from settlebook.sources.csv_files import read_lines
+from settlebook.sources.csv_files import read_csv, read_lines, write_csv
 from settlebook.sources.database import Database
 from settlebook.views.catalog import VIEWS
 from tests import books
@@ -169,6 +170,16 @@ def test_an_export_replaces_the_last_one_and_is_ordinary_csv(spark, awkward_book
     assert [len(exported_records(f"{out}/{table.name}")) for table in STAR] == [1827, 1, 1, 1]
 
 
+def test_every_short_run_of_special_characters_survives_the_round_trip(spark, tmp_path):
+    special = 'a ,"\\\r\n\t#\x00\x1a\ufeff\u2028'
+    texts = ["".join(run) for length in (1, 2, 3, 4) for run in product(special, repeat=length)]
+    schema = "first string, id int, last string"
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), schema).collect(), rows)
+    assert_same_rows([(row["first"], int(row["id"]), row["last"]) for row in exported_records(tmp_path)], rows)
+
+
 def test_reloading_an_export_keeps_exactly_the_trades_that_meet_the_constraints(spark, small_book, tmp_path):
     report = by_key(queries.star_csv_reload(spark, small_book, str(tmp_path)), "table_name")
     assert [report[table.name].status for table in STAR] == ["OK", "OK", "OK", "MISMATCH"]

@@ -137,6 +137,16 @@ def test_a_batch_writes_only_its_changes_and_reads_start_at_the_last_compaction(
     assert not any(f"batch={old}/" in path for path in table.read().inputFiles() for old in (0, 1))
 
 
+def test_totals_that_fell_behind_catch_up_without_counting_twice(spark, tmp_path):
+    facts = KeyedTable(spark, str(tmp_path / "facts"), ["id"], "id int, desk string")
+    desks = totals.RunningTotals(facts, str(tmp_path / "desks"), ["desk"], lambda rows: rows, {})
+    for row in ["1, 'a'", "1, 'b'", "2, 'a'"]:
+        facts.upsert(spark.sql(f"VALUES ({row}) AS t (id, desk)"), WhenMatched(F.lit(True)))
+    desks.catch_up()
+    desks.catch_up()
+    assert_same_rows(desks.read().collect(), [("a", 1), ("b", 1)])
+
+
 def test_landed_lines_in_any_order_with_a_batch_run_twice(spark, tmp_path, monkeypatch):
     rng = random.Random(2)
     records = awkward.trade_lines(rng)
