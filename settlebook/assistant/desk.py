@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,7 +28,7 @@ RELATIONS = (*catalog.BASE_TABLES, *catalog.VIEWS, *KPI_TABLE_DDL)
 # and expand environment variables. The first two are refused and the last two switched off.
 _RUNS_CODE = re.compile(r"""(reflect|java_method|identifier)\W*\(|using[^\w(]*r?['"]""", re.IGNORECASE)
 _SWITCHED_OFF = ("spark.sql.runSQLOnFiles", "spark.sql.variable.substitute")
-_SESSION_LOCK = threading.Lock()
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Answer:
 
 
 class SqlDesk:
-    """Runs SELECT statements, publishing only the tables and views that each one names.
+    """Runs SELECT statements, opening only the tables and views that each one names.
 
     KPI tables are computed on first use, unless the book has stored ones.
     With ``reuse``, trades and views are stored on first use too, which pays when many statements follow.
@@ -48,13 +49,14 @@ class SqlDesk:
     def __init__(self, book: Book, *, reuse: bool = False) -> None:
         self.book = book
         self._reuse = reuse
+        self._lock = threading.Lock()
         self._relations: dict[str, DataFrame] = {}
 
     def ask(self, statement: str) -> Answer:
         result = self.select(statement)
         return Answer(result, preview(result))
 
-    def select(self, statement: str) -> DataFrame:
+    def select(self, statement: str, **extra_tables: DataFrame) -> DataFrame:
         """The statement's lazy result. Raises ``RefusedStatementError`` before anything is read."""
         verdict = guard.verdict_of(statement.strip())
         if verdict == guard.OK and _RUNS_CODE.search(statement):
@@ -63,11 +65,9 @@ class SqlDesk:
             raise guard.RefusedStatementError(f"Only a single read-only SELECT may run ({verdict}).")
 
         words = set(re.findall(r"\w+", statement.lower()))
-        with _SESSION_LOCK:
-            for name in words.intersection(RELATIONS):
-                self.relation(name).createOrReplaceTempView(name)
-            with _confined(self.book.spark):
-                return self.book.spark.sql(statement)
+        with self._lock:
+            named = {name: self._relation(name) for name in RELATIONS if name in words}
+        return _analyse(self.book.spark, statement, named | extra_tables)
 
     def describe(self) -> str:
         """One line per table and view with its columns, for a person or a model that writes SQL."""
@@ -77,8 +77,7 @@ class SqlDesk:
             lines.append(f"{name} ({', '.join(map(' '.join, catalog.relation(name, self.book, trades).dtypes))})")
         return "\n".join(lines)
 
-    def relation(self, name: str) -> DataFrame:
-        """One of the :data:`RELATIONS`."""
+    def _relation(self, name: str) -> DataFrame:
         if name not in self._relations:
             is_kpi = name in KPI_TABLE_DDL
             rows = self._kpi_tables[name] if is_kpi else catalog.relation(name, self.book, self._trades)
@@ -118,13 +117,17 @@ def by_position(result: DataFrame) -> DataFrame:
     return result.toDF(*[f"c{position}" for position in range(len(result.columns))])
 
 
-@contextmanager
-def _confined(spark: SparkSession) -> Iterator[None]:
-    earlier = {setting: spark.conf.get(setting) for setting in _SWITCHED_OFF}
-    try:
-        for setting in earlier:
+def _analyse(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Resolve a statement against ``tables``, leaving the session's own views and settings as they were."""
+    with _SETTINGS_LOCK, ExitStack() as afterwards:
+        for setting in _SWITCHED_OFF:
+            afterwards.callback(spark.conf.set, setting, spark.conf.get(setting))
             spark.conf.set(setting, "false")
-        yield
-    finally:
-        for setting, value in earlier.items():
-            spark.conf.set(setting, value)
+
+        definitions = []
+        for name, rows in tables.items():
+            view = f"{name}_{uuid.uuid4().hex}"
+            rows.createTempView(view)
+            afterwards.callback(spark.catalog.dropTempView, view)
+            definitions.append(f"{name} AS (SELECT * FROM {view})")
+        return spark.sql(f"WITH {', '.join(definitions)}\n{statement}" if definitions else statement)

@@ -12,7 +12,6 @@ values form a *family*:
 from __future__ import annotations
 
 import re
-import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -88,22 +87,19 @@ def _run_top_n(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
 
 
 def _run_lookups(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
-    spark = members.sparkSession
-    view = f"asked_{uuid.uuid4().hex}"
     numbers = count()
 
     def literal_column(placeholder: re.Match) -> str:
-        column = f"{view}.literal_{next(numbers)}"
+        column = f"asked.literal_{next(numbers)}"
         return f"CAST({column} AS DATE)" if placeholder.group(1) else column
 
     correlated = re.sub(r"(?i)(\bdate\s*)?\?", literal_column, template)
 
     # The literals are small but each can match many rows, so they are spread over the cluster first.
-    spread = members.repartition(spark.sparkContext.defaultParallelism, "statement_id")
+    spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "statement_id")
     asked = spread.select("statement_id", F.explode("literals").alias("literals"))
     literals = [F.col("literals")[i].alias(f"literal_{i}") for i in range(template.count("?"))]
-    asked.select("statement_id", *literals).createTempView(view)
-    try:
-        return desk.select(f"SELECT {view}.statement_id, 0, found.* FROM {view} JOIN LATERAL ({correlated}) found")
-    finally:
-        spark.catalog.dropTempView(view)
+    return desk.select(
+        f"SELECT asked.statement_id, 0, found.* FROM asked JOIN LATERAL ({correlated}) found",
+        asked=asked.select("statement_id", *literals),
+    )

@@ -66,10 +66,12 @@ def usd_cents(amount: Column | str, fx_rate: Column | str) -> Column:
 
 
 def dollars(cents: Column) -> Column:
+    """Whole cents as an exact decimal amount."""
     return cents * Decimal("0.01")
 
 
 def to_usd(amount: Column | str, fx_rate: Column | str) -> Column:
+    """:func:`usd_cents` as a decimal amount."""
     return dollars(usd_cents(amount, fx_rate)).cast("decimal(20,2)")
 
 

@@ -144,6 +144,7 @@ def fill_gaps(trades: DataFrame, medians: Mapping[str, Median]) -> DataFrame:
 
 
 def fill_value(column: str, median: Median) -> Column:
+    """A median as a literal of its column's filled type."""
     return F.lit(median.value).cast(FILLED_TYPES[column])
 
 

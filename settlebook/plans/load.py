@@ -89,12 +89,8 @@ def _with_key_faults(checked: DataFrame, key: str, foreign_keys: Mapping[str, Da
 
 
 def _as_fact_table(accepted: DataFrame) -> DataFrame:
-    """Trades with their line as delivery number, clustered so that date filters skip most row groups.
-
-    Rebalancing, unlike repartitioning, splits a crowded date over several tasks.
-    """
-    trades = accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq"))
-    return trades.hint("rebalance", "trade_date").sortWithinPartitions("trade_date")
+    """Trades with their line as delivery number, sorted within each file so that date filters skip most pages."""
+    return accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq")).sortWithinPartitions("trade_date")
 
 
 def _reconcile(table: Table, lines: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -61,5 +61,6 @@ def issue(rows: DataFrame, series: KeySeries) -> DataFrame:
 
 
 def format_key(prefix: str, number: Column, digits: int) -> Column:
+    """The prefix and the number, padded with zeros to at least ``digits``."""
     text = number.cast("string")
     return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0"))

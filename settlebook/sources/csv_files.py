@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, source: str, table: Table) -> DataFrame:
 
 def with_block(text: DataFrame) -> DataFrame:
     """The lines of a text source, each with its file and the start of the split that it was read from."""
-    return text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS block", "value AS line")
+    return text.selectExpr("_metadata.file_name AS file", "_metadata.file_block_start AS block", "value AS line")
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
@@ -60,14 +60,16 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     the splits, one row per split, give the offsets. No file has to pass through a single task.
     """
     numbered = stage(blocks.withColumn("id", F.monotonically_increasing_id()))
-    sizes = numbered.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
+    sizes = numbered.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
     offsets = sizes.select(
-        "file_name",
+        "file",
         "block",
-        (sum_before("lines", Window.orderBy("file_name", "block")) - F.col("first_id")).alias("overall"),
-        (sum_before("lines", Window.partitionBy("file_name").orderBy("block")) - F.col("first_id")).alias("in_file"),
+        # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
+        F.expr("url_decode(replace(file, '+', '%2B')) AS file_name"),
+        (sum_before("lines", Window.orderBy("file", "block")) - F.col("first_id")).alias("overall"),
+        (sum_before("lines", Window.partitionBy("file").orderBy("block")) - F.col("first_id")).alias("in_file"),
     )
-    return lookup(numbered, stage(offsets), ["file_name", "block"]).selectExpr(
+    return lookup(numbered, stage(offsets), ["file", "block"]).selectExpr(
         "id + overall + 1 AS line_id", "file_name", "id + in_file + 1 AS line_no", "line"
     )
 

@@ -79,7 +79,8 @@ class KeyedTable:
         typed = [F.col(name).cast(data_type) for name, data_type in self._types.items()]
         kind = F.when(F.col("_version") == 1, "insert").otherwise("replace").alias("kind")
         folder = files.join(self.path, f"batch={self.next_batch()}")
-        changes.select(*typed, "_version", kind).write.mode("overwrite").partitionBy("kind").parquet(folder)
+        writer = changes.select(*typed, "_version", kind).write.partitionBy("kind")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         files.touch(self.spark, files.join(folder, _COMMITTED))
 
     def compact(self) -> None:

@@ -21,6 +21,7 @@ from settlebook.schemas import AMOUNTS
 
 
 def daily_transaction_volume(trades: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trade count and value per calendar day and region, with the day's fiscal period and holiday flag."""
     days = trades.groupBy("trade_date", "region").agg(
         F.count("*").alias("transaction_count"),
         money_sum("trade_value").alias("total_trade_value"),
@@ -40,6 +41,7 @@ def settlement_success_rate(trades: DataFrame) -> DataFrame:
 
 
 def failed_trades_by_region(trades: DataFrame) -> DataFrame:
+    """Failed trades per region and reason, with each reason's share of the region's failures."""
     return with_share_of_region(failure_reason_totals(trades))
 
 
@@ -79,6 +81,7 @@ def revenue_trends(trades: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def top_counterparties(trades: DataFrame, counterparties: DataFrame) -> DataFrame:
+    """Every trading counterparty's totals, ranked by revenue. There is no limit."""
     return with_revenue_rank(counterparty_totals(trades, counterparties))
 
 
@@ -101,6 +104,7 @@ def with_revenue_rank(totals: DataFrame) -> DataFrame:
 
 
 def sla_adherence(trades: DataFrame) -> DataFrame:
+    """Trades with the service-level flag set, and mean processing time, per day, region and asset class."""
     return trades.groupBy("trade_date", "region", "asset_class").agg(
         F.count("*").alias("total_trades"),
         F.count_if(is_sla_met()).alias("sla_met_count"),
@@ -110,6 +114,7 @@ def sla_adherence(trades: DataFrame) -> DataFrame:
 
 
 def operational_cost_analysis(trades: DataFrame) -> DataFrame:
+    """Cost per region, asset class and status. Its percentage of value is null where the values sum to zero."""
     return trades.groupBy("region", "asset_class", "status").agg(
         F.count("*").alias("trade_count"),
         money_sum("operational_cost").alias("total_operational_cost"),

@@ -56,6 +56,13 @@ def test_a_statement_cannot_read_files_or_the_environment(spark, worked_book):
     assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"
 
 
+def test_the_desk_leaves_the_sessions_views_alone(spark, worked_book):
+    session = spark.newSession()
+    session.range(2).createTempView("trades")
+    assert SqlDesk(Book(session, worked_book)).select("SELECT count(*) FROM trades").first()[0] == 5
+    assert session.table("trades").count() == 2
+
+
 def test_an_answer_has_the_full_result_and_thirty_rows_of_preview(spark, small_book):
     statement = "SELECT cal_date AS `a,b`, NULL AS x, 'say \"hi\"' AS x FROM Calendar ORDER BY cal_date DESC;"
     answer = SqlDesk(Book(spark, small_book)).ask(statement)

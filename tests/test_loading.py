@@ -74,12 +74,12 @@ def test_files_load_like_their_landed_lines_and_a_rerun_changes_nothing(spark, a
 
 
 def test_lines_are_numbered_in_order_when_files_are_read_in_many_splits(spark, tmp_path):
-    for name in ("b.csv", "a.csv"):
+    for name in ("b 50%+é.csv", "a.csv"):
         write_csv_file(tmp_path / "trades" / name, [f"{name}:{line_no}" for line_no in range(2, 3001)])
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
         lines = sorted(read_lines(spark, str(tmp_path), TRADES).collect())
     assert [line.line_id for line in lines] == list(range(1, 6001))
-    assert [line.file_name for line in lines] == ["a.csv"] * 3000 + ["b.csv"] * 3000
+    assert [line.file_name for line in lines] == ["a.csv"] * 3000 + ["b 50%+é.csv"] * 3000
     assert all(line.line == ("header" if line.line_no == 1 else f"{line.file_name}:{line.line_no}") for line in lines)
 
 
