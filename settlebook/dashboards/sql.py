@@ -13,8 +13,8 @@ from settlebook.sql_fragments import (
 from settlebook.views.sql import VW_EMPLOYEE_PRODUCTIVITY, VW_TOP_COUNTERPARTIES
 
 
-def _weighted(kpi: str) -> str:
-    return f"sum(transaction_count * {kpi}) / sum(transaction_count)"
+def _weighted(kpi: str, divisor: str = "sum(transaction_count)") -> str:
+    return fraction(f"sum(transaction_count * {kpi}::DECIMAL(12,2))", divisor)
 
 
 def _against_earlier_months(by: str) -> str:
@@ -38,24 +38,26 @@ FROM compared)"""
 
 
 _DAILY_RATES = f"(SELECT trade_date, region, count(*) AS transaction_count, {KPI_RATES} FROM {KPI_TRADES} GROUP BY ALL)"
-_FAILED_FRACTION = f"{_weighted('failure_rate_pct')} / 100"
+_FAILED_TRADES = _weighted("failure_rate_pct", "100")
+_FAILED_FRACTION = _weighted("failure_rate_pct", "100 * sum(transaction_count)")
+_SLA_FRACTION = _weighted("sla_adherence_pct", "100 * sum(transaction_count)")
 
 KPI_MEASURES = f"""
 SELECT fiscal_year, fiscal_quarter, region, sum(transaction_count)::BIGINT AS transaction_count,
     sum(total_trade_value_usd) AS total_trade_value_usd, sum(total_revenue_usd) AS total_revenue_usd,
     sum(total_operational_cost_usd) AS total_operational_cost_usd, sum(profit_usd) AS profit_usd,
     {fraction("sum(profit_usd)", "sum(total_revenue_usd)")} AS profit_margin,
-    1 - {_FAILED_FRACTION} AS settlement_success, {_weighted("sla_adherence_pct")} / 100 AS sla_adherence,
+    1 - {_FAILED_FRACTION} AS settlement_success, {_SLA_FRACTION} AS sla_adherence,
     {_weighted("avg_processing_time")} AS avg_processing_time,
     {_weighted("coalesce(avg_settlement_delay_days, 0)")} AS avg_settlement_delay_days,
-    sum(transaction_count * failure_rate_pct) / 100 AS implied_failed_trades
+    {_FAILED_TRADES} AS implied_failed_trades
 FROM ({DAILY_KPI}) JOIN trade_calendar ON cal_date = trade_date GROUP BY 1, 2, 3"""
 
 EXECUTIVE_SCORECARD = f"""
 SELECT coalesce(sum(transaction_count), 0)::BIGINT AS total_transactions, sum(total_revenue_usd) AS total_revenue_usd,
-    sum(profit_usd) AS profit_usd, sum(transaction_count * failure_rate_pct) / 100 AS failed_trades,
+    sum(profit_usd) AS profit_usd, {_FAILED_TRADES} AS failed_trades,
     {_FAILED_FRACTION} AS failure_rate, 1 - {_FAILED_FRACTION} AS settlement_success,
-    {_weighted("sla_adherence_pct")} / 100 AS sla_adherence, {_weighted("avg_processing_time")} AS avg_processing_time
+    {_SLA_FRACTION} AS sla_adherence, {_weighted("avg_processing_time")} AS avg_processing_time
 FROM ({DAILY_KPI})"""
 
 SLICED_SCORECARD = f"""
@@ -146,7 +148,8 @@ SELECT row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, counterparty_i
 FROM ({VW_TOP_COUNTERPARTIES}) QUALIFY place <= 15"""
 
 EMPLOYEE_SLA = f"""
-SELECT region, department, count(*) AS employee_count, avg(sla_adherence_pct) AS employee_sla_pct
+SELECT region, department, count(*) AS employee_count,
+    {fraction("sum(sla_adherence_pct)", "count(*)")} AS employee_sla_pct
 FROM ({VW_EMPLOYEE_PRODUCTIVITY}) GROUP BY ALL"""
 
 DEPARTMENT_DRILLDOWN = f"""

@@ -101,7 +101,9 @@ FROM trades t WHERE currency NOT IN (SELECT currency FROM fx_rates) GROUP BY cur
 
 TRADE_SANITY_PROFILE = f"""
 WITH kept AS {FIRST_DELIVERIES}
-SELECT 'mean_processing_time' AS metric, status AS label, avg(processing_time) AS value FROM kept GROUP BY status
+SELECT 'mean_processing_time' AS metric, status AS label,
+    {fraction("sum(processing_time)", "count(processing_time)")} AS value
+FROM kept GROUP BY status
 UNION ALL SELECT 'region_share', region, count(*) / (SELECT count(*) FROM kept) FROM kept GROUP BY region
 UNION ALL SELECT 'failure_rate', 'all', {fraction(FAILED, "count(*)")} FROM kept
 UNION ALL SELECT 'sla_rate', 'all', {fraction(SLA_MET, "count(*)")} FROM kept
