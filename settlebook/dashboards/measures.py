@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.numbers import as_column, ratio
+from settlebook.functions.columns import as_column
+from settlebook.functions.numbers import ratio
 from settlebook.kpi.tables import USD_TOTALS
 from settlebook.operators.joins import in_calendar, lookup
 

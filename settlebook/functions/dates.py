@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from settlebook.functions.numbers import as_column
+from settlebook.functions.columns import as_column
 
 _SATURDAY = 5
 

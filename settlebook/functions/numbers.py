@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlebook.functions.columns import as_column
+
 MONEY_TOTAL = "decimal(38,2)"
 _SLICE_BITS = 21
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of a decimal amount; null if every amount is null."""
     return F.sum(amount).cast(MONEY_TOTAL)
@@ -95,14 +92,6 @@ def clip(value: Column, low: float | Decimal | None = None, high: float | Decima
     return F.when(value.isNotNull(), bounded)
 
 
-def value_for(key: Column | str, values: Mapping[str | int, object]) -> Column:
-    """Look a key up in a short table of constants or expressions; null if it is not there."""
-    result = F.when(F.lit(False), None)
-    for name, value in values.items():
-        result = result.when(as_column(key) == name, value)
-    return result
-
-
 def magnitude_cell(value: Column, cells_per_factor_e: int, exact_below: int = 1) -> Column:
     """The number of a value's cell on a logarithmic scale; a larger value never has a lower cell.
 

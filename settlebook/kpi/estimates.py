@@ -18,7 +18,10 @@ _HLL_PRECISION = 14
 
 
 def approximate_medians(trades: DataFrame, columns: Sequence[str] = NUMBERS, accuracy: int = 5000) -> DataFrame:
-    """Per column: exact counts of values and nulls, and a value within ``1 / accuracy`` of the middle rank."""
+    """Per column: exact counts of values and nulls, and a value within ``1 / accuracy`` of the middle rank.
+
+    The sketch holds doubles, so an estimate has at most 15 reliable digits.
+    """
     sketched = trades.agg(
         F.count("*").alias("trades"),
         *[F.count(name).alias(f"{name}_count") for name in columns],

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.numbers import as_column, value_for
+from settlebook.functions.columns import as_column, value_for
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.numbers import ratio
 from settlebook.functions.outcomes import is_failed, is_sla_met
-from settlebook.operators.reshape import one_row_each, overall, union_all
+from settlebook.operators.reshape import aggregate_levels, one_row_each, overall
 from settlebook.sources.scratch import checkpoint
 
 
@@ -17,35 +17,26 @@ def sanity_profile(trades: DataFrame) -> DataFrame:
     Failed trades should take longer than settled ones and large trades longer than small ones; the
     failure rate, service level and regional shares should be near their usual values.
     """
-    flagged = trades.withColumn("failed", is_failed())
-    groups = checkpoint(
-        flagged.groupingSets([["status"], ["region"], []], "status", "region").agg(
-            (F.grouping("status") == 0).alias("per_status"),
-            (F.grouping("region") == 0).alias("per_region"),
-            F.count("*").alias("trades"),
-            ratio(F.sum("processing_time"), F.count("processing_time")).alias("mean_processing_time"),
-            ratio(F.count_if("failed"), F.count("*")).alias("failure_rate"),
-            ratio(F.count_if(is_sla_met()), F.count("*")).alias("sla_rate"),
-            correlation("trade_value", "processing_time").alias("value_time_correlation"),
-        )
-    )
-
-    def labelled(metric: str, label: str, value: Column) -> DataFrame:
-        return groups.where(f"per_{label}").select(
-            F.lit(metric).alias("metric"), F.col(label).alias("label"), value.alias("value")
-        )
-
-    whole_book = groups.where("NOT per_status AND NOT per_region")
-    book_metrics = ("failure_rate", "sla_rate", "value_time_correlation")
-    return union_all(
-        [
-            labelled("mean_processing_time", "status", F.col("mean_processing_time")),
-            labelled("region_share", "region", ratio("trades", overall(whole_book, F.sum("trades")))),
-            whole_book.agg(*[F.max(name).alias(name) for name in book_metrics]).select(
-                one_row_each("metric", {name: {"label": F.lit("all"), "value": name} for name in book_metrics})
-            ),
-        ]
-    )
+    totals = {
+        "trades": F.count("failed"),
+        "mean_minutes": ratio(F.sum("processing_time"), F.count("processing_time")),
+        "failure_rate": ratio(F.count_if("failed"), F.count("failed")),
+        "sla_rate": ratio(F.count_if(is_sla_met()), F.count("failed")),
+        "correlation": correlation("trade_value", "processing_time"),
+    }
+    levels = {"status": ["status"], "region": ["region"], "all": []}
+    groups = checkpoint(aggregate_levels(trades.withColumn("failed", is_failed()), "level", levels, totals))
+    groups = groups.withColumn("share", ratio("trades", overall(groups.where("level = 'all'"), F.sum("trades"))))
+
+    metrics = {
+        "mean_processing_time": {"reported_for": F.lit("status"), "value": "mean_minutes"},
+        "region_share": {"reported_for": F.lit("region"), "value": "share"},
+        "failure_rate": {"reported_for": F.lit("all"), "value": "failure_rate"},
+        "sla_rate": {"reported_for": F.lit("all"), "value": "sla_rate"},
+        "value_time_correlation": {"reported_for": F.lit("all"), "value": "correlation"},
+    }
+    reported = groups.select("level", "status", "region", one_row_each("metric", metrics)).where("reported_for = level")
+    return reported.select("metric", F.coalesce("status", "region", "level").alias("label"), "value")
 
 
 def correlation(first: str, second: str) -> Column:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions.columns import value_for
 from settlebook.functions.dates import add_business_days
-from settlebook.functions.numbers import value_for
 
 SETTLEMENT_BUSINESS_DAYS = 2
 SLA_MINUTES = 30

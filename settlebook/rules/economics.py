@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.numbers import clip, value_for
+from settlebook.functions.columns import value_for
+from settlebook.functions.numbers import clip
 from settlebook.functions.outcomes import is_failed
 
 # Revenue per asset class, in basis points of the value traded.

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
-from settlebook.functions.numbers import clip, ratio, value_for
+from settlebook.functions.columns import value_for
+from settlebook.functions.numbers import clip, ratio
 from settlebook.functions.outcomes import is_failed
 from settlebook.operators.joins import calendar_days, lookup
 from settlebook.rules.calendar import days_near_holidays

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from settlebook.cli import main
@@ -13,6 +16,11 @@ def test_help_lists_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(QUERIES)
+
+
 def test_parameters_become_options(spark, worked_book, capsys):
     assert main(["sliced_scorecard", worked_book, "--end", "2024-12-31", "--regions", "EMEA", "LATAM"]) == 0
     shown = capsys.readouterr().out

@@ -1,7 +1,10 @@
 """Whatever the order and the batches, and wherever a run stops, a job ends where a full rerun would."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +17,7 @@ from settlebook.sources import files
 from settlebook.streaming import csv_load, queries, totals
 from settlebook.streaming.facts import CurrentTrades
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
+from settlebook.streaming.runner import feed, landed_deliveries
 from tests import awkward, books
 from tests.books import trade, trade_line
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, by_key
@@ -115,6 +119,32 @@ def test_corrections_in_any_order_and_applied_twice(spark, awkward_book, tmp_pat
     assert_matches_sql(rerun, awkward_book, STATEMENTS["trade_corrections_upsert"])
 
 
+def test_corrections_can_be_fed_from_a_stream(spark, worked_book, tmp_path):
+    current = CurrentTrades(spark, str(tmp_path))
+    feed(landed_deliveries(spark, worked_book), current)
+    assert_matches_sql(current.read(), worked_book, STATEMENTS["trade_corrections_upsert"])
+
+
+def test_a_watching_job_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    book, out, session = books.write_book(tmp_path / "in"), str(tmp_path / "out"), spark.newSession()
+    land(book, "a", [trade("T1", 1)])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(queries.trade_ingest_stream, session, book, out, poll_interval="100 milliseconds")
+        while not (session.streams.active or watching.done()):
+            time.sleep(0.05)
+        [stream] = session.streams.active
+        try:
+            stream.processAllAvailable()
+            land(book, "_b", [trade("T2", 2)])
+            Path(book, "trades.parquet", "_b.parquet").rename(Path(book, "trades.parquet", "b.parquet"))
+            # The first wait can be ended by a look for files that began before this one landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert watching.result().count() == 2
+
+
 def test_an_unchanged_redelivery_is_no_amendment(spark, tmp_path):
     same = trade("same", 1, revenue=None)
     again = {**same, "ingest_seq": 4, "received_at": same["received_at"] + timedelta(1)}
