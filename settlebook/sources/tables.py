@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from settlebook.sources import files
@@ -24,11 +25,15 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in the folder ``path``, or the single file of that name."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(schema)
     if files.exists(spark, path) and not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so the file is named by a pattern of one choice.
         folder, separator, name = str(path).rpartition("/")
         return reader.parquet(f"{folder}{separator}{{{name}}}")
     return reader.parquet(str(path))
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

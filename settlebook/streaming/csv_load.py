@@ -12,7 +12,7 @@ from settlebook.schemas import CSV_LINES_DDL, TRADES
 from settlebook.sources import files
 from settlebook.sources.csv_files import landed_lines_path, number_lines, with_block
 from settlebook.sources.scratch import stage, temporary_stages
-from settlebook.sources.tables import stream_table
+from settlebook.sources.tables import file_stream_reader, stream_table
 
 _OUTPUT_DDL = {
     "trades": f"{TRADES.ddl}, file_name string, line_no bigint",
@@ -26,8 +26,7 @@ def landed_trade_lines(spark: SparkSession, source: str, files_per_batch: int |
     landed = landed_lines_path(source, TRADES)
     if files.exists(spark, landed):
         return stream_table(spark, landed, CSV_LINES_DDL, files_per_batch)
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return with_block(spark.readStream.options(**options).text(files.join(source, TRADES.name)))
+    return with_block(file_stream_reader(spark, files_per_batch).text(files.join(source, TRADES.name)))
 
 
 class CsvLoad:

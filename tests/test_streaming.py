@@ -1,5 +1,6 @@
 """Whatever the order and the batches, and wherever a run stops, a job ends where a full rerun would."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -102,6 +103,15 @@ def test_an_hour_disappears_when_its_only_trade_moves(spark, tmp_path):
     assert (hour.trade_hour, hour.total_trades, hour.max_processing_time) == (14, 2, 25)
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
+    land(book, "recent", [trade("T1", 2)])
+    queries.trade_ingest_stream(spark, book, out)
+    land(book, "archived", [trade("T2", 1)])
+    os.utime(f"{book}/trades.parquet/archived.parquet", (1, 1))
+    assert queries.trade_ingest_stream(spark, book, out).count() == 2
+
+
 def test_jobs_can_share_a_destination(spark, worked_book, tmp_path):
     for name in ("settlement_monitor_stream", "trade_ingest_stream", "trade_corrections_upsert"):
         assert_matches_sql(QUERIES[name](spark, worked_book, str(tmp_path)), worked_book, STATEMENTS[name])
