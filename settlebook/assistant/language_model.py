@@ -1,4 +1,4 @@
-"""Calls to a language model of the caller's choosing, made from the executors.
+"""Calls to a language model of the caller's choosing. Those for a whole log are made from the executors.
 
 A model is any picklable function from a prompt to its reply, so the library needs no client or key.
 """
@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.assistant.desk import preview
 from settlebook.operators.joins import lookup
 from settlebook.sources.scratch import stage
 
@@ -30,6 +31,12 @@ Result: %s It begins:
 %s"""
 
 
+def commentary_on(result: DataFrame, question: str, model: Model) -> str:
+    """The model's reading of one result, from its first rows."""
+    lines = [line for _, line in sorted(preview(result).collect())]
+    return model(_SUMMARY_REQUEST % (question, f"{result.count()} rows.", "\n".join(lines)))
+
+
 def with_model_replies(questions: DataFrame, model: Model, schema_description: str) -> DataFrame:
     """Set ``reply`` to the SQL that the model writes for each ``question``."""
     prompt = F.format_string(_SQL_REQUEST, F.lit(schema_description), "question")

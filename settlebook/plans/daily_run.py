@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.assistant.language_model import Model, commentary_on
 from settlebook.plans.refresh import Refresh, refresh_kpis
 from settlebook.sources import files
 from settlebook.sources.csv_files import write_csv
@@ -16,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 BRIEFING_FOLDER = "briefing"
 
+_BRIEFING_QUESTION = "How are the regions doing, and have failures, service levels or profit worsened lately?"
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -23,6 +26,7 @@ class DailyRun:
 
     refresh: Refresh | None
     briefing: DataFrame | None
+    commentary: str | None = None
     error: Exception | None = None
 
     @property
@@ -30,9 +34,10 @@ class DailyRun:
         return self.error is None
 
 
-def run_daily(spark: SparkSession, source: str, destination: str) -> DailyRun:
+def run_daily(spark: SparkSession, source: str, destination: str, model: Model | None = None) -> DailyRun:
     """Refresh the KPI tables under ``destination`` and write the briefing there as CSV.
 
+    A ``model``, if given, writes a commentary on the briefing for the caller to send on.
     A failed refresh stops the run. A failed briefing leaves the refreshed tables in place.
     """
     refresh = None
@@ -40,10 +45,11 @@ def run_daily(spark: SparkSession, source: str, destination: str) -> DailyRun:
         refresh = refresh_kpis(spark, source, destination)
         rows = briefing(refresh.tables["region_kpi"], refresh.tables["monthly_kpi"])
         write_csv(rows, files.join(destination, BRIEFING_FOLDER))
+        commentary = commentary_on(rows, _BRIEFING_QUESTION, model) if model else None
     except Exception as error:
         logger.exception("The %s failed", "refresh" if refresh is None else "briefing")
-        return DailyRun(refresh, None, error)
-    return DailyRun(refresh, rows)
+        return DailyRun(refresh, None, error=error)
+    return DailyRun(refresh, rows, commentary)
 
 
 def briefing(region_kpi: DataFrame, monthly_kpi: DataFrame, months: int = 3) -> DataFrame:

@@ -16,7 +16,7 @@ from settlebook.quality import records
 from settlebook.schemas import DIMENSIONS, FOREIGN_KEYS, STAR, TRADES, Table
 from settlebook.sources import files
 from settlebook.sources.csv_files import read_lines
-from settlebook.sources.scratch import stage, temporary_stages
+from settlebook.sources.scratch import checkpoint, stage, temporary_stages
 from settlebook.sources.tables import read_table, replace_table, table_path
 
 ORPHAN = "orphan"
@@ -36,6 +36,7 @@ def load_star(spark: SparkSession, source: str, destination: str, *, strict: boo
     Every output is replaced in full, so a rerun, also after a stop, leaves the same tables.
     """
 
+    @temporary_stages()
     def load(table: Table, foreign_keys: Mapping[str, DataFrame] | None = None) -> DataFrame:
         return _load_table(read_lines(spark, source, table), table, foreign_keys or {}, destination, strict)
 
@@ -56,7 +57,6 @@ def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
-@temporary_stages()
 def _load_table(
     lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str, strict: bool
 ) -> DataFrame:
@@ -70,7 +70,7 @@ def _load_table(
     accepted = checked.where("fault IS NULL")
     rows = _as_fact_table(accepted) if table is TRADES else accepted.select(table.columns)
     loaded = replace_table(rows, destination, table.stored_as)
-    return _reconcile(table, lines, loaded, quarantined)
+    return checkpoint(_reconcile(table, lines, loaded, quarantined))
 
 
 def _with_key_faults(checked: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:

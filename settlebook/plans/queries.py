@@ -54,7 +54,7 @@ def star_csv_reload(spark: SparkSession, data_dir: str, destination: str | None
 
 
 def book_snapshot(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store a deduplicated copy of the book, on which reports shuffle no trades, and count its trades per month."""
+    """Store a deduplicated copy of the book, which spares later reports that step, and count its trades per month."""
     return monthly_contents(take_snapshot(spark, data_dir, destination or scratch_folder(spark, "snapshot")))
 
 

@@ -17,9 +17,9 @@ from settlebook.sources.tables import replace_table, table_path
 def take_snapshot(spark: SparkSession, source: str, destination: str) -> Book:
     """Replace the book under ``destination`` with the deliveries of ``source`` that count, and its dimensions.
 
-    Removing repeats is the one step that shuffles every trade. On the snapshot, each report that
-    counts a trade once gives the same result from a plain scan. Checks and reconciliations of the
-    delivered rows themselves still need the source.
+    Removing repeats shuffles every trade, and is the larger part of most reports. On the snapshot,
+    each report that counts a trade once gives the same result without it. Checks and reconciliations
+    of the delivered rows themselves still need the source.
     """
     if files.is_same_location(spark, source, destination):
         raise ValueError("A snapshot cannot replace the book that it is taken of.")

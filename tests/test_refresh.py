@@ -58,6 +58,12 @@ def test_the_briefing_lists_regions_then_the_newest_months(spark, small_book, tm
     assert [row["year_month"] for row in (newest, second, third)] == ["2022-12", "2022-11", "2022-10"]
 
 
+def test_a_model_comments_on_the_whole_briefing_in_order(spark, worked_book, tmp_path):
+    run = daily_run.run_daily(spark, worked_book, str(tmp_path), model=lambda prompt: prompt)
+    labels = ["".join(line.split(",")[1:3]) for line in run.commentary.splitlines()[-5:]]
+    assert labels == ["APAC", "EMEA", "NA", "2024-09", "2024-07"]
+
+
 def test_publishing_replaces_the_database_tables_and_keeps_their_types(spark, worked_book, awkward_book):
     database = Database.embedded(spark)
     publish_kpis(Book(spark, worked_book), database)
