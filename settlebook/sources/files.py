@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def is_same_location(spark: SparkSession, first: str, second: str) -> bool:
     one, other = (system.makeQualified(path) for system, path in (_locate(spark, first), _locate(spark, second)))
     return one.equals(other)
