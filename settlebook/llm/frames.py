@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from settlebook.llm.expressions import unit_interval
 from settlebook.operators.dedupe import first_per_key
 from settlebook.operators.ranking import sum_before
-from settlebook.sources.scratch import stage
+from settlebook.sources import scratch
 
 MAX_LABELS = 256
 
 _CELLS_PER_PARTITION = 4
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -32,6 +33,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Store a frame in the shared folder. Nothing needs its shuffle files after that, so Spark may free them."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return scratch.stage(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, earlier)
+
+
 def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """Stage a frame and take one aggregate of it during the write. A null aggregate counts as 0."""
     observation = Observation()

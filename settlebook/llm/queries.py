@@ -6,7 +6,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.llm import secret_scan, sharding
-from settlebook.llm.tables import read_documents
+from settlebook.llm.decontamination import find_leaks
+from settlebook.llm.minhash import MinHash
+from settlebook.llm.near_duplicates import near_duplicate_groups
+from settlebook.llm.packing import pack
+from settlebook.llm.tables import read_benchmark, read_documents
+from settlebook.llm.tokens import token_pieces
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away benchmark items, the highest coverage among them, and which with what tiles."""
+    return find_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.to_json("leaks").alias("leaks"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one kept."""
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_path)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).select(columns))
+    return packed.select(*columns, "sequence_id", "offset")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from settlebook.llm.arrays import owners, run_bounds
+
 
 @dataclass(frozen=True)
 class Words:
@@ -47,6 +49,12 @@ class Words:
         words = Words(encoded.dictionary, encoded.indices.to_numpy()[self.codes], self.bounds)
         return words.where(lengths_of(words.vocabulary) > 0)
 
+    def distinct(self) -> Words:
+        """Each text's words once, in no particular order."""
+        entries = np.sort(owners(self.bounds) << 32 | self.codes)
+        entries = entries[run_bounds(entries)[:-1]]
+        return Words(self.vocabulary, entries.astype(np.int32), np.searchsorted(entries >> 32, range(len(self.bounds))))
+
     def expanded(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word by its vocabulary entry's list of numbers. Returns those and the texts' bounds."""
         taken = lists.take(self.codes)
