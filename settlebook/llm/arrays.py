@@ -67,3 +67,13 @@ def whole_windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     """The starts of the windows that lie within one run, and the bounds that group them by run."""
     counts = np.maximum(np.diff(bounds) - width + 1, 0)
     return ranges(bounds[:-1], counts), bounds_of(counts)
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them, in less memory than ``np.unique`` takes."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    bounds = run_bounds(keys)
+    places = np.empty(len(keys), np.int32)
+    places[order] = owners(bounds)
+    return keys[bounds[:-1]], places

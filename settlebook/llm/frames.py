@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -44,6 +46,18 @@ def stage(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, earlier)
 
 
+def staged_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result, and then remove everything that it staged on the way there."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch.temporary_stages():
+            return caller.run(stage, job(*args, **kwargs))
+
+    return run
+
+
 def stage_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """Stage a frame and take one aggregate of it during the write. A null aggregate counts as 0."""
     observation = Observation()

@@ -24,7 +24,7 @@ from xxhash import xxh3_128_hexdigest
 
 from settlebook.llm.arrays import owners, ranges, slices_within
 from settlebook.llm.components import DisjointSets, connected_components, relabelled
-from settlebook.llm.frames import stage, stage_measured
+from settlebook.llm.frames import stage, stage_measured, staged_result
 from settlebook.llm.minhash import MinHash
 from settlebook.llm.tasks import map_many_groups, of_text, record, text_slices
 from settlebook.operators.dedupe import first_per_key
@@ -65,6 +65,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
     return kept.select([f"`{name}`" for name in docs.columns])
 
 
+@staged_result
 def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
     sketches = stage(_sketches(texts, minhash))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm import secret_scan, sharding
+from settlebook.llm import katz, secret_scan, sharding, toxicity
 from settlebook.llm.decontamination import find_leaks
+from settlebook.llm.frames import staged_result
+from settlebook.llm.language import fit_languages, identify_languages
 from settlebook.llm.minhash import MinHash
 from settlebook.llm.near_duplicates import near_duplicate_groups
 from settlebook.llm.packing import pack
-from settlebook.llm.tables import read_benchmark, read_documents
+from settlebook.llm.quality import judge_quality
+from settlebook.llm.tables import in_fold, read_benchmark, read_documents, read_labels
 from settlebook.llm.tokens import token_pieces
 
 
@@ -67,3 +70,43 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> Da
         "slot",
         sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+@staged_result
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model of all documents but the held-out seventh."""
+    held_out = in_fold(2, 7)
+    model, scores = katz.fit_and_score(read_documents(spark, data_dir), ~held_out)
+    train_tokens = F.lit(model.discounts.tokens).cast("long").alias("train_tokens")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and its distance from the norm let it stay."""
+    return judge_quality(read_documents(spark, data_dir)).drop("n_lines", "n_letters", "n_capitals")
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and spans, from profiles that have not seen the held-out fifth."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.to_json("lang_spans").alias("spans"),
+    )

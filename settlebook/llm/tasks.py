@@ -29,12 +29,14 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
-def of_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def of_text(
+    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from ``text``, with null read as empty. The other columns never leave the JVM."""
     ship_library(docs.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(in_slices, returns)(F.col("text").cast("string"))
 
