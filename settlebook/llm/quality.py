@@ -27,8 +27,8 @@ FEATURES = {
     "symbols": ("sqrt(n_symbols / word_chars)", 0.025),
     "non_letters": ("sqrt(1 - n_letters / word_chars)", 0.05),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.05),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.07),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.07),
+    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.12),
+    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.12),
 }
 
 
