@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.functions.columns import spare_name
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column | str) -> DataFrame:
     """Keep the row that comes first by ``order`` for each key, in one shuffle.
@@ -19,7 +21,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column |
     settle almost every comparison on one integer.
     """
     copies = Window.partitionBy(F.hash(*keys), *keys).orderBy(order)
-    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    copy = spare_name(rows, "_copy")
+    return rows.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(copy)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions.columns import spare_name
+
 BROADCAST_LIMIT_SETTING = "spark.settlebook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -76,7 +78,8 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: st
     is run again.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = spare_name(rows, "_salt")
 
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    spread = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copied, [*keys, salt], how).drop(salt)
