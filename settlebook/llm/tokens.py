@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -70,9 +69,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        steps = json.loads(definition)
-        self._added_tokens = "|".join(re.escape(token["content"]) for token in steps["added_tokens"])
-        self._cache = WordCache(self._encode_words) if _is_wordwise(steps) else None
+        self._cache = WordCache(self._encode_words) if _is_wordwise(json.loads(definition)) else None
         if self._cache:
             # No word holds a line break, so one can stand between words that are encoded in a single call.
             self._tokenizer.add_special_tokens(["\n"])
@@ -82,9 +79,7 @@ class Encoder:
         if self._cache is None:
             lists = self._encode_each(texts)
             return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
-        # Added tokens are recognised before lower-casing, so a text that spells one in any case keeps its case.
-        keeps_case = pc.match_substring_regex(texts, self._added_tokens, ignore_case=True)
-        words = Words.split(pc.if_else(keeps_case, texts, pc.ascii_lower(texts)))
+        words = Words.split(texts)
         return words.expanded(self._cache(words.vocabulary))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
