@@ -49,6 +49,8 @@ _LEAST_SCRIPT_SHARE = 0.01
 _LONGEST_NGRAM = 4
 _FEATURE_BITS = 17
 _SMOOTHING = 0.01
+# Any word may be a name or a loan, so none speaks more strongly than this against a language.
+_MOST_EVIDENCE_PER_WORD = 6.0
 _RESULT = "lang_pred string, lang_score double, lang_spans array<struct<lang: string, start: long, end: long>>"
 
 
@@ -61,11 +63,13 @@ class LanguageProfiles:
     scripts: np.ndarray
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Log-likelihoods: minus infinity for a language ruled out by script, and 0 for a word without letters."""
+        """Log-likelihoods against the best: minus infinity if ruled out by script, and 0 for a word without letters."""
         scores = sum(reduce_runs(np.add, self.log_shares[features], bounds) for features, bounds in _ngrams(words))
         scripts = _scripts_of(words)
         # Every character is counted once for each length of n-gram.
         scores = np.where(self.scripts[scripts], scores / _LONGEST_NGRAM, -np.inf)
+        scores -= scores.max(axis=1, keepdims=True)
+        np.maximum(scores, -_MOST_EVIDENCE_PER_WORD, out=scores, where=np.isfinite(scores))
         scores[scripts == _NO_LETTER] = 0
         return scores
 
@@ -113,6 +117,8 @@ def identify_languages(
     A text that is null or has no letter, and any text when no language was learned, is ``und`` with score 0 and
     no spans. Every row stays with its other columns, and is labelled from its whole text alone.
     """
+    if not profiles.languages:
+        return with_fields(docs, F.struct(F.lit(UNDETERMINED), F.lit(0), F.array()).cast(f"struct<{_RESULT}>"))
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     # The search holds a number per word and language, so more languages take less text at a time.
     slice_bytes = SLICE_BYTES * 8 // max(len(profiles.languages), 8)
@@ -142,10 +148,6 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) ->
 
 
 def _label(texts: pa.Array, profiles: LanguageProfiles, switch_penalty: float) -> pa.StructArray:
-    if not profiles.languages:
-        placeholder = LanguageProfiles([UNDETERMINED], np.zeros((0, 1)), np.zeros((0, 1), bool))
-        return _label(pa.repeat("", len(texts)), placeholder, switch_penalty)
-
     words = Words.split(texts)
     text_of, languages = owners(words.bounds), len(profiles.languages)
     scores = profiles.word_scores(words.vocabulary)[words.codes]
