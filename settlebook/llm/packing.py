@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.frames import spare_name, stage, with_place_in_group
+from settlebook.functions.columns import spare_name
+from settlebook.llm.frames import stage, with_place_in_group
 from settlebook.llm.packing_plan import Layout, plan_layouts
 from settlebook.llm.tokens import SEQUENCE_LENGTH
 
