@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook import schemas
+from settlebook.functions.dates import is_within
 from settlebook.functions.outcomes import is_failed
 from settlebook.operators.dedupe import first_deliveries, first_deliveries_where
 from settlebook.operators.joins import in_calendar
 from settlebook.sources import files
 from settlebook.sources.scratch import stage
-from settlebook.sources.tables import read_table, table_path
+from settlebook.sources.tables import read_table, table_path, table_version
 
-# Marker files in the trades table. The loader's says that every constraint holds; a snapshot's, that
-# only the deliveries that count are left, with the first of each trade flagged.
+# Marker files, with the tables whose files each one vouches for. The loader's says that every constraint
+# holds; a snapshot's, that only the deliveries that count are left, with the first of each trade flagged.
 VALIDATED_MARKER = "_VALIDATED"
 SNAPSHOT_MARKER = "_SNAPSHOT"
+_VOUCHES_FOR = {VALIDATED_MARKER: ("trades",), SNAPSHOT_MARKER: ("trades", "trade_calendar")}
+
+_MONTH_PARTITION = "trade_month"
 
 
 class Book:
@@ -36,13 +42,13 @@ class Book:
     @cached_property
     def deliveries(self) -> DataFrame:
         """Every row of ``trades`` as it landed, repeats included."""
-        return self._trades_table(schemas.DELIVERIES_DDL)
+        return self._stored_deliveries.drop("is_first")
 
     @cached_property
     def trades(self) -> DataFrame:
         """Each trade once, as first delivered. The views and rules work on these."""
-        if self._is_marked(SNAPSHOT_MARKER):
-            return self._trades_table(f"{schemas.DELIVERIES_DDL}, is_first boolean").where("is_first").drop("is_first")
+        if self._is_snapshot:
+            return self._stored_deliveries.where("is_first").drop("is_first")
         return self.deliveries if self.is_validated else first_deliveries(self.deliveries)
 
     @cached_property
@@ -91,7 +97,16 @@ class Book:
     @cached_property
     def is_deduplicated(self) -> bool:
         """Whether :attr:`trades` and :attr:`kpi_trades` are plain scans, with no shuffle behind them."""
-        return self.is_validated or self._is_marked(SNAPSHOT_MARKER)
+        return self.is_validated or self._is_snapshot
+
+    def trades_between(self, start: date | None, end: date | None) -> DataFrame:
+        """Those of :attr:`trades` within two dates, inclusive. A deduplicated book opens only those months' files."""
+        if not self.is_deduplicated:
+            return self.trades.where(is_within("trade_date", start, end))
+        reader = self.spark.read.schema(f"{schemas.DELIVERIES_DDL}, is_first boolean, {_MONTH_PARTITION} date")
+        in_months = is_within(_MONTH_PARTITION, start and start.replace(day=1), end)
+        stored = reader.parquet(table_path(self.path, "trades")).where(in_months & is_within("trade_date", start, end))
+        return stored.where("is_first IS NOT FALSE").select(self.deliveries.columns)
 
     def stored_trades(self) -> DataFrame:
         """The trade columns of :attr:`trades`, staged unless that is a plain scan, for reading many times."""
@@ -101,9 +116,32 @@ class Book:
     def dimension(self, table: schemas.Table) -> DataFrame:
         return read_table(self.spark, self.path, table.stored_as, table.ddl)
 
-    def _trades_table(self, schema: str) -> DataFrame:
-        return read_table(self.spark, self.path, schemas.TRADES.stored_as, schema)
+    def version(self, *tables: str) -> str:
+        """Identifies the files that this book reads for ``trades``, ``trade_calendar`` or ``fx_rates``."""
+        readers = {"trades": "_stored_deliveries", "trade_calendar": "calendar", "fx_rates": "fx_rates"}
+        return " ".join(table_version(getattr(self, readers[name]), self.path, name) for name in tables)
+
+    @cached_property
+    def _stored_deliveries(self) -> DataFrame:
+        return read_table(self.spark, self.path, "trades", f"{schemas.DELIVERIES_DDL}, is_first boolean")
+
+    @cached_property
+    def _is_snapshot(self) -> bool:
+        return self._is_marked(SNAPSHOT_MARKER)
 
     def _is_marked(self, marker: str) -> bool:
-        folder = table_path(self.path, schemas.TRADES.stored_as)
-        return files.is_folder(self.spark, folder) and files.exists(self.spark, files.join(folder, marker))
+        """A marker holds only while the files are those that it was written for. One more landed file voids it."""
+        recorded = files.read_note(self.spark, files.join(self.path, marker))
+        return recorded is not None and recorded == self.version(*_VOUCHES_FOR[marker])
+
+
+def replace_trades(trades: DataFrame, folder: str, marker: str | None = None) -> Book:
+    """Replace a book's trades, with a subfolder per month and sorted by date, and vouch for them with ``marker``."""
+    spark = trades.sparkSession
+    by_month = trades.withColumn(_MONTH_PARTITION, F.trunc("trade_date", "month")).hint("rebalance", _MONTH_PARTITION)
+    writer = by_month.sortWithinPartitions(_MONTH_PARTITION, "trade_date").write.partitionBy(_MONTH_PARTITION)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(folder, "trades"))
+    book = Book(spark, folder)
+    if marker:
+        files.write_bytes(spark, files.join(folder, marker), book.version(*_VOUCHES_FOR[marker]).encode())
+    return book

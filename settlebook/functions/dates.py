@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from settlebook.functions.columns import as_column
 
+GRAINS = ("day", "week", "month", "quarter", "year")
+
 _SATURDAY = 5
 
 
@@ -26,6 +30,19 @@ def month_label(number: Column | str) -> Column:
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
 
 
+def period_start(day: Column | str, grain: str) -> Column:
+    """The first day of the period that holds a date. Weeks start on Monday."""
+    if grain not in GRAINS:
+        raise ValueError(f"Unknown grain {grain!r}; choose one of {', '.join(GRAINS)}.")
+    return as_column(day) if grain == "day" else F.trunc(day, grain)
+
+
+def is_within(day: Column | str, start: date | None, end: date | None) -> Column:
+    """Both ends are inclusive, and ``None`` leaves an end open."""
+    after_start = F.lit(True) if start is None else as_column(day) >= start
+    return after_start if end is None else after_start & (as_column(day) <= end)
+
+
 def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= _SATURDAY
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.book import SNAPSHOT_MARKER, Book
+from settlebook.book import SNAPSHOT_MARKER, Book, replace_trades
 from settlebook.concurrency import map_concurrently
 from settlebook.functions.dates import year_month
+from settlebook.operators.dedupe import first_per_key
 from settlebook.operators.joins import with_in_calendar
 from settlebook.schemas import DIMENSIONS, TRADES
 from settlebook.sources import files
-from settlebook.sources.tables import replace_table, table_path
+from settlebook.sources.tables import replace_table
 
 
 def take_snapshot(spark: SparkSession, source: str, destination: str) -> Book:
@@ -24,33 +25,33 @@ def take_snapshot(spark: SparkSession, source: str, destination: str) -> Book:
     if files.is_same_location(spark, source, destination):
         raise ValueError("A snapshot cannot replace the book that it is taken of.")
     book = Book(spark, source)
-    tables = {
-        TRADES.stored_as: counted_deliveries(book.deliveries, book.calendar),
-        "fx_rates": book.fx_rates,
-        **{table.stored_as: book.dimension(table) for table in DIMENSIONS},
-    }
+    tables = {"fx_rates": book.fx_rates, **{table.stored_as: book.dimension(table) for table in DIMENSIONS}}
     map_concurrently(spark, lambda name: replace_table(tables[name], destination, name), tables)
-    files.touch(spark, files.join(table_path(destination, TRADES.stored_as), SNAPSHOT_MARKER))
-    return Book(spark, destination)
+    return replace_trades(counted_deliveries(book.deliveries, book.calendar), destination, SNAPSHOT_MARKER)
 
 
 def counted_deliveries(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each trade's first delivery, flagged ``is_first``, and its first one dated in the calendar if that differs."""
-
-    def first_where(condition: Column) -> Column:
-        return F.min_by(F.when(condition, F.struct(*deliveries.columns)), F.when(condition, F.col("ingest_seq")))
+    """Each trade's first delivery dated in the calendar, and those before it that a longer calendar could make count.
 
+    The first of them all is flagged ``is_first``. Outside the calendar a trade keeps one delivery per date.
+    """
+    dated, is_inside = with_in_calendar(deliveries, calendar), F.col("in_calendar")
+    outside = first_per_key(dated.where(~is_inside), [TRADES.key, "trade_date"], "ingest_seq")
+    delivery = F.struct("ingest_seq", *deliveries.drop("ingest_seq").columns)
     firsts = (
-        with_in_calendar(deliveries, calendar)
+        dated.where(is_inside)
+        .unionByName(outside)
         .groupBy(F.hash(TRADES.key), TRADES.key)
-        .agg(first_where(F.col("in_calendar")).alias("inside"), first_where(~F.col("in_calendar")).alias("outside"))
+        .agg(
+            F.min_by(F.when(is_inside, delivery), F.when(is_inside, F.col("ingest_seq"))).alias("inside"),
+            F.sort_array(F.collect_list(F.when(~is_inside, delivery))).alias("outside"),
+        )
     )
-    began_outside = F.expr("inside IS NULL OR outside.ingest_seq < inside.ingest_seq")
-    in_order = F.when(began_outside, F.array("outside", "inside")).otherwise(F.array("inside"))
+    earlier = F.expr("filter(outside, other -> inside IS NULL OR other.ingest_seq < inside.ingest_seq)")
     return (
-        firsts.select(F.posexplode(in_order).alias("place", "delivery"))
+        firsts.select(F.posexplode(F.array_append(earlier, F.col("inside"))).alias("place", "delivery"))
         .where("delivery IS NOT NULL")
-        .selectExpr("delivery.*", "place = 0 AS is_first")
+        .selectExpr(*[f"delivery.{name}" for name in deliveries.columns], "place = 0 AS is_first")
     )
 
 

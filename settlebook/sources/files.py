@@ -41,6 +41,29 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or ``None`` if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """The bytes under a path, and for a single file also when it was last written."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    written = status.getModificationTime() if status.isFile() else None
+    return file_system.getContentSummary(location).getLength(), written
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def is_same_location(spark: SparkSession, first: str, second: str) -> bool:
     one, other = (system.makeQualified(path) for system, path in (_locate(spark, first), _locate(spark, second)))
     return one.equals(other)

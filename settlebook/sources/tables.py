@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -14,7 +16,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    """A table's files, however they are arranged in subfolders."""
+    return spark.read.schema(schema).parquet(table_path(folder, name), recursiveFileLookup=True)
+
+
+def table_version(rows: DataFrame, folder: str, name: str) -> str:
+    """A digest of the files behind a :func:`read_table`, which changes when one is added, removed or rewritten."""
+    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
+    state = [names, files.size_and_time(rows.sparkSession, table_path(folder, name))]
+    return hashlib.sha256(repr(state).encode()).hexdigest()
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -30,7 +40,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
         # The file source takes a folder or a pattern, so the file is named by a pattern of one choice.
         folder, separator, name = str(path).rpartition("/")
         return reader.parquet(f"{folder}{separator}{{{name}}}")
-    return reader.parquet(str(path))
+    return reader.parquet(str(path), recursiveFileLookup=True)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

@@ -12,6 +12,7 @@ from tests import books
 
 QUERIES = all_queries()
 
+_AS_ONE_TABLE = "hive_partitioning = false, union_by_name = true"
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer"}
 
 
@@ -28,8 +29,8 @@ def connect(folder):
     for table in books.TABLES:
         path = Path(folder) / f"{table}.parquet"
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}', {_AS_ONE_TABLE})")
     return connection
 
 

@@ -4,14 +4,18 @@ from urllib.parse import urlparse
 
 import pytest
 
+from settlebook import Book
 from settlebook.kpi import queries
+from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.snapshot import take_snapshot
 from settlebook.sources import scratch
 from settlebook.sources.database import Database
+from settlebook.streaming.queries import kpi_refresh_incremental
 from tests import books
-from tests.books import trade
+from tests.books import trade, trade_line
 from tests.compare import QUERIES
 from tests.sessions import plan_of
+from tests.test_loading import csv_source
 
 
 @pytest.fixture
@@ -70,3 +74,26 @@ def test_a_snapshot_keeps_both_deliveries_that_count_and_is_read_without_a_shuff
 def test_a_snapshot_never_replaces_its_source(spark, worked_book):
     with pytest.raises(ValueError, match="cannot replace"):
         take_snapshot(spark, worked_book, f"file://{worked_book}/")
+
+
+def test_a_file_landing_in_a_loaded_book_is_deduplicated_and_filled(spark, tmp_path):
+    book = bootstrap(spark, csv_source(tmp_path / "in", [trade_line()]), str(tmp_path / "book")).book.path
+    landed = [trade("T1", 10, revenue=999), trade("T2", 11, revenue=None)]
+    books.write_rows(f"{book}/trades.parquet/landed.parquet", "trades", landed)
+
+    [day] = queries.daily_kpi(spark, book).collect()
+    assert (day.transaction_count, day.total_trade_value_usd, day.total_revenue_usd) == (2, 200_000, 160)
+    assert kpi_refresh_incremental(spark, book).collect() == [day]
+
+
+def test_a_snapshot_stays_right_after_a_longer_calendar_and_after_a_new_file(spark, tmp_path):
+    dates = ["2031-07-01", "2025-07-01", "2021-07-01"]
+    source = books.write_book(tmp_path / "in", trades=[trade("T1", i, trade_date=day) for i, day in enumerate(dates)])
+    longer, landed = (take_snapshot(spark, source, str(tmp_path / name)).path for name in ("longer", "landed"))
+
+    next_year = books.calendar("2025-01-01", "2025-12-31")
+    books.write_rows(f"{longer}/trade_calendar.parquet/2025.parquet", "trade_calendar", next_year)
+    assert [str(row.trade_date) for row in queries.clean_trades(spark, longer).collect()] == ["2025-07-01"]
+
+    books.write_rows(f"{landed}/trades.parquet/new.parquet", "trades", [trade("T1", 8), trade("T2", 9)])
+    assert sorted(row.ingest_seq for row in Book(spark, landed).trades.collect()) == [0, 9]
