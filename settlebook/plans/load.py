@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.book import VALIDATED_MARKER, Book
+from settlebook.book import VALIDATED_MARKER, replace_trades
 from settlebook.concurrency import map_concurrently
-from settlebook.operators.dedupe import first_per_key
 from settlebook.operators.joins import lookup
 from settlebook.operators.reshape import union_all
 from settlebook.quality import records
@@ -17,7 +17,7 @@ from settlebook.schemas import DIMENSIONS, FOREIGN_KEYS, STAR, TRADES, Table
 from settlebook.sources import files
 from settlebook.sources.csv_files import read_lines
 from settlebook.sources.scratch import checkpoint, stage, temporary_stages
-from settlebook.sources.tables import read_table, replace_table, table_path
+from settlebook.sources.tables import read_table, replace_table
 
 ORPHAN = "orphan"
 DUPLICATE = "duplicate"
@@ -26,26 +26,46 @@ FAULTS = (records.BAD_SHAPE, records.BAD_VALUE, records.MISSING_VALUE, ORPHAN, D
 QUARANTINE_FOLDER = "quarantine"
 
 
+@dataclass(frozen=True)
+class _Checked:
+    """A table's records, sorted into those to load and those already in quarantine."""
+
+    table: Table
+    source_records: int
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+@temporary_stages()
 def load_star(spark: SparkSession, source: str, destination: str, *, strict: bool = False) -> DataFrame:
     """Replace the four tables under ``destination``, dimensions first, and reconcile their row counts.
 
     A record is refused for the first of :data:`FAULTS` that applies, and its line goes to
     ``quarantine/<table>.parquet``. Of sound records with the same key, the earliest line is loaded.
-    If ``strict``, a refused record raises ``BadRecordError`` before its table is written.
+    All four tables are checked before any is replaced. If ``strict``, a refused record raises
+    ``BadRecordError`` at that point, which leaves an earlier load whole.
 
     Every output is replaced in full, so a rerun, also after a stop, leaves the same tables.
     """
 
-    @temporary_stages()
-    def load(table: Table, foreign_keys: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        return _load_table(read_lines(spark, source, table), table, foreign_keys or {}, destination, strict)
+    def check(table: Table, foreign_keys: Mapping[str, DataFrame] | None = None) -> _Checked:
+        return _check(read_lines(spark, source, table), table, foreign_keys or {}, destination)
+
+    dimensions = dict(zip(DIMENSIONS, map_concurrently(spark, check, DIMENSIONS)))
+    known = {column: dimensions[table].accepted.select(table.key).toDF(column) for column, table in FOREIGN_KEYS.items()}
+    trades = check(TRADES, known)
+    checked = [*dimensions.values(), trades]
+    if strict:
+        for each in checked:
+            records.raise_on_first(each.quarantined, each.table)
+
+    def replace_dimension(table: Table) -> DataFrame:
+        return replace_table(dimensions[table].accepted.select(table.columns), destination, table.stored_as)
 
-    reports = map_concurrently(spark, load, DIMENSIONS)
-    star = Book(spark, destination)
-    known = {column: star.dimension(table).select(table.key).toDF(column) for column, table in FOREIGN_KEYS.items()}
-    reports.append(load(TRADES, known))
-    files.touch(spark, files.join(table_path(destination, TRADES.stored_as), VALIDATED_MARKER))
-    return union_all(reports)
+    loaded = map_concurrently(spark, replace_dimension, DIMENSIONS)
+    facts = trades.accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq"))
+    loaded.append(replace_trades(facts, destination, VALIDATED_MARKER).deliveries)
+    return checkpoint(union_all(map(_reconcile, checked, loaded)))
 
 
 def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
@@ -57,52 +77,43 @@ def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
-def _load_table(
-    lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str, strict: bool
-) -> DataFrame:
-    checked = _with_key_faults(stage(records.check(lines, table)), table.key, foreign_keys)
+def _check(lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str) -> _Checked:
+    """Faults are found on typed columns. The text of a line is fetched from the source only if it is refused."""
+    read = Observation()
+    typed = records.check(lines, table).select("line_id", "fault", *table.columns)
+    typed = stage(typed.observe(read, F.count("*").alias("records")))
 
-    rejected = checked.where("fault IS NOT NULL").select(*records.QUARANTINE_COLUMNS)
-    quarantined = replace_table(rejected, files.join(destination, QUARANTINE_FOLDER), table.name)
-    if strict:
-        records.raise_on_first(quarantined, table)
-
-    accepted = checked.where("fault IS NULL")
-    rows = _as_fact_table(accepted) if table is TRADES else accepted.select(table.columns)
-    loaded = replace_table(rows, destination, table.stored_as)
-    return checkpoint(_reconcile(table, lines, loaded, quarantined))
+    faulty = typed.where("fault IS NOT NULL").select("line_id", "fault")
+    refused = stage(faulty.union(_key_faults(typed.where("fault IS NULL"), table.key, foreign_keys)))
+    refused_lines = lookup(lines, refused, "line_id").select(*records.QUARANTINE_COLUMNS)
+    quarantined = replace_table(refused_lines, files.join(destination, QUARANTINE_FOLDER), table.name)
+    return _Checked(table, read.get["records"], lookup(typed, refused, "line_id", "left_anti"), quarantined)
 
 
-def _with_key_faults(checked: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the faults that involve other rows. Only key columns take part in finding them."""
-    candidates = checked.where("fault IS NULL").select("line_id", key, *foreign_keys, F.lit(False).alias("is_orphan"))
+def _key_faults(sound: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``line_id`` and ``fault`` of orphans and duplicates. Only key columns take part in finding them."""
+    candidates = sound.select("line_id", key, *foreign_keys, F.lit(False).alias("is_orphan"))
     for column, known in foreign_keys.items():
-        matched = lookup(candidates, known.withColumn("is_known", F.lit(True)), column, "left")
+        matched = lookup(candidates, known.withColumn("is_known", F.lit(True)), column, "left", like=sound)
         candidates = matched.withColumn("is_orphan", F.expr("is_orphan OR is_known IS NULL")).drop("is_known")
 
-    # An orphan is not loaded and so makes no later line a duplicate: each competes only with itself.
-    survivors = first_per_key(candidates, [key, F.when(F.col("is_orphan"), F.col("line_id"))], "line_id")
-    key_fault = F.when(F.col("is_orphan"), ORPHAN).when(F.isnull("is_orphan"), DUPLICATE)
-    return checked.join(stage(survivors.select("line_id", "is_orphan")), "line_id", "left").withColumn(
-        "fault", F.coalesce("fault", key_fault)
-    )
+    # An orphan is not loaded, and so makes no later line a duplicate.
+    keys = candidates.where("NOT is_orphan").groupBy(key).agg(F.min("line_id").alias("first"), F.count("*").alias("uses"))
+    marked = lookup(candidates, checkpoint(keys.where("uses > 1")), key, "left", like=sound)
+    fault = F.when(F.col("is_orphan"), ORPHAN).when(F.col("line_id") > F.col("first"), DUPLICATE)
+    return marked.select("line_id", fault.alias("fault")).where("fault IS NOT NULL")
 
 
-def _as_fact_table(accepted: DataFrame) -> DataFrame:
-    """Trades with their line as delivery number, sorted within each file so that date filters skip most pages."""
-    return accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq")).sortWithinPartitions("trade_date")
+def _reconcile(checked: _Checked, loaded: DataFrame) -> DataFrame:
+    """Set the source's records against what was actually written."""
+    outcomes = loaded.select(F.lit("loaded_rows").alias("outcome")).union(checked.quarantined.select("fault"))
+    counted = outcomes.selectExpr(
+        f"'{checked.table.name}' AS table_name",
+        f"{checked.source_records}L AS source_records",
+        *[f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in ("loaded_rows", *FAULTS)],
+    )
+    return with_status(counted)
 
 
-def _reconcile(table: Table, lines: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Count the source's records against what was actually written."""
-    counted = union_all(
-        [
-            lines.where(records.is_record()).select(F.lit("source_records").alias("outcome")),
-            loaded.select(F.lit("loaded_rows").alias("outcome")),
-            quarantined.select(F.col("fault").alias("outcome")),
-        ]
-    ).selectExpr(
-        f"'{table.name}' AS table_name",
-        *[f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in ("source_records", "loaded_rows", *FAULTS)],
-    )
-    return counted.withColumn("status", F.expr("IF(loaded_rows = source_records, 'OK', 'MISMATCH')"))
+def with_status(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("status", F.expr("IF(loaded_rows = source_records, 'OK', 'MISMATCH')"))

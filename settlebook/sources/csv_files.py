@@ -45,27 +45,30 @@ def read_lines(spark: SparkSession, source: str, table: Table) -> DataFrame:
     paths = [path for path in entries if path.rpartition("/")[2].lower().removesuffix(".csv") in table.names]
     if not paths:
         raise FileNotFoundError(f"{source} holds no CSV input for {table.name}")
-    return number_lines(with_block(spark.read.text(paths)))
+    return number_lines(with_block(spark.read.text(paths, recursiveFileLookup=True)), source)
 
 
 def with_block(text: DataFrame) -> DataFrame:
     """The lines of a text source, each with its file and the start of the split that it was read from."""
-    return text.selectExpr("_metadata.file_name AS file", "_metadata.file_block_start AS block", "value AS line")
+    return text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line")
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
+def number_lines(blocks: DataFrame, source: str) -> DataFrame:
     """Number the output of :func:`with_block` within each file, and across files in name order.
 
     Large files are read in parallel splits. Each line is numbered within its split, and the sizes of
     the splits, one row per split, give the offsets. No file has to pass through a single task.
+
+    A ``file_name`` is the path within its table's folder in ``source``, so that namesakes stay apart.
     """
+    leading_folders = f"^[^:/]+:(//[^/]*)?/([^/]*/){{0,{files.depth(blocks.sparkSession, source) + 1}}}"
     numbered = stage(blocks.withColumn("id", F.monotonically_increasing_id()))
     sizes = numbered.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
     offsets = sizes.select(
         "file",
         "block",
         # Spark gives the name as it stands in a URI, where a plus sign is itself and not a space.
-        F.expr("url_decode(replace(file, '+', '%2B')) AS file_name"),
+        F.expr(f"url_decode(replace(regexp_replace(file, '{leading_folders}', ''), '+', '%2B')) AS file_name"),
         (sum_before("lines", Window.orderBy("file", "block")) - F.col("first_id")).alias("overall"),
         (sum_before("lines", Window.partitionBy("file").orderBy("block")) - F.col("first_id")).alias("in_file"),
     )

@@ -26,7 +26,8 @@ def landed_trade_lines(spark: SparkSession, source: str, files_per_batch: int |
     landed = landed_lines_path(source, TRADES)
     if files.exists(spark, landed):
         return stream_table(spark, landed, CSV_LINES_DDL, files_per_batch)
-    return with_block(file_stream_reader(spark, files_per_batch).text(files.join(source, TRADES.name)))
+    reader = file_stream_reader(spark, files_per_batch)
+    return with_block(reader.text(files.join(source, TRADES.name), recursiveFileLookup=True))
 
 
 class CsvLoad:
@@ -35,14 +36,15 @@ class CsvLoad:
     Each batch owns the partition ``batch=<id>`` of every output, and replaces it if it is run again.
     """
 
-    def __init__(self, spark: SparkSession, destination: str) -> None:
+    def __init__(self, spark: SparkSession, source: str, destination: str) -> None:
         self.spark = spark
+        self.source = source
         self.folder = files.join(destination, "csv_load")
         self.inputs = ["*"]
 
     @temporary_stages()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        lines = batch if "line_no" in batch.columns else number_lines(batch, self.source)
         checked = records.check(lines, TRADES)
         checked = stage(checked.withColumn("line", F.when(F.isnotnull("fault"), F.col("line"))))
         outputs = {

@@ -86,6 +86,6 @@ def trade_csv_stream_load(
     poll_interval: str | None = None,
 ) -> DataFrame:
     """Load trade CSV files as they land, quarantining bad lines, and reconcile each file's record count."""
-    load = CsvLoad(spark, destination or scratch_folder(spark, "csv-load"))
+    load = CsvLoad(spark, data_dir, destination or scratch_folder(spark, "csv-load"))
     feed(landed_trade_lines(spark, data_dir, files_per_batch), load, poll_interval)
     return load.reconciliation()
