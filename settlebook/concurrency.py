@@ -29,6 +29,11 @@ def map_concurrently(
     return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """:func:`map_concurrently` for several different actions."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the jobs of a block once it has run for too long, and raise ``TimeoutError`` from it."""

@@ -1,6 +1,7 @@
 """Monthly histories and forecasts for the book in ``data_dir``.
 
 They use the trades that count towards KPIs, and leave out a last month that is not yet over.
+Given a ``kpi_dir``, the history comes from the subtotals that a refresh stored there, and no trade is read.
 """
 
 from __future__ import annotations
@@ -9,50 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
-from settlebook.forecasting import series
+from settlebook.forecasting import outlook, series
 from settlebook.forecasting.backtest import backtest
 from settlebook.forecasting.smoothing import STANDARD_SMOOTHING, TOLERANCE
 from settlebook.functions.dates import month_label
-from settlebook.functions.numbers import clip
 from settlebook.kpi.tables import DAILY_GRAIN, kpi_rows
 from settlebook.sources.scratch import checkpoint, scratch_folder
 from settlebook.sources.tables import replace_table
 
 
-def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_series(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """The gap-free monthly history of volume, USD revenue and failure rate, overall and per region."""
-    history = _history(spark, data_dir)
+    history = _history(spark, data_dir, kpi_dir)
     return history.select("series", month_label("month").alias("year_month"), *series.MEASURES, "is_filled")
 
 
-def forecast_kpis(spark: SparkSession, data_dir: str, months: int = 6, confidence: float = 0.95) -> DataFrame:
+def forecast_kpis(
+    spark: SparkSession, data_dir: str, months: int = 6, confidence: float = 0.95, kpi_dir: str | None = None
+) -> DataFrame:
     """Holt-Winters forecasts of monthly volume, revenue and failure rate, with prediction intervals."""
-    forecasts = STANDARD_SMOOTHING.forecast(series.measure_series(_history(spark, data_dir)), months, confidence)
-    return _rates_clipped(forecasts, "forecast", "lower_bound", "upper_bound")
+    return outlook.kpi_forecasts(_history(spark, data_dir, kpi_dir), months, confidence)
 
 
-def forecast_season_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_season_choice(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
     """Whether a yearly season or none predicts each monthly series better, and next month's forecast."""
-    choices = STANDARD_SMOOTHING.choose_season(series.measure_series(_history(spark, data_dir)))
-    return _rates_clipped(choices, "next_forecast")
+    choices = STANDARD_SMOOTHING.choose_season(series.measure_series(_history(spark, data_dir, kpi_dir)))
+    return outlook.rates_clipped(choices, "next_forecast")
 
 
 def actuals_with_forecast(
-    spark: SparkSession, data_dir: str, destination: str | None = None, months: int = 6
+    spark: SparkSession, data_dir: str, destination: str | None = None, months: int = 6, kpi_dir: str | None = None
 ) -> DataFrame:
     """Replace the table ``revenue_forecast``: monthly revenue followed by its projection, told apart by a flag."""
-    history = checkpoint(_history(spark, data_dir))
-    actuals = history.select(
-        "series",
-        month_label("month").alias("year_month"),
-        F.col("revenue_usd").cast("double"),
-        F.lit(False).alias("is_forecast"),
-    )
-    projected = STANDARD_SMOOTHING.forecast(series.measure_series(history, ["revenue_usd"]), months).selectExpr(
-        "series", "year_month", "forecast AS revenue_usd", "true AS is_forecast"
-    )
-    destination = destination or scratch_folder(spark, "forecast")
-    return replace_table(actuals.unionByName(projected), destination, "revenue_forecast")
+    rows = outlook.revenue_with_forecast(_history(spark, data_dir, kpi_dir), months)
+    return replace_table(rows, destination or scratch_folder(spark, "forecast"), "revenue_forecast")
 
 
 def counterparty_volume_forecast(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
@@ -63,17 +54,13 @@ def counterparty_volume_forecast(spark: SparkSession, data_dir: str, months: int
     return forecasts.select("counterparty_id", "horizon", "year_month", forecast.alias("forecast"))
 
 
-def revenue_forecast_backtest(spark: SparkSession, data_dir: str, held_out: int = 6) -> DataFrame:
+def revenue_forecast_backtest(
+    spark: SparkSession, data_dir: str, held_out: int = 6, kpi_dir: str | None = None
+) -> DataFrame:
     """A trend-and-season model of each revenue series against the latest months, which it was not fitted on."""
-    return backtest(_history(spark, data_dir), held_out)
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_history(kpi_rows(Book(spark, data_dir), DAILY_GRAIN, series.DAILY_INPUTS))
+    return backtest(_history(spark, data_dir, kpi_dir), held_out)
 
 
-def _rates_clipped(forecasts: DataFrame, *columns: str) -> DataFrame:
-    is_rate = F.col("measure") == "failure_rate"
-    return forecasts.withColumns(
-        {name: F.when(is_rate, clip(F.col(name), 0.0, 1.0)).otherwise(F.col(name)) for name in columns}
-    )
+def _history(spark: SparkSession, data_dir: str, kpi_dir: str | None) -> DataFrame:
+    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, series.DAILY_INPUTS)
+    return series.monthly_history(checkpoint(daily))

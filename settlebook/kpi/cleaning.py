@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
@@ -15,14 +15,16 @@ from settlebook.functions.outcomes import is_failed, is_sla_met
 from settlebook.operators.joins import lookup
 from settlebook.operators.medians import Median, exact_medians
 from settlebook.schemas import AMOUNTS, NUMBERS, TRADES
-from settlebook.sources.scratch import stage
+from settlebook.sources.csv_files import write_csv
+from settlebook.sources.scratch import lasting_path, stage
 
 NO_FAILURE_REASON = "N/A"
 
 # The mean of two middle values can need one more decimal than the column that it fills.
 FILLED_TYPES = {**dict.fromkeys(AMOUNTS, "decimal(19,3)"), "processing_time": "decimal(7,2)"}
 
-_CURRENCIES_NAMED_IN_ERROR = 100
+# Several times all the currencies there are. Only a column filled with something else has more.
+_CURRENCIES_IN_A_MESSAGE = 1000
 
 
 @dataclass(frozen=True)
@@ -65,62 +67,39 @@ CLEAN_COLUMNS = CARRIED_COLUMNS + DERIVED_COLUMNS
 
 
 class MissingRateError(ValueError):
-    """Some trades are in a currency that has no exchange rate."""
+    """Some trades are in a currency that has no exchange rate.
 
-    def __init__(self, currencies: Sequence[str]) -> None:
-        super().__init__(f"No exchange rate for: {', '.join(map(repr, currencies))}")
-        self.currencies = list(currencies)
+    ``currencies`` and the message name them all, unless there are more than a message can hold. Then they name
+    the first, and ``listing`` is a folder of CSV files with all ``count`` of them.
+    """
 
+    def __init__(self, currencies: Sequence[str], count: int | None = None, listing: str | None = None) -> None:
+        self.currencies, self.count, self.listing = list(currencies), count or len(currencies), listing
+        rest = f" and more; all {self.count} are listed in {listing}" if listing else ""
+        super().__init__(f"No exchange rate for: {', '.join(map(repr, currencies))}{rest}")
 
-@dataclass(frozen=True)
-class CleanTrades:
-    """The cleaned rows, and for each numeric column what was missing and what filled it."""
-
-    rows: DataFrame
-    medians: Mapping[str, Median]
-
-
-def clean(
-    trades: DataFrame,
-    fx_rates: DataFrame,
-    columns: Sequence[str] = CLEAN_COLUMNS,
-    *,
-    require_rates: bool = True,
-    is_stored: bool = False,
-    has_gaps: bool = True,
-) -> CleanTrades:
-    """Fill missing numbers with medians, convert amounts to USD, and derive profit, delay and flags.
-
-    ``trades`` holds each trade once. Medians span all of them, whatever their currency and whether
-    or not it has a rate. Only the inputs of ``columns`` are read. The medians and the result each
-    need a pass over them, so they are staged unless ``is_stored`` says that ``trades`` is a plain scan.
-
-    A trade without a rate raises :class:`MissingRateError`, or is left out if ``require_rates`` is
-    false. ``has_gaps=False`` promises that no number is null, and skips the medians.
+
+def clean_book(book: Book, columns: Sequence[str] = CLEAN_COLUMNS, *, require_rates: bool = True) -> DataFrame:
+    """The trades that count towards KPIs, with gaps filled, amounts in USD, and profit, delay and flags.
+
+    Medians span all of them, whatever their currency and whether or not it has a rate. Only the inputs
+    of ``columns`` are read. A trade without a rate raises :class:`MissingRateError`, or is left out if
+    ``require_rates`` is false.
     """
-    inputs = inputs_of(columns)
-    rated = with_fx_rate(trades.select(*inputs), fx_rates)
-    fillable = [name for name in NUMBERS if has_gaps and name in inputs]
-    if fillable and not is_stored:
-        rated = stage(rated)
-    if require_rates:
+    rated, may_lack_rates = with_fx_rate(book.kpi_trades.select(inputs_of(columns)), book.fx_rates), True
+    fillable = fillable_among(book, rated.columns)
+    if fillable and not book.is_deduplicated:
+        seen = Observation()
+        rated = stage(rated.observe(seen, F.count_if(F.isnull("fx_rate")).alias("unrated")))
+        may_lack_rates = seen.get.get("unrated") != 0
+    if require_rates and may_lack_rates:
         check_rates(rated)
-
-    medians = exact_medians(trades if is_stored else rated, fillable)
-    filled = fill_gaps(rated, medians).where(F.col("fx_rate").isNotNull())
-    return CleanTrades(derive(filled, columns), medians)
+    return derive(fill_gaps(rated, exact_medians(rated, fillable)).where(F.isnotnull("fx_rate")), columns)
 
 
-def clean_book(book: Book, columns: Sequence[str] = CLEAN_COLUMNS, *, require_rates: bool = True) -> CleanTrades:
-    """:func:`clean` applied to the trades of a book that count towards KPIs."""
-    return clean(
-        book.kpi_trades,
-        book.fx_rates,
-        columns,
-        require_rates=require_rates,
-        is_stored=book.is_deduplicated,
-        has_gaps=not book.is_validated,
-    )
+def fillable_among(book: Book, columns: Sequence[str]) -> list[str]:
+    """The numeric columns that can have gaps in this book."""
+    return [] if book.is_validated else [name for name in NUMBERS if name in columns]
 
 
 def with_fx_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -130,8 +109,12 @@ def with_fx_rate(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def check_rates(rated: DataFrame) -> None:
     """Raise :class:`MissingRateError` if any row has a null ``fx_rate``."""
-    unknown = rated.where(F.col("fx_rate").isNull()).select("currency").distinct()
-    currencies = [row.currency for row in unknown.orderBy("currency").take(_CURRENCIES_NAMED_IN_ERROR)]
+    unknown = rated.where(F.col("fx_rate").isNull()).select("currency").distinct().orderBy("currency")
+    currencies = [row.currency for row in unknown.take(_CURRENCIES_IN_A_MESSAGE + 1)]
+    if len(currencies) > _CURRENCIES_IN_A_MESSAGE:
+        listing = lasting_path(rated.sparkSession, "unrated-currencies")
+        write_csv(unknown, listing, mode="errorifexists")
+        raise MissingRateError(currencies[:-1], unknown.count(), listing)
     if currencies:
         raise MissingRateError(currencies)
 

@@ -18,7 +18,7 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with gaps filled, USD amounts, profit, delay and flags. Fails on a missing rate."""
     book = Book(spark, data_dir)
     fiscal_period = ("fiscal_quarter", "fiscal_year")
-    rows = with_calendar(clean_book(book).rows, book.calendar, *fiscal_period)
+    rows = with_calendar(clean_book(book), book.calendar, *fiscal_period)
     return rows.select(*CARRIED_COLUMNS, *fiscal_period, *DERIVED_COLUMNS)
 
 
@@ -34,8 +34,7 @@ def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per region, with its number of active counterparties. Fails on a missing rate."""
-    kpi_tables, _ = tables.book_kpi_tables(Book(spark, data_dir))
-    return kpi_tables["region_kpi"]
+    return tables.book_figures(Book(spark, data_dir)).tables()["region_kpi"]
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

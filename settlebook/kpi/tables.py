@@ -10,17 +10,22 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from settlebook.book import Book
-from settlebook.concurrency import map_concurrently
-from settlebook.functions.dates import year_month
-from settlebook.functions.numbers import MONEY_TOTAL, dollars, mean_half_even, wide_sum
-from settlebook.kpi.cleaning import clean_book, derive
-from settlebook.operators.medians import Median
-from settlebook.sources.scratch import checkpoint, temporary_stages
-from settlebook.sources.tables import read_table
+from settlebook.concurrency import map_concurrently, run_concurrently
+from settlebook.functions.dates import month_number, year_month
+from settlebook.functions.numbers import MONEY_TOTAL, dollars, mean_half_even, usd_cents, wide_sum
+from settlebook.kpi import cleaning
+from settlebook.kpi.cleaning import derive
+from settlebook.operators.dedupe import first_deliveries
+from settlebook.operators.joins import in_calendar
+from settlebook.operators.medians import Median, exact_medians
+from settlebook.schemas import AMOUNTS, TRADES
+from settlebook.sources.scratch import checkpoint, stage, temporary_stages
+from settlebook.sources.tables import read_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ _RATES = ("failure_rate_pct", "sla_adherence_pct")
 STORED_KPIS = ("transaction_count", *USD_TOTALS, *_MEANS, *_RATES)
 
 DAILY_GRAIN = ("trade_date", "region")
-_STORED_TABLE_BY_GRAIN = {DAILY_GRAIN: "daily_kpi", ("year_month",): "monthly_kpi", ("region",): "region_kpi"}
+SUBTOTAL_GRAIN = (*DAILY_GRAIN, "asset_class")
 
 
 def _ddl(*names: str) -> str:
@@ -77,6 +82,16 @@ KPI_TABLE_DDL = {
     ),
 }
 
+_SUBTOTALS = "kpi_subtotals"
+_SUM_TYPES = {
+    **{f"{amount}_cents": "decimal(38,0)" for amount in AMOUNTS},
+    "processing_time": "decimal(24,2)",
+    **dict.fromkeys(["settlement_delay_days", "is_failed", "is_sla_met"], "bigint"),
+}
+_SUBTOTALS_DDL = "trade_date date, region string, asset_class string, trades bigint, " + ", ".join(
+    f"{source} {kind}, {source}_count bigint" for source, kind in _SUM_TYPES.items()
+)
+
 
 def sources_of(kpis: Sequence[str] = STORED_KPIS) -> list[str]:
     """The cleaned columns that the named KPIs are made from."""
@@ -108,24 +123,53 @@ def roll_up(totals: DataFrame, by: Sequence[Column | str], kpis: Sequence[str] =
     return totals.groupBy(*by).agg(*[_KPIS[name].aggregate().cast(_KPIS[name].type).alias(name) for name in kpis])
 
 
+def with_gaps_filled(booked: DataFrame, medians: Mapping[str, Median]) -> DataFrame:
+    """Turn subtotals of booked values, one ``fx_rate`` to a row, into those of the cleaned trades.
+
+    All gaps in such a group are worth the same, so the trades can be summed before the medians are known.
+    """
+    filled = {}
+    for name, median in medians.items():
+        if median.value is None:
+            continue
+        fill = cleaning.fill_value(name, median)
+        source, per_gap = (f"{name}_cents", usd_cents(fill, "fx_rate")) if name in AMOUNTS else (name, fill)
+        gaps = (F.col("trades") - F.col(count_of(source))).cast("decimal(18,0)")
+        filled[source] = F.zeroifnull(source) + per_gap * gaps
+        filled[count_of(source)] = F.col("trades")
+    return booked.withColumns(filled)
+
+
 @temporary_stages()
-def book_kpis(
+def book_subtotals(
     book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS, *, require_rates: bool = True
 ) -> DataFrame:
-    """KPI rows from a book's trades, reading and cleaning only the columns that they need."""
-    clean = clean_book(book, [*by, *sources_of(kpis)], require_rates=require_rates)
-    return checkpoint(roll_up(subtotals(clean.rows, by, kpis), by, kpis))
+    """Stored subtotals of a book's cleaned trades, per group and currency, from only the columns that they need."""
+    trades = book.kpi_trades.select(cleaning.inputs_of([*by, *sources_of(kpis)]))
+    if cleaning.fillable_among(book, trades.columns) and not book.is_deduplicated:
+        trades = stage(trades)
+    return _clean_subtotals(book, trades, by, kpis, require_rates)[0]
 
 
-def kpi_rows(book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
-    """KPI rows for a report: a stored table's if the book has a fitting one, otherwise from the trades.
+def book_kpis(book: Book, by: Sequence[str]) -> DataFrame:
+    """KPI rows from a book's trades. Raises ``MissingRateError`` if one of them has no rate."""
+    return roll_up(book_subtotals(book, by), by)
+
+
+def report_subtotals(book: Book, by: Sequence[str], kpis: Sequence[str]) -> DataFrame:
+    """Subtotals for a report: those of a refresh if the book has them and they are fine enough, or else the trades'.
 
     A report does not fail on a trade without a rate, but leaves it out.
     """
-    stored = _STORED_TABLE_BY_GRAIN.get(tuple(by))
-    if book.kpi_dir and stored and set(kpis) <= set(STORED_KPIS):
-        return stored_kpis(book.spark, book.kpi_dir)[stored].select(*by, *kpis)
-    return book_kpis(book, by, kpis, require_rates=False)
+    months = {"year_month": year_month("trade_date"), "month": month_number("trade_date")}
+    if book.kpi_dir and set(by) <= {*SUBTOTAL_GRAIN, *months}:
+        return stored_subtotals(book.spark, book.kpi_dir).withColumns(months)
+    return book_subtotals(book, by, kpis, require_rates=False)
+
+
+def kpi_rows(book: Book, by: Sequence[str], kpis: Sequence[str] = STORED_KPIS) -> DataFrame:
+    """KPI rows for a report, from its :func:`report_subtotals`."""
+    return roll_up(report_subtotals(book, by, kpis), by, kpis)
 
 
 def daily_failure_rates(book: Book) -> DataFrame:
@@ -142,6 +186,11 @@ def stored_kpis(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name, schema) for name, schema in KPI_TABLE_DDL.items()}
 
 
+def stored_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact subtotals per day, region and asset class that a refresh leaves beside the KPI tables."""
+    return read_table(spark, folder, _SUBTOTALS, _SUBTOTALS_DDL)
+
+
 def monthly_table(totals: DataFrame) -> DataFrame:
     """Monthly KPIs from subtotals by ``trade_date``."""
     return roll_up(totals, [year_month("trade_date").alias("year_month")])
@@ -162,18 +211,65 @@ def region_table(totals: DataFrame, active: DataFrame) -> DataFrame:
     return regions.select("region", "transaction_count", *USD_TOTALS, *_MEANS, "active_counterparties", *_RATES)
 
 
-def kpi_tables(daily_totals: DataFrame, active: DataFrame) -> dict[str, DataFrame]:
-    """The three stored tables, by name, from subtotals at the daily grain or finer."""
-    return {
-        "daily_kpi": roll_up(daily_totals, DAILY_GRAIN),
-        "monthly_kpi": monthly_table(daily_totals),
-        "region_kpi": region_table(daily_totals, active),
-    }
+@dataclass(frozen=True)
+class Figures:
+    """All that the KPI tables are made from: subtotals at :data:`SUBTOTAL_GRAIN` or finer, and distinct counts."""
+
+    totals: DataFrame
+    active: DataFrame
+    medians: Mapping[str, Median]
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {
+            "daily_kpi": roll_up(self.totals, DAILY_GRAIN),
+            "monthly_kpi": monthly_table(self.totals),
+            "region_kpi": region_table(self.totals, self.active),
+        }
+
+    def store(self, destination: str) -> dict[str, DataFrame]:
+        """Replace the three KPI tables and the subtotals that reports reuse, and return the three as written."""
+        spark, columns = self.totals.sparkSession, StructType.fromDDL(_SUBTOTALS_DDL)[len(SUBTOTAL_GRAIN) :]
+        sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in columns]
+        tables = {**self.tables(), _SUBTOTALS: self.totals.groupBy(*SUBTOTAL_GRAIN).agg(*sums)}
+        map_concurrently(spark, lambda name: replace_table(tables[name], destination, name), tables)
+        return stored_kpis(spark, destination)
 
 
 @temporary_stages()
-def book_kpi_tables(book: Book) -> tuple[dict[str, DataFrame], Mapping[str, Median]]:
-    """The three tables from one cleaning of a book's trades, and the medians that filled their gaps."""
-    clean = clean_book(book, [*DAILY_GRAIN, "counterparty_id", *sources_of()])
-    aggregates = [subtotals(clean.rows, DAILY_GRAIN), active_counterparties(clean.rows)]
-    return kpi_tables(*map_concurrently(book.spark, checkpoint, aggregates)), clean.medians
+def book_figures(book: Book, extraction: Observation | None = None) -> Figures:
+    """The figures from one cleaning of a book's trades. Raises ``MissingRateError`` if one of them has no rate.
+
+    Unless the book is deduplicated, ``extraction`` is told how many ``rows`` were dated in the calendar.
+    """
+    inputs = cleaning.inputs_of([*SUBTOTAL_GRAIN, "counterparty_id", *sources_of()])
+    if book.is_deduplicated:
+        trades = book.kpi_trades.select(inputs)
+    else:
+        dated = in_calendar(book.deliveries, book.calendar).select(TRADES.key, "ingest_seq", *inputs)
+        counted = dated.observe(extraction, F.count("*").alias("rows")) if extraction else dated
+        trades = stage(first_deliveries(counted).select(inputs))
+
+    (totals, medians), active = run_concurrently(
+        book.spark,
+        lambda: _clean_subtotals(book, trades, SUBTOTAL_GRAIN, STORED_KPIS, require_rates=True),
+        lambda: checkpoint(active_counterparties(trades)),
+    )
+    return Figures(totals, active, medians)
+
+
+def _clean_subtotals(
+    book: Book, trades: DataFrame, by: Sequence[str], kpis: Sequence[str], require_rates: bool
+) -> tuple[DataFrame, Mapping[str, Median]]:
+    """Sum the booked values while the medians are being found. Rates are checked on the sums, not on the trades."""
+
+    def sum_booked_values() -> DataFrame:
+        groups = [*by, "currency", "fx_rate"]
+        values = derive(cleaning.with_fx_rate(trades, book.fx_rates), [*groups, *sources_of(kpis)])
+        booked = checkpoint(subtotals(values, groups, kpis))
+        if require_rates:
+            cleaning.check_rates(booked)
+        return booked.where(F.isnotnull("fx_rate"))
+
+    fillable = cleaning.fillable_among(book, trades.columns)
+    booked, medians = run_concurrently(book.spark, sum_booked_values, lambda: exact_medians(trades, fillable))
+    return with_gaps_filled(booked, medians), medians

@@ -38,21 +38,22 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], histogram: DataFrame
     """The median of each column; for an even count, the unrounded mean of the two middle values.
 
     ``rows`` is scanned once per pass, so it should be stored rather than derived. A caller that
-    maintains the :func:`histogram_of` the rows can pass it in to save the first scan.
+    maintains the :func:`histogram_of` the rows can pass it in to save the first scan. Its sizes must be
+    exact, but its ``low`` and ``high`` may be those of values that have since left the cell.
     """
-    medians = dict.fromkeys(columns, Median())
+    medians, has_exact_ends = dict.fromkeys(columns, Median()), histogram is None
     if histogram is None and columns:
         histogram = histogram_of(histogram_entries(rows, columns))
     while histogram is not None:
         closer_looks = []
         for middle in _middle_cells(histogram):
             name = columns[middle.column_no]
-            if middle.cells == 1 and middle.low != middle.high:
-                closer_looks.append(_entries_within(rows, name, middle))
-            else:
-                value = _UNROUNDED.divide(_UNROUNDED.add(middle.low, middle.high), 2) if middle.cells else None
+            if middle.low == middle.high or (middle.cells == 2 and has_exact_ends):
+                value = _UNROUNDED.divide(_UNROUNDED.add(*middle.inner_ends), 2) if middle.cells else None
                 medians[name] = Median(value, middle.present, middle.missing)
-        histogram = histogram_of(union_all(closer_looks)) if closer_looks else None
+            else:
+                closer_looks.append(_entries_within(rows, name, middle))
+        histogram, has_exact_ends = histogram_of(union_all(closer_looks)) if closer_looks else None, True
     return medians
 
 
@@ -93,8 +94,8 @@ def _entries_within(rows: DataFrame, name: str, middle: Row) -> DataFrame:
 def _middle_cells(histogram: DataFrame) -> list[Row]:
     """One row per column, on the one or two cells that hold its middle, and the counts around them.
 
-    With one cell, ``low`` and ``high`` are its ends. With two, they are the middle values themselves:
-    the bottom of the upper cell and the top of the lower one.
+    ``low`` and ``high`` are their outer ends. With two cells, the ``inner_ends`` are the middle values
+    themselves: the top of the lower cell and the bottom of the upper one.
     """
     in_order = "PARTITION BY column_no ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
     counted = histogram.withColumn("values", F.expr("IF(low IS NULL, 0, size)")).selectExpr(
@@ -105,8 +106,9 @@ def _middle_cells(histogram: DataFrame) -> list[Row]:
     in_the_middle = "FILTER (WHERE values > 0 AND present BETWEEN 2 * (through - values) AND 2 * through)"
     middles = counted.groupBy("column_no").agg(
         F.expr(f"count(*) {in_the_middle} AS cells"),
-        F.expr(f"max(low) {in_the_middle} AS low"),
-        F.expr(f"min(high) {in_the_middle} AS high"),
+        F.expr(f"min(low) {in_the_middle} AS low"),
+        F.expr(f"max(high) {in_the_middle} AS high"),
+        F.expr(f"array(min(high) {in_the_middle}, max(low) {in_the_middle}) AS inner_ends"),
         F.expr(f"min(through - values) {in_the_middle} AS below"),
         F.expr(f"min(present - through) {in_the_middle} AS above"),
         F.expr("sum(values) AS present"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,6 +20,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.TemporaryFolder(spark, _shared_folder(spark), purpose).path
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """A new path under ``spark.checkpoint.dir``, for something that a person reads after the application ends."""
+    return files.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute a large frame once, as Parquet, so that later passes read only the columns they need.
 

@@ -58,6 +58,17 @@ def test_stored_kpis_fail_on_a_missing_rate_and_name_the_currencies(spark, unrat
         QUERIES[name](spark, unrated_book)
 
 
+@pytest.mark.parametrize("count", [130, 1200])
+def test_every_unrated_currency_reaches_the_caller(spark, tmp_path, count):
+    currencies = [f"X{number:04}" for number in range(count)]
+    book = books.write_book(tmp_path, trades=[trade(name, i, currency=name) for i, name in enumerate(currencies)])
+    with pytest.raises(MissingRateError, match="X0129") as raised:
+        queries.daily_kpi(spark, book)
+    error = raised.value
+    named = [name for (name,) in spark.read.csv(error.listing, header=True).collect()] if error.listing else None
+    assert (error.count, sorted(named or error.currencies)) == (count, currencies)
+
+
 @pytest.mark.parametrize(
     "name",
     [
