@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _HOT_KEYS = 200
 _HOT_KEY_SAMPLE = 0.01
+_KEY_RANGES = 48
+_LONGEST_KEY_PREFIX = 15
 
 
 def with_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str) -> DataFrame:
@@ -55,6 +57,25 @@ def lookup(
     return _salted_join(rows, dimension, keys, how, _is_frequent(rows if like is None else like, keys))
 
 
+def near_keys(stored: DataFrame, sought: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of a large stored table, among them all whose keys are in the stored ``sought``, to join with those.
+
+    The sought values of the first key are grouped by their leading characters, as finely as a bounded number of
+    groups allows, and the scan skips all that lies outside the groups' ranges. An old id among many new ones so
+    adds a range of its own instead of widening theirs. Keys few enough to broadcast also filter what is read.
+    """
+
+    def leading(characters: int) -> Column:
+        return F.substring(F.col(keys[0]).cast("string"), 1, characters)
+
+    counts = sought.agg(*[F.approx_count_distinct(leading(n), 0.2) for n in range(_LONGEST_KEY_PREFIX + 1)]).first()
+    finest = max(characters for characters, count in enumerate(counts) if count <= _KEY_RANGES)
+    ranges = sought.groupBy(leading(finest)).agg(F.min(keys[0]), F.max(keys[0])).collect()
+    in_ranges = stored.where(_any_of([F.col(keys[0]).between(low, high) for _, low, high in ranges]))
+    wanted = sought.select(*keys)
+    return in_ranges.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else in_ranges
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame of flat columns, uncompressed, against the session's broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -64,6 +85,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, because a long chain would overflow the optimiser's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def _is_frequent(rows: DataFrame, keys: list[str]) -> Column:
     """Whether a key is among the most frequent in ``rows``. A wrong guess costs time, never a result."""
     key_hash = F.xxhash64(*keys)

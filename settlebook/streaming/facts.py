@@ -17,21 +17,28 @@ from settlebook.schemas import TRADES
 from settlebook.sources import files
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
 
+_FIRST_COMPACTION = 16
+
 
 class FirstDeliveries:
     """The fact table. An earlier delivery replaces a stored one however late it is read.
 
     A job that needs only some ``columns`` names them, and the rest are neither read nor stored.
+    One that goes back to the trades of particular dates keeps them ``by_month``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Collection[str] = tuple(TRADES.columns)) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Collection[str] = tuple(TRADES.columns), by_month: bool = False
+    ) -> None:
         kept = replace(TRADES, fields=tuple(field for field in TRADES.fields if field.name in {TRADES.key, *columns}))
         self.folder = folder
         self.inputs = [*kept.columns, "ingest_seq"]
-        self.table = KeyedTable(spark, files.join(folder, "trades"), [kept.key], f"{kept.ddl}, ingest_seq bigint")
+        schema, dated_by = f"{kept.ddl}, ingest_seq bigint", "trade_date" if by_month else None
+        self.table = KeyedTable(spark, files.join(folder, "trades"), [kept.key], schema, dated_by)
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         self.table.upsert(first_deliveries(batch), WhenMatched(F.expr("new.ingest_seq < old.ingest_seq")))
+        _compact_when_due(self.table)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -59,6 +66,7 @@ class CurrentTrades:
         values["first_ingest_seq"] = F.least("new.first_ingest_seq", "old.first_ingest_seq")
         values["original"] = F.when(is_earlier, _first_content("new")).otherwise(_first_content("old"))
         self.table.upsert(_first_and_last(batch), WhenMatched(is_later | is_earlier, values))
+        _compact_when_due(self.table)
 
     def backfill(self, deliveries: DataFrame, batches: int) -> None:
         """Apply a long history in slices of about equal size, which bounds the shuffle that any one needs."""
@@ -82,6 +90,13 @@ class CurrentTrades:
         )
 
 
+def _compact_when_due(facts: KeyedTable) -> None:
+    """Compacting whenever the number of batches has doubled rewrites each trade about twice in all."""
+    batches = facts.next_batch()
+    if batches >= _FIRST_COMPACTION and batches.bit_count() == 1:
+        facts.compact()
+
+
 def _first_and_last(deliveries: DataFrame) -> DataFrame:
     """One row per trade. The aggregates combine before the shuffle, so a much-repeated trade stays small."""
     content = F.struct(*TRADES.columns)

@@ -1,12 +1,12 @@
-"""Upserts into plain Parquet, at a write cost that follows the batch rather than the table.
+"""Upserts into plain Parquet, at a cost that follows the batch rather than the table.
 
-Each batch writes only the rows that it inserts or replaces, into a folder of its own::
+Each batch writes the rows that it inserts or puts in place of others, and those others, into a folder of its own::
 
-    batch=7/kind=insert/...  batch=7/kind=replace/...  batch=7/_COMMITTED
+    batch=7/kind=written/...  batch=7/kind=replaced/...  batch=7/_COMMITTED
 
-A replacement has the next ``_version`` of its key, and a read leaves out the versions replaced.
-Committed files never change. A stop in mid-write therefore leaves the table as it was, and readers
-never see half a batch.
+A replacement has the next ``_version`` of its key, and a read leaves out the versions replaced. Files are
+sorted by key, so a search for some keys skips the pages of all others. Committed files never change. A stop
+in mid-write therefore leaves the table as it was, and readers never see half a batch.
 """
 
 from __future__ import annotations
@@ -19,34 +19,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settlebook.operators.joins import fits_broadcast
+from settlebook.operators.joins import near_keys
 from settlebook.sources import files
 from settlebook.sources.scratch import stage, temporary_stages
 
 _COMMITTED = "_COMMITTED"
 _COMPACTED = "_COMPACTED"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 @dataclass(frozen=True)
 class WhenMatched:
-    """When a stored row ``old`` gives way to the incoming ``new``, and the columns not simply taken from it."""
+    """When a stored row ``old`` gives way to the incoming ``new``, and the columns not simply taken from it.
 
-    condition: Column
+    Without a condition it always does.
+    """
+
+    condition: Column | None = None
     values: Mapping[str, Column] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table with one row per non-null key, written by one job at a time."""
+    """A table with one row per non-null key, written by one job at a time.
+
+    With ``by_month_of``, each file holds one month of that date column, so that filters on it skip the others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, by_month_of: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._partitions = {"month": F.trunc(by_month_of, "month")} if by_month_of else {}
         self._schema = schema
         self._types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
 
     def batches(self) -> list[int]:
         """The ids of the committed batches, in order."""
+        if files.exists(self.spark, files.join(self.path, "batch=0", "kind=insert")):
+            raise ValueError(f"{self.path} was written by version 0.1; run the job into a new destination.")
         return self._marked(_COMMITTED)
 
     def next_batch(self) -> int:
@@ -58,15 +70,12 @@ class KeyedTable:
 
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch inserted or put in place of others."""
-        return self._scan(self._folders([batch_id], "insert", "replace")).drop("_version")
+        return self._scan(self._folders([batch_id], "written")).drop("_version")
 
     def replaced_in(self, batch_id: int) -> DataFrame | None:
         """The rows that a batch replaced, or ``None`` if it replaced nothing."""
-        replacements = self._folders([batch_id], "replace")
-        if not replacements:
-            return None
-        earlier = self._current([batch for batch in self.batches() if batch < batch_id])
-        return earlier.join(self._replaced_by(replacements), [*self.keys, "_version"], "left_semi").drop("_version")
+        folders = self._folders([batch_id], "replaced")
+        return self._scan(folders).drop("_version") if folders else None
 
     @temporary_stages()
     def upsert(self, rows: DataFrame, when_matched: WhenMatched) -> None:
@@ -74,13 +83,9 @@ class KeyedTable:
         if committed := self.batches():
             changes = self._changes(stage(rows), self._current(committed), when_matched)
         else:
-            changes = rows.withColumn("_version", F.lit(1))
-
-        typed = [F.col(name).cast(data_type) for name, data_type in self._types.items()]
-        kind = F.when(F.col("_version") == 1, "insert").otherwise("replace").alias("kind")
+            changes = self._as_inserts(rows)
         folder = files.join(self.path, f"batch={self.next_batch()}")
-        writer = changes.select(*typed, "_version", kind).write.partitionBy("kind")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        self._write(changes, folder, "kind")
         files.touch(self.spark, files.join(folder, _COMMITTED))
 
     def compact(self) -> None:
@@ -91,56 +96,61 @@ class KeyedTable:
         committed = self.batches()
         if committed and committed[-1] not in self._marked(_COMPACTED):
             folder = files.join(self.path, f"batch={committed[-1]}")
-            self._current(committed).write.mode("overwrite").parquet(files.join(folder, "kind=whole"))
+            self._write(self._current(committed).repartitionByRange(*self.keys), files.join(folder, "kind=whole"))
             files.touch(self.spark, files.join(folder, _COMPACTED))
 
-    def _changes(self, rows: DataFrame, stored: DataFrame, when_matched: WhenMatched) -> DataFrame:
-        pairs = rows.alias("new").join(self._near(rows, stored).alias("old"), self.keys, "left")
-        is_insert = F.isnull("old._version")
-
-        def value(name: str) -> Column:
-            incoming = F.col(f"new.{name}")
-            if name not in when_matched.values:
-                return incoming
-            return F.when(is_insert, incoming).otherwise(when_matched.values[name]).alias(name)
+    def _write(self, rows: DataFrame, folder: str, *subfolders: str) -> None:
+        layout = [*subfolders, *self._partitions]
+        writer = rows.withColumns(self._partitions).sortWithinPartitions(*layout, *self.keys).write.partitionBy(layout)
+        writer.mode("overwrite").options(partitionOverwriteMode="static", **_SMALL_PAGES).parquet(folder)
 
-        version = (F.zeroifnull("old._version") + 1).alias("_version")
-        return pairs.where(is_insert | when_matched.condition).select(*map(value, self._types), version)
+    def _as_inserts(self, rows: DataFrame) -> DataFrame:
+        typed = [F.col(name).cast(data_type) for name, data_type in self._types.items()]
+        return rows.select(*typed, F.lit(1).alias("_version"), F.lit("written").alias("kind"))
 
-    def _near(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Narrow the stored side before the join shuffles it.
+    def _changes(self, rows: DataFrame, stored: DataFrame, when_matched: WhenMatched) -> DataFrame:
+        def paired(incoming: DataFrame, sought: DataFrame) -> DataFrame:
+            return incoming.alias("new").join(near_keys(stored, sought, self.keys).alias("old"), self.keys, "left")
+
+        is_insert, replacing = F.isnull("old._version"), rows
+        if when_matched.condition is not None:
+            # Most matches change nothing, and the columns of the condition are enough to see that.
+            due = paired(rows, rows).where(is_insert | when_matched.condition)
+            rows = stage(due.select(*[f"new.{name}" for name in rows.columns], is_insert.alias("_is_insert")))
+            replacing = rows.where("NOT _is_insert")
+            if replacing.isEmpty():
+                return self._as_inserts(rows)
+
+        def incoming(name: str) -> Column:
+            value = F.col(f"new.{name}")
+            merged = F.when(is_insert, value).otherwise(when_matched.values.get(name, value))
+            return merged.cast(self._types[name]).alias(name)
 
-        Ids and dates rise over time, so the batch's key range lets Parquet skip most old files. The
-        keys of a small batch filter what is left.
-        """
-        [(low, high)] = rows.agg(F.min(self.keys[0]), F.max(self.keys[0])).collect()
-        in_range = stored.where(F.col(self.keys[0]).between(F.lit(low), F.lit(high)))
-        keys = rows.select(self.keys)
-        return in_range.join(F.broadcast(keys), self.keys, "left_semi") if fits_broadcast(keys) else in_range
+        version = (F.zeroifnull("old._version") + 1).alias("_version")
+        written = F.struct(*map(incoming, self._types), version, F.lit("written").alias("kind"))
+        replaced = F.struct(*[f"old.{name}" for name in [*self._types, "_version"]], F.lit("replaced").alias("kind"))
+        both = F.when(is_insert, F.array(written)).otherwise(F.array(written, replaced))
+        return paired(rows, replacing).select(F.inline(both))
 
     def _current(self, batches: Sequence[int]) -> DataFrame:
         """The table after the given batches, with each row's ``_version``."""
         start = max(set(batches).intersection(self._marked(_COMPACTED)), default=-1)
         batches = [batch for batch in batches if batch > start]
-        rows = self._scan(self._folders([start], "whole") + self._folders(batches, "insert", "replace"))
-        if replacements := self._folders(batches, "replace"):
-            replaced = self._replaced_by(replacements)
-            return rows.join(replaced, [*self.keys, "_version"], "left_anti").select(rows.columns)
+        rows = self._scan(self._folders([start], "whole") + self._folders(batches, "written"))
+        if replaced := self._folders(batches, "replaced"):
+            return rows.join(self._scan(replaced), [*self.keys, "_version"], "left_anti").select(rows.columns)
         return rows
 
-    def _replaced_by(self, replacements: Sequence[str]) -> DataFrame:
-        return self._scan(replacements).select(*self.keys, (F.col("_version") - 1).alias("_version"))
-
     def _marked(self, marker: str) -> list[int]:
         return sorted(map(_batch_of, files.matching(self.spark, files.join(self.path, "batch=*", marker))))
 
-    def _folders(self, batches: Iterable[int], *kinds: str) -> list[str]:
+    def _folders(self, batches: Iterable[int], kind: str) -> list[str]:
         wanted = set(batches)
-        found = files.matching(self.spark, files.join(self.path, "batch=*", f"kind={{{','.join(kinds)}}}"))
+        found = files.matching(self.spark, files.join(self.path, "batch=*", f"kind={kind}"))
         return [folder for folder in found if _batch_of(folder) in wanted]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self._schema}, _version int").parquet(*folders)
+        return self.spark.read.schema(f"{self._schema}, _version int").parquet(*folders, recursiveFileLookup=True)
 
 
 def _batch_of(path: str) -> int:

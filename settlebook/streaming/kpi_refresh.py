@@ -1,30 +1,36 @@
 """The KPI refresh from new trade files only, with the same result as a full rerun.
 
 The obstacle is that every new trade can move the medians, and with them every filled trade of the
-past. So the running totals hold only booked values, per day, region and currency, with a count of
-the gaps. All gaps in such a group are worth the same, and are added in when the tables are written.
+past. So the running totals hold only booked values, per day, region, asset class and currency, with
+a count of the gaps. Those are added in when the tables are written.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.concurrency import map_concurrently
-from settlebook.functions.numbers import usd_cents
+from settlebook.concurrency import run_concurrently
 from settlebook.kpi import cleaning
-from settlebook.kpi.tables import DAILY_GRAIN, active_counterparties, count_of, kpi_tables, sources_of, sum_of
+from settlebook.kpi.tables import (
+    SUBTOTAL_GRAIN,
+    Figures,
+    active_counterparties,
+    count_of,
+    sources_of,
+    stored_kpis,
+    sum_of,
+    with_gaps_filled,
+)
 from settlebook.operators.joins import calendar_days, in_calendar
-from settlebook.operators.medians import Median, exact_medians, histogram_entries
-from settlebook.plans.refresh import store_kpis
-from settlebook.schemas import AMOUNTS, DELIVERIES_DDL, NUMBERS
+from settlebook.operators.medians import exact_medians, histogram_entries
+from settlebook.schemas import DELIVERIES_DDL, NUMBERS
 from settlebook.sources import files
 from settlebook.streaming.facts import FirstDeliveries
-from settlebook.streaming.totals import MAX, MIN, SUM, Fold, RunningTotals
+from settlebook.streaming.totals import AT_LEAST, AT_MOST, SUM, RunningTotals
 
 
 class IncrementalKpis:
@@ -34,20 +40,20 @@ class IncrementalKpis:
         self.folder = files.join(destination, "incremental_kpis")
         self._destination = destination
         self._set_aside_folder = files.join(self.folder, "off_calendar")
-        self._is_updated = False
+        self._is_resumed = False
         self._spark = calendar.sparkSession
         self._calendar = calendar
         self._fx_rates = fx_rates
-        needed = cleaning.inputs_of([*DAILY_GRAIN, "counterparty_id", *sources_of()])
+        needed = cleaning.inputs_of([*SUBTOTAL_GRAIN, "counterparty_id", *sources_of()])
         self._facts = FirstDeliveries(self._spark, self.folder, needed)
         self.inputs = self._facts.inputs
 
         def running(name: str, *definition) -> RunningTotals:
             return RunningTotals(self._facts.table, files.join(self.folder, name), *definition)
 
-        booked_sums = dict.fromkeys([*sources_of(), *map(count_of, sources_of())], Fold(sum_of, SUM.combine))
+        booked_sums = dict.fromkeys([*sources_of(), *map(count_of, sources_of())], replace(SUM, aggregate=sum_of))
         self._booked = running(
-            "booked", [*DAILY_GRAIN, "currency"], self._booked_values, {**booked_sums, "fx_rate": MAX}
+            "booked", [*SUBTOTAL_GRAIN, "currency"], self._booked_values, {**booked_sums, "fx_rate": AT_MOST}
         )
         self._dealings = running(
             "dealings", ["counterparty_id", "region"], lambda trades: trades.where("counterparty_id IS NOT NULL"), {}
@@ -56,36 +62,59 @@ class IncrementalKpis:
             "histogram",
             ["column_no", "cell"],
             lambda trades: histogram_entries(trades, NUMBERS),
-            {"size": SUM, "low": MIN, "high": MAX},
+            {"size": SUM, "low": AT_LEAST, "high": AT_MOST},
         )
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Take in deliveries. Those dated outside the calendar are set aside, in case it grows."""
+        self._resume()
         outside = batch.join(calendar_days(self._calendar, "trade_date"), "trade_date", "left_anti")
-        outside.write.mode("append").parquet(self._set_aside_folder)
-        self._update(batch.select(self.inputs).unionByName(self._set_aside()))
+        set_aside = partial(outside.write.mode("append").parquet, self._set_aside_folder)
+        run_concurrently(self._spark, set_aside, partial(self._update, batch.select(self.inputs)))
 
     def publish(self) -> dict[str, DataFrame]:
-        """Replace the three KPI tables under the destination, and return them.
+        """Replace the three KPI tables under the destination, unless nothing has changed, and return them.
 
         Rates are checked here rather than per batch, since a later batch may bring an earlier
         delivery in another currency. After a ``MissingRateError``, add the rate and run again.
         """
-        if not self._is_updated:
-            # No file has landed, but the calendar or the rates may have changed.
-            self._update(self._set_aside())
-        booked = self._booked.read()
-        cleaning.check_rates(booked)
-        medians = exact_medians(self._facts.read(), NUMBERS, self._histogram.read())
-        tables = kpi_tables(_with_gaps_filled(booked, medians), active_counterparties(self._dealings.read()))
-        return store_kpis(self._spark, tables, self._destination)
-
-    def _update(self, deliveries: DataFrame) -> None:
-        repriced = self._repriced() if self._facts.table.batches() else None
+        self._resume()
+        note = files.join(self.folder, "_PUBLISHED")
+        if files.read_note(self._spark, note) != self._publication():
+            booked = self._booked.read()
+            find_medians = partial(exact_medians, self._facts.read(), NUMBERS, self._histogram.read())
+            _, medians = run_concurrently(self._spark, partial(cleaning.check_rates, booked), find_medians)
+            active = active_counterparties(self._dealings.read())
+            Figures(with_gaps_filled(booked, medians), active, medians).store(self._destination)
+            files.write_bytes(self._spark, note, self._publication().encode())
+        return stored_kpis(self._spark, self._destination)
+
+    def _publication(self) -> str:
+        """How far the facts have come, and which files the published tables consist of."""
+        published = files.matching(self._spark, files.join(self._destination, "*kpi*.parquet", "part-*"))
+        return "\n".join([str(self._facts.table.next_batch()), *sorted(published)])
+
+    def _resume(self) -> None:
+        """Once in a run: finish what a stop left undone, and follow any change of the calendar or the rates."""
+        if self._is_resumed:
+            return
+        note = files.join(self.folder, "_CALENDAR")
+        days = str(self._calendar.agg(F.bit_xor(F.xxhash64("cal_date"))).first()[0])
+        if self._facts.table.batches():
+            self._catch_up()
+            repriced = self._repriced()
+            if repriced is not None or files.read_note(self._spark, note) != days:
+                self._update(self._set_aside(), repriced)
+        files.write_bytes(self._spark, note, days.encode())
+        self._is_resumed = True
+
+    def _update(self, deliveries: DataFrame, repriced: DataFrame | None = None) -> None:
         self._facts.apply(in_calendar(deliveries, self._calendar))
-        updates = [partial(self._booked.catch_up, repriced), self._dealings.catch_up, self._histogram.catch_up]
-        map_concurrently(self._spark, operator.call, updates)
-        self._is_updated = True
+        self._catch_up(repriced)
+
+    def _catch_up(self, repriced: DataFrame | None = None) -> None:
+        booked = partial(self._booked.catch_up, repriced)
+        run_concurrently(self._spark, booked, self._dealings.catch_up, self._histogram.catch_up)
 
     def _set_aside(self) -> DataFrame:
         stored = files.matching(self._spark, self._set_aside_folder)
@@ -93,25 +122,11 @@ class IncrementalKpis:
 
     def _booked_values(self, trades: DataFrame) -> DataFrame:
         rated = cleaning.with_fx_rate(trades, self._fx_rates)
-        values = cleaning.derive(rated, [*DAILY_GRAIN, "currency", "fx_rate", *sources_of()])
+        values = cleaning.derive(rated, [*SUBTOTAL_GRAIN, "currency", "fx_rate", *sources_of()])
         return values.withColumns({count_of(source): F.isnotnull(source).cast("int") for source in sources_of()})
 
     def _repriced(self) -> DataFrame | None:
         """The groups that were converted at another rate than today's, or ``None`` if there are none."""
-        stored = self._booked.read().withColumnRenamed("fx_rate", "stored_rate")
+        stored = self._booked.read(with_emptied=True).withColumnRenamed("fx_rate", "stored_rate")
         repriced = cleaning.with_fx_rate(stored, self._fx_rates).where("stored_rate IS DISTINCT FROM fx_rate")
         return None if repriced.isEmpty() else repriced
-
-
-def _with_gaps_filled(booked: DataFrame, medians: Mapping[str, Median]) -> DataFrame:
-    """Turn totals of booked values into the subtotals that cleaning every trade would have given."""
-    filled = {}
-    for name, median in medians.items():
-        if median.value is None:
-            continue
-        fill = cleaning.fill_value(name, median)
-        source, per_gap = (f"{name}_cents", usd_cents(fill, "fx_rate")) if name in AMOUNTS else (name, fill)
-        gaps = (F.col("trades") - F.col(count_of(source))).cast("decimal(18,0)")
-        filled[source] = F.zeroifnull(source) + per_gap * gaps
-        filled[count_of(source)] = F.col("trades")
-    return booked.withColumns(filled)

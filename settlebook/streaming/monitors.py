@@ -19,7 +19,8 @@ class SettlementMonitor:
 
     def __init__(self, spark: SparkSession, destination: str) -> None:
         self.folder = files.join(destination, "settlement_monitor")
-        self._facts = FirstDeliveries(spark, self.folder, [*self._HOUR, "status", "sla_met", "processing_time"])
+        columns = [*self._HOUR, "status", "sla_met", "processing_time"]
+        self._facts = FirstDeliveries(spark, self.folder, columns, by_month=True)
         self.inputs = self._facts.inputs
         self._hours = RunningTotals(
             self._facts.table,
@@ -69,7 +70,8 @@ class CounterpartyScorecard:
             files.join(self.folder, "scorecard"),
             ["counterparty_id"],
             self._contributions,
-            {"failed_trades": SUM, "total_revenue": SUM, "last_trade_date": MAX, "last_failed_date": MAX},
+            dict.fromkeys(["failed_trades", "total_revenue", "revenue_count"], SUM)
+            | dict.fromkeys(["last_trade_date", "last_failed_date"], MAX),
         )
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
@@ -83,7 +85,7 @@ class CounterpartyScorecard:
             F.col("trades").alias("total_trades"),
             "failed_trades",
             percentage("failed_trades", "trades").alias("failure_rate_pct"),
-            F.col("total_revenue").cast(MONEY_TOTAL),
+            F.when(F.col("revenue_count") > 0, F.col("total_revenue")).cast(MONEY_TOTAL).alias("total_revenue"),
             "last_trade_date",
             "last_failed_date",
         )
@@ -93,6 +95,7 @@ class CounterpartyScorecard:
             "counterparty_id",
             is_failed().cast("int").alias("failed_trades"),
             F.col("revenue").alias("total_revenue"),
+            F.isnotnull("revenue").cast("int").alias("revenue_count"),
             F.col("trade_date").alias("last_trade_date"),
             F.when(is_failed(), F.col("trade_date")).alias("last_failed_date"),
         )

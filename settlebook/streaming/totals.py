@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.joins import lookup
+from settlebook.operators.joins import near_keys
 from settlebook.operators.reshape import union_all
 from settlebook.sources.scratch import stage, temporary_stages
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
@@ -19,23 +19,33 @@ _COMPACT_EVERY = 16
 
 @dataclass(frozen=True)
 class Fold:
-    """How a measure is aggregated over rows, and how two results combine. Both skip nulls."""
+    """How a measure is aggregated over rows, how two results combine, and how one is taken out again.
+
+    All skip nulls. ``take_out`` is ``None`` for a maximum, which has to be found anew when its row leaves.
+    """
 
     aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
+    take_out: Callable[[Column, Column], Column] | None = None
 
 
-SUM = Fold(F.sum, lambda first, second: F.coalesce(first + second, first, second))
-MIN = Fold(F.min, F.least)
+SUM = Fold(
+    F.sum,
+    lambda first, second: F.coalesce(first + second, first, second),
+    lambda total, part: total - F.zeroifnull(part),
+)
 MAX = Fold(F.max, F.greatest)
+# Bounds on a group's values, which still hold when rows leave.
+AT_LEAST = Fold(F.min, F.least, lambda bound, _: bound)
+AT_MOST = Fold(F.max, F.greatest, lambda bound, _: bound)
 
 
 class RunningTotals:
     """Per group: the number of ``trades`` and the folded measures.
 
-    ``contributions`` maps trades to rows of the group ``keys`` and the measures named in ``folds``.
-    A batch adds its trades to the stored totals and writes only the groups that changed. A maximum
-    cannot be undone, so a group that loses a trade to an earlier delivery is recounted instead.
+    ``contributions`` maps trades to rows of the group ``keys`` and the measures named in ``folds``. A batch
+    adds the trades that it wrote and subtracts those that it replaced, so no other trade is read. Only a group
+    that loses its maximum is recounted. A sum whose values have all left is 0 rather than null.
     """
 
     def __init__(
@@ -53,8 +63,8 @@ class RunningTotals:
         schema = self._total(contributions(facts.read())).schema.toNullable().toDDL()
         self._table = KeyedTable(facts.spark, path, keys, schema)
 
-    def read(self) -> DataFrame:
-        return self._table.read().where("trades > 0")
+    def read(self, *, with_emptied: bool = False) -> DataFrame:
+        return self._table.read() if with_emptied else self._table.read().where("trades > 0")
 
     def catch_up(self, outdated: DataFrame | None = None) -> None:
         """Take in the fact table's new batches, recounting the ``outdated`` groups with the first of them.
@@ -67,27 +77,39 @@ class RunningTotals:
 
     @temporary_stages()
     def _advance(self, batch_id: int, outdated: DataFrame | None) -> None:
-        added = self._contributions(self._facts.written_in(batch_id))
-        to_recount = [] if outdated is None else [outdated]
+        folds = {"trades": SUM, **self._folds}
+        changes = self._total(self._contributions(self._facts.written_in(batch_id)))
+        to_recount = [] if outdated is None else [outdated.select(self._keys)]
         if (replaced := self._facts.replaced_in(batch_id)) is not None:
-            to_recount.append(self._contributions(replaced))
+            gone = self._total(self._contributions(replaced)).withColumnsRenamed({n: f"gone_{n}" for n in folds})
+            changes = stage(changes.join(gone, self._keys, "full"))
+            to_recount += self._without_their_maximum(changes)
 
-        changes = self._total(added).withColumn("is_recount", F.lit(False))
-        if to_recount:
-            groups = stage(union_all(rows.select(self._keys) for rows in to_recount).distinct())
-            members = lookup(self._contributions(self._facts.read(batch_id)), groups, self._keys, "left_semi")
+        changes = changes.withColumn("is_recount", F.lit(False))
+        if to_recount and not (groups := stage(union_all(to_recount).distinct())).isEmpty():
+            members = near_keys(self._contributions(self._facts.read(batch_id)), groups, self._keys)
             recounts = groups.join(self._total(members), self._keys, "left").withColumn("is_recount", F.lit(True))
-            changes = changes.join(groups, self._keys, "left_anti").unionByName(recounts)
+            changes = changes.join(groups, self._keys, "left_anti").unionByName(recounts, allowMissingColumns=True)
 
         def merged(name: str, fold: Fold) -> Column:
-            stored, incoming = F.col(f"old.{name}"), F.col(f"new.{name}")
-            return F.when(F.col("new.is_recount"), incoming).otherwise(fold.combine(stored, incoming))
+            total = fold.combine(F.col(f"old.{name}"), F.col(f"new.{name}"))
+            if replaced is not None and fold.take_out:
+                total = fold.take_out(total, F.col(f"new.gone_{name}"))
+            return F.when(F.col("new.is_recount"), F.col(f"new.{name}")).otherwise(total)
 
-        values = {name: merged(name, fold) for name, fold in {"trades": SUM, **self._folds}.items()}
-        self._table.upsert(changes, WhenMatched(F.lit(True), values))
+        self._table.upsert(changes, WhenMatched(values={name: merged(name, fold) for name, fold in folds.items()}))
         if (batch_id + 1) % _COMPACT_EVERY == 0:
             self._table.compact()
 
+    def _without_their_maximum(self, changes: DataFrame) -> list[DataFrame]:
+        """The groups from which the row with a maximum has left, with none as high coming in."""
+        extremes = [name for name, fold in self._folds.items() if fold.take_out is None]
+        if not extremes:
+            return []
+        stored = near_keys(self._table.read(), changes.where("gone_trades > 0"), self._keys)
+        is_lost = " OR ".join(f"gone_{name} = old.{name} AND (new.{name} >= old.{name}) IS NOT TRUE" for name in extremes)
+        return [changes.alias("new").join(stored.alias("old"), self._keys).where(is_lost).select(self._keys)]
+
     def _total(self, rows: DataFrame) -> DataFrame:
         measures = [fold.aggregate(name).alias(name) for name, fold in self._folds.items()]
         return rows.groupBy(*self._keys).agg(F.count("*").alias("trades"), *measures)

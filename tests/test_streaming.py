@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,6 +53,7 @@ def test_shuffled_and_repeated_files_with_a_stop_in_between(spark, tmp_path, mon
         commit(session, path)
 
     monkeypatch.setattr(totals, "_COMPACT_EVERY", 2)
+    monkeypatch.setattr("settlebook.streaming.facts._FIRST_COMPACTION", 2)
     land(book, "a", deliveries[:200])
     land(book, "b", deliveries[200:400])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the storage"):
@@ -103,6 +105,40 @@ def test_an_hour_disappears_when_its_only_trade_moves(spark, tmp_path):
     assert (hour.trade_hour, hour.total_trades, hour.max_processing_time) == (14, 2, 25)
 
 
+@pytest.mark.parametrize("name", ["settlement_monitor_stream", "counterparty_scorecard_stream", "kpi_refresh_incremental"])
+def test_replacing_a_trade_reads_no_other_facts_for_the_totals(spark, tmp_path, monkeypatch, name):
+    book, out, advance = books.write_book(tmp_path / "in"), str(tmp_path / "out"), totals.RunningTotals._advance
+    others = [trade("T2", 6, processing_time=90), trade("T3", 7, trade_date="2021-09-01")]
+    land(book, "a", [trade("T1", 5, status="Pending", revenue=7), *others])
+    QUERIES[name](spark, book, out)
+
+    def advance_without_the_history(running, *arguments):
+        running._facts = Mock(wraps=running._facts, **{"read.side_effect": AssertionError("read the history")})
+        advance(running, *arguments)
+
+    monkeypatch.setattr(totals.RunningTotals, "_advance", advance_without_the_history)
+    land(book, "b", [trade("T1", 1, trade_date="2021-08-02", status="Failed", revenue=None)])
+    assert_matches_sql(QUERIES[name](spark, book, out), book, STATEMENTS[name])
+
+
+def test_a_median_is_exact_after_the_ends_of_its_cells_have_left(spark, tmp_path):
+    book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
+    values = {"T1": 100_000, "T2": 100_001, "T3": 900_000, "T4": None}
+    land(book, "a", [trade(name, 10 + i, trade_value=value) for i, (name, value) in enumerate(values.items())])
+    queries.kpi_refresh_incremental(spark, book, out)
+    land(book, "b", [trade("T2", 1, trade_value=None)])
+    assert queries.kpi_refresh_incremental(spark, book, out).first().total_trade_value_usd == 2_000_000
+
+
+def test_a_run_with_nothing_new_writes_no_table(spark, tmp_path):
+    book, out = books.write_book(tmp_path / "in"), tmp_path / "out"
+    land(book, "a", [trade("T1", 1), trade("T2", 2, trade_date="2031-01-01")])
+    queries.kpi_refresh_incremental(spark, book, str(out))
+    written = set(out.glob("**/part-*"))
+    assert queries.kpi_refresh_incremental(spark, book, str(out)).count() == 1
+    assert set(out.glob("**/part-*")) == written
+
+
 def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path):
     book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
     land(book, "recent", [trade("T1", 2)])
@@ -218,5 +254,5 @@ def test_each_run_loads_only_the_new_csv_files(spark, tmp_path):
         "monday.csv": (2, 2, 0, "OK"),
         "tuesday.csv": (3, 1, 2, "MISMATCH"),
     }
-    quarantine = csv_load.CsvLoad(spark, out).read("quarantine").drop("line").collect()
+    quarantine = csv_load.CsvLoad(spark, str(landing.parent), out).read("quarantine").drop("line").collect()
     assert_same_rows(quarantine, [("tuesday.csv", 3, "bad_shape"), ("tuesday.csv", 4, "bad_value")])
