@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import nullcontext
 from itertools import batched
 
 from py4j.protocol import Py4JJavaError
@@ -21,6 +22,7 @@ from settlebook.assistant.desk import PREVIEW_ROWS, SqlDesk, by_position
 from settlebook.assistant.families import in_families, run_family
 from settlebook.concurrency import map_concurrently, time_limit
 from settlebook.functions.csv_text import format_line
+from settlebook.kpi.cleaning import MissingRateError
 from settlebook.operators.joins import lookup
 from settlebook.operators.ranking import top_rows
 from settlebook.sources import files
@@ -32,17 +34,20 @@ REFUSED = "refused"
 
 _ANSWERS_DDL = "sql_text string, row_count bigint, preview string, summary string"
 _FAMILIES_AT_A_TIME = 256
+# A number pattern with as many optional decimals as the smallest double has.
+_EVERY_DIGIT = "#,##0." + "#" * 340
 
 # The SQLSTATE classes for unsupported features, cardinality, bad data, bad syntax, limits and raise_error.
 _STATEMENT_ERROR = re.compile(r"SQLSTATE: (?:0A|21|22|42|54|P0)")
 _ERROR_CONDITION = re.compile(r"\[([A-Z][A-Z0-9_.]+)\]")
 
 
-def answer_replies(desk: SqlDesk, replies: DataFrame, seconds_per_family: float = 3600) -> DataFrame:
+def answer_replies(desk: SqlDesk, replies: DataFrame, seconds_per_family: float | None = None) -> DataFrame:
     """One row per reply with its ``outcome`` and, if answered, its row count, CSV preview and summary.
 
-    A reply that the guard stops is ``refused``, and one that Spark cannot run, or not in time, has
-    ``failed``; ``summary`` then gives the reason. The other replies are still answered.
+    A reply that the guard stops is ``refused``, and one that cannot be run has ``failed``; ``summary``
+    then gives the reason. The other replies are still answered. There is no time limit unless
+    ``seconds_per_family`` sets one, and overrunning that raises ``TimeoutError``.
     """
     spark = replies.sparkSession
     guarded = guard.with_verdict(replies)
@@ -71,19 +76,19 @@ def answer_replies(desk: SqlDesk, replies: DataFrame, seconds_per_family: float
     )
 
 
-def _answer(desk: SqlDesk, members: DataFrame, family: Row, folder: str, seconds: float) -> None:
+def _answer(desk: SqlDesk, members: DataFrame, family: Row, folder: str, seconds: float | None) -> None:
     """Write the answers of some members of a family into a new subfolder of ``folder``."""
     path = files.join(folder, uuid.uuid4().hex)
     try:
         answers = _summarise(members, run_family(desk, members, family.kind, family.template))
-        with time_limit(members.sparkSession, seconds):
+        with nullcontext() if seconds is None else time_limit(members.sparkSession, seconds):
             answers.write.parquet(path)
-    except (guard.RefusedStatementError, TimeoutError, PySparkException, Py4JJavaError) as error:
+    except (guard.RefusedStatementError, MissingRateError, PySparkException, Py4JJavaError) as error:
         fault = _fault_of_statement(error)
         if fault is None:
             raise
         [(first, last)] = members.agg(F.min("statement_id"), F.max("statement_id")).collect()
-        if first == last or isinstance(error, (guard.RefusedStatementError, TimeoutError, AnalysisException)):
+        if first == last or isinstance(error, (guard.RefusedStatementError, MissingRateError, AnalysisException)):
             failures = members.select("sql_text", F.lit(f"Could not run: {fault}.").alias("summary"))
             failures.write.mode("overwrite").parquet(path)
         else:
@@ -97,8 +102,8 @@ def _fault_of_statement(error: Exception) -> str | None:
     """What is wrong with the statement, or ``None`` if the cluster or the storage is to blame."""
     if isinstance(error, guard.RefusedStatementError):
         return guard.BANNED
-    if isinstance(error, TimeoutError):
-        return "timed out"
+    if isinstance(error, MissingRateError):
+        return str(error)
     message, *rest = _STATEMENT_ERROR.split(str(error), maxsplit=1)
     if not rest:
         return None
@@ -111,12 +116,12 @@ def _summarise(members: DataFrame, results: DataFrame) -> DataFrame:
     fields = results.schema.fields[2:]
     statement_id, position, *values = [F.col(name) for name in by_position(results).columns]
     numeric = [(field.name, value) for field, value in zip(fields, values) if isinstance(field.dataType, NumericType)]
-    figure_name, figure = numeric[0] if numeric else ("", F.lit(None))
+    figure_name, figure = numeric[0] if numeric else ("", F.lit(None).cast("double"))
     rows = by_position(results).select(
         statement_id.alias("statement_id"),
         position.alias("position"),
         format_line(values).alias("line"),
-        figure.try_cast("decimal(28,4)").alias("figure"),
+        figure.alias("figure"),
     )
 
     totals = rows.groupBy("statement_id").agg(F.count("*").alias("row_count"), _sentence(figure_name).alias("summary"))
@@ -139,7 +144,10 @@ def _summarise(members: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _sentence(figure_name: str) -> Column:
-    low, high, mean = (F.call_function("format_number", f("figure"), F.lit("#,##0.##")) for f in (F.min, F.max, F.avg))
+    """The extremes are given exactly, and the mean to twelve significant digits."""
+    rounded_mean = F.format_string("%.11e", F.zeroifnull(F.avg(F.col("figure").cast("double")))).cast("double")
+    figures = F.min("figure"), F.max("figure"), rounded_mean
+    low, high, mean = (F.call_function("format_number", figure, F.lit(_EVERY_DIGIT)) for figure in figures)
     rows, name = F.count("*"), F.lit(figure_name)
     size = F.when(rows == 1, "1 row").otherwise(F.format_string("%d rows", rows))
     return (

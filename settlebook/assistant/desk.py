@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from settlebook.assistant import guard
 from settlebook.book import Book
 from settlebook.functions.csv_text import format_line
-from settlebook.kpi.tables import KPI_TABLE_DDL, book_kpi_tables, stored_kpis
+from settlebook.kpi.cleaning import MissingRateError
+from settlebook.kpi.tables import KPI_TABLE_DDL, book_figures, stored_kpis
 from settlebook.schemas import STAR, TRADES
 from settlebook.sources.scratch import stage
 from settlebook.views import catalog
@@ -26,7 +27,9 @@ RELATIONS = (*catalog.BASE_TABLES, *catalog.VIEWS, *KPI_TABLE_DDL)
 
 # In Spark SQL a plain SELECT can call JVM methods, pipe rows through a command, read files by path
 # and expand environment variables. The first two are refused and the last two switched off.
-_RUNS_CODE = re.compile(r"""(reflect|java_method|identifier)\W*\(|using[^\w(]*r?['"]""", re.IGNORECASE)
+_RUNS_CODE = re.compile(r"\b((try_)?reflect|java_method|identifier)\W*\(|using[^\w(]*''", re.IGNORECASE)
+# Quoted names, raw strings and strings, as Spark reads them. A quote inside one of them opens nothing.
+_QUOTED = re.compile(r"""(`[^`]*`)|\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", re.I | re.S | re.A)
 _SWITCHED_OFF = ("spark.sql.runSQLOnFiles", "spark.sql.variable.substitute")
 _SETTINGS_LOCK = threading.Lock()
 
@@ -51,15 +54,16 @@ class SqlDesk:
         self._reuse = reuse
         self._lock = threading.Lock()
         self._relations: dict[str, DataFrame] = {}
+        self._missing_rate: MissingRateError | None = None
 
     def ask(self, statement: str) -> Answer:
         result = self.select(statement)
         return Answer(result, preview(result))
 
-    def select(self, statement: str, **extra_tables: DataFrame) -> DataFrame:
+    def select(self, statement: str) -> DataFrame:
         """The statement's lazy result. Raises ``RefusedStatementError`` before anything is read."""
         verdict = guard.verdict_of(statement.strip())
-        if verdict == guard.OK and _RUNS_CODE.search(statement):
+        if verdict == guard.OK and _runs_code(statement):
             verdict = guard.BANNED
         if verdict != guard.OK:
             raise guard.RefusedStatementError(f"Only a single read-only SELECT may run ({verdict}).")
@@ -67,7 +71,7 @@ class SqlDesk:
         words = set(re.findall(r"\w+", statement.lower()))
         with self._lock:
             named = {name: self._relation(name) for name in RELATIONS if name in words}
-        return _analyse(self.book.spark, statement, named | extra_tables)
+        return _analyse(self.book.spark, statement, named)
 
     def describe(self) -> str:
         """One line per table and view with its columns, for a person or a model that writes SQL."""
@@ -91,10 +95,15 @@ class SqlDesk:
 
     @cached_property
     def _kpi_tables(self) -> dict[str, DataFrame]:
+        """A missing rate is remembered, so that further questions fail without cleaning the book again."""
         if self.book.kpi_dir:
             return stored_kpis(self.book.spark, self.book.kpi_dir)
-        tables, _ = book_kpi_tables(self.book)
-        return tables
+        if self._missing_rate is None:
+            try:
+                return book_figures(self.book).tables()
+            except MissingRateError as error:
+                self._missing_rate = error
+        raise self._missing_rate
 
 
 def preview(result: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -117,6 +126,11 @@ def by_position(result: DataFrame) -> DataFrame:
     return result.toDF(*[f"c{position}" for position in range(len(result.columns))])
 
 
+def _runs_code(statement: str) -> bool:
+    """What stands inside a string is data, so the strings are emptied before the search."""
+    return bool(_RUNS_CODE.search(_QUOTED.sub(lambda quoted: quoted[1] or "''", statement)))
+
+
 def _analyse(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Resolve a statement against ``tables``, leaving the session's own views and settings as they were."""
     with _SETTINGS_LOCK, ExitStack() as afterwards:

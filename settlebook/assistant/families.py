@@ -5,36 +5,39 @@ itself would make the number of Spark jobs grow with the log, so statements that
 values form a *family*:
 
 * lookups, whose ``WHERE`` only compares columns with literals, become one join against the literals;
-* top-n lists, which differ only in a small ``LIMIT``, are cut from the longest of them;
+* top-n lists, which differ only in their ``LIMIT``, are cut from the longest of them;
 * any other statement is a family of its own.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
-from settlebook.assistant.desk import SqlDesk, numbered_head
+from settlebook.assistant.desk import SqlDesk, by_position, numbered_head
+from settlebook.operators.joins import lookup
+from settlebook.sources.scratch import checkpoint
 
 _LITERAL = r"'([^'\\]*+)'"
-_EQUALS = rf"\w++\s*+=\s*+(?:date\s*+)?{_LITERAL}"
-_COMPARES = rf"\w++\s*+(?:[<>]=?|=)\s*+(?:date\s*+)?{_LITERAL}"
-_FROM_WHERE = r"from\s++\w++\s++where\s++"
-_COLUMNS = rf"select\s(?:(?!\bfrom\b)[\w\s,*])++{_FROM_WHERE}"
-_TOTALS = rf"select\s++(?:(?:count|sum|avg|min|max)\([\w*]++\)(?:\s++as\s++\w++)?[\s,]++)++{_FROM_WHERE}"
+_NAME = r"[a-z_]\w*+"
+_EQUALS = rf"{_NAME}\s*+=\s*+(?:date\s*+)?{_LITERAL}"
+_COMPARES = rf"{_NAME}\s*+(?:[<>]=?|=)\s*+(?:date\s*+)?{_LITERAL}"
+_FROM_WHERE = r"\s++from\s++\w++\s++where\s++"
+_TOTAL = r"(?:count|sum|avg|min|max)\([\w*]++\)(?:\s++as\s++\w++)?"
+_COLUMNS = rf"select\s++(?:\*|{_NAME}(?:,\s*+{_NAME})*+){_FROM_WHERE}"
+_TOTALS = rf"select\s++{_TOTAL}(?:,\s*+{_TOTAL})*+{_FROM_WHERE}"
 
 # SELECT a, b FROM t WHERE c = 'x' AND d >= DATE 'y', or SELECT count(*) FROM t WHERE c = 'x' AND d = 'y'.
-# These are the forms that Spark can turn into an equi-join.
 _LOOKUP = rf"(?i)\A(?:{_COLUMNS}{_EQUALS}(?:\s++and\s++{_COMPARES})*+|{_TOTALS}{_EQUALS}(?:\s++and\s++{_EQUALS})*+);?\z"
 
 # SELECT a, b FROM t WHERE c IN ('x', 'y'), which is one lookup for each distinct literal.
-_LIST_LOOKUP = rf"(?i)\A(?!select\s++distinct)({_COLUMNS}\w++)\s++in\s*+\({_LITERAL}(?:,\s*+{_LITERAL})*+\);?\z"
+_LIST_LOOKUP = rf"(?i)\A({_COLUMNS}{_NAME})\s++in\s*+\({_LITERAL}(?:,\s*+{_LITERAL})*+\);?\z"
 
-# Any statement that ends in LIMIT 1 to LIMIT 999.
-_TOP_N = r"(?is)\A(.*\slimit)\s++([1-9][0-9]{0,2});?\z"
+_TOP_N = r"(?is)\A(.*\slimit)\s++([0-9]++);?\z"
+_ROWS_PER_STRETCH = 4096
 
 
 def in_families(statements: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def in_families(statements: DataFrame) -> DataFrame:
     stable once the result is stored.
     """
     text = F.col("sql_text")
-    is_lookup, is_list, is_top_n = text.rlike(_LOOKUP), text.rlike(_LIST_LOOKUP), text.rlike(_TOP_N)
+    length = F.regexp_extract(text, _TOP_N, 2).try_cast("int")
+    is_lookup, is_list, is_top_n = text.rlike(_LOOKUP), text.rlike(_LIST_LOOKUP), length.isNotNull()
     literals = F.regexp_extract_all(text, F.lit(_LITERAL), 1)
     one_by_one = F.transform(F.array_distinct(literals), lambda literal: F.array(literal))
     template = (
@@ -60,7 +64,7 @@ def in_families(statements: DataFrame) -> DataFrame:
             "kind": F.when(is_lookup | is_list, "lookup").when(is_top_n, "top_n").otherwise("single"),
             "template": template,
             "literals": F.when(is_lookup, F.array(literals)).when(is_list, one_by_one),
-            "length": F.when(is_top_n, F.regexp_extract(text, _TOP_N, 2).cast("int")),
+            "length": length,
         }
     )
 
@@ -81,25 +85,48 @@ def _run_top_n(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
     [(length,)] = members.agg(F.max("length")).collect()
     longest = desk.select(f"{template} {length}")
     numbered = numbered_head(longest, length)
-    wanted = members.select("statement_id", F.explode(F.sequence(F.lit(1), "length")).alias("row_no"))
-    cut = wanted.join(numbered, "row_no").select("statement_id", *numbered.columns)
-    return cut.toDF("statement_id", "row_no", *longest.columns)
+    # Joining on stretches of rows keeps the cost that of the rows there are, however high a limit is.
+    stretches = F.sequence(F.lit(0), (F.col("length") / _ROWS_PER_STRETCH).cast("int"))
+    wanted = members.select("statement_id", "length", F.explode(stretches).alias("stretch"))
+    cut = wanted.join(numbered, F.expr(f"stretch = row_no div {_ROWS_PER_STRETCH} AND row_no <= length"))
+    return cut.select("statement_id", *numbered.columns).toDF("statement_id", "row_no", *longest.columns)
 
 
 def _run_lookups(desk: SqlDesk, members: DataFrame, template: str) -> DataFrame:
-    numbers = count()
+    """Run the statement without its ``WHERE``, with the compared columns in front, and join the literals to that.
 
-    def literal_column(placeholder: re.Match) -> str:
-        column = f"asked.literal_{next(numbers)}"
-        return f"CAST({column} AS DATE)" if placeholder.group(1) else column
-
-    correlated = re.sub(r"(?i)(\bdate\s*)?\?", literal_column, template)
-
-    # The literals are small but each can match many rows, so they are spread over the cluster first.
-    spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "statement_id")
-    asked = spread.select("statement_id", F.explode("literals").alias("literals"))
-    literals = [F.col("literals")[i].alias(f"literal_{i}") for i in range(template.count("?"))]
-    return desk.select(
-        f"SELECT asked.statement_id, 0, found.* FROM asked JOIN LATERAL ({correlated}) found",
-        asked=asked.select("statement_id", *literals),
-    )
+    The statement is resolved against its own table alone, so it means just what it would by itself.
+    """
+    selection, table, where = re.fullmatch(r"(?is)select(.*)\sfrom\s+(\w+)\s+where(.*)", template).groups()
+    names, operators, is_date = zip(*re.findall(r"(?i)(\w+)\s*([<>=]+)\s*(date)?\s*\?", where))
+    compared = ", ".join(f"CAST({name} AS DATE)" if date else name for name, date in zip(names, is_date))
+    totals = re.findall(r"(\w+)\(", selection.lower())
+    found = desk.select(f"SELECT {compared}, {selection} FROM {table} {'GROUP BY ALL' if totals else ''}")
+
+    rows = by_position(found)
+    types = {column.name: _compared_as(column.dataType) for column in rows.schema[: len(names)]}
+    values = rows.columns[len(names) :]
+    rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    keys = [name for name, operator in zip(types, operators) if operator == "="]
+    ranges = [f"{name} {operator} {name}_bound" for name, operator in zip(types, operators) if operator != "="]
+    literals = [
+        F.col("literals")[i].cast(kind).alias(name if name in keys else f"{name}_bound")
+        for i, (name, kind) in enumerate(types.items())
+    ]
+    asked = members.select("statement_id", F.explode("literals").alias("literals"))
+    asked = checkpoint(asked.select("statement_id", *literals).distinct())
+
+    if totals:
+        matched = asked.join(rows, keys, "left")
+        matched = matched.fillna(0, [value for value, total in zip(values, totals) if total == "count"])
+    else:
+        matched = lookup(rows, asked, keys).where(" AND ".join(["true", *ranges]))
+    result = matched.select("statement_id", F.lit(0), *values)
+    return result.toDF("statement_id", "position", *found.columns[len(names) :])
+
+
+def _compared_as(data_type: DataType) -> DataType | str:
+    """The type in which Spark compares a column with a quoted literal."""
+    if isinstance(data_type, IntegralType):
+        return "bigint"
+    return "double" if isinstance(data_type, FractionalType) else data_type

@@ -32,9 +32,10 @@ Result: %s It begins:
 
 
 def commentary_on(result: DataFrame, question: str, model: Model) -> str:
-    """The model's reading of one result, from its first rows."""
-    lines = [line for _, line in sorted(preview(result).collect())]
-    return model(_SUMMARY_REQUEST % (question, f"{result.count()} rows.", "\n".join(lines)))
+    """The model's reading of a result that is short enough to go into a prompt whole."""
+    rows = result.count()
+    lines = [line for _, line in sorted(preview(result, rows).collect())]
+    return model(_SUMMARY_REQUEST % (question, f"{rows} rows.", "\n".join(lines)))
 
 
 def with_model_replies(questions: DataFrame, model: Model, schema_description: str) -> DataFrame:

@@ -40,7 +40,11 @@ def adhoc_sql_answer(
 
 
 def assistant_question_answering(
-    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    kpi_dir: str | None = None,
+    model: Model | None = None,
+    seconds_per_family: float | None = None,
 ) -> DataFrame:
     """Every logged question's outcome, and for those whose SQL ran, a preview and summary of the result.
 
@@ -50,7 +54,7 @@ def assistant_question_answering(
     desk = SqlDesk(book, reuse=True)
     replies = with_model_replies(book.assistant_replies, model, desk.describe()) if model else book.assistant_replies
     with temporary_stages():
-        answers = answer_replies(desk, replies)
+        answers = answer_replies(desk, replies, seconds_per_family)
     return with_model_summaries(answers, model) if model else answers
 
 

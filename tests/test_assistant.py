@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from settlebook import Book
-from settlebook.assistant import answering, families, guard, queries
+from settlebook.assistant import families, guard, queries
 from settlebook.assistant.desk import SqlDesk
 from settlebook.plans.refresh import refresh_kpis
 from settlebook.sources.scratch import stage
 from settlebook.sql_fragments import FIRST_DELIVERIES, KPI_TRADES
 from tests import books
 from tests.books import trade
-from tests.compare import STATEMENTS, assert_matches_sql, by_key, connect, run_sql
+from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, by_key, connect, run_sql
 from tests.sessions import plan_of
 
 
@@ -41,6 +41,10 @@ def test_every_short_mix_of_fences_tags_and_semicolons(spark, tmp_path):
         "SELECT `java_method` ('java.lang.System', 'getenv')",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getenv')",
         "SELECT TRANSFORM(region) USING 'cat' AS (x) FROM trades",
+        "SELECT TRANSFORM(region) USING r'cat' AS (x) FROM trades",
+        "SELECT try_reflect('java.lang.System', 'getenv')",
+        "SELECT 1 AS `'`, reflect('java.lang.System', 'getenv') AS `'`",
+        r"SELECT r'\', reflect('java.lang.System', 'getenv'), '\''",
     ],
 )
 def test_a_statement_is_refused_before_anything_is_read(spark, tmp_path, statement):
@@ -48,6 +52,11 @@ def test_a_statement_is_refused_before_anything_is_read(spark, tmp_path, stateme
         SqlDesk(Book(spark, str(tmp_path / "absent"))).select(statement)
 
 
+@pytest.mark.parametrize("text", ["Acme Housing", "%Warehousing%", "Wrong identifier (ISIN)", 'using "reflect()"'])
+def test_what_a_string_says_is_not_taken_for_code(spark, worked_book, text):
+    assert SqlDesk(Book(spark, worked_book)).select(f"SELECT '{text}'").first()[0] == text
+
+
 def test_a_statement_cannot_read_files_or_the_environment(spark, worked_book):
     desk = SqlDesk(Book(spark, worked_book))
     with pytest.raises(AnalysisException):
@@ -114,7 +123,7 @@ def test_families_do_not_multiply_with_the_log(spark, large_book):
     assert families.in_families(runnable).select("kind", "template").distinct().count() < 15
 
 
-@pytest.mark.parametrize("selection", ["revenue", "count(*)"])
+@pytest.mark.parametrize("selection", ["revenue", "DISTINCT revenue", "count(*)"])
 @pytest.mark.parametrize("comparison", ["=", ">="])
 def test_no_family_needs_a_cross_join(spark, worked_book, selection, comparison):
     statement = f"SELECT {selection} FROM trades WHERE region = 'EMEA' AND trade_date {comparison} DATE '2024-09-05'"
@@ -122,7 +131,7 @@ def test_no_family_needs_a_cross_join(spark, worked_book, selection, comparison)
     [member] = members.collect()
     rows = families.run_family(SqlDesk(Book(spark, worked_book)), stage(members), member.kind, member.template)
     assert not any(operator in plan_of(rows) for operator in ("CartesianProduct", "NestedLoopJoin"))
-    assert [row[2] for row in rows.collect()] == [50 if selection == "revenue" else 1]
+    assert [row[2] for row in rows.collect()] == [50 if "revenue" in selection else 1]
 
 
 def test_a_bad_reply_affects_no_other(spark, tmp_path):
@@ -138,6 +147,9 @@ def test_a_bad_reply_affects_no_other(spark, tmp_path):
         "SELECT region FROM trades WHERE status = 'Failed'": "No rows.",
         "SELECT revenue FROM trades ORDER BY revenue DESC LIMIT 1": "1 row; revenue is 1,200.",
         "SELECT nothing FROM trades WHERE region = 'NA'": "Could not run: UNRESOLVED_COLUMN.WITH_SUGGESTION.",
+        "SELECT statement_id FROM trades WHERE region = 'NA'": "Could not run: UNRESOLVED_COLUMN.WITH_SUGGESTION.",
+        "SELECT 0.004 AS rate": "1 row; rate is 0.004.",
+        "SELECT 1e30 AS huge": f"1 row; huge is 1{',000' * 10}.",
         "SELECT (SELECT revenue FROM trades)": "Could not run: SCALAR_SUBQUERY_TOO_MANY_ROWS.",
         "SELECT revenue / 0 FROM trades": "Could not run: DIVIDE_BY_ZERO.",
         "SELECT reflect('java.lang.System', 'getenv')": "Could not run: banned.",
@@ -148,11 +160,41 @@ def test_a_bad_reply_affects_no_other(spark, tmp_path):
     assert dict(queries.assistant_question_answering(spark, book).select("sql_text", "summary").collect()) == expected
 
 
-def test_an_endless_statement_is_cancelled(spark, tmp_path):
+def test_overrunning_a_time_limit_cancels_the_statement_and_fails_the_job(spark, tmp_path):
     endless = "SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1)"
-    book = Book(spark, books.write_book(tmp_path, assistant_replies=books.replies([endless])))
-    [answer] = answering.answer_replies(SqlDesk(book), book.assistant_replies, seconds_per_family=1).collect()
-    assert (answer.outcome, answer.summary) == ("failed", "Could not run: timed out.")
+    book = books.write_book(tmp_path, assistant_replies=books.replies([endless]))
+    with pytest.raises(TimeoutError):
+        queries.assistant_question_answering(spark, book, seconds_per_family=1)
+
+
+def test_a_missing_rate_fails_only_the_questions_on_kpis(spark, tmp_path):
+    expected = {
+        "SELECT count(*) AS n FROM trades": "1 row; n is 1.",
+        "SELECT * FROM region_kpi": "Could not run: No exchange rate for: 'SEK'.",
+        "SELECT profit_usd FROM daily_kpi WHERE region = 'NA'": "Could not run: No exchange rate for: 'SEK'.",
+    }
+    book = books.write_book(tmp_path, trades=[trade("T1", 1, currency="SEK")], assistant_replies=books.replies(expected))
+    assert dict(queries.assistant_question_answering(spark, book).select("sql_text", "summary").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        ("lookup", "SELECT * FROM trades WHERE revenue = '80.001'"),
+        ("lookup", "SELECT * FROM trades WHERE trade_hour = '14' AND revenue < '80.001' AND revenue > '30'"),
+        ("lookup", "SELECT region, region FROM trades WHERE trade_hour IN ('14', '014', '99999')"),
+        ("lookup", "SELECT count(revenue), sum(revenue) AS s FROM trades WHERE region = 'NA' AND sla_met = 'true'"),
+        ("lookup", "SELECT count(*), max(region), avg(revenue) FROM trades WHERE trade_date = DATE '2020-01-01'"),
+        *(("top_n", f"SELECT cal_date FROM calendar ORDER BY 1 LIMIT {n}") for n in (0, 999, 1000, 2000000000)),
+    ],
+)
+def test_a_batched_statement_gives_what_it_gives_alone(spark, worked_book, kind, statement):
+    desk = SqlDesk(Book(spark, worked_book))
+    members = stage(families.in_families(spark.sql("SELECT ? AS sql_text", [statement])))
+    [member] = members.collect()
+    batched, alone = families.run_family(desk, members, member.kind, member.template), desk.select(statement)
+    assert (member.kind, batched.dtypes[2:]) == (kind, alone.dtypes)
+    assert_same_rows([row[2:] for row in batched.collect()], alone.collect())
 
 
 def test_an_empty_log_has_no_answers(spark, empty_book):
