@@ -66,12 +66,8 @@ def vw_employee_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the base tables and the eight views in the session, and report what each view covers.
-
-    The deduplicated trades are stored once as the fact table, so that no view repeats that shuffle.
-    """
-    book = Book(spark, data_dir)
-    catalog.publish(book, book.stored_trades())
+    """Publish the base tables and the eight views in the session, and report what each view covers."""
+    catalog.publish(Book(spark, data_dir))
     return catalog.coverage(spark)
 
 

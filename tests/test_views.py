@@ -16,12 +16,11 @@ def test_publishing_again_replaces_every_view(spark, worked_book, awkward_book):
         assert_matches_sql(spark.sql(f"SELECT * FROM {name}"), awkward_book, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", catalog.VIEWS)
-def test_a_view_reads_nothing_but_the_book(spark, worked_book, name):
-    book = Book(spark, worked_book)
-    view = catalog.relation(name, book, book.trades)
-    assert view.inputFiles() and all(worked_book in path for path in view.inputFiles())
-    assert "ExistingRDD" not in plan_of(view)
+def test_a_published_view_reads_nothing_but_the_book(spark, worked_book):
+    queries.views_publish(spark, worked_book)
+    for view in map(spark.table, catalog.VIEWS):
+        assert view.inputFiles() and all(worked_book in path for path in view.inputFiles())
+        assert "ExistingRDD" not in plan_of(view)
 
 
 def test_a_view_scans_only_the_columns_it_needs(spark, small_book):
