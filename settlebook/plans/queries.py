@@ -11,10 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.book import Book
+from settlebook.kpi.cleaning import CARRIED_COLUMNS
+from settlebook.operators.joins import with_calendar
 from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.daily_run import run_daily
-from settlebook.plans.export import export_star
+from settlebook.plans.export import export_star, reload_star
 from settlebook.plans.load import load_star, read_quarantine
+from settlebook.plans.migrate import import_star
 from settlebook.plans.refresh import publish_kpis, refresh_kpis
 from settlebook.plans.snapshot import monthly_contents, take_snapshot
 from settlebook.quality import records
@@ -48,9 +51,7 @@ def star_csv_export(spark: SparkSession, data_dir: str, destination: str | None
 
 def star_csv_reload(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export a book as CSV files and load them, to show how much of it a new warehouse would accept."""
-    exported = scratch_folder(spark, "export")
-    export_star(Book(spark, data_dir), exported)
-    return star_load(spark, exported, destination)
+    return reload_star(Book(spark, data_dir), destination or scratch_folder(spark, "star"))
 
 
 def book_snapshot(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -58,6 +59,15 @@ def book_snapshot(spark: SparkSession, data_dir: str, destination: str | None =
     return monthly_contents(take_snapshot(spark, data_dir, destination or scratch_folder(spark, "snapshot")))
 
 
+def database_book_import(
+    spark: SparkSession, data_dir: str, url: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace the book in ``data_dir`` by the warehouse at a JDBC ``url``; its trades with their fiscal periods."""
+    book = import_star(spark, Database(url, properties or {}), data_dir)
+    fiscal_period = ("fiscal_quarter", "fiscal_year")
+    return with_calendar(book.kpi_trades, book.calendar, *fiscal_period).select(*CARRIED_COLUMNS, *fiscal_period)
+
+
 def kpi_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the three KPI tables, and return each one's row count and sums as written."""
     return refresh_kpis(spark, data_dir, destination or scratch_folder(spark, "kpi")).control_totals()

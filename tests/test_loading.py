@@ -7,6 +7,7 @@ import pytest
 
 from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
+from settlebook.operators.joins import in_calendar
 from settlebook.plans import queries
 from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.load import load_star, read_quarantine
@@ -15,6 +16,7 @@ from settlebook.quality.records import BadRecordError, check
 from settlebook.schemas import DIMENSIONS, STAR, TRADES
 from settlebook.sources.csv_files import read_csv, read_lines, write_csv
 from settlebook.sources.database import Database
+from settlebook.streaming.queries import trade_csv_stream_load
 from settlebook.views.catalog import VIEWS
 from tests import books
 from tests.books import trade, trade_line
@@ -88,13 +90,28 @@ def test_the_parser_is_small_enough_for_the_jvm_to_compile(spark, small_book, ca
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7800
 
 
-def test_a_strict_load_fails_on_one_bad_record_and_leaves_its_table_unloaded(spark, tmp_path):
+def test_a_strict_load_fails_on_one_bad_record_before_any_table_is_touched(spark, small_book, tmp_path):
     source = csv_source(tmp_path / "in", [trade_line(), trade_line(transaction_id="T2", trade_date="2021-02-30")])
+    star = tmp_path / "star"
     with pytest.raises(BadRecordError, match=r"line 3 of trades.csv .*bad_value"):
-        load_star(spark, source, str(tmp_path / "star"), strict=True)
-    assert (tmp_path / "star" / "employees.parquet").exists()
-    assert not (tmp_path / "star" / "trades.parquet").exists()
-    assert read_quarantine(spark, str(tmp_path / "star")).count() == 1
+        load_star(spark, source, str(star), strict=True)
+    assert not list(star.glob("*.parquet"))
+    assert read_quarantine(spark, str(star)).count() == 1
+
+    load_star(spark, small_book, str(star))
+    earlier_load = set(star.glob("*.parquet/**/part-*"))
+    with pytest.raises(BadRecordError):
+        load_star(spark, source, str(star), strict=True)
+    assert set(star.glob("*.parquet/**/part-*")) == earlier_load
+
+
+def test_files_of_the_same_name_stay_apart_in_batch_and_stream(spark, tmp_path):
+    for day in (1, 2):
+        write_csv_file(tmp_path / "trades" / f"day={day}" / "t.csv", [trade_line(transaction_id=f"T{day}")])
+    scanned = queries.trade_csv_scan(spark, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in scanned) == [(2, False, "T1"), (4, False, "T2")]
+    streamed = trade_csv_stream_load(spark, str(tmp_path)).collect()
+    assert sorted(row[:4] for row in streamed) == [("day=1/t.csv", 1, 1, 0), ("day=2/t.csv", 1, 1, 0)]
 
 
 def test_a_strict_scan_fails_on_unreadable_records_only(spark, tmp_path):
@@ -127,19 +144,36 @@ def test_missing_input_is_named(spark, tmp_path):
         queries.trade_csv_scan(spark, str(tmp_path))
 
 
-def test_a_star_is_imported_from_a_database(spark, small_book, tmp_path):
-    original = bootstrap(spark, small_book, str(tmp_path / "original")).book
-    trades = original.trades.select(TRADES.columns).fillna("")
-    database = Database.embedded(spark)
+def test_a_star_is_imported_from_a_database_value_for_value(spark, awkward_book, tmp_path):
+    original, database = Book(spark, awkward_book), Database.embedded(spark)
+    trades = original.trades.select(TRADES.columns)
     database.replace_table("transactions", trades)
     for table in DIMENSIONS:
         database.replace_table(table.name, original.dimension(table))
+    fetched = database.read_table(spark, "transactions", split_by="trade_date")
+    assert fetched.rdd.getNumPartitions() == database.max_connections
 
-    imported = import_star(spark, database, str(tmp_path / "imported"), {"trades": "transactions"})
-    assert len(imported.deliveries.inputFiles()) == database.max_connections
+    extracted = queries.database_book_import(spark, str(tmp_path), database.url).count()
+    assert extracted == in_calendar(trades, original.calendar).count() < trades.count()
+    imported = import_star(spark, database, str(tmp_path))
     assert_same_rows(imported.trades.select(TRADES.columns).collect(), trades.collect())
     for table in DIMENSIONS:
         assert_same_rows(imported.dimension(table).collect(), original.dimension(table).collect())
+    assert imported.is_deduplicated and queries.kpi_refresh(spark, str(tmp_path)).count() == 3
+
+    database.replace_table("transactions", trades.union(trades))
+    assert import_star(spark, database, str(tmp_path)).trades.count() == trades.count()
+
+
+def test_a_date_range_on_a_loaded_book_opens_only_its_months(spark, small_book, tmp_path):
+    load_star(spark, small_book, str(tmp_path))
+    book, start, end = Book(spark, str(tmp_path)), books.day("2021-03-15"), books.day("2021-04-02")
+    selected, expected = book.trades_between(start, end), book.trades.collect()
+    # The other months' files are made unreadable for the test.
+    for path in tmp_path.glob("trades.parquet/*/part-*"):
+        if not path.parent.name.endswith(("2021-03-01", "2021-04-01")):
+            path.write_bytes(b"")
+    assert_same_rows(selected.collect(), [row for row in expected if start <= row.trade_date <= end])
 
 
 def test_a_failed_bootstrap_stage_stops_the_later_ones(spark, tmp_path):
@@ -183,6 +217,7 @@ def test_every_short_run_of_special_characters_survives_the_round_trip(spark, tm
 def test_reloading_an_export_keeps_exactly_the_trades_that_meet_the_constraints(spark, small_book, tmp_path):
     report = by_key(queries.star_csv_reload(spark, small_book, str(tmp_path)), "table_name")
     assert [report[table.name].status for table in STAR] == ["OK", "OK", "OK", "MISMATCH"]
+    assert report["trades"].source_records == sum(report["trades"][2:-1]) == Book(spark, small_book).trades.count()
 
     conditions = [f"{field.name} IS NOT NULL" for field in TRADES.fields if field.required]
     conditions += [f"coalesce(length({f.name}), 0) <= {f.max_length}" for f in TRADES.fields if f.max_length]
@@ -194,3 +229,8 @@ def test_reloading_an_export_keeps_exactly_the_trades_that_meet_the_constraints(
         WHERE trade_hour BETWEEN 0 AND 23 AND {" AND ".join(conditions)}
             AND NOT regexp_matches(coalesce(failure_reason, ''), '[\\r\\n]')"""
     assert_same_rows(run_sql(tmp_path, "SELECT * EXCLUDE (ingest_seq) FROM trades"), run_sql(small_book, sound))
+
+
+def test_a_reloaded_trade_with_line_breaks_counts_once(spark, tmp_path):
+    book = books.write_book(tmp_path, trades=[trade("T1", 1), trade("T2", 2, failure_reason="a\nb\r\nc")])
+    assert by_key(queries.star_csv_reload(spark, book), "table_name")["trades"][1:4] == (2, 1, 1)

@@ -64,6 +64,19 @@ def test_a_model_comments_on_the_whole_briefing_in_order(spark, worked_book, tmp
     assert labels == ["APAC", "EMEA", "NA", "2024-09", "2024-07"]
 
 
+def test_the_commentary_sees_the_months_however_many_regions_come_first(spark, tmp_path):
+    book = books.write_book(tmp_path / "in", trades=[trade(f"T{i}", i, region=f"R{i}") for i in range(40)])
+    run = daily_run.run_daily(spark, book, str(tmp_path / "out"), model=lambda prompt: prompt)
+    assert run.commentary.count("region_total") == 40 and "2021-07" in run.commentary
+
+
+def test_a_database_keeps_long_null_and_empty_text(spark):
+    rows = spark.sql("VALUES (repeat('é', 5000), repeat('x', 40000), NULL), (' a ', '', '') AS t (a, b, c)")
+    database = Database.embedded(spark)
+    database.replace_table("notes", rows)
+    assert sorted(database.read_table(spark, "notes").collect()) == sorted(rows.collect())
+
+
 def test_publishing_replaces_the_database_tables_and_keeps_their_types(spark, worked_book, awkward_book):
     database = Database.embedded(spark)
     publish_kpis(Book(spark, worked_book), database)
