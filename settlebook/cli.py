@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
+from settlebook.dashboards.measures import Slicers
 from settlebook.registry import all_queries
 from settlebook.session import get_session
 from settlebook.sources.csv_files import write_csv
@@ -32,12 +33,15 @@ _OPTIONS = {
     "Sequence[str]": {"nargs": "+"},
     "Mapping[str, str]": {"type": _read_properties, "metavar": "FILE"},
 }
+_TARGETS = ("destination", "url")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> int:
     """Returns the exit status: 0 on success and 1 on failure, for a scheduler to act on."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(queries or all_queries()).parse_args(arguments))
     query, out, as_csv, show = (options.pop(name) for name in ("query", "out", "csv", "show"))
+    if "slicers" in inspect.signature(query).parameters:
+        options["slicers"] = Slicers(**{name: options.pop(name) for name in inspect.signature(Slicers).parameters})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
@@ -55,14 +59,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="settlebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder of the book")
+        command.add_argument("data_dir", help="the folder of the tables")
         _add_parameters(command, query)
         command.add_argument("--out", help="write the result to this new folder instead of showing it")
         command.add_argument("--csv", action="store_true", help="with --out: write CSV instead of Parquet")
@@ -71,8 +75,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, query: Callable) -> None:
-    for parameter in list(inspect.signature(query).parameters.values())[2:]:
+    """A job must be told where to write. Its trial run would report success and then vanish with the process."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    if "slicers" in inspect.signature(query).parameters:
+        parameters += inspect.signature(Slicers).parameters.values()
+    is_job = any(parameter.name in _TARGETS for parameter in parameters)
+    targets = command.add_mutually_exclusive_group(required=True) if is_job else None
+    for parameter in parameters:
         option = _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
-        if option is not None:
-            flag = "--" + parameter.name.replace("_", "-")
+        flag = "--" + parameter.name.replace("_", "-")
+        if parameter.name in _TARGETS:
+            targets.add_argument(flag)
+        elif option is not None:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)

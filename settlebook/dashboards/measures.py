@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.columns import as_column
+from settlebook.functions.dates import is_within
 from settlebook.functions.numbers import ratio
 from settlebook.kpi.tables import USD_TOTALS
 from settlebook.operators.joins import in_calendar, lookup
@@ -68,16 +69,17 @@ class Slicers:
     regions: Sequence[str] | None = None
     calendar_filter: str | None = None
 
-    def apply(self, daily: DataFrame, calendar: DataFrame) -> DataFrame:
-        if self.start is not None:
-            daily = daily.where(F.col("trade_date") >= self.start)
-        if self.end is not None:
-            daily = daily.where(F.col("trade_date") <= self.end)
+    def apply(self, rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+        """The selected ones of any rows with a ``trade_date`` and a ``region``."""
+        rows = rows.where(is_within("trade_date", self.start, self.end))
         if self.regions is not None:
-            daily = daily.where(F.col("region").isin(list(self.regions)))
-        if self.calendar_filter is not None:
-            daily = in_calendar(daily, calendar.where(self.calendar_filter))
-        return daily
+            rows = rows.where(F.col("region").isin(list(self.regions)))
+        if self.calendar_filter:
+            rows = in_calendar(rows, calendar.where(self.calendar_filter))
+        return rows
+
+
+EVERYTHING = Slicers()
 
 
 def cross_filter(rows: DataFrame, dimension: DataFrame, key: str, selection: Column | str) -> DataFrame:

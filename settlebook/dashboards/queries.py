@@ -2,6 +2,7 @@
 
 USD figures follow the KPI tables' rules, except that a trade without an exchange rate is left out
 instead of failing the report. Counterparty and employee figures follow the views.
+Every dataset can be restricted by ``slicers``: a date range, regions, and a condition on the calendar.
 
 Given a ``kpi_dir``, a dataset comes from the KPI tables stored there and no trade is read. That is
 the way to serve dashboards over a large book: refresh once, then query the small tables.
@@ -9,36 +10,33 @@ the way to serve dashboards over a large book: refresh once, then query the smal
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
-from settlebook.dashboards import pages, periods
-from settlebook.dashboards.measures import Slicers, cross_filter, evaluate
-from settlebook.functions.dates import month_number, year_month
+from settlebook.dashboards import model, pages, periods
+from settlebook.dashboards.measures import EVERYTHING, Slicers, cross_filter, evaluate
+from settlebook.dashboards.page_refresh import refresh_pages
+from settlebook.dashboards.selection import Selection
+from settlebook.functions.dates import period_start, year_month
 from settlebook.kpi.cleaning import clean_book
-from settlebook.kpi.tables import (
-    DAILY_GRAIN,
-    USD_TOTALS,
-    daily_failure_rates,
-    kpi_rows,
-    monthly_table,
-    sources_of,
-    subtotals,
-)
+from settlebook.kpi.tables import DAILY_GRAIN, USD_TOTALS, monthly_table, sources_of, subtotals
 from settlebook.operators.joins import with_calendar
 from settlebook.operators.ranking import top_rows
-from settlebook.sources.scratch import checkpoint, temporary_stages
-from settlebook.views.definitions import counterparty_totals, employee_productivity, failure_reason_totals
+from settlebook.sources.database import Database
+from settlebook.sources.scratch import checkpoint, scratch_folder, temporary_stages
+from settlebook.views.definitions import failure_reason_totals
 
 
-def kpi_measures(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def kpi_measures(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The eleven core measures per fiscal quarter and region, with rates weighted by volume."""
-    book = Book(spark, data_dir, kpi_dir)
-    daily = with_calendar(kpi_rows(book, DAILY_GRAIN), book.calendar, "fiscal_year", "fiscal_quarter")
+    selection = _selected(spark, data_dir, slicers, kpi_dir)
+    daily = with_calendar(selection.kpis(DAILY_GRAIN), selection.book.calendar, "fiscal_year", "fiscal_quarter")
     return evaluate(
         daily,
         ["fiscal_year", "fiscal_quarter", "region"],
@@ -53,12 +51,14 @@ def kpi_measures(spark: SparkSession, data_dir: str, kpi_dir: str | None = None)
     )
 
 
-def executive_scorecard(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def executive_scorecard(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The executive page's headline cards, in one row."""
     totals = ["transaction_count", "total_revenue_usd", "profit_usd"]
     rates = ["avg_processing_time", "failure_rate_pct", "sla_adherence_pct"]
     return evaluate(
-        kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, totals + rates),
+        _selected(spark, data_dir, slicers, kpi_dir).kpis(DAILY_GRAIN, totals + rates),
         by=[],
         total_transactions="transaction_count",
         total_revenue_usd="total_revenue_usd",
@@ -81,11 +81,10 @@ def sliced_scorecard(
     kpi_dir: str | None = None,
 ) -> DataFrame:
     """Volume, revenue and success per region and weekday under a selection, which never moves the medians."""
-    slicers = Slicers(start, end, regions, calendar_filter)
-    book = Book(spark, data_dir, kpi_dir)
-    daily = kpi_rows(book, DAILY_GRAIN, ["transaction_count", "total_revenue_usd", "failure_rate_pct"])
+    selection = _selected(spark, data_dir, Slicers(start, end, regions, calendar_filter), kpi_dir)
+    daily = selection.kpis(DAILY_GRAIN, ["transaction_count", "total_revenue_usd", "failure_rate_pct"])
     return evaluate(
-        with_calendar(slicers.apply(daily, book.calendar), book.calendar, "day_of_week"),
+        with_calendar(daily, selection.book.calendar, "day_of_week"),
         ["region", "day_of_week"],
         total_transactions="transaction_count",
         total_revenue_usd="total_revenue_usd",
@@ -93,82 +92,107 @@ def sliced_scorecard(
     )
 
 
-def risk_rating_trend(spark: SparkSession, data_dir: str, ratings: Sequence[str] = ("High",)) -> DataFrame:
+def risk_rating_trend(
+    spark: SparkSession, data_dir: str, ratings: Sequence[str] = ("High",), slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The monthly KPIs under the risk-rating slicer: only trades with counterparties of those ratings count."""
     book = Book(spark, data_dir)
     with temporary_stages():
-        clean = clean_book(book, ["trade_date", "counterparty_id", *sources_of()], require_rates=False).rows
+        clean = clean_book(book, [*DAILY_GRAIN, "counterparty_id", *sources_of()], require_rates=False)
+        clean = slicers.apply(clean, book.calendar)
         selected = cross_filter(clean, book.counterparties, "counterparty_id", F.col("risk_rating").isin(list(ratings)))
         return monthly_table(checkpoint(subtotals(selected, ["trade_date"])))
 
 
-def revenue_mom(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def revenue_mom(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Each region's monthly revenue against the calendar month before."""
-    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["total_revenue_usd"])
-    monthly = evaluate(daily, ["region", month_number("trade_date").alias("month")], "total_revenue_usd")
-    growth = periods.monthly_growth(monthly, ["region"])
+    growth = _revenue_growth(_selected(spark, data_dir, slicers, kpi_dir), "region")
     return growth.select("region", "year_month", "revenue_usd", "previous_revenue_usd", "mom_change")
 
 
-def revenue_ytd(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def revenue_ytd(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Each region's daily revenue and its running sum for the year."""
-    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["total_revenue_usd"])
+    daily = _selected(spark, data_dir, slicers, kpi_dir).kpis(DAILY_GRAIN, ["total_revenue_usd"])
     return periods.daily_year_to_date(daily, ["region"])
 
 
-def revenue_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_prior_year(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Monthly revenue per region and asset class against the same month a year earlier."""
-    growth = _revenue_growth(spark, data_dir, "region", "asset_class")
+    growth = _revenue_growth(_selected(spark, data_dir, slicers, kpi_dir), "region", "asset_class")
     return growth.select("region", "asset_class", "year_month", "revenue_usd", "prior_year_revenue_usd", "yoy_change")
 
 
-def counterparty_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_revenue_growth(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Every counterparty's monthly revenue, year to date, a year earlier, and change on the month before."""
-    growth = _revenue_growth(spark, data_dir, "counterparty_id").where("counterparty_id IS NOT NULL")
-    return growth.select(
+    growth = _revenue_growth(_selected(spark, data_dir, slicers), "counterparty_id")
+    return growth.where("counterparty_id IS NOT NULL").select(
         "counterparty_id", "year_month", "revenue_usd", "revenue_ytd_usd", "prior_year_revenue_usd", "mom_change"
     )
 
 
-def revenue_drilldown(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def revenue_drilldown(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Revenue and profit at every level of the date hierarchy: total, year, quarter, month and day."""
-    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["total_revenue_usd", "profit_usd"])
+    daily = _selected(spark, data_dir, slicers, kpi_dir).kpis(DAILY_GRAIN, ["total_revenue_usd", "profit_usd"])
     return pages.revenue_by_date_level(daily)
 
 
-def region_mix(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def region_mix(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Each region's trades, revenue and profit, with its share of each."""
     kpis = ["transaction_count", "total_revenue_usd", "profit_usd"]
-    return pages.regional_shares(kpi_rows(Book(spark, data_dir, kpi_dir), ["region"], kpis))
+    return pages.regional_shares(_selected(spark, data_dir, slicers, kpi_dir).kpis(["region"], kpis))
 
 
-def revenue_by_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_asset_class(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Trades and USD revenue per asset class."""
-    classes = kpi_rows(Book(spark, data_dir), ["asset_class"], ["transaction_count", "total_revenue_usd"])
+    kpis = ["transaction_count", "total_revenue_usd"]
+    classes = _selected(spark, data_dir, slicers, kpi_dir).kpis(["asset_class"], kpis)
     return classes.withColumnRenamed("total_revenue_usd", "revenue_usd")
 
 
-def cost_trend(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
+def cost_trend(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Trades and USD operational cost per day, over all regions."""
-    daily = kpi_rows(Book(spark, data_dir, kpi_dir), DAILY_GRAIN, ["transaction_count", "total_operational_cost_usd"])
+    kpis = ["transaction_count", "total_operational_cost_usd"]
+    daily = _selected(spark, data_dir, slicers, kpi_dir).kpis(DAILY_GRAIN, kpis)
     return evaluate(daily, ["trade_date"], "transaction_count", operational_cost_usd="total_operational_cost_usd")
 
 
-def settlement_trend(spark: SparkSession, data_dir: str, grain: str = "week", kpi_dir: str | None = None) -> DataFrame:
-    """Volume and weighted settlement success per ``week`` (from Monday), ``month``, ``quarter`` or ``year``."""
-    period = F.trunc("trade_date", grain).alias(f"{grain}_start")
-    daily = daily_failure_rates(Book(spark, data_dir, kpi_dir))
+def settlement_trend(
+    spark: SparkSession, data_dir: str, grain: str = "week", kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """Volume and weighted settlement success per ``day``, ``week``, ``month``, ``quarter`` or ``year``."""
+    period = period_start("trade_date", grain).alias(f"{grain}_start")
+    daily = _selected(spark, data_dir, slicers, kpi_dir).daily_failure_rates()
     return evaluate(daily, [period], "transaction_count", "settlement_success")
 
 
-def regional_trend(spark: SparkSession, data_dir: str, kpi_dir: str | None = None) -> DataFrame:
-    """Monthly volume and weighted failure rate per region."""
-    daily = daily_failure_rates(Book(spark, data_dir, kpi_dir))
-    month = year_month("trade_date").alias("year_month")
-    return evaluate(daily, ["region", month], "transaction_count", "failure_rate")
+def regional_trend(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, grain: str = "month", slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """Volume and weighted failure rate per region and month, or per ``day``, ``week``, ``quarter`` or ``year``."""
+    period = period_start("trade_date", grain).alias(f"{grain}_start")
+    if grain == "month":
+        period = year_month("trade_date").alias("year_month")
+    daily = _selected(spark, data_dir, slicers, kpi_dir).daily_failure_rates()
+    return evaluate(daily, ["region", period], "transaction_count", "failure_rate")
 
 
-def regional_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_scorecard(
+    spark: SparkSession, data_dir: str, kpi_dir: str | None = None, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The regional page's table: trades, revenue, cost, profit, failures and service level."""
     headings = {
         "transaction_count": "total_trades",
@@ -176,48 +200,73 @@ def regional_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_operational_cost_usd": "operational_cost_usd",
     }
     kpis = [*headings, "profit_usd", "failed_trades", "failure_rate_pct", "sla_adherence_pct"]
-    return kpi_rows(Book(spark, data_dir), ["region"], kpis).withColumnsRenamed(headings)
+    return _selected(spark, data_dir, slicers, kpi_dir).kpis(["region"], kpis).withColumnsRenamed(headings)
 
 
 def counterparty_contribution(
-    spark: SparkSession, data_dir: str, ratings: Sequence[str] = ("High", "Medium")
+    spark: SparkSession, data_dir: str, ratings: Sequence[str] = ("High", "Medium"), slicers: Slicers = EVERYTHING
 ) -> DataFrame:
     """The share of all counterparties' revenue that each one with a selected risk rating brings in."""
-    book = Book(spark, data_dir)
-    return pages.revenue_contribution(counterparty_totals(book.trades, book.counterparties), ratings)
+    return pages.revenue_contribution(_selected(spark, data_dir, slicers).counterparty_totals(), ratings)
 
 
-def counterparty_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_risk_matrix(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Counterparties by revenue and failure rate, flagged where both are above the median."""
-    book = Book(spark, data_dir)
-    return pages.risk_matrix(counterparty_totals(book.trades, book.counterparties))
+    return pages.risk_matrix(_selected(spark, data_dir, slicers).counterparty_totals())
 
 
-def top_counterparties(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+def top_counterparties(spark: SparkSession, data_dir: str, count: int = 15, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The counterparties with the highest booked revenue. Ties go to the lower id."""
-    book = Book(spark, data_dir)
-    totals = counterparty_totals(book.trades, book.counterparties).select(
+    totals = _selected(spark, data_dir, slicers).counterparty_totals().select(
         "counterparty_id", "name", "region", "risk_rating", "total_trades", "total_revenue"
     )
     return top_rows(totals, count, [F.desc_nulls_last("total_revenue"), "counterparty_id"])
 
 
-def employee_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_sla(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The mean of employees' service-level percentages, per region and department."""
-    book = Book(spark, data_dir)
-    return pages.mean_employee_sla(employee_productivity(book.trades, book.employees), ["region", "department"])
+    return pages.mean_employee_sla(_selected(spark, data_dir, slicers).employee_productivity(), ["region", "department"])
 
 
-def department_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_drilldown(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Trades handled in total, per department and per employee."""
-    book = Book(spark, data_dir)
-    return pages.trades_by_department_level(employee_productivity(book.trades, book.employees))
+    return pages.trades_by_department_level(_selected(spark, data_dir, slicers).employee_productivity())
 
 
-def failure_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_reason_share(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Each failure reason's share of all failed trades, over all regions."""
-    return pages.reason_shares(failure_reason_totals(Book(spark, data_dir).failed_trades))
+    return pages.reason_shares(failure_reason_totals(_selected(spark, data_dir, slicers).failed_trades()))
+
+
+def dashboard_model_publish(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Replace the ten tables that dashboards import, in a folder or at a JDBC ``url``, and report what each holds."""
+    target = Database(url, properties or {}) if url else destination or scratch_folder(spark, "dashboard-model")
+    return model.contents(model.publish_model(Book(spark, data_dir), target))
+
+
+def dashboard_pages_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    start: date | None = date(2020, 2, 15),
+    end: date | None = date(2022, 11, 15),
+    regions: Sequence[str] | None = ("APAC", "EMEA", "NA"),
+    kpi_dir: str | None = None,
+) -> DataFrame:
+    """Replace the data of all five pages under one selection, and return the cards, splits and trends."""
+    destination = destination or scratch_folder(spark, "dashboard-pages")
+    return refresh_pages(spark, data_dir, destination, Slicers(start, end, regions), kpi_dir)["page_figures"]
+
+
+def _selected(spark: SparkSession, data_dir: str, slicers: Slicers, kpi_dir: str | None = None) -> Selection:
+    return Selection(Book(spark, data_dir, kpi_dir), slicers)
 
 
-def _revenue_growth(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    return periods.monthly_growth(kpi_rows(Book(spark, data_dir), [*by, "month"], ["total_revenue_usd"]), by)
+def _revenue_growth(selection: Selection, *by: str) -> DataFrame:
+    return periods.monthly_growth(selection.kpis([*by, "month"], ["total_revenue_usd"]), by)

@@ -1,6 +1,7 @@
 """What the dashboard queries return, stated in DuckDB SQL for the tests."""
 
-from settlebook.kpi.sql import DAILY_KPI
+from settlebook.forecasting.sql import ACTUALS_WITH_FORECAST
+from settlebook.kpi.sql import DAILY_KPI, MONTHLY_KPI, REGION_KPI
 from settlebook.sql_fragments import (
     CLEAN,
     FAILED,
@@ -8,9 +9,10 @@ from settlebook.sql_fragments import (
     KPI_RATES,
     KPI_TOTALS_AND_MEANS,
     KPI_TRADES,
+    count_where,
     fraction,
 )
-from settlebook.views.sql import VW_EMPLOYEE_PRODUCTIVITY, VW_TOP_COUNTERPARTIES
+from settlebook.views.sql import VW_EMPLOYEE_PRODUCTIVITY, VW_FAILED_TRADES_BY_REGION, VW_TOP_COUNTERPARTIES
 
 
 def _weighted(kpi: str, divisor: str = "sum(transaction_count)") -> str:
@@ -161,3 +163,46 @@ UNION ALL SELECT 'total', NULL, NULL, NULL, count(*) FROM handled"""
 FAILURE_REASON_SHARE = f"""
 SELECT failure_reason, count(*) AS failed_trades, {fraction("count(*)", "sum(count(*)) OVER ()")} AS failure_share
 FROM {FIRST_DELIVERIES} WHERE status = 'Failed' GROUP BY 1"""
+
+_PUBLISHED = [
+    ("daily_kpi", DAILY_KPI, "transaction_count", "total_revenue_usd", None),
+    ("monthly_kpi", MONTHLY_KPI, "transaction_count", "total_revenue_usd", None),
+    ("region_kpi", REGION_KPI, "transaction_count", "total_revenue_usd", None),
+    ("vw_top_counterparties", VW_TOP_COUNTERPARTIES, "total_trades", "total_revenue", None),
+    ("vw_failed_trades_by_region", VW_FAILED_TRADES_BY_REGION, "failed_trade_count", None, None),
+    ("vw_employee_productivity", VW_EMPLOYEE_PRODUCTIVITY, "trades_handled", None, None),
+    ("revenue_forecast", ACTUALS_WITH_FORECAST, None, None, None),
+    ("calendar", "FROM trade_calendar", None, None, f"cal_date IN (SELECT trade_date FROM {KPI_TRADES})"),
+    *(
+        (table, f"FROM {table}", None, None, f"{key} IN (SELECT {key} FROM {FIRST_DELIVERIES})")
+        for table, key in [("counterparties", "counterparty_id"), ("employees", "employee_id")]
+    ),
+]
+
+DASHBOARD_MODEL_PUBLISH = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, count(*) AS row_count,
+    {f"coalesce(sum({trades}), 0)" if trades else "NULL"}::BIGINT AS trades_covered,
+    {f"sum({revenue})" if revenue else "NULL"}::DECIMAL(38,2) AS revenue_total,
+    ({count_where(is_related) if is_related else "NULL"})::BIGINT AS related_rows
+FROM ({rows})"""
+    for name, rows, trades, revenue, is_related in _PUBLISHED
+)
+
+_IS_SELECTED = "trade_date BETWEEN '2020-02-15' AND '2022-11-15' AND region IN ('APAC', 'EMEA', 'NA')"
+
+DASHBOARD_PAGES_REFRESH = f"""
+SELECT grain, period_start, region, NULL::VARCHAR AS asset_class, sum(transaction_count)::BIGINT AS transaction_count,
+    sum(total_revenue_usd) AS revenue_usd, sum(total_operational_cost_usd) AS operational_cost_usd,
+    sum(profit_usd) AS profit_usd, {_FAILED_FRACTION} AS failure_rate, {_SLA_FRACTION} AS sla_adherence,
+    {_weighted("avg_processing_time")} AS avg_processing_time, 1 - {_FAILED_FRACTION} AS settlement_success,
+    {_FAILED_TRADES} AS failed_trades
+FROM (
+    SELECT *, date_trunc(nullif(grain, 'total'), trade_date)::DATE AS period_start
+    FROM (SELECT *, unnest(['total', 'year', 'quarter', 'month', 'day']) AS grain FROM ({DAILY_KPI}))
+    WHERE {_IS_SELECTED})
+GROUP BY grain, period_start, ROLLUP (region)
+UNION ALL
+SELECT 'total', NULL, NULL, asset_class, count(*), sum(revenue_usd), sum(operational_cost_usd),
+    sum(revenue_usd - operational_cost_usd), NULL, NULL, NULL, NULL, NULL
+FROM {CLEAN} WHERE {_IS_SELECTED} GROUP BY asset_class"""

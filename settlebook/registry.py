@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,9 @@ PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's ``queries`` module. All take a session and a book's folder."""
-    modules = [import_module(f"settlebook.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"settlebook.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -46,3 +46,16 @@ def test_database_properties_come_from_a_file(spark, worked_book, tmp_path):
 def test_the_daily_run_reports_failure_by_its_exit_status(spark, tmp_path):
     book = books.write_book(tmp_path / "in", trades=[trade("T1", 1, currency="SEK")])
     assert main(["daily_briefing_run", book, "--destination", str(tmp_path / "out")]) == 1
+
+
+@pytest.mark.parametrize("name", ["kpi_refresh", "daily_briefing_run", "dashboard_model_publish", "database_book_import"])
+def test_a_job_does_not_run_without_being_told_where(worked_book, capsys, name):
+    with pytest.raises(SystemExit, match="2"):
+        main([name, worked_book])
+    assert "is required" in capsys.readouterr().err
+
+
+def test_slicers_become_options(spark, worked_book, capsys):
+    assert main(["region_mix", worked_book, "--start", "2024-07-03"]) == 0
+    shown = capsys.readouterr().out
+    assert "APAC" in shown and "NA" not in shown

@@ -2,11 +2,15 @@ from inspect import signature
 
 import pytest
 
-from settlebook.dashboards import queries
+from settlebook.concurrency import map_concurrently
+from settlebook.dashboards import page_refresh, queries
+from settlebook.dashboards.measures import Slicers
+from settlebook.kpi.cleaning import MissingRateError
 from settlebook.plans.refresh import refresh_kpis
+from settlebook.sources.database import Database
 from tests import books
-from tests.books import trade
-from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, by_key
+from tests.books import day, trade
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, by_key
 
 
 def test_rates_are_weighted_by_volume_from_the_rounded_daily_figures(spark, tmp_path):
@@ -25,7 +29,9 @@ def stored_kpi_dir(spark, awkward_book, tmp_path_factory):
 
 
 SERVED_FROM_KPI_TABLES = [
-    name for name in STATEMENTS if "kpi_dir" in signature(QUERIES[name]).parameters and name != "adhoc_sql_answer"
+    name
+    for name in STATEMENTS
+    if "kpi_dir" in signature(QUERIES[name]).parameters and name not in ("adhoc_sql_answer", "dashboard_pages_refresh")
 ]
 
 
@@ -65,3 +71,71 @@ def test_a_selection_does_not_change_a_contribution(spark, worked_book):
 def test_the_settlement_trend_takes_other_grains(spark, worked_book):
     [quarter] = queries.settlement_trend(spark, worked_book, grain="quarter").collect()
     assert tuple(quarter) == (books.day("2024-07-01"), 5, 0.8)
+
+
+def test_slicers_select_without_moving_the_medians(spark, worked_book):
+    """The one selected trade lacks its revenue. It gets the whole book's median, 65 euros."""
+    july_in_europe = Slicers(day("2024-07-02"), day("2024-07-31"), ["EMEA"])
+    [cards] = queries.executive_scorecard(spark, worked_book, slicers=july_in_europe).collect()
+    assert list(map(str, cards[:3])) == ["1", "70.20", "49.68"]
+    levels = queries.revenue_drilldown(spark, worked_book, slicers=july_in_europe).collect()
+    assert [str(row.revenue_usd) for row in levels] == ["70.20"] * 5
+
+
+def test_every_sliced_dataset_equals_that_of_a_book_of_the_selected_trades(spark, tmp_path):
+    selected = [trade("T1", 1, status="Failed"), trade("T2", 2, trade_date="2021-08-02")]
+    changes = [{"region": "EMEA"}, *({"trade_date": date} for date in ("2021-06-30", "2021-08-03", "2021-07-04"))]
+    others = [trade(f"X{i}", 10 + i, status="Failed", **change) for i, change in enumerate(changes)]
+    firms = [books.counterparty("C1", "High")]
+    whole = books.write_book(tmp_path / "whole", trades=selected + others, counterparties=firms)
+    part = books.write_book(tmp_path / "part", trades=selected, counterparties=firms)
+    slicers = Slicers(day("2021-07-01"), day("2021-08-02"), ["NA"], "NOT is_holiday")
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, whole, slicers=slicers), part, STATEMENTS[name])
+
+    sliceable = [name for name, query in QUERIES.items() if "slicers" in signature(query).parameters]
+    assert len(map_concurrently(spark, compare, sliceable, threads=4)) == 20
+
+
+def test_trends_go_down_to_the_day_and_refuse_an_unknown_grain(spark, worked_book):
+    assert by_key(queries.settlement_trend(spark, worked_book, "day"), "day_start")[day("2024-07-01")][1:] == (2, 0.5)
+    assert queries.regional_trend(spark, worked_book, grain="day").count() == 4
+    with pytest.raises(ValueError, match="Unknown grain"):
+        queries.settlement_trend(spark, worked_book, "dya")
+
+
+def test_another_selection_reuses_the_stored_figures_until_the_source_changes(spark, tmp_path, monkeypatch):
+    days = [f"2021-{month:02}-{each}" for month in range(1, 8) for each in (10, 28)] + ["2021-05-31"]
+    trades = [trade(f"T{i}", i, trade_date=date) for i, date in enumerate(days)]
+    book, out = books.write_book(tmp_path / "in", trades=trades), str(tmp_path / "out")
+
+    def total(**selection):
+        rows = queries.dashboard_pages_refresh(spark, book, out, **selection)
+        return by_key(rows, "grain", "region", "asset_class")["total", None, None].transaction_count
+
+    assert total() == 15
+    with monkeypatch.context() as patch:
+        patch.setattr(page_refresh, "book_figures", None)
+        assert total(start=day("2021-02-15"), end=day("2021-06-15")) == 9
+    assert spark.read.parquet(f"{out}/vw_top_counterparties.parquet").first().total_trades == 9
+    forecasts = spark.read.parquet(f"{out}/page_forecasts.parquet").collect()
+    assert len(forecasts) == 2 * 3 * 6 and min(row.year_month for row in forecasts) == "2021-06"
+
+    books.write_book(book, trades=trades[:4])
+    assert total() == 4
+
+
+def test_the_published_model_is_the_same_in_a_folder_and_in_a_database(spark, worked_book, awkward_book, tmp_path):
+    out, url = tmp_path / "model", Database.embedded(spark).url
+    queries.dashboard_model_publish(spark, worked_book, str(out))
+    in_folder = queries.dashboard_model_publish(spark, awkward_book, str(out)).collect()
+    assert_same_rows(queries.dashboard_model_publish(spark, awkward_book, url=url).collect(), in_folder)
+
+    with pytest.raises(MissingRateError):
+        unrated = books.write_book(tmp_path / "unrated", trades=[trade("T1", 1, currency="SEK")])
+        queries.dashboard_model_publish(spark, unrated, str(out))
+    for table in out.glob("*.parquet"):
+        name = table.stem.replace("revenue_forecast", "actuals_with_forecast")
+        if name in STATEMENTS:
+            assert_matches_sql(spark.read.parquet(str(table)), awkward_book, STATEMENTS[name])
