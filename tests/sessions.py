@@ -1,5 +1,6 @@
 """Look at plans, and run code under other session settings."""
 
+import time
 from contextlib import contextmanager
 
 from settlebook.operators.joins import BROADCAST_LIMIT_SETTING
@@ -29,3 +30,16 @@ def with_settings(spark, settings):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Yields a list that gets the plan of every query run in the block, stages and checkpoints included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    began = time.time() * 1000
+    yield plans
+    for execution in as_java(store.executionsList().reverse()):
+        if execution.submissionTime() < began:
+            break
+        plans.append(execution.physicalPlanDescription())
