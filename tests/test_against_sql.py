@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
-from tests.sessions import AS_IF_HUGE, plan_of, with_settings
+from tests.sessions import AS_IF_HUGE, plan_of, recorded_plans, with_settings
 
 SETTINGS_BY_BOOK = {"awkward_book": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/Santiago"}}
 
@@ -14,11 +14,11 @@ ON_SNAPSHOTS = ["clean_trades", "kpi_refresh", "star_csv_export", "failed_trades
 
 
 def compare(session, name, folder, original, settings):
-    with with_settings(session, settings):
+    with with_settings(session, settings), recorded_plans(session) as plans:
         result = QUERIES[name](session, folder)
-        plan = plan_of(result)
+        plans.append(plan_of(result))
         assert_matches_sql(result, original, STATEMENTS[name])
-    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert not any(operator in "".join(plans) for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
 @pytest.fixture(scope="module")
