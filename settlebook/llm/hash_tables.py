@@ -1,28 +1,34 @@
-"""Tables keyed by 64-bit hashes, partitioned by key range, that blocks of a corpus add to and read from.
+"""Tables keyed by 64-bit hashes, partitioned by their leading bits, that blocks of a corpus add to and read from.
 
-A block sends each partition one message: its distinct keys in that range, with its own sums. However frequent
-a key is, it so arrives once per block. Keys travel as compressed differences, and answers come back in the order
-asked, without keys. That takes a quarter of the bytes that one Spark row per key would.
+A block sends each range of keys one message: its distinct keys in that range, with its own sums. However frequent
+a key is, it so arrives once per sender. Keys travel as compressed differences, and answers come back in the order
+asked, without keys, which takes a fraction of the bytes that one Spark row per key would.
+
+With very many shards those messages would shrink to a key each. So no sender addresses more than a fixed number
+of ranges. *Relays* merge the messages of a range, pass them on to finer ranges, and hand the answers back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.arrays import bounds_of, distinct, run_bounds
 from settlebook.llm.frames import stage
 from settlebook.llm.tasks import map_groups
 
+# A message has all of these, a table row no block, and an answer no keys.
 MESSAGES = "topic string, shard long, block long, keys binary, values array<binary>"
 _MESSAGE = pa.schema(
-    {"topic": pa.string(), "shard": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "values": pa.list_(pa.binary())}
+    {"topic": pa.string(), "shard": pa.int64(), "block": pa.int64()}
+    | {"keys": pa.binary(), "values": pa.list_(pa.binary())}
 )
 
 
@@ -34,54 +40,110 @@ class Exchange:
     answers: DataFrame
 
 
-def messages(topic: str, block: int, keys: np.ndarray, values: Iterable[np.ndarray], shards: int) -> pa.Table:
-    """Split a block's sorted, distinct ``keys`` and their columns of ``values`` by shard."""
-    shard, values = (keys >> 32) * np.uint64(shards) >> 32, list(values)
-    bounds = run_bounds(shard)
-    return rows_of(
-        row(topic, int(shard[start]), block, keys[start:stop], [column[start:stop] for column in values])
-        for start, stop in zip(bounds, bounds[1:])
-    )
-
-
-def add_up(sent: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums) -> Exchange:
-    """Sum the values of each key, store ``finish`` of the sums as a table, and answer every message from it."""
-
-    def total(group: pa.Table) -> pa.Table:
-        topic, shard = group["topic"][0].as_py(), group["shard"][0].as_py()
-        asked = [_keys_of(packed) for packed in group["keys"]]
-        keys, places = distinct(np.concatenate(asked))
-        values = finish(np.array([np.bincount(places, column) for column in values_of(group)]))
-        parts = np.split(places, bounds_of([len(each) for each in asked])[1:-1])
-        answers = [row(topic, shard, b, None, values[:, part]) for b, part in zip(group["block"].to_pylist(), parts)]
-        return rows_of([row(topic, shard, None, keys, values), *answers])
-
-    stored = stage(map_groups(sent, ["topic", "shard"], total, MESSAGES))
-    answers = stored.where("block IS NOT NULL").withColumn("keys", F.lit(None).cast("binary"))
-    return Exchange(stored.where("block IS NULL"), answers)
-
-
-def look_up(table: DataFrame, sent: DataFrame, columns: int, lanes: int) -> DataFrame:
-    """Answer messages from a stored table of so many ``columns``, with zeros for the keys that it lacks.
+@dataclass(frozen=True)
+class Routing:
+    """How a corpus that fills ``tasks`` tasks reaches a table of ``2 ** shard_bits`` shards.
 
-    Each shard is served by ``lanes`` tasks, so that a small table can answer a large corpus.
+    Each hop settles ``hop_bits`` more bits of the key.
     """
 
-    def answer(group: pa.Table) -> pa.Table:
-        stored, asking = group.filter(group["block"].is_null()), group.filter(group["block"].is_valid())
-        keys = _keys_of(stored["keys"][0]) if len(stored) else np.zeros(1, np.uint64)
-        values = values_of(stored) if len(stored) else np.zeros((columns, 1))
-
-        def found(asked: np.ndarray) -> np.ndarray:
-            places = np.searchsorted(keys, asked).clip(max=len(keys) - 1)
-            return np.where(keys[places] == asked, values[:, places], 0)
-
-        addresses = asking.select(["topic", "shard", "block"]).to_pylist()
-        return rows_of(row(**to, keys=None, values=found(_keys_of(k))) for to, k in zip(addresses, asking["keys"]))
-
-    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    both = copies.unionByName(sent.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))))
-    return stage(map_groups(both, ["topic", "shard", "lane"], answer, MESSAGES))
+    shard_bits: int
+    hop_bits: int
+    tasks: int
+
+    def messages(
+        self, topic: str, block: int, keys: np.ndarray, values: Iterable[np.ndarray], hop: int = 1
+    ) -> pa.Table:
+        """Split a sender's sorted, distinct ``keys`` and their columns of ``values`` by range."""
+        ranges, values = keys >> 1 >> (63 - self._bits_after(hop)), list(values)
+        return rows_of(
+            row(topic, int(ranges[start]), block, keys[start:stop], [column[start:stop] for column in values])
+            for start, stop in pairwise(run_bounds(ranges))
+        )
+
+    def add_up(self, sent: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums) -> Exchange:
+        """Sum the values of each key, store ``finish`` of the sums as a table, and answer every message from it."""
+
+        def total(group: pa.Table) -> pa.Table:
+            inbox = _Inbox(group)
+            values = finish(inbox.sums())
+            stored = row(inbox.topic, group["shard"][0].as_py(), None, inbox.keys, values)
+            return rows_of([stored, *inbox.answers(values)])
+
+        def serve(arriving: DataFrame) -> Exchange:
+            stored = stage(map_groups(arriving, ["topic", "shard"], total, MESSAGES))
+            answers = stored.where("block IS NOT NULL").withColumn("keys", F.lit(None).cast("binary"))
+            return Exchange(stored.where("block IS NULL"), answers)
+
+        return self._relayed(sent, serve)
+
+    def look_up(self, table: DataFrame, sent: DataFrame, columns: int) -> DataFrame:
+        """Answer messages from a stored table of so many ``columns``, with zeros for the keys that it lacks.
+
+        Where the corpus is larger than the table, several tasks each serve a copy of a shard.
+        """
+
+        def answer(group: pa.Table) -> pa.Table:
+            stored, asking = group.filter(group["block"].is_null()), group.filter(group["block"].is_valid())
+            if not len(asking):
+                return rows_of([])
+            inbox = _Inbox(asking)
+            keys = _keys_of(stored["keys"][0]) if len(stored) else np.zeros(1, np.uint64)
+            values = values_of(stored) if len(stored) else np.zeros((columns, 1))
+            places = np.searchsorted(keys, inbox.keys).clip(max=len(keys) - 1)
+            return rows_of(inbox.answers(np.where(keys[places] == inbox.keys, values[:, places], 0)))
+
+        def serve(arriving: DataFrame) -> Exchange:
+            lanes = self._lanes(self.shard_bits)
+            copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+            both = copies.unionByName(arriving.withColumn("lane", _lane_of_sender(lanes)))
+            return Exchange(table, stage(map_groups(both, ["topic", "shard", "lane"], answer, MESSAGES)))
+
+        return self._relayed(sent, serve).answers
+
+    def _relayed(self, sent: DataFrame, serve: Callable[[DataFrame], Exchange], hop: int = 1) -> Exchange:
+        if self._bits_after(hop) == self.shard_bits:
+            return serve(sent)
+
+        def pass_on(group: pa.Table) -> pa.Table:
+            inbox = _Inbox(group)
+            return self.messages(inbox.topic, group["relay"][0].as_py(), inbox.keys, inbox.sums(), hop + 1)
+
+        def hand_back(group: pa.Table) -> pa.Table:
+            answered = group.filter(group["keys"].is_null()).sort_by("shard")
+            return rows_of(_Inbox(group.filter(group["keys"].is_valid())).answers(values_of(answered)))
+
+        lanes = self._lanes(self._bits_after(hop))
+        sent = stage(sent.withColumn("relay", F.col("shard") * lanes + _lane_of_sender(lanes)))
+        onward = self._relayed(map_groups(sent, ["topic", "relay"], pass_on, MESSAGES), serve, hop + 1)
+        both = sent.unionByName(onward.answers.withColumn("relay", F.col("block")))
+        return Exchange(onward.table, stage(map_groups(both, ["topic", "relay"], hand_back, MESSAGES)))
+
+    def _bits_after(self, hop: int) -> int:
+        return min(hop * self.hop_bits, self.shard_bits)
+
+    def _lanes(self, bits: int) -> int:
+        """How many tasks must share each range, when there are ``2 ** bits`` of those."""
+        return -(-self.tasks // 2**bits)
+
+
+class _Inbox:
+    """The messages that meet in one task, and the distinct ``keys`` among them."""
+
+    def __init__(self, received: pa.Table) -> None:
+        asked = [_keys_of(packed) for packed in received["keys"]]
+        self._received, self.topic = received, received["topic"][0].as_py()
+        self.keys, self._places = distinct(np.concatenate(asked))
+        self._by_message = bounds_of([len(each) for each in asked])
+
+    def sums(self) -> np.ndarray:
+        return np.array([np.bincount(self._places, column) for column in values_of(self._received)])
+
+    def answers(self, values: np.ndarray) -> list[dict]:
+        """Tell each sender the values of its own keys."""
+        senders = self._received.select(["topic", "shard", "block"]).to_pylist()
+        parts = np.split(self._places, self._by_message[1:-1])
+        return [row(**sender, keys=None, values=values[:, part]) for sender, part in zip(senders, parts)]
 
 
 def values_of(rows: pa.Table) -> np.ndarray:
@@ -116,3 +178,7 @@ def unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
 
 def _keys_of(packed: pa.BinaryScalar) -> np.ndarray:
     return np.cumsum(unpack(packed, np.uint64))
+
+
+def _lane_of_sender(lanes: int) -> Column:
+    return F.pmod(F.hash("block"), F.lit(lanes))

@@ -29,10 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm import hash_tables
 from settlebook.llm.arrays import bounds_of, distinct, reduce_runs, whole_windows, window_hashes
 from settlebook.llm.frames import stage_measured
-from settlebook.llm.hash_tables import MESSAGES, messages, pack, unpack, values_of
+from settlebook.llm.hash_tables import MESSAGES, Routing, pack, rows_of, unpack, values_of
 from settlebook.llm.tasks import map_batches, map_groups, text_slices
 from settlebook.llm.words import Words, hashes_of
 from settlebook.sources import files
@@ -54,10 +53,19 @@ _BLOCK_COLUMNS = {
 
 @dataclass(frozen=True)
 class Sizing:
-    """How much one task holds: the text in a block, and the tokens that feed a shard. No score depends on it."""
+    """How much one task holds: the text in a block, and the tokens that feed a shard. No score depends on it.
+
+    A task sends at most ``2 ** hop_bits`` messages on a topic.
+    """
 
     block_bytes: int = 12 * 2**20
-    shard_tokens: int = 2_000_000
+    shard_tokens: int = 2_500_000
+    hop_bits: int = 9
+
+    def routing(self, tokens: int, shard_bits: int | None = None) -> Routing:
+        """For a corpus of so many tokens, to a table of its own unless ``shard_bits`` describes another."""
+        tasks = 1 + tokens // self.shard_tokens
+        return Routing((tasks - 1).bit_length() if shard_bits is None else shard_bits, self.hop_bits, tasks)
 
 
 @dataclass(frozen=True)
@@ -94,24 +102,24 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts`` of the n-grams and ``backoffs`` (``T`` and ``alpha``) of the contexts, each order in ``shards``."""
+    """``counts`` of the n-grams and ``backoffs`` (``T`` and ``alpha``) of the contexts, in ``2 ** shard_bits`` shards."""
 
     discounts: Discounts
-    shards: int
+    shard_bits: int
     counts: DataFrame
     backoffs: DataFrame
 
     def score(self, docs: DataFrame, sizing: Sizing = Sizing()) -> DataFrame:
         """Score any documents, with the same result as in :func:`fit_and_score`."""
-        order, shards = self.discounts.order, self.shards
         blocks, tokens = _encode(docs, F.lit(False), sizing)
-        lanes = 1 + tokens // (shards * sizing.shard_tokens)
+        order, routing = self.discounts.order, sizing.routing(tokens, self.shard_bits)
 
         def ask(table: DataFrame, topic: str, columns: int, orders: range, keys_of: Callable) -> DataFrame:
             def questions(block: _Block) -> Iterator[pa.Table]:
-                return (messages(f"{topic}{n}", block.number, distinct(keys_of(block, n))[0], [], shards) for n in orders)
+                for n in orders:
+                    yield routing.messages(f"{topic}{n}", block.number, distinct(keys_of(block, n))[0], [])
 
-            return hash_tables.look_up(table, _from_each_block(blocks, order, questions), columns, lanes)
+            return routing.look_up(table, _from_each_block(blocks, order, questions), columns)
 
         counts = ask(self.counts, "counts", 1, range(1, order + 1), _Block.ngrams)
         backoffs = ask(self.backoffs, "backoffs", 2, range(2, order + 1), _Block.contexts)
@@ -121,16 +129,16 @@ class KatzModel:
         """Write the model to a new folder. Until then, it lasts only as long as the application."""
         tables = self.counts.unionByName(self.backoffs)
         tables.write.partitionBy("topic").parquet(files.join(path, "tables"))
-        summary = [(self.discounts.spectra, self.discounts.tokens, self.shards)]
-        schema = "spectra array<array<long>>, tokens long, shards long"
+        summary = [(self.discounts.spectra, self.discounts.tokens, self.shard_bits)]
+        schema = "spectra array<array<long>>, tokens long, shard_bits long"
         tables.sparkSession.createDataFrame(summary, schema).coalesce(1).write.parquet(files.join(path, "summary"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
-        spectra, tokens, shards = spark.read.parquet(files.join(path, "summary")).first()
+        spectra, tokens, shard_bits = spark.read.parquet(files.join(path, "summary")).first()
         tables = spark.read.schema(MESSAGES).parquet(files.join(path, "tables"))
         is_count = F.col("topic").startswith("counts")
-        return cls(Discounts(spectra, tokens), shards, tables.where(is_count), tables.where(~is_count))
+        return cls(Discounts(spectra, tokens), shard_bits, tables.where(is_count), tables.where(~is_count))
 
 
 def fit_and_score(
@@ -146,23 +154,23 @@ def fit_and_score(
     if order < 1:
         raise ValueError("The order must be at least 1.")
     blocks, tokens = _encode(docs, is_training, sizing)
-    shards = 1 + tokens // sizing.shard_tokens
+    routing = sizing.routing(tokens)
 
     def own_counts(block: _Block) -> Iterator[pa.Table]:
         for n in range(1, order + 1):
             keys, places = distinct(block.ngrams(n))
-            yield messages(f"counts{n}", block.number, keys, [np.bincount(places, block.is_training)], shards)
+            yield routing.messages(f"counts{n}", block.number, keys, [np.bincount(places, block.is_training)])
 
-    counts = hash_tables.add_up(_from_each_block(blocks, order, own_counts))
+    counts = routing.add_up(_from_each_block(blocks, order, own_counts))
     discounts = _discounts(counts.table, order)
 
     # The weights of each order are normalised against the finished probabilities of the order below.
     known, backoffs = [blocks, counts.answers], counts.table.limit(0)
     for n in range(2, order + 1):
-        sums = _per_block(known, order, lambda block, n=n: _context_sums(block, n, discounts, shards), MESSAGES)
-        exchange = hash_tables.add_up(sums, _backoff)
+        sums = _per_block(known, order, lambda block, n=n: _context_sums(block, n, discounts, routing), MESSAGES)
+        exchange = routing.add_up(sums, _backoff)
         known, backoffs = [*known, exchange.answers], backoffs.unionByName(exchange.table)
-    return KatzModel(discounts, shards, counts.table, backoffs), _scores(known, discounts)
+    return KatzModel(discounts, routing.shard_bits, counts.table, backoffs), _scores(known, discounts)
 
 
 class _Block:
@@ -208,7 +216,7 @@ def _encode(docs: DataFrame, is_training: Column, sizing: Sizing) -> tuple[DataF
             words, ids = Words.split(pc.ascii_lower(some["text"].fill_null(""))), some["doc_id"]
             columns = [ids.fill_null(0), ids.is_valid(), some["is_training"], words.counts]
             packed = [pack(np.asarray(column)) for column in (*columns, hashes_of(words.vocabulary), words.codes)]
-            block = hash_tables.rows_of([{"topic": "texts", "block": number, "values": packed}])
+            block = rows_of([{"topic": "texts", "block": number, "values": packed}])
             yield from block.append_column("tokens", [[len(words.codes) + len(some)]]).to_batches()
 
     training = F.coalesce(is_training, F.lit(False)).alias("is_training")
@@ -250,7 +258,7 @@ def _discounts(counts: DataFrame, order: int) -> Discounts:
     )
 
 
-def _context_sums(block: _Block, n: int, discounts: Discounts, shards: int) -> pa.Table:
+def _context_sums(block: _Block, n: int, discounts: Discounts, routing: Routing) -> pa.Table:
     """This block's part of each context's count, freed count, and lower-order probability of the words seen after it.
 
     An n-gram seen ``r`` times must enter the last two sums once, so each of its occurrences adds one ``r``-th.
@@ -261,7 +269,7 @@ def _context_sums(block: _Block, n: int, discounts: Discounts, shards: int) -> p
     covered = share * discounts.discounted(n - 1, block.counts(n - 1)) / block.backoffs(n - 1, discounts)[0]
     keys, places = distinct(block.contexts(n))
     sums = (np.bincount(places, values) for values in (block.is_training, freed, covered))
-    return messages(f"backoffs{n}", block.number, keys, sums, shards)
+    return routing.messages(f"backoffs{n}", block.number, keys, sums)
 
 
 def _backoff(sums: np.ndarray) -> np.ndarray:

@@ -74,11 +74,12 @@ def test_scores_equal_the_textbook_recursion(spark, order):
         assert unknown + sum(textbook.probability(context, word) for word in known) == pytest.approx(1, abs=1e-9)
 
 
-def test_a_saved_model_scores_new_documents(spark, tmp_path):
+def test_a_saved_model_scores_new_documents_through_relays(spark, tmp_path):
     training, new = zipf_texts(200), [*ODD_TEXTS, "w1 w2 never w1", *zipf_texts(260)[180:]]
-    model, _ = fit_and_score(documents(spark, training), F.lit(True), 3, Sizing(4000, 2000))
+    model, _ = fit_and_score(documents(spark, training), F.lit(True), 3, Sizing(4000, 700, hop_bits=2))
     model.save(str(tmp_path / "model"))
-    scores = KatzModel.load(spark, str(tmp_path / "model")).score(documents(spark, new), Sizing(4000, 5000))
+    model = KatzModel.load(spark, str(tmp_path / "model"))
+    scores = model.score(documents(spark, new), Sizing(4000, 3000, hop_bits=1))
     textbook = TextbookKatz(training, 3)
     assert_same_rows(scores.collect(), [textbook.row(*numbered) for numbered in enumerate(new)])
 
