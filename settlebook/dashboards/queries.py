@@ -4,7 +4,7 @@ USD figures follow the KPI tables' rules, except that a trade without an exchang
 instead of failing the report. Counterparty and employee figures follow the views.
 Every dataset can be restricted by ``slicers``: a date range, regions, and a condition on the calendar.
 
-Given a ``kpi_dir``, a dataset comes from the KPI tables stored there and no trade is read. That is
+Given a ``kpi_dir``, a dataset comes from the subtotals stored there and no trade is read. That is
 the way to serve dashboards over a large book: refresh once, then query the small tables.
 """
 
@@ -225,7 +225,8 @@ def top_counterparties(spark: SparkSession, data_dir: str, count: int = 15, slic
 
 def employee_sla(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The mean of employees' service-level percentages, per region and department."""
-    return pages.mean_employee_sla(_selected(spark, data_dir, slicers).employee_productivity(), ["region", "department"])
+    productivity = _selected(spark, data_dir, slicers).employee_productivity()
+    return pages.mean_employee_sla(productivity, ["region", "department"])
 
 
 def department_drilldown(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:

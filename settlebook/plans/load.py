@@ -52,7 +52,7 @@ def load_star(spark: SparkSession, source: str, destination: str, *, strict: boo
         return _check(read_lines(spark, source, table), table, foreign_keys or {}, destination)
 
     dimensions = dict(zip(DIMENSIONS, map_concurrently(spark, check, DIMENSIONS)))
-    known = {column: dimensions[table].accepted.select(table.key).toDF(column) for column, table in FOREIGN_KEYS.items()}
+    known = {name: dimensions[table].accepted.select(table.key).toDF(name) for name, table in FOREIGN_KEYS.items()}
     trades = check(TRADES, known)
     checked = [*dimensions.values(), trades]
     if strict:
@@ -98,7 +98,8 @@ def _key_faults(sound: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame
         candidates = matched.withColumn("is_orphan", F.expr("is_orphan OR is_known IS NULL")).drop("is_known")
 
     # An orphan is not loaded, and so makes no later line a duplicate.
-    keys = candidates.where("NOT is_orphan").groupBy(key).agg(F.min("line_id").alias("first"), F.count("*").alias("uses"))
+    per_key = candidates.where("NOT is_orphan").groupBy(key)
+    keys = per_key.agg(F.min("line_id").alias("first"), F.count("*").alias("uses"))
     marked = lookup(candidates, checkpoint(keys.where("uses > 1")), key, "left", like=sound)
     fault = F.when(F.col("is_orphan"), ORPHAN).when(F.col("line_id") > F.col("first"), DUPLICATE)
     return marked.select("line_id", fault.alias("fault")).where("fault IS NOT NULL")

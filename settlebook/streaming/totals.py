@@ -103,11 +103,11 @@ class RunningTotals:
 
     def _without_their_maximum(self, changes: DataFrame) -> list[DataFrame]:
         """The groups from which the row with a maximum has left, with none as high coming in."""
-        extremes = [name for name, fold in self._folds.items() if fold.take_out is None]
-        if not extremes:
+        maxima = [name for name, fold in self._folds.items() if fold.take_out is None]
+        if not maxima:
             return []
         stored = near_keys(self._table.read(), changes.where("gone_trades > 0"), self._keys)
-        is_lost = " OR ".join(f"gone_{name} = old.{name} AND (new.{name} >= old.{name}) IS NOT TRUE" for name in extremes)
+        is_lost = " OR ".join(f"gone_{top} = old.{top} AND (new.{top} >= old.{top}) IS NOT TRUE" for top in maxima)
         return [changes.alias("new").join(stored.alias("old"), self._keys).where(is_lost).select(self._keys)]
 
     def _total(self, rows: DataFrame) -> DataFrame:

@@ -173,7 +173,8 @@ def test_a_missing_rate_fails_only_the_questions_on_kpis(spark, tmp_path):
         "SELECT * FROM region_kpi": "Could not run: No exchange rate for: 'SEK'.",
         "SELECT profit_usd FROM daily_kpi WHERE region = 'NA'": "Could not run: No exchange rate for: 'SEK'.",
     }
-    book = books.write_book(tmp_path, trades=[trade("T1", 1, currency="SEK")], assistant_replies=books.replies(expected))
+    unrated = trade("T1", 1, currency="SEK")
+    book = books.write_book(tmp_path, trades=[unrated], assistant_replies=books.replies(expected))
     assert dict(queries.assistant_question_answering(spark, book).select("sql_text", "summary").collect()) == expected
 
 

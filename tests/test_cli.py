@@ -48,7 +48,9 @@ def test_the_daily_run_reports_failure_by_its_exit_status(spark, tmp_path):
     assert main(["daily_briefing_run", book, "--destination", str(tmp_path / "out")]) == 1
 
 
-@pytest.mark.parametrize("name", ["kpi_refresh", "daily_briefing_run", "dashboard_model_publish", "database_book_import"])
+@pytest.mark.parametrize(
+    "name", ["kpi_refresh", "daily_briefing_run", "dashboard_model_publish", "database_book_import"]
+)
 def test_a_job_does_not_run_without_being_told_where(worked_book, capsys, name):
     with pytest.raises(SystemExit, match="2"):
         main([name, worked_book])

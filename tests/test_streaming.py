@@ -105,7 +105,9 @@ def test_an_hour_disappears_when_its_only_trade_moves(spark, tmp_path):
     assert (hour.trade_hour, hour.total_trades, hour.max_processing_time) == (14, 2, 25)
 
 
-@pytest.mark.parametrize("name", ["settlement_monitor_stream", "counterparty_scorecard_stream", "kpi_refresh_incremental"])
+@pytest.mark.parametrize(
+    "name", ["settlement_monitor_stream", "counterparty_scorecard_stream", "kpi_refresh_incremental"]
+)
 def test_replacing_a_trade_reads_no_other_facts_for_the_totals(spark, tmp_path, monkeypatch, name):
     book, out, advance = books.write_book(tmp_path / "in"), str(tmp_path / "out"), totals.RunningTotals._advance
     others = [trade("T2", 6, processing_time=90), trade("T3", 7, trade_date="2021-09-01")]

@@ -1,5 +1,3 @@
-import pytest
-
 from settlebook import Book
 from settlebook.views import catalog, queries
 from tests import books

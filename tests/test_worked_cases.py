@@ -32,12 +32,20 @@ def run(spark, tmp_path):
         ("revenue_by_asset_class", [], ["Equity 5 243.64"]),
         ("cost_trend", [], ["2024-07-01 2 68.26", "2024-07-02 1 20.52", "2024-07-05 1 0.64", "2024-09-05 1 25.40"]),
         ("region_mix", ["region", "revenue_share"], ["APAC 0.033", "EMEA 0.549", "NA 0.418"]),
-        ("regional_scorecard", ["region", "failed_trades", "profit_usd"], ["APAC 0 7.40", "EMEA 0 87.78", "NA 1 33.64"]),
+        (
+            "regional_scorecard",
+            ["region", "failed_trades", "profit_usd"],
+            ["APAC 0 7.40", "EMEA 0 87.78", "NA 1 33.64"],
+        ),
         ("risk_rating_trend", ["year_month", "total_revenue_usd"], ["2024-07 70.20", "2024-09 63.50"]),
         ("vw_revenue_trends", ["region", "net_profit"], ["APAC 1105.00", "EMEA 30.00", "EMEA None", "NA 25.00"]),
         ("revenue_trends_usd", ["region", "net_profit"], ["APAC 7.40", "EMEA 38.10", "EMEA None", "NA 33.64"]),
         ("vw_daily_transaction_volume", ["avg_trade_value"], ["1000000.00", "150000.00", "50000.00", "62500.00"]),
-        ("missing_value_report", ["missing_values", "fill_value"], ["0 100000.000", "0 23.000", "1 30.050", "1 65.000"]),
+        (
+            "missing_value_report",
+            ["missing_values", "fill_value"],
+            ["0 100000.000", "0 23.000", "1 30.050", "1 65.000"],
+        ),
         ("top_counterparties_usd", ["region", "counterparty_id"], ["APAC CP3", "EMEA CP2", "NA CP1"]),
         ("department_drilldown", ["level", "trades_handled"], ["department 5", "employee 5", "total 5"]),
     ],
