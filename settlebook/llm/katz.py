@@ -102,7 +102,7 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts`` of the n-grams and ``backoffs`` (``T`` and ``alpha``) of the contexts, in ``2 ** shard_bits`` shards."""
+    """``counts`` of n-grams and ``backoffs`` (``T`` and ``alpha``) of contexts, in ``2 ** shard_bits`` shards."""
 
     discounts: Discounts
     shard_bits: int

@@ -69,14 +69,16 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
 def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
     sketches = stage(_sketches(texts, minhash))
-    firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*"))
-    copied = stage(firsts.where(F.col("count(1)") > 1).select("digest", "first"))
+    per_set = sketches.where("n_shingles > 0").groupBy("digest")
+    firsts = per_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    copied = stage(firsts.where("copies > 1").drop("copies"))
     documents = lookup(sketches, copied, "digest", "left").withColumn("component_id", F.coalesce("first", "doc_id"))
 
     representatives = documents.where("n_shingles > 0 AND doc_id = component_id")
     representatives = representatives.drop("digest", "first", "is_repeated")
     components = _Search(texts, minhash, block_size).components(representatives)
-    return relabelled(documents.select("doc_id", "n_shingles", "is_repeated", "component_id"), "component_id", components)
+    documents = documents.select("doc_id", "n_shingles", "is_repeated", "component_id")
+    return relabelled(documents, "component_id", components)
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:

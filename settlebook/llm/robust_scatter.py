@@ -80,7 +80,7 @@ class RobustScatter:
         return ["n_rows", "log_determinant", "change", *means, *(f"precision_{i}_{j}" for i, j in self._pairs)]
 
     def _around_medians(self, points: DataFrame) -> DataFrame:
-        """Both starts. The classical one has precision 0, which puts all rows into one bin and so into its first fit."""
+        """Both starts. The classical one has precision 0, which puts all rows in one bin and so in its first fit."""
         steps = [floor / _GRID_STEPS_PER_FLOOR for floor in self.floors.values()]
         on_grid = F.array(*(F.rint(F.col(feature) / step) * step for feature, step in zip(self.floors, steps)))
         counts = points.select("group", F.posexplode(on_grid)).groupBy("group", "pos", "col").count()
@@ -91,7 +91,8 @@ class RobustScatter:
             return f"min(col) FILTER (WHERE pos = {i} AND share >= {share})"
 
         def precision(i: int, floor: float) -> str:
-            return f"1 / (pow(({quantile(i, 0.75)} - {quantile(i, 0.25)}) / {_QUARTILE_RANGE_OF_NORMAL}, 2) + {floor**2})"
+            deviation = f"({quantile(i, 0.75)} - {quantile(i, 0.25)}) / {_QUARTILE_RANGE_OF_NORMAL}"
+            return f"1 / (pow({deviation}, 2) + {floor**2})"
 
         medians = shares.groupBy("group").agg(
             *(F.expr(f"{quantile(i, 0.5)} AS mean_{i}") for i in range(len(steps))),

@@ -131,7 +131,7 @@ class _Sentences:
         """The kernel between the chosen sentences and each landmark."""
         counts = self.words.counts[chosen]
         used, codes = np.unique(self.words.codes[ranges(self.words.bounds[chosen], counts)], return_inverse=True)
-        by_word = np.vstack([np.zeros((0, len(landmarks.words)), "f"), *landmarks.kernel(self.words.vocabulary.take(used))])
+        by_word = np.vstack(list(landmarks.kernel(self.words.vocabulary.take(used))))
         return np.array([by_word[sentence].sum(axis=0) for sentence in np.split(codes, bounds_of(counts)[1:-1])])
 
 

@@ -66,7 +66,8 @@ def test_texts_without_letters_are_undetermined_and_all_others_are_not(spark, pr
         else:
             assert (row.lang_pred, row.lang_score, row.lang_spans) == ("und", 0, [])
     assert_other_columns_survive(rows[0], "lang_pred", "lang_score")
-    assert [row.lang_pred for row in identify_languages(documents(spark, [None, ""]), profiles).collect()] == ["und"] * 2
+    only_empty = identify_languages(documents(spark, [None, ""]), profiles)
+    assert [row.lang_pred for row in only_empty.collect()] == ["und"] * 2
 
 
 def test_with_nothing_learned_every_text_is_undetermined(spark):

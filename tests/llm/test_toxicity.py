@@ -40,7 +40,8 @@ def model(spark):
     toxic = [text_with(seed, *random.Random(seed).choices(INSULTS, k=1 + seed % 3)) for seed in range(60)]
     clean = [text_with(seed) for seed in range(100, 300)]
     labels = [(number, int(number < 60)) for number in range(267)] + [(0, 1), (None, 1), (70, None)]
-    return fit_toxicity(with_clashing_columns(documents(spark, toxic + clean + ODD_TEXTS)), frame(spark, labels, LABELS))
+    docs = with_clashing_columns(documents(spark, toxic + clean + ODD_TEXTS))
+    return fit_toxicity(docs, frame(spark, labels, LABELS))
 
 
 def test_the_kernel_equals_its_definition():
