@@ -39,13 +39,14 @@ def shard_of(key: Column, shards: Shards) -> Column:
     return let(F.xxhash64(key.cast("string")), winner)
 
 
-def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0 in a repeatable shuffled order.
 
-    Every row stays, whatever its other columns hold; those of these two names are replaced. Rows with
-    the same key, null included, take adjacent slots of one shard. An empty table gives an empty one.
+    ``key`` decides the shard and ``row_id`` the slot, so a key that very many rows share keeps them together
+    without putting them into one task. Every row stays, whatever its other columns hold; those of the two new
+    names are replaced. Repeated rows take adjacent slots. An empty table gives an empty one.
     """
-    return with_place_in_group(rows.withColumn("shard", shard_of(F.col(key), shards)), "shard", [key], "slot")
+    return with_place_in_group(rows.withColumn("shard", shard_of(F.col(key), shards)), "shard", [row_id], "slot")
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

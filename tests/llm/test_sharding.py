@@ -48,6 +48,14 @@ def test_odd_rows_all_get_a_slot_without_python(spark):
     assert assign_shards(docs.limit(0), 2).count() == 0
 
 
+def test_rows_with_one_key_share_a_shard_but_not_a_task(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "'hot' AS source")
+    with with_settings(spark, AS_IF_HUGE):
+        placed = assign_shards(rows, 5, key="source").select("shard", "slot", F.spark_partition_id()).collect()
+    assert len({shard for shard, _, _ in placed}) == 1
+    assert max(Counter(task for _, _, task in placed).values()) < 1500
+
+
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(500).toDF("doc_id"), 3), str(tmp_path / "shards"), rows_per_file=50)
     stored = spark.read.parquet(str(tmp_path / "shards"))
