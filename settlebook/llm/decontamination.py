@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.columns import spare_name
 from settlebook.llm.arrays import bounds_of, ranges, reduce_runs, run_bounds, slices_within, window_hashes
 from settlebook.llm.frames import stage
-from settlebook.llm.tasks import of_text
+from settlebook.llm.tasks import of_text, valid_text
 from settlebook.llm.tiling import greedy_tiles
 from settlebook.llm.words import WordCache, Words, hashes_of, lengths_of
 
@@ -81,7 +81,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """Halve the benchmark by hash until every part is measured to be within the bound, or is one item."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).dropna(subset="text")
 
     def parts(remainder: int, modulus: int) -> list[DataFrame]:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(modulus)) == remainder).distinct()

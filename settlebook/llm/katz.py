@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from settlebook.llm.arrays import bounds_of, distinct, reduce_runs, whole_windows, window_hashes
 from settlebook.llm.frames import stage_measured
 from settlebook.llm.hash_tables import MESSAGES, Routing, pack, rows_of, unpack, values_of
-from settlebook.llm.tasks import map_batches, map_groups, text_slices
+from settlebook.llm.tasks import map_batches, map_groups, text_slices, valid_text
 from settlebook.llm.words import Words, hashes_of
 from settlebook.sources import files
 
@@ -220,7 +220,7 @@ def _encode(docs: DataFrame, is_training: Column, sizing: Sizing) -> tuple[DataF
             yield from block.append_column("tokens", [[len(words.codes) + len(some)]]).to_batches()
 
     training = F.coalesce(is_training, F.lit(False)).alias("is_training")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), training)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text(), training)
     blocks, tokens = stage_measured(map_batches(texts, encode, f"{MESSAGES}, tokens long"), F.sum("tokens"))
     return blocks.drop("tokens"), tokens
 

@@ -77,7 +77,7 @@ class LanguageProfiles:
 def fit_languages(
     docs: DataFrame, rows_per_language: int = 2000, bytes_per_language: int = 2 * 2**20
 ) -> LanguageProfiles:
-    """Learn from ``text`` and ``lang``, passing over rows in which either is null.
+    """Learn from ``text`` and ``lang``, passing over rows in which either or ``doc_id`` is null.
 
     Each language is counted in a task of its own, on a sample of at most ``rows_per_language`` whole texts that
     hold at most ``bytes_per_language``. A profile has a fixed size, half a megabyte, for at most 256 languages.

@@ -26,7 +26,7 @@ from settlebook.llm.arrays import owners, ranges, slices_within
 from settlebook.llm.components import DisjointSets, connected_components, relabelled
 from settlebook.llm.frames import stage, stage_measured, staged_result
 from settlebook.llm.minhash import MinHash
-from settlebook.llm.tasks import map_many_groups, of_text, record, text_slices
+from settlebook.llm.tasks import map_many_groups, of_text, record, text_slices, valid_text
 from settlebook.operators.dedupe import first_per_key
 from settlebook.operators.joins import lookup
 
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
 
 @staged_result
 def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
     sketches = stage(_sketches(texts, minhash))
     per_set = sketches.where("n_shingles > 0").groupBy("digest")
     firsts = per_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

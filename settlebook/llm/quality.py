@@ -54,8 +54,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     or empty text. A null ``lang`` or ``source`` is a value like any other. Repeated rows each count and get the
     same verdict. Texts are measured whole, and other columns are ignored.
     """
+    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
     # The groups that a document belongs to, from the narrowest to the widest.
-    groups = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
+    groups = F.array(F.to_json(F.array(lang, source)), F.to_json(F.array(lang)), F.lit("[]"))
     counted = of_text(docs, text_statistics, ", ".join(f"{name} long" for name in STATISTICS))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     measured = stage(with_fields(docs.select("doc_id", groups.alias("groups"), "text"), counted).drop("text"))

@@ -29,6 +29,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
+def valid_text() -> Column:
+    """The ``text`` column with any bytes that are not UTF-8 replaced, since Arrow refuses those."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def of_text(
     docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -38,7 +43,7 @@ def of_text(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts, slice_bytes)])
 
-    return F.arrow_udf(in_slices, returns)(F.col("text").cast("string"))
+    return F.arrow_udf(in_slices, returns)(valid_text())
 
 
 def map_batches(

@@ -70,6 +70,12 @@ def test_texts_without_letters_are_undetermined_and_all_others_are_not(spark, pr
     assert [row.lang_pred for row in only_empty.collect()] == ["und"] * 2
 
 
+def test_bytes_that_are_not_text_do_no_harm(spark, profiles):
+    # The first byte is corrupted on purpose, for the test.
+    docs = spark.range(1).selectExpr(f"concat(string(unhex('FF20')), '{speak('hard', 300)}') AS text")
+    assert identify_languages(docs, profiles).first().lang_pred == "hard"
+
+
 def test_with_nothing_learned_every_text_is_undetermined(spark):
     empty = frame(spark, [], LABELLED)
     profiles = fit_languages(empty)
