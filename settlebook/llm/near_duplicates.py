@@ -66,16 +66,21 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
 
 
 @staged_result
-def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
+def _with_exact_copies_linked(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each document's sketch, with the lowest id that has the same shingle set as its ``component_id``."""
     sketches = stage(_sketches(texts, minhash))
     per_set = sketches.where("n_shingles > 0").groupBy("digest")
     firsts = per_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copied = stage(firsts.where("copies > 1").drop("copies"))
     documents = lookup(sketches, copied, "digest", "left").withColumn("component_id", F.coalesce("first", "doc_id"))
+    return documents.drop("digest", "first")
+
 
-    representatives = documents.where("n_shingles > 0 AND doc_id = component_id")
-    representatives = representatives.drop("digest", "first", "is_repeated")
+@staged_result
+def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
+    documents = _with_exact_copies_linked(texts, minhash)
+    representatives = documents.where("n_shingles > 0 AND doc_id = component_id").drop("is_repeated")
     components = _Search(texts, minhash, block_size).components(representatives)
     documents = documents.select("doc_id", "n_shingles", "is_repeated", "component_id")
     return relabelled(documents, "component_id", components)
@@ -134,7 +139,9 @@ class _Search:
             F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
         )
         distinct = buckets.where("size > 1").groupBy("membership", "bucket_places").agg(F.min("bucket").alias("bucket"))
-        return lookup(banded, stage(distinct.drop("membership")), "bucket")
+        # Signatures are attached last, so that the many rows which share no bucket never carry one.
+        shared = lookup(banded.select("bucket", "band", "doc_id"), stage(distinct.drop("membership")), "bucket")
+        return shared.join(representatives, "doc_id")
 
     def _scouting_panels(self, members: DataFrame) -> DataFrame:
         """Put each member in a random block of its first two crowded buckets. Overlapping blocks connect a crowd."""
