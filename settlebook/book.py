@@ -15,7 +15,7 @@ from settlebook.operators.dedupe import first_deliveries, first_deliveries_where
 from settlebook.operators.joins import in_calendar
 from settlebook.sources import files
 from settlebook.sources.scratch import stage
-from settlebook.sources.tables import read_table, table_path, table_version
+from settlebook.sources.tables import MONTH_PARTITION, read_table, table_path, table_version
 
 # Marker files, with the tables whose files each one vouches for. The loader's says that every constraint
 # holds; a snapshot's, that only the deliveries that count are left, with the first of each trade flagged.
@@ -23,8 +23,6 @@ VALIDATED_MARKER = "_VALIDATED"
 SNAPSHOT_MARKER = "_SNAPSHOT"
 _VOUCHES_FOR = {VALIDATED_MARKER: ("trades",), SNAPSHOT_MARKER: ("trades", "trade_calendar")}
 
-_MONTH_PARTITION = "trade_month"
-
 
 class Book:
     """The tables under ``path``, each a Parquet file or folder called ``<table>.parquet``.
@@ -103,8 +101,8 @@ class Book:
         """Those of :attr:`trades` within two dates, inclusive. A deduplicated book opens only those months' files."""
         if not self.is_deduplicated:
             return self.trades.where(is_within("trade_date", start, end))
-        reader = self.spark.read.schema(f"{schemas.DELIVERIES_DDL}, is_first boolean, {_MONTH_PARTITION} date")
-        in_months = is_within(_MONTH_PARTITION, start and start.replace(day=1), end)
+        reader = self.spark.read.schema(f"{schemas.DELIVERIES_DDL}, is_first boolean, {MONTH_PARTITION} date")
+        in_months = is_within(MONTH_PARTITION, start and start.replace(day=1), end)
         stored = reader.parquet(table_path(self.path, "trades")).where(in_months & is_within("trade_date", start, end))
         return stored.where("is_first IS NOT FALSE").select(self.deliveries.columns)
 
@@ -138,8 +136,8 @@ class Book:
 def replace_trades(trades: DataFrame, folder: str, marker: str | None = None) -> Book:
     """Replace a book's trades, with a subfolder per month and sorted by date, and vouch for them with ``marker``."""
     spark = trades.sparkSession
-    by_month = trades.withColumn(_MONTH_PARTITION, F.trunc("trade_date", "month")).hint("rebalance", _MONTH_PARTITION)
-    writer = by_month.sortWithinPartitions(_MONTH_PARTITION, "trade_date").write.partitionBy(_MONTH_PARTITION)
+    by_month = trades.withColumn(MONTH_PARTITION, F.trunc("trade_date", "month")).hint("rebalance", MONTH_PARTITION)
+    writer = by_month.sortWithinPartitions(MONTH_PARTITION, "trade_date").write.partitionBy(MONTH_PARTITION)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(folder, "trades"))
     book = Book(spark, folder)
     if marker:

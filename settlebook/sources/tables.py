@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 
 from settlebook.sources import files
 
+MONTH_PARTITION = "trade_month"
+
 
 def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | StructType) -> DataFrame:
-    """A table's files, however they are arranged in subfolders."""
-    return spark.read.schema(schema).parquet(table_path(folder, name), recursiveFileLookup=True)
+    path = table_path(folder, name)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=_is_laid_out_by_month(spark, path))
 
 
 def table_version(rows: DataFrame, folder: str, name: str) -> str:
@@ -40,10 +42,15 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
         # The file source takes a folder or a pattern, so the file is named by a pattern of one choice.
         folder, separator, name = str(path).rpartition("/")
         return reader.parquet(f"{folder}{separator}{{{name}}}")
-    return reader.parquet(str(path), recursiveFileLookup=True)
+    return reader.parquet(str(path), recursiveFileLookup=_is_laid_out_by_month(spark, path))
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for which no file is too old. By default Spark skips those a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _is_laid_out_by_month(spark: SparkSession, path: str) -> bool:
+    """Such a table is listed file by file, since partition discovery overlooks files that land beside the months."""
+    return bool(files.matching(spark, files.join(path, f"{MONTH_PARTITION}=*")))

@@ -97,3 +97,9 @@ def test_a_snapshot_stays_right_after_a_longer_calendar_and_after_a_new_file(spa
 
     books.write_rows(f"{landed}/trades.parquet/new.parquet", "trades", [trade("T1", 8), trade("T2", 9)])
     assert sorted(row.ingest_seq for row in Book(spark, landed).trades.collect()) == [0, 9]
+
+
+def test_trades_may_land_partitioned_by_one_of_their_own_columns(spark, worked_book, tmp_path):
+    book = books.write_book(tmp_path)
+    Book(spark, worked_book).deliveries.write.partitionBy("region").parquet(f"{book}/trades.parquet")
+    assert {row.region for row in Book(spark, book).trades.collect()} == {"APAC", "EMEA", "NA"}
