@@ -55,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = staged_result(apply_stage)(spark, docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's documents. A stage's table is removed once its successor's is written."""
+
+    @staged_result
+    def after(stages: int) -> DataFrame:
+        _, apply_stage = STAGES[stages - 1]
+        return apply_stage(spark, after(stages - 1) if stages > 1 else read_documents(spark, sf_dir), sf_dir)
+
+    return after(len(STAGES))
