@@ -21,6 +21,11 @@ _CELLS_PER_PARTITION = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def columns_of(rows: DataFrame) -> list[str]:
+    """A frame's column names, quoted so that any character in them is taken literally."""
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns]
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of the same name."""
     name = spare_name(rows, "record")
@@ -68,12 +73,13 @@ def with_place_in_group(rows: DataFrame, group: str, keys: Sequence[str], name:
     cell, before = spare_name(rows, "cell"), spare_name(rows, "rows_before")
     cells = _CELLS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     position = unit_interval(F.xxhash64(*keys))
-    rows = rows.withColumn(cell, F.floor(position * cells))
+    in_cells = rows.withColumn(cell, F.floor(position * cells))
 
-    sizes = rows.groupBy(group, cell).agg(F.count("*").alias(before))
+    sizes = in_cells.groupBy(group, cell).agg(F.count("*").alias(before))
     offsets = sizes.withColumn(before, sum_before(before, Window.partitionBy(group).orderBy(cell)))
     in_cell = F.row_number().over(Window.partitionBy(group, cell).orderBy(position, *keys))
-    return rows.join(offsets, [group, cell]).withColumn(name, F.col(before) + in_cell - 1).drop(cell, before)
+    numbered = in_cells.join(offsets, [group, cell]).withColumn(name, F.col(before) + in_cell - 1)
+    return numbered.select(*columns_of(rows.drop(name)), name)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int) -> DataFrame:
