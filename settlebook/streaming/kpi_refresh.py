@@ -101,10 +101,11 @@ class IncrementalKpis:
         note = files.join(self.folder, "_CALENDAR")
         days = str(self._calendar.agg(F.bit_xor(F.xxhash64("cal_date"))).first()[0])
         if self._facts.table.batches():
-            self._catch_up()
             repriced = self._repriced()
             if repriced is not None or files.read_note(self._spark, note) != days:
                 self._update(self._set_aside(), repriced)
+            else:
+                self._catch_up()
         files.write_bytes(self._spark, note, days.encode())
         self._is_resumed = True
 

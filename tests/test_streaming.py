@@ -96,6 +96,18 @@ def test_the_refresh_follows_new_rates_and_a_longer_calendar(spark, tmp_path):
     assert_kpis_equal_a_full_refresh(spark, book, out)
 
 
+def test_a_rate_raised_after_a_stop_reprices_the_earlier_trades_too(spark, tmp_path, monkeypatch):
+    book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
+    land(book, "a", [trade("T1", 1, currency="EUR")])
+    queries.kpi_refresh_incremental(spark, book, out)
+    land(book, "b", [trade("T2", 2, currency="EUR")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(totals.RunningTotals, "_advance", Mock(side_effect=OSError("lost the storage")))
+        queries.kpi_refresh_incremental(spark, book, out)
+    books.write_book(book, fx_rates=books.rates({"EUR": 2.0}))
+    assert queries.kpi_refresh_incremental(spark, book, out).first().total_revenue_usd == 320
+
+
 def test_an_hour_disappears_when_its_only_trade_moves(spark, tmp_path):
     book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
     land(book, "a", [trade("T1", 5, trade_hour=9), trade("T2", 6, processing_time=90), trade("T3", 7)])
