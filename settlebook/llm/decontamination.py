@@ -95,13 +95,12 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 def _leaks_of(docs: DataFrame, block: DataFrame, tiling: Tiling) -> Column:
     index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow(), tiling))
-    tokens_of_words = WordCache(_token_hashes)
 
-    def leaks(texts: pa.Array) -> pa.Array:
+    def leaks(texts: pa.Array, tokens_of_words: WordCache) -> pa.Array:
         words = Words.split(texts)
         return index.value.leaks(*words.expanded(tokens_of_words(words.vocabulary)))
 
-    return of_text(docs, leaks, LEAKS)
+    return of_text(docs, leaks, LEAKS, lambda: WordCache(_token_hashes))
 
 
 def _token_hashes(words: pa.Array) -> pa.ListArray:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from settlebook.llm.arrays import bounds_of, distinct, reduce_runs, whole_windows, window_hashes
 from settlebook.llm.frames import stage_measured
 from settlebook.llm.hash_tables import MESSAGES, Routing, pack, rows_of, unpack, values_of
-from settlebook.llm.tasks import map_batches, map_groups, text_slices, valid_text
+from settlebook.llm.tasks import in_blocks, map_batches, map_groups, valid_text
 from settlebook.llm.words import Words, hashes_of
 from settlebook.sources import files
 
@@ -211,8 +211,7 @@ def _encode(docs: DataFrame, is_training: Column, sizing: Sizing) -> tuple[DataF
     """Store the corpus as blocks, in the form of messages to themselves, and count its tokens."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[part] for batch in batches for part in text_slices(batch["text"], sizing.block_bytes))
-        for number, some in zip(count(TaskContext.get().partitionId() << 32), slices):
+        for number, some in zip(count(TaskContext.get().partitionId() << 32), in_blocks(batches, sizing.block_bytes)):
             words, ids = Words.split(pc.ascii_lower(some["text"].fill_null(""))), some["doc_id"]
             columns = [ids.fill_null(0), ids.is_valid(), some["is_training"], words.counts]
             packed = [pack(np.asarray(column)) for column in (*columns, hashes_of(words.vocabulary), words.codes)]

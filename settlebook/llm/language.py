@@ -122,7 +122,8 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     # The search holds a number per word and language, so more languages take less text at a time.
     slice_bytes = SLICE_BYTES * 8 // max(len(profiles.languages), 8)
-    return with_fields(docs, of_text(docs, lambda t: _label(t, shared.value, switch_penalty), _RESULT, slice_bytes))
+    labels = of_text(docs, lambda texts: _label(texts, shared.value, switch_penalty), _RESULT, slice_bytes=slice_bytes)
+    return with_fields(docs, labels)
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from settlebook.llm.arrays import owners, ranges, slices_within
+from settlebook.llm.arrays import owners, ranges, reduce_runs, slices_within
 from settlebook.llm.components import DisjointSets, connected_components, relabelled
 from settlebook.llm.frames import stage, stage_measured, staged_result
 from settlebook.llm.minhash import MinHash
@@ -35,6 +35,7 @@ BLOCK_SIZE = 512
 # A long text takes one more place in a block for each such stretch, which bounds a block's bytes too.
 _BYTES_PER_PLACE = 2**15
 _PAIRS_AT_ONCE = 200_000
+_SHINGLES_AT_ONCE = 500_000
 _PANEL = ["bucket", "first_block", "second_block"]
 # A bucket's number is its band, followed by this many bits of a hash.
 _BUCKET_BITS = 53
@@ -171,7 +172,7 @@ class _Search:
         wanted = stage(suspects.select("doc_id", "version").distinct())
         texts = lookup(self.texts, wanted, "doc_id").where(F.xxhash64("text") == F.col("version"))
         with_texts = suspects.join(texts.drop("version").dropDuplicates(["doc_id"]), "doc_id")
-        return stage(map_many_groups(with_texts, _PANEL, partial(_forest, self.minhash), "left long, right long"))
+        return stage(map_many_groups(with_texts, _PANEL, partial(_forests, self.minhash), "left long, right long"))
 
     def _blocks_for(self, places: Column) -> Column:
         return F.ceil(places / self.block_size)
@@ -215,6 +216,13 @@ def _suspects(minhash: MinHash, panels: pa.Table, bounds: np.ndarray) -> pa.Tabl
     return panels.filter(is_suspect)
 
 
+def _forests(minhash: MinHash, panels: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Verify a few panels at a time, so that only their shingle sets are held."""
+    sizes = reduce_runs(np.add, panels["n_shingles"].to_numpy(), bounds)
+    parts = (bounds[part.start : part.stop + 1] for part in slices_within(sizes, _SHINGLES_AT_ONCE))
+    return pa.concat_tables(_forest(minhash, panels[part[0] : part[-1]], part - part[0]) for part in parts)
+
+
 def _forest(minhash: MinHash, panels: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Enough exactly verified links to connect all that the panels' similar pairs connect."""
     texts, sets = panels["text"].combine_chunks(), []

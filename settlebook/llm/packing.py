@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +39,8 @@ def pack(
 
     rank, place = spare_name(pieces, "rank"), spare_name(pieces, "place")
     # Each length splits only a few layouts, so the capacity bounds the size of the plan.
-    places = pieces.sparkSession.createDataFrame(
-        _places(plan_layouts(histogram, capacity, groups, small_share)), ", ".join(f"{f} long" for f in _PLACE_FIELDS)
-    ).select(F.struct("*").alias(place))
+    plan = _places(plan_layouts(histogram, capacity, groups, small_share))
+    places = pieces.sparkSession.createDataFrame(plan).select(F.struct("*").alias(place))
 
     planned, ranked = F.col(place), with_place_in_group(pieces, "length", ["doc_id", "piece"], rank)
     nth = F.col(rank) - planned["first_rank"]
@@ -63,7 +63,7 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _places(layouts: list[Layout]) -> pd.DataFrame:
+def _places(layouts: list[Layout]) -> pa.Table:
     """For each length in each layout, the ranks of the pieces that go there."""
     places, placed, first_sequence = [], Counter(), 0
     for layout in layouts:
@@ -74,4 +74,4 @@ def _places(layouts: list[Layout]) -> pd.DataFrame:
             placed[length] = end_rank
             offset += length * copies
         first_sequence += layout.sequences
-    return pd.DataFrame(places, columns=_PLACE_FIELDS)
+    return pa.table(list(np.array(places, np.int64).reshape(-1, len(_PLACE_FIELDS)).T), _PLACE_FIELDS)

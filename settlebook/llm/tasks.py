@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -19,8 +20,9 @@ from settlebook.llm.arrays import run_bounds, slices_within
 from settlebook.sources import files
 from settlebook.sources.scratch import scratch_folder
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
@@ -29,19 +31,45 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches that are as full of ``text`` as :func:`text_slices` allows."""
+    unfilled: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfilled, batch])
+        *full, last = (rows[part] for part in text_slices(rows["text"], block_bytes))
+        yield from full
+        unfilled = [last]
+    yield from unfilled
+
+
 def valid_text() -> Column:
     """The ``text`` column with any bytes that are not UTF-8 replaced, since Arrow refuses those."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
 def of_text(
-    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    compute: Callable[..., pa.Array],
+    returns: str,
+    *per_task: Callable[[], object],
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column computed from ``text``, with null read as empty. The other columns never leave the JVM."""
-    ship_library(docs.sparkSession)
+    """A column computed from ``text``, with null read as empty. The other columns never leave the JVM.
+
+    Each of ``per_task`` makes a further argument for ``compute``, such as a cache, that lasts as long as a task.
+    """
+    _prepare(docs.sparkSession)
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        state = []
+        for texts in batches:
+            state = state or [make() for make in per_task]
+            parts = (texts[part].fill_null("") for part in text_slices(texts, slice_bytes))
+            yield pa.concat_arrays([compute(part, *state) for part in parts])
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts, slice_bytes)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _memory_returned():
+            yield from results(batches)
 
     return F.arrow_udf(in_slices, returns)(valid_text())
 
@@ -49,13 +77,18 @@ def of_text(
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(compute(batches)), schema)
+    _prepare(rows.sparkSession)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _memory_returned():
+            yield from compute(batches)
+
+    return rows.mapInArrow(per_task, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``compute`` to each group. The caller sees to it that groups are of bounded size."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: compute(group), schema)
 
 
@@ -89,7 +122,27 @@ def record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def ship_library(spark: SparkSession) -> None:
+@contextmanager
+def _memory_returned() -> Iterator[None]:
+    """Let Arrow and NumPy share one heap, and give back what is free at the end. Workers outlive their tasks."""
+    earlier, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(earlier)
+        earlier.release_unused()
+        shared.release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send workers a slice at a time rather than Spark's usual 64 MB."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES * 15 // 16))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library when it runs from a source folder, by way of the shared folder."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     if context in _contexts_with_library or not package.is_dir():

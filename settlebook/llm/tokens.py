@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ SEQUENCE_LENGTH = 2048
 _ID = np.dtype("<u4")
 _BYTES_PER_CALL = 2**16
 _WORDS_PER_LINE = 100
+_ENDINGS = ".,!?;:"
 
 # The steps of a tokenizer that lower-cases, drops white space and looks no further than one word.
 _WORDWISE_NORMALIZERS = [
@@ -54,12 +56,17 @@ def token_pieces(
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids, bounds = _encoder(definition.value).encode(texts)
+    def pieces(texts: pa.Array, encoder: Encoder) -> pa.Array:
+        ids, bounds = encoder.encode(texts)
         return _cut(np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, piece_length)
 
+    def new_encoder() -> Encoder:
+        # Spark provides the parallelism.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(definition.value)
+
     returns = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-    return with_fields(docs, F.explode_outer(of_text(docs, pieces, returns))).drop("text")
+    return with_fields(docs, F.explode_outer(of_text(docs, pieces, returns, new_encoder))).drop("text")
 
 
 class Encoder:
@@ -69,7 +76,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if _is_wordwise(json.loads(definition)) else None
+        self._cache = WordCache(partial(_encode_words, self._tokenizer)) if _is_wordwise(json.loads(definition)) else None
         if self._cache:
             # No word holds a line break, so one can stand between words that are encoded in a single call.
             self._tokenizer.add_special_tokens(["\n"])
@@ -77,42 +84,47 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
         if self._cache is None:
-            lists = self._encode_each(texts)
+            lists = _encode_each(self._tokenizer, texts)
             return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
         words = Words.split(texts)
-        return words.expanded(self._cache(words.vocabulary))
+        parts = Words.split(_plain_parts(words.vocabulary))
+        ids, by_word = parts.expanded(self._cache(parts.vocabulary))
+        return words.expanded(pa.ListArray.from_arrays(by_word.astype(np.int32), ids))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    line_bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
+    lines = pa.ListArray.from_arrays(line_bounds, pc.binary_join_element_wise(words, "", "\n"))
+    ids = _encode_each(tokenizer, pc.binary_join(lines, "")).values.to_numpy()
+    is_break = ids == tokenizer.token_to_id("\n")
+    ends = np.flatnonzero(is_break) - np.arange(len(words))
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_break])
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        line_bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
-        ended = pc.binary_join_element_wise(words, "", "\n")
-        ids = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(line_bounds, ended), "")).values.to_numpy()
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        ends = np.flatnonzero(is_break) - np.arange(len(words))
-        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_break])
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        def encode(some: pa.Array) -> pa.ListArray:
-            encodings = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    def encode(some: pa.Array) -> pa.ListArray:
+        encodings = tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
-        parts = list(text_slices(texts, _BYTES_PER_CALL)) or [slice(0)]
-        return pa.concat_arrays([encode(texts[part]) for part in parts])
+    parts = list(text_slices(texts, _BYTES_PER_CALL)) or [slice(0)]
+    return pa.concat_arrays([encode(texts[part]) for part in parts])
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that its cache outlasts a task. Spark provides the parallelism."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+def _plain_parts(words: pa.Array) -> pa.Array:
+    """Write ``Word,`` as ``word ,``, as the tokenizer would. That leaves far fewer distinct words to encode."""
+    stems = pc.ascii_rtrim(words, _ENDINGS)
+    parted = pc.binary_join_element_wise(pc.ascii_lower(stems), pc.ascii_ltrim(words, ascii_letters), " ")
+    return pc.if_else(pc.ascii_is_alpha(stems), parted, words)
 
 
 def _is_wordwise(definition: dict) -> bool:
     splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and splits[:1] == [_WORDWISE_SPLIT]
         and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(token.split() == [token] and token.strip(ascii_letters + _ENDINGS) for token in added)
         and not definition["model"].get("dropout")
     )
 

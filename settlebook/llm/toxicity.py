@@ -101,8 +101,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    scores = model.scorer()
-    return of_text(docs, lambda texts: pa.array(scores(texts)), "double")
+    return of_text(docs, lambda texts, scores: pa.array(scores(texts)), "double", model.scorer)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from settlebook.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, frame, prose, with_clashing_columns
 
 FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "\x0b", "\x1c", "́", "E", "J̌", "Σ", "İ", "!"]
+FRAGMENTS += ["Word", ".", ",", "1"]
 
 
 @cache
