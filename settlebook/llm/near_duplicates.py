@@ -24,7 +24,7 @@ from xxhash import xxh3_128_hexdigest
 
 from settlebook.llm.arrays import owners, ranges, reduce_runs, slices_within
 from settlebook.llm.components import DisjointSets, connected_components, relabelled
-from settlebook.llm.frames import stage, stage_measured, staged_result
+from settlebook.llm.frames import columns_of, stage, stage_measured, staged_result
 from settlebook.llm.minhash import MinHash
 from settlebook.llm.tasks import map_many_groups, of_text, record, text_slices, valid_text
 from settlebook.operators.dedupe import first_per_key
@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
         repeats = lookup(docs, taken_out.where(is_kept).select("doc_id"), "doc_id", "left_semi")
         order = F.struct(F.xxhash64("text"), F.to_json(F.struct("*")))
         kept = kept.unionByName(first_per_key(repeats, ["doc_id"], order))
-    return kept.select([f"`{name}`" for name in docs.columns])
+    return kept.select(columns_of(docs))
 
 
 @staged_result
@@ -137,7 +137,7 @@ class _Search:
         buckets = banded.groupBy("bucket").agg(
             F.count("*").alias("size"),
             F.sum("places").alias("bucket_places"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
+            F.struct(F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("membership"),
         )
         distinct = buckets.where("size > 1").groupBy("membership", "bucket_places").agg(F.min("bucket").alias("bucket"))
         # Signatures are attached last, so that the many rows which share no bucket never carry one.
