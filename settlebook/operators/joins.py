@@ -40,7 +40,12 @@ def calendar_days(calendar: DataFrame, date_name: str, *attributes: str) -> Data
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    at_most_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a dimension that is unique on ``on`` and may be of any size.
 
@@ -49,10 +54,11 @@ def lookup(
     ``left_semi`` or ``left_anti``.
 
     Frequent keys are found in a sample. If ``rows`` is costly to compute, pass a stored table with
-    much the same keys as ``like``, and that is sampled instead.
+    much the same keys as ``like``, and that is sampled instead. A bound on the dimension's size
+    that the caller can prove, ``at_most_bytes``, saves measuring it if that is within the limit.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, at_most_bytes):
         return rows.join(F.broadcast(dimension), keys, how)
     return _salted_join(rows, dimension, keys, how, _is_frequent(rows if like is None else like, keys))
 
@@ -76,9 +82,11 @@ def near_keys(stored: DataFrame, sought: DataFrame, keys: Sequence[str]) -> Data
     return in_ranges.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else in_ranges
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, at_most_bytes: int | None = None) -> bool:
     """Measure a frame of flat columns, uncompressed, against the session's broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if at_most_bytes is not None and at_most_bytes <= limit:
+        return True
     fixed_bytes = 16 * (len(rows.columns) + 2)
     text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
     [(size,)] = rows.selectExpr(f"sum({' + '.join([f'{fixed_bytes}L', *text_bytes])})").collect()

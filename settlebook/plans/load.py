@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.book import VALIDATED_MARKER, replace_trades
-from settlebook.concurrency import map_concurrently
+from settlebook.concurrency import map_concurrently, run_concurrently
 from settlebook.operators.joins import lookup
 from settlebook.operators.reshape import union_all
 from settlebook.quality import records
@@ -25,15 +26,32 @@ FAULTS = (records.BAD_SHAPE, records.BAD_VALUE, records.MISSING_VALUE, ORPHAN, D
 
 QUARANTINE_FOLDER = "quarantine"
 
+# The longest key is 15 code points of up to four bytes, and a broadcast row adds at most 64 bytes.
+_MOST_BYTES_PER_KEY = 124
+
 
 @dataclass(frozen=True)
-class _Checked:
-    """A table's records, sorted into those to load and those already in quarantine."""
+class _Records:
+    """A table's source ``lines``, and its ``count`` records as ``typed`` columns with the faults they show alone."""
 
     table: Table
-    source_records: int
+    lines: DataFrame
+    typed: DataFrame
+    count: int
+
+    @property
+    def bytes_of_keys(self) -> int:
+        """A bound on the size of any frame that has a key or line number and a flag for each record."""
+        return self.count * _MOST_BYTES_PER_KEY
+
+
+@dataclass(frozen=True)
+class _Sorted:
+    """Records sorted into those to load and the lines to quarantine."""
+
+    records: _Records
     accepted: DataFrame
-    quarantined: DataFrame
+    refused: DataFrame
 
 
 @temporary_stages()
@@ -48,24 +66,30 @@ def load_star(spark: SparkSession, source: str, destination: str, *, strict: boo
     Every output is replaced in full, so a rerun, also after a stop, leaves the same tables.
     """
 
-    def check(table: Table, foreign_keys: Mapping[str, DataFrame] | None = None) -> _Checked:
-        return _check(read_lines(spark, source, table), table, foreign_keys or {}, destination)
+    def sort_dimensions() -> list[_Sorted]:
+        return map_concurrently(spark, lambda table: _sort(_read(spark, source, table), {}), DIMENSIONS)
+
+    dimensions, trades = run_concurrently(spark, sort_dimensions, lambda: _read(spark, source, TRADES))
+    star = dict(zip(DIMENSIONS, dimensions))
+    star[TRADES] = _sort(trades, {column: star[table] for column, table in FOREIGN_KEYS.items()})
 
-    dimensions = dict(zip(DIMENSIONS, map_concurrently(spark, check, DIMENSIONS)))
-    known = {name: dimensions[table].accepted.select(table.key).toDF(name) for name, table in FOREIGN_KEYS.items()}
-    trades = check(TRADES, known)
-    checked = [*dimensions.values(), trades]
-    if strict:
-        for each in checked:
-            records.raise_on_first(each.quarantined, each.table)
+    def quarantine(table: Table) -> DataFrame:
+        lines = replace_table(star[table].refused, files.join(destination, QUARANTINE_FOLDER), table.name)
+        if strict:
+            records.raise_on_first(lines, table)
+        return lines
 
     def replace_dimension(table: Table) -> DataFrame:
-        return replace_table(dimensions[table].accepted.select(table.columns), destination, table.stored_as)
+        return replace_table(star[table].accepted.select(table.columns), destination, table.stored_as)
 
-    loaded = map_concurrently(spark, replace_dimension, DIMENSIONS)
-    facts = trades.accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq"))
-    loaded.append(replace_trades(facts, destination, VALIDATED_MARKER).deliveries)
-    return checkpoint(union_all(map(_reconcile, checked, loaded)))
+    def replace_tables() -> list[DataFrame]:
+        written = map_concurrently(spark, replace_dimension, DIMENSIONS)
+        facts = star[TRADES].accepted.select(*TRADES.columns, F.col("line_id").alias("ingest_seq"))
+        return [*written, replace_trades(facts, destination, VALIDATED_MARKER).deliveries]
+
+    steps = partial(map_concurrently, spark, quarantine, STAR), replace_tables
+    quarantined, loaded = [step() for step in steps] if strict else run_concurrently(spark, *steps)
+    return checkpoint(union_all(map(_reconcile, [star[table].records for table in STAR], loaded, quarantined)))
 
 
 def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
@@ -77,40 +101,44 @@ def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
     )
 
 
-def _check(lines: DataFrame, table: Table, foreign_keys: Mapping[str, DataFrame], destination: str) -> _Checked:
-    """Faults are found on typed columns. The text of a line is fetched from the source only if it is refused."""
-    read = Observation()
+def _read(spark: SparkSession, source: str, table: Table) -> _Records:
+    lines, read = read_lines(spark, source, table), Observation()
     typed = records.check(lines, table).select("line_id", "fault", *table.columns)
-    typed = stage(typed.observe(read, F.count("*").alias("records")))
+    return _Records(table, lines, stage(typed.observe(read, F.count("*").alias("records"))), read.get["records"])
+
 
-    faulty = typed.where("fault IS NOT NULL").select("line_id", "fault")
-    refused = stage(faulty.union(_key_faults(typed.where("fault IS NULL"), table.key, foreign_keys)))
-    refused_lines = lookup(lines, refused, "line_id").select(*records.QUARANTINE_COLUMNS)
-    quarantined = replace_table(refused_lines, files.join(destination, QUARANTINE_FOLDER), table.name)
-    return _Checked(table, read.get["records"], lookup(typed, refused, "line_id", "left_anti"), quarantined)
+def _sort(read: _Records, foreign_keys: Mapping[str, _Sorted]) -> _Sorted:
+    """Only the refused line numbers are stored. The text of a line is fetched from the source if it is among them."""
+    faulty = read.typed.where("fault IS NOT NULL").select("line_id", "fault")
+    refused = checkpoint(faulty.union(_key_faults(read, foreign_keys)))
+    accepted = lookup(read.typed, refused, "line_id", "left_anti", at_most_bytes=read.bytes_of_keys)
+    refused_lines = lookup(read.lines, refused, "line_id", at_most_bytes=read.bytes_of_keys)
+    return _Sorted(read, accepted, refused_lines.select(*records.QUARANTINE_COLUMNS))
 
 
-def _key_faults(sound: DataFrame, key: str, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
+def _key_faults(read: _Records, foreign_keys: Mapping[str, _Sorted]) -> DataFrame:
     """The ``line_id`` and ``fault`` of orphans and duplicates. Only key columns take part in finding them."""
+    sound, key = read.typed.where("fault IS NULL"), read.table.key
     candidates = sound.select("line_id", key, *foreign_keys, F.lit(False).alias("is_orphan"))
-    for column, known in foreign_keys.items():
-        matched = lookup(candidates, known.withColumn("is_known", F.lit(True)), column, "left", like=sound)
+    for column, dimension in foreign_keys.items():
+        known = dimension.accepted.selectExpr(f"{dimension.records.table.key} AS {column}", "true AS is_known")
+        matched = lookup(candidates, known, column, "left", sound, dimension.records.bytes_of_keys)
         candidates = matched.withColumn("is_orphan", F.expr("is_orphan OR is_known IS NULL")).drop("is_known")
 
     # An orphan is not loaded, and so makes no later line a duplicate.
     per_key = candidates.where("NOT is_orphan").groupBy(key)
-    keys = per_key.agg(F.min("line_id").alias("first"), F.count("*").alias("uses"))
-    marked = lookup(candidates, checkpoint(keys.where("uses > 1")), key, "left", like=sound)
+    repeated = per_key.agg(F.min("line_id").alias("first"), F.count("*").alias("uses")).where("uses > 1").drop("uses")
+    marked = lookup(candidates, checkpoint(repeated), key, "left", sound, read.bytes_of_keys)
     fault = F.when(F.col("is_orphan"), ORPHAN).when(F.col("line_id") > F.col("first"), DUPLICATE)
     return marked.select("line_id", fault.alias("fault")).where("fault IS NOT NULL")
 
 
-def _reconcile(checked: _Checked, loaded: DataFrame) -> DataFrame:
+def _reconcile(read: _Records, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Set the source's records against what was actually written."""
-    outcomes = loaded.select(F.lit("loaded_rows").alias("outcome")).union(checked.quarantined.select("fault"))
+    outcomes = loaded.select(F.lit("loaded_rows").alias("outcome")).union(quarantined.select("fault"))
     counted = outcomes.selectExpr(
-        f"'{checked.table.name}' AS table_name",
-        f"{checked.source_records}L AS source_records",
+        f"'{read.table.name}' AS table_name",
+        f"{read.count}L AS source_records",
         *[f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in ("loaded_rows", *FAULTS)],
     )
     return with_status(counted)
