@@ -62,12 +62,16 @@ class Routing:
         )
 
     def add_up(self, sent: DataFrame, finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums) -> Exchange:
-        """Sum the values of each key, store ``finish`` of the sums as a table, and answer every message from it."""
+        """Sum the values of each key, store ``finish`` of the sums as a table, and answer every message from it.
+
+        A key whose first sum is 0 was only asked about, and is not stored.
+        """
 
         def total(group: pa.Table) -> pa.Table:
             inbox = _Inbox(group)
-            values = finish(inbox.sums())
-            stored = row(inbox.topic, group["shard"][0].as_py(), None, inbox.keys, values)
+            sums = inbox.sums()
+            values, is_counted = finish(sums), sums[0] > 0
+            stored = row(inbox.topic, group["shard"][0].as_py(), None, inbox.keys[is_counted], values[:, is_counted])
             return rows_of([stored, *inbox.answers(values)])
 
         def serve(arriving: DataFrame) -> Exchange:

@@ -46,7 +46,7 @@ _BLOCK_COLUMNS = {
     "has_id": np.bool_,
     "is_training": np.bool_,
     "word_counts": np.int64,
-    "vocabulary": np.uint64,
+    "hash_steps": np.uint64,
     "codes": np.int32,
 }
 
@@ -185,7 +185,7 @@ class _Block:
         word_bounds = bounds_of(stored["word_counts"])
         marks_at = np.column_stack([*[word_bounds[:-1]] * (order - 1), word_bounds[1:]]).ravel()
         marks = np.tile([*[_START] * (order - 1), _END], len(self.doc_ids))
-        self._tokens = np.insert(stored["vocabulary"][stored["codes"]], marks_at, marks)
+        self._tokens = np.insert(np.cumsum(stored["hash_steps"])[stored["codes"]], marks_at, marks)
         self._starts, self.bounds = whole_windows(bounds_of(stored["word_counts"] + order), order)
         self.is_training = np.repeat(stored["is_training"], np.diff(self.bounds))
 
@@ -214,7 +214,7 @@ def _encode(docs: DataFrame, is_training: Column, sizing: Sizing) -> tuple[DataF
         for number, some in zip(count(TaskContext.get().partitionId() << 32), in_blocks(batches, sizing.block_bytes)):
             words, ids = Words.split(pc.ascii_lower(some["text"].fill_null(""))), some["doc_id"]
             columns = [ids.fill_null(0), ids.is_valid(), some["is_training"], words.counts]
-            packed = [pack(np.asarray(column)) for column in (*columns, hashes_of(words.vocabulary), words.codes)]
+            packed = [pack(np.asarray(column)) for column in (*columns, *_compactly_coded(words))]
             block = rows_of([{"topic": "texts", "block": number, "values": packed}])
             yield from block.append_column("tokens", [[len(words.codes) + len(some)]]).to_batches()
 
@@ -224,6 +224,13 @@ def _encode(docs: DataFrame, is_training: Column, sizing: Sizing) -> tuple[DataF
     return blocks.drop("tokens"), tokens
 
 
+def _compactly_coded(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary as differences of hashes, and the codes. Ordering by frequency, then hash, keeps both small."""
+    hashes = hashes_of(words.vocabulary)
+    order = np.lexsort([hashes, -np.bincount(words.codes, minlength=len(hashes))])
+    return np.diff(hashes[order], prepend=np.uint64(0)), np.argsort(order).astype(np.int32)[words.codes]
+
+
 def _from_each_block(blocks: DataFrame, order: int, send: Callable[[_Block], Iterator[pa.Table]]) -> DataFrame:
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
