@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import partial
+from collections.abc import Callable
 from pathlib import Path
 from string import ascii_letters
 
@@ -76,10 +76,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(partial(_encode_words, self._tokenizer)) if _is_wordwise(json.loads(definition)) else None
-        if self._cache:
-            # No word holds a line break, so one can stand between words that are encoded in a single call.
-            self._tokenizer.add_special_tokens(["\n"])
+        self._cache = WordCache(_word_encoder(self._tokenizer)) if _is_wordwise(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
@@ -92,6 +89,21 @@ class Encoder:
         return words.expanded(pa.ListArray.from_arrays(by_word.astype(np.int32), ids))
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """The steps before the model take most of the time, and leave a word of only a to z as it is. It skips them."""
+    model_alone = Tokenizer(tokenizer.model)
+    # No word holds a line break, so one can stand between words that are encoded in a single call.
+    for each in (tokenizer, model_alone):
+        each.add_special_tokens(["\n"])
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        lists = [_encode_words(tokenizer, words.filter(~is_plain)), _encode_words(model_alone, words.filter(is_plain))]
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    return encode
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     line_bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)).astype(np.int32)
     lines = pa.ListArray.from_arrays(line_bounds, pc.binary_join_element_wise(words, "", "\n"))
@@ -123,7 +135,7 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and splits[:1] == [_WORDWISE_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splits[1:])
         and all(token.split() == [token] and token.strip(ascii_letters + _ENDINGS) for token in added)
         and not definition["model"].get("dropout")
     )
