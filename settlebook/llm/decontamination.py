@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from settlebook.functions.columns import spare_name
 from settlebook.llm.arrays import bounds_of, ranges, reduce_runs, run_bounds, slices_within, window_hashes
 from settlebook.llm.frames import stage
 from settlebook.llm.tasks import of_text, valid_text
-from settlebook.llm.tiling import greedy_tiles
+from settlebook.llm.tiling import SeededText
 from settlebook.llm.words import WordCache, Words, hashes_of, lengths_of
 
 LEAKS = (
@@ -130,12 +132,14 @@ class _SeedIndex:
 
     def leaks(self, tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
         found = [[] for _ in bounds[1:]]
-        for doc, item in self._candidates(tokens, bounds):
-            item_tokens = self._tokens[self._bounds[item] : self._bounds[item + 1]]
-            tiles = greedy_tiles(item_tokens, tokens[bounds[doc] : bounds[doc + 1]], self._tiling.min_match)
-            covered = sum(tile.length for tile in tiles)
-            if (coverage := covered / len(item_tokens)) >= self._tiling.min_coverage:
-                found[doc].append((self._item_ids[item], len(item_tokens), covered, coverage, sorted(tiles)))
+        for doc, pairs in groupby(self._candidates(tokens, bounds), itemgetter(0)):
+            text = SeededText(tokens[bounds[doc] : bounds[doc + 1]], self._tiling.min_match)
+            for _, item in pairs:
+                item_tokens = self._tokens[self._bounds[item] : self._bounds[item + 1]]
+                tiles = text.tiles(item_tokens)
+                covered = sum(tile.length for tile in tiles)
+                if (coverage := covered / len(item_tokens)) >= self._tiling.min_coverage:
+                    found[doc].append((self._item_ids[item], len(item_tokens), covered, coverage, sorted(tiles)))
         return pa.array(found, pa.list_(_LEAK))
 
     def _candidates(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from settlebook.llm.arrays import HASH_BASE
+from settlebook.llm.arrays import HASH_BASE, ranges, window_hashes
 
 _INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 2**64))
 
@@ -17,6 +17,33 @@ class Tile(NamedTuple):
     length: int
 
 
+class SeededText:
+    """A document indexed by its windows of ``min_match`` tokens, to be tiled against any number of items.
+
+    A tile consists of windows that both texts share, so only the passages made of those are searched. A page that
+    lists a whole benchmark then costs its own length, rather than its length for each item.
+    """
+
+    def __init__(self, tokens: np.ndarray, min_match: int) -> None:
+        self._tokens, self._min_match = tokens, min_match
+        seeds = window_hashes(tokens, min_match)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """What :func:`greedy_tiles` gives for the item and the whole document."""
+        wanted = np.unique(window_hashes(item, self._min_match))
+        first, end = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        places = np.unique(self._starts[ranges(first, end - first), None] + np.arange(self._min_match))
+
+        # A token that the item lacks stands for each stretch left out, so that no tile bridges one.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        foreign = np.setdiff1d(np.arange(len(item) + 1, dtype=item.dtype), item)[0]
+        passages, places = np.insert(self._tokens[places], gaps, foreign), np.insert(places, gaps, -1)
+        found = greedy_tiles(item, passages, self._min_match)
+        return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in found]
+
+
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
     """Repeatedly mark the longest passage that both share and that no tile has used, down to ``min_match``.
 

@@ -1,9 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from settlebook.llm.decontamination import Tiling, drop_contaminated, find_leaks
-from settlebook.llm.tiling import greedy_tiles
+from settlebook.llm.tiling import SeededText, greedy_tiles
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, frame, prose, with_clashing_columns
 from tests.sessions import plan_of
 
@@ -45,6 +47,21 @@ def test_tiling_equals_exhaustive_search(item, doc, min_match):
     assert tiles == tiles_by_search(item, doc, min_match)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 2), max_size=25), st.lists(st.integers(0, 3), max_size=60), st.integers(1, 4))
+def test_tiling_only_the_shared_passages_changes_no_tile(item, doc, min_match):
+    tiles = SeededText(np.array(doc, np.uint64), min_match).tiles(np.array(item, np.uint64))
+    assert tiles == tiles_by_search(item, doc, min_match)
+
+
+def test_a_long_document_is_not_searched_whole_for_each_item():
+    tokens = np.arange(100_000, dtype=np.uint64)
+    with patch("settlebook.llm.tiling.greedy_tiles", wraps=greedy_tiles) as search:
+        tiles = SeededText(tokens, 4).tiles(np.append(tokens[90_000:90_030], tokens[50:60]))
+    assert tiles == [(0, 90_000, 30), (30, 50, 10)]
+    assert len(search.call_args.args[1]) == 41
+
+
 def test_leaks_are_found_whole_reordered_or_in_part_and_alike_in_blocks(spark):
     docs = documents(spark, [" ".join(words) for words in TEXTS.values()])
     found = find_leaks(docs, benchmark(spark))
