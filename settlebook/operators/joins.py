@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from settlebook.functions.columns import spare_name
 
@@ -83,16 +84,26 @@ def near_keys(stored: DataFrame, sought: DataFrame, keys: Sequence[str]) -> Data
 
 
 def fits_broadcast(rows: DataFrame, at_most_bytes: int | None = None) -> bool:
-    """Measure a frame of flat columns, uncompressed, against the session's broadcast limit."""
+    """Measure a frame, uncompressed, against the session's broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if at_most_bytes is not None and at_most_bytes <= limit:
         return True
     fixed_bytes = 16 * (len(rows.columns) + 2)
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    [(size,)] = rows.selectExpr(f"sum({' + '.join([f'{fixed_bytes}L', *text_bytes])})").collect()
+    variable_bytes = [f"coalesce({size}, 0)" for size in map(_variable_bytes, rows.schema) if size]
+    [(size,)] = rows.selectExpr(f"sum({' + '.join([f'{fixed_bytes}L', *variable_bytes])})").collect()
     return (size or 0) <= limit
 
 
+def _variable_bytes(column: StructField) -> str | None:
+    """SQL for the size of a value, unless that is fixed. Eight bytes to a character of JSON cover a nested one."""
+    name = f"`{column.name.replace('`', '``')}`"
+    if isinstance(column.dataType, StringType | BinaryType):
+        return f"octet_length({name})"
+    if isinstance(column.dataType, ArrayType | MapType | StructType):
+        return f"8L * octet_length(to_json({name}, map('ignoreNullFields', 'false')))"
+    return None
+
+
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced tree, because a long chain would overflow the optimiser's stack."""
     if len(conditions) <= 1:

@@ -105,3 +105,11 @@ def test_the_broadcast_check_counts_text(spark):
     with with_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert not fits_broadcast(rows)
         assert fits_broadcast(rows.limit(5))
+
+
+@pytest.mark.parametrize("value", ["binary(repeat('x', 1000))", "sequence(1L, 125L)", "struct(repeat('x', 1000))"])
+def test_the_broadcast_check_counts_bytes_and_nested_values(spark, value):
+    rows = spark.range(10).selectExpr(f"{value} AS content")
+    with with_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        assert not fits_broadcast(rows)
+        assert fits_broadcast(rows.limit(1))
