@@ -5,7 +5,7 @@ of the documents are joined to those of the benchmark, which bounds from above h
 can cover. Every pair whose bound reaches the threshold is then tiled exactly, so none is missed.
 
 The corpus is never shuffled for the search. The benchmark is measured and broadcast as the build side of the
-join; one that is too large for that is taken in blocks, with a scan of the corpus for each.
+join; one that is too large for that is taken in blocks, one held at a time, with a scan of the corpus for each.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from settlebook.llm.frames import stage
 from settlebook.llm.tasks import of_text, valid_text
 from settlebook.llm.tiling import SeededText
 from settlebook.llm.words import WordCache, Words, hashes_of, lengths_of
+from settlebook.operators.joins import lookup
 
 LEAKS = (
     "array<struct<item_id: long, item_tokens: long, covered_tokens: long, coverage: double, "
@@ -62,17 +64,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(),
     """
     blocks = _blocks(benchmark, tiling.block_bytes)
     if len(blocks) == 1:
-        return docs.withColumn(name, _leaks_of(docs, blocks[0], tiling))
+        return docs.withColumn(name, _leaks_of(docs, _shared_index(blocks[0], tiling)))
 
-    row = F.sha2(F.to_json(F.struct("doc_id", "text")), 256)
     key = spare_name(docs.withColumn(name, F.lit(0)), "row")
+    keyed = docs.drop(name).withColumn(key, F.sha2(F.col("text").cast("string"), 256))
 
     def search(block: DataFrame) -> DataFrame:
-        return stage(docs.select(row.alias(key), F.explode(_leaks_of(docs, block, tiling)).alias(name)))
+        index = _shared_index(block, tiling)
+        leaks = stage(keyed.select(key, F.explode(_leaks_of(docs, index)).alias(name)))
+        index.destroy()
+        return leaks
 
-    found = reduce(DataFrame.union, map(search, blocks)).groupBy(key).agg(F.sort_array(F.collect_set(name)).alias(name))
-    joined = docs.drop(name).join(found, row == F.col(key), "left").drop(key)
-    return joined.withColumn(name, F.coalesce(name, F.array().cast(LEAKS)))
+    per_text = reduce(DataFrame.union, map(search, blocks)).groupBy(key)
+    found = stage(per_text.agg(F.sort_array(F.collect_set(name)).alias(name)))
+    return lookup(keyed, found, key, "left").drop(key).withColumn(name, F.coalesce(name, F.array().cast(LEAKS)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -95,9 +100,11 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return parts(0, 1)
 
 
-def _leaks_of(docs: DataFrame, block: DataFrame, tiling: Tiling) -> Column:
-    index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow(), tiling))
+def _shared_index(block: DataFrame, tiling: Tiling) -> Broadcast[_SeedIndex]:
+    return block.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow(), tiling))
 
+
+def _leaks_of(docs: DataFrame, index: Broadcast[_SeedIndex]) -> Column:
     def leaks(texts: pa.Array, tokens_of_words: WordCache) -> pa.Array:
         words = Words.split(texts)
         return index.value.leaks(*words.expanded(tokens_of_words(words.vocabulary)))

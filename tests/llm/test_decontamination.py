@@ -1,13 +1,14 @@
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from settlebook.llm.decontamination import Tiling, drop_contaminated, find_leaks
 from settlebook.llm.tiling import SeededText, greedy_tiles
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, frame, prose, with_clashing_columns
-from tests.sessions import plan_of
+from tests.sessions import AS_IF_HUGE, plan_of, with_settings
 
 ITEM, OTHER_ITEM = prose(1, 40), prose(2, 20)
 BENCHMARK = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (2, " ".join(OTHER_ITEM)), (3, None), (4, "One"), (5, "")]
@@ -79,6 +80,17 @@ def test_leaks_are_found_whole_reordered_or_in_part_and_alike_in_blocks(spark):
     assert sorted(find_leaks(docs, benchmark(spark), Tiling(block_bytes=250)).collect()) == rows
 
 
+@pytest.mark.parametrize("session_settings", [{}, AS_IF_HUGE])
+def test_a_benchmark_in_blocks_shuffles_the_corpus_only_for_very_many_leaks(spark, session_settings):
+    texts = [None, "", "clean", *[(None, " ".join(ITEM))] * 3, " ".join(ITEM + OTHER_ITEM)]
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **session_settings}):
+        found = find_leaks(with_clashing_columns(documents(spark, texts)), benchmark(spark), Tiling(block_bytes=250))
+        assert ("Exchange hashpartitioning" in plan_of(found)) == bool(session_settings)
+        rows = found.collect()
+    assert sorted([leak.item_id for leak in row.leaks] for row in rows) == [[], [], [], [1], [1], [1], [1, 2]]
+    assert_other_columns_survive(rows[0], "leaks")
+
+
 def test_odd_rows_are_kept_unchanged(spark):
     texts = [*ODD_TEXTS, (None, "no id"), (None, " ".join(ITEM)), (3, "One")]
     docs = with_clashing_columns(documents(spark, texts))
