@@ -87,7 +87,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, byt
 
     ``labels`` has ``doc_id`` and ``label``. Each label gets at most ``rows_per_label`` texts of at most
     ``bytes_per_label`` in all. Null ids, labels and texts are passed over; a repeated id counts once,
-    with its greatest label. Ids are drawn first, so only the drawn texts are ever shuffled.
+    with its greatest label. Ids are drawn first, so only the drawn texts are ever shuffled. A text that would
+    take over a sixteenth of the bytes comes after all shorter ones, so that one book cannot crowd them out.
     """
     labels = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -103,5 +104,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, byt
 
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = first_per_key(texts.where(F.octet_length("text") <= bytes_per_label), ["doc_id"], "text")
-    texts = texts.withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(in_drawn_order))
+    size = F.octet_length("text")
+    long_ones_last = Window.partitionBy("label").orderBy(F.when(size > bytes_per_label / 16, size), "place")
+    texts = texts.withColumn("bytes_so_far", F.sum(size).over(long_ones_last))
     return texts.where(F.col("bytes_so_far") <= bytes_per_label).select("doc_id", "label", "text")

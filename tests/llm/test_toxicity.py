@@ -98,3 +98,9 @@ def test_the_training_sample_keeps_to_both_bounds(spark):
     docs = documents(spark, ["x" * (100 if number % 2 else 1) for number in range(400)])
     sample = labelled_sample(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label"), 20, 550)
     assert Counter(row.label for row in sample.collect()) == {0: 20, 1: 5}
+
+
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    docs = documents(spark, ["x" * (990 if number % 2 else 10) for number in range(100)])
+    sample = labelled_sample(docs, docs.selectExpr("doc_id", "0 AS label"), 100, 1000)
+    assert [len(row.text) for row in sample.collect()] == [10] * 50
