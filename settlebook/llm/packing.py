@@ -7,6 +7,7 @@ a piece finds its own place from its rank among the pieces of that length.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,25 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.columns import spare_name
 from settlebook.llm.frames import stage, with_place_in_group
-from settlebook.llm.packing_plan import Layout, plan_layouts
+from settlebook.llm.packing_plan import Layout, tightest_plan
 from settlebook.llm.tokens import SEQUENCE_LENGTH
 
+SMALL_SHARES = (1 / 4, 1 / 16)
+
 _PLACE_FIELDS = ("length", "first_rank", "end_rank", "first_sequence", "copies", "offset")
 
 
 def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, groups: int = 1024, small_share: float = 1 / 16
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, groups: int = 1024, small_shares: Sequence[float] = SMALL_SHARES
 ) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``, both gapless from 0, on rows of ``doc_id``, ``piece``, ``length``.
 
-    Pieces longer than ``small_share`` of the capacity are rounded to ``groups`` sizes, which wastes about
-    one part in ``groups``. Every row gets a place of its own and keeps its other columns, whether its ids
-    repeat or are null; ties go by a hash of the ids. An empty table gives an empty one. A length that is
-    null or outside 1 to ``capacity`` raises ``ValueError``; :func:`tokens.token_pieces` makes none.
+    Large pieces are rounded to ``groups`` sizes, which wastes about one part in ``groups``. They are those above
+    a share of the capacity, whichever of ``small_shares`` packs best.
+
+    Every row gets a place of its own and keeps its other columns, whether its ids repeat or are null; ties go
+    by a hash of the ids. An empty table gives an empty one. A length that is null or outside 1 to ``capacity``
+    raises ``ValueError``; :func:`tokens.token_pieces` makes none.
     """
     pieces = stage(pieces)
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -39,7 +44,7 @@ def pack(
 
     rank, place = spare_name(pieces, "rank"), spare_name(pieces, "place")
     # Each length splits only a few layouts, so the capacity bounds the size of the plan.
-    plan = _places(plan_layouts(histogram, capacity, groups, small_share))
+    plan = _places(tightest_plan(histogram, capacity, groups, small_shares))
     places = pieces.sparkSession.createDataFrame(plan).select(F.struct("*").alias(place))
 
     planned, ranked = F.col(place), with_place_in_group(pieces, "length", ["doc_id", "piece"], rank)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from operator import attrgetter
 
@@ -37,6 +37,24 @@ class Layout:
         return Layout(sequences, self.room - length * copies, (*self.contents, (length, copies)))
 
 
+def tightest_plan(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_shares: Sequence[float]
+) -> list[Layout]:
+    """The plan with the fewest sequences, trying each of ``small_shares`` as the border between small and large.
+
+    Where short pieces abound, a high border is best: fewer lengths are rounded, and more are left to fill the
+    gaps. Where they are scarce, a low one is. Trying stops at a plan that wastes no more than rounding explains.
+    """
+    least = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for small_share in small_shares:
+        plan = plan_layouts(histogram, capacity, groups, small_share)
+        plans.setdefault(sum(layout.sequences for layout in plan), plan)
+        if min(plans) <= least * (1 + 1 / groups):
+            break
+    return plans[min(plans)]
+
+
 def plan_layouts(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Layout]:
     """Layouts that hold exactly the pieces of ``histogram``, which gives the count of each length."""
     if not histogram:

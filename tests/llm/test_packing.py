@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from settlebook.llm.packing import assemble, pack
-from settlebook.llm.packing_plan import best_fit, linear_groups, plan_layouts
+from settlebook.llm.packing_plan import best_fit, linear_groups, plan_layouts, tightest_plan
 from settlebook.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, frame, prose, with_clashing_columns
 
@@ -59,6 +59,16 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_is_at_its_worst()
     assert sum(layout.sequences for layout in plan_layouts(histogram, 100, 50, 0.1)) == 900
 
 
+def test_the_border_between_small_and_large_suits_the_lengths():
+    def sequences(histogram, *shares):
+        return sum(layout.sequences for layout in tightest_plan(histogram, 100, 20, shares))
+
+    many_short = {length: 10_000 // length for length in range(10, 90)}
+    few_short = {51: 600, 27: 600, 26: 600, 23: 1200}
+    assert sequences(many_short, 0.4, 0.1) == sequences(many_short, 0.4) < sequences(many_short, 0.1)
+    assert sequences(few_short, 0.4, 0.1) == sequences(few_short, 0.1) < sequences(few_short, 0.4)
+
+
 def test_documents_come_back_whole_from_the_sequences(spark):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(" ".join(prose(seed, seed % 40)) for seed in range(300))]
     packed = pack(token_pieces(with_clashing_columns(documents(spark, texts)), piece_length=64), capacity=64)
