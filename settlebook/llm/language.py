@@ -51,6 +51,7 @@ _FEATURE_BITS = 17
 _SMOOTHING = 0.01
 # Any word may be a name or a loan, so none speaks more strongly than this against a language.
 _MOST_EVIDENCE_PER_WORD = 6.0
+_STRIDE = 256
 _RESULT = "lang_pred string, lang_score double, lang_spans array<struct<lang: string, start: long, end: long>>"
 
 
@@ -126,26 +127,41 @@ def identify_languages(
     return with_fields(docs, labels)
 
 
-def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The Viterbi labelling of each text's words. All texts advance together, the longest in front."""
-    lengths = np.diff(bounds)
-    starts = bounds[:-1][np.argsort(-lengths)]
-    still_running = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1].tolist()
+def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float, stride: int = _STRIDE) -> np.ndarray:
+    """The Viterbi labelling of each text's words. ``stride`` affects only the speed."""
+    is_first = np.zeros(len(scores) + 1, bool)
+    is_first[bounds] = True
+    behind = _trailing(scores, is_first, switch_penalty, stride)
+
+    # Tracing back departs from the leading language only just before that changes, so it starts from there.
+    leading = behind.argmax(axis=1)
+    path, words = leading.copy(), np.flatnonzero(np.diff(leading)) + 1
+    while len(words := words[~is_first[words]] - 1):
+        following = path[words + 1]
+        chosen = np.where(behind[words, following] >= -switch_penalty, following, leading[words])
+        has_changed = chosen != path[words]
+        path[words] = chosen
+        words = words[has_changed]
+    return path
+
+
+def _trailing(scores: np.ndarray, is_first: np.ndarray, switch_penalty: float, stride: int) -> np.ndarray:
+    """How far the best path into each language trails the best of all, after each word.
 
-    # How far the best path into each language trails the best of all, after each word.
-    behind, carried = np.empty_like(scores), np.zeros((len(starts), scores.shape[1]), scores.dtype)
-    for step, running in enumerate(still_running):
-        words = starts[:running] + step
-        carried = np.maximum(carried[:running], -switch_penalty) + scores[words]
+    The recurrence soon forgets where it began (Maleki, Musuvathi and Mytkowicz 2014). So sweeps set out together
+    from every text's start and every ``stride``-th word, and each corrects the one ahead until they agree.
+    That gives the result of a single sweep, in far fewer steps than a long text has words.
+    """
+    behind = np.full_like(scores, np.nan)
+    words = np.union1d(np.flatnonzero(is_first[:-1]), np.arange(0, len(scores), stride))
+    carried = np.zeros((len(words), scores.shape[1]), scores.dtype)
+    while len(words):
+        carried = np.maximum(carried, -switch_penalty) + scores[words]
         carried -= carried.max(axis=1, keepdims=True)
+        goes_on = (carried != behind[words]).any(axis=1) & ~is_first[words + 1]
         behind[words] = carried
-
-    path = behind.argmax(axis=1)
-    for step in range(len(still_running) - 1, 0, -1):
-        words = starts[: still_running[step]] + step
-        stayed = words[behind[words - 1, path[words]] >= -switch_penalty]
-        path[stayed - 1] = path[stayed]
-    return path
+        words, carried = words[goes_on] + 1, carried[goes_on]
+    return behind
 
 
 def _label(texts: pa.Array, profiles: LanguageProfiles, switch_penalty: float) -> pa.StructArray:

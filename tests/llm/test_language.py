@@ -40,6 +40,26 @@ def test_paths_are_the_best_of_all_labellings():
         assert tuple(found[start:stop]) == max(worth, key=worth.get)
 
 
+@pytest.mark.parametrize("stride", [1, 7, 256])
+@pytest.mark.parametrize("evidence", [0.01, 1, 10])
+def test_sweeps_that_start_in_mid_text_end_as_a_single_sweep_would(stride, evidence):
+    def word_by_word(scores):
+        worth, came_from = np.zeros(3), []
+        for word in scores:
+            options = worth - 4.0 * (1 - np.eye(3))
+            came_from.append(options.argmax(axis=1))
+            worth = options.max(axis=1) + word
+        path = [worth.argmax()]
+        for sources in came_from[:0:-1]:
+            path.append(sources[path[-1]])
+        return path[::-1]
+
+    scores, bounds = np.random.default_rng(1).normal(size=(2000, 3)) * evidence, np.array([0, 1, 700, 2000])
+    scores[::450, 1] = -np.inf
+    expected = [label for start, stop in pairwise(bounds) for label in word_by_word(scores[start:stop])]
+    assert best_paths(scores, bounds, 4.0, stride).tolist() == expected
+
+
 def test_held_out_texts_get_their_language(spark, profiles):
     languages = list(SYLLABLES) * 20
     texts = [speak(language, 100 + seed, 8) for seed, language in enumerate(languages)]
