@@ -101,12 +101,17 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str, *subfolders: str) -> None:
         layout = [*subfolders, *self._partitions]
-        writer = rows.withColumns(self._partitions).sortWithinPartitions(*layout, *self.keys).write.partitionBy(layout)
+        if self._partitions:
+            # A search reads a page from every file that spans its keys, so each month should have few files.
+            rows = rows.withColumns(self._partitions).hint("rebalance", *layout)
+        writer = rows.sortWithinPartitions(*layout, *self.keys).write.partitionBy(layout)
         writer.mode("overwrite").options(partitionOverwriteMode="static", **_SMALL_PAGES).parquet(folder)
 
     def _as_inserts(self, rows: DataFrame) -> DataFrame:
         typed = [F.col(name).cast(data_type) for name, data_type in self._types.items()]
-        return rows.select(*typed, F.lit(1).alias("_version"), F.lit("written").alias("kind"))
+        # If Spark sees that one of several partition columns is constant, it drops the writer's sort by key.
+        kind = F.explode(F.lit(["written"])).alias("kind")
+        return rows.select(*typed, F.lit(1).alias("_version"), kind)
 
     def _changes(self, rows: DataFrame, stored: DataFrame, when_matched: WhenMatched) -> DataFrame:
         def paired(incoming: DataFrame, sought: DataFrame) -> DataFrame:

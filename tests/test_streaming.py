@@ -8,6 +8,7 @@ from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -227,6 +228,20 @@ def test_a_batch_writes_only_its_changes_and_reads_start_at_the_last_compaction(
     assert not any(f"batch={old}/" in path for path in table.read().inputFiles() for old in (0, 1))
 
 
+@pytest.mark.parametrize("by_month_of", [None, "day"])
+def test_every_stored_file_is_sorted_by_key_so_that_searches_skip_its_pages(spark, tmp_path, by_month_of):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, day date", by_month_of)
+    for size in (300, 400):
+        rows = spark.range(size).selectExpr("xxhash64(id) AS id", "DATE '2021-01-01' + int(id % 90) AS day")
+        table.upsert(rows, WhenMatched())
+    table.compact()
+
+    stored = [pq.ParquetFile(path).read()["id"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert stored and all(ids == sorted(ids) for ids in stored)
+    if by_month_of:
+        assert len(list(tmp_path.glob("batch=0/**/*.parquet"))) == 3
+
+
 def test_totals_that_fell_behind_catch_up_without_counting_twice(spark, tmp_path):
     facts = KeyedTable(spark, str(tmp_path / "facts"), ["id"], "id int, desk string")
     desks = totals.RunningTotals(facts, str(tmp_path / "desks"), ["desk"], lambda rows: rows, {})
