@@ -36,16 +36,21 @@ _LEVELS_PER_DECADE = 50
 _LEAST_P_VALUE = 1e-20
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
     Spans are ordered by start and then by kind, and those of different kinds may overlap. Of the tokens
     that the tests clear, a share of about ``false_discovery_rate`` at most is random after all.
 
+    A span covers the secret alone. With ``whole_matches``, that of an assignment starts at its keyword.
+
     Every row stays, repeated ones too, with its other columns; one called ``secrets`` is replaced. A null
     or empty text has no spans, and texts of any length are scanned whole.
     """
-    return docs.withColumn("secrets", secret_spans(_text(), clearing_levels(docs, false_discovery_rate)))
+    levels = clearing_levels(docs, false_discovery_rate)
+    return docs.withColumn("secrets", secret_spans(_text(), levels, whole_matches))
 
 
 def redact_secrets(
@@ -75,7 +80,7 @@ def clearing_levels(docs: DataFrame, false_discovery_rate: float) -> dict[str, i
     return dict(passing.groupBy("stratum").agg(F.min("level")).collect())
 
 
-def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, levels: Mapping[str, int], whole_matches: bool = False) -> Column:
     """The spans of a text that is not null, under the given :func:`clearing_levels`."""
     level_of = F.map_from_arrays(
         F.lit(list(levels)).cast("array<string>"), F.lit(list(levels.values())).cast("array<long>")
@@ -88,7 +93,7 @@ def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
         return let(_tested(match["value"]), is_not_cleared)
 
     def long_enough(pattern: str, least: int) -> Column:
-        return F.filter(_matches(text, pattern), lambda match: match["end"] - match["start"] >= least)
+        return F.filter(_matches(text, pattern, whole_matches), lambda match: F.length(match["value"]) >= least)
 
     def ranked(rank: int, matches: Column) -> Column:
         return F.transform(
@@ -118,21 +123,24 @@ def _tested(token: Column) -> Column:
     return F.when(~token.rlike(_WORDS_OR_NUMBER), let(encoding_of(token), outcome))
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str, whole: bool = False) -> Column:
     """The ``value``, ``start`` and ``end`` of the final group in each leftmost, non-overlapping match.
 
+    If ``whole``, the start is that of the match itself.
+
     Spark reports no positions. So a text with matches is cut after each, and the pieces' lengths are added up.
     """
     pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){pattern}"), 0)
     ends = running(F.transform(pieces, lambda piece: F.length(piece)))
 
-    def located(value: Column, end: Column) -> Column:
-        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
+    def located(covered: Column, end: Column) -> Column:
+        value = F.regexp_extract(covered, pattern, 1) if whole else covered
+        return F.struct(value.alias("value"), (end - F.length(covered)).alias("start"), end.alias("end"))
 
     def with_positions(values: Column) -> Column:
         return F.zip_with(values, F.when(F.size(values) > 0, ends).otherwise(F.array()), located)
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 1), with_positions)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0 if whole else 1), with_positions)
 
 
 def _without(text: Column, spans: Column, placeholder: str) -> Column:

@@ -50,7 +50,7 @@ def test_every_verbatim_benchmark_item_is_caught(with_truth, medium_book):
 
 def test_secret_digests_equal_a_plain_search(with_truth):
     for row in with_truth(queries.secret_report).itertuples():
-        listed = ",".join(":".join(map(str, span)) for span in spans_by_pattern(row.text))
+        listed = ",".join(":".join(map(str, span)) for span in spans_by_pattern(row.text, whole_matches=True))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [row.n_assign, row.n_access, row.n_hex] == list(map(listed.count, ["assign", "access", "hex"]))
 

@@ -1,12 +1,13 @@
 """All keys and passwords here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.llm import randomness
+from settlebook.llm import queries, randomness
 from settlebook.llm.secret_scan import clearing_levels, redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, documents, with_clashing_columns
 from tests.sessions import plan_of
@@ -15,10 +16,10 @@ ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 NAME_PARTS = "Abstract Factory Manager Request Handler Settlement Provider Default Stream Buffer".split()
 
 
-def spans_by_pattern(text):
+def spans_by_pattern(text, whole_matches=False):
     rules = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,6 +46,21 @@ def test_pattern_spans_equal_a_plain_search(spark):
     assert not re.search("EvalPython|Exchange", plan_of(scanned))
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        f'😀 Token = "{"a" * 24}"': "assign:2:35,hex:11:35",
+        f"api_key:AKIA{'A' * 16}": "assign:0:28,access:8:28",
+        "password=short secret='abcdef'": "assign:15:29",
+        "token=token = abcdefg": "",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_report(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(expected.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(s.encode()).hexdigest() for s in expected.values()]
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 1, 0), (1, 0, 0), (0, 0, 0), (0, 0, 0)]
+
+
 def test_random_keys_are_reported_and_regular_tokens_are_not(spark):
     generator = random.Random(1)
     regular = ["".join(generator.sample(NAME_PARTS, 5)) for _ in range(300)]
