@@ -6,12 +6,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.outcomes import is_failed, is_settled
 from settlebook.rules.risk import RISK_FACTORS, STANDARD_RISK_RULE
-from settlebook.sources.scratch import checkpoint, stage
+from settlebook.sources import files
+from settlebook.sources.scratch import checkpoint, scratch_folder, stage
 
 # All are known when a trade is booked. The joint factor lets the rule's factors interact.
 _ATTRIBUTES = (*RISK_FACTORS, "asset_class")
@@ -57,4 +58,15 @@ def train(examples: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=10 / trades, standardization=False, maxIter=50, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    return _without_summary(cells.sparkSession, Pipeline(stages=[hasher, regression]).fit(cells))
+
+
+def _without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """The model as saved and loaded again, which leaves only its parameters and weights.
+
+    A newly fitted one carries its training summary, and with it the session, to every task that scores.
+    A session that has ever observed a metric, as a load or a refresh does, cannot be serialised.
+    """
+    path = files.join(scratch_folder(spark, "failure-model"), "model")
+    model.write().session(spark).save(path)
+    return PipelineModel.load(path)

@@ -3,6 +3,8 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from settlebook.models import queries
 from settlebook.sql_fragments import FIRST_DELIVERIES, KPI_TRADES
@@ -55,6 +57,15 @@ def test_outcomes_in_the_scored_period_do_not_reach_the_model(spark, tmp_path, p
     assert [row.failure_probability for row in scored] == pytest.approx([past_rate] * 2, abs=0.01)
 
 
+def test_trades_are_scored_in_a_session_that_has_observed_a_metric(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    past = [trade(f"P{i}", i, status=status) for i, status in enumerate(["Settled"] * 3 + ["Failed"])]
+    book = books.write_book(tmp_path, trades=[*past, trade("R", 9, trade_date="2022-06-30")])
+    [scored] = queries.failure_model(session, book).collect()
+    assert scored.failure_probability == pytest.approx(0.25, abs=0.01)
+
+
 @pytest.mark.parametrize("book", ["medium_book", "awkward_book"])
 def test_processing_time_coefficients_agree_with_numpy(spark, request, book):
     folder = request.getfixturevalue(book)
