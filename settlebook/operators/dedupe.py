@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.columns import spare_name
+from settlebook.operators.joins import split_by_hashes
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column | str) -> DataFrame:
@@ -25,9 +26,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column |
     return rows.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(copy)
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and those whose key certainly does not.
+
+    Only hashes of the keys are shuffled. Each frame reads ``rows`` again, so that should be a plain scan.
+    """
+    return split_by_hashes(rows, keys, rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where("count > 1"))
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each trade as it was first delivered."""
-    return first_per_key(deliveries, ["transaction_id"], "ingest_seq")
+    """Each trade as it was first delivered. Those that came only once are neither sorted nor shuffled."""
+    repeated, single = split_repeated(deliveries, ["transaction_id"])
+    return single.unionByName(first_per_key(repeated, ["transaction_id"], "ingest_seq"))
 
 
 def first_deliveries_where(deliveries: DataFrame, condition: Column) -> DataFrame:

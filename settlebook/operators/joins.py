@@ -18,6 +18,10 @@ _HOT_KEY_SAMPLE = 0.01
 _KEY_RANGES = 48
 _LONGEST_KEY_PREFIX = 15
 
+_FILTER_BITS_PER_KEY = 4
+_BYTES_PER_FILTER_WORD = 64
+_FEWEST_FILTER_WORDS = 64
+
 
 def with_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str) -> DataFrame:
     """Add calendar attributes of ``trade_date``, leaving out rows dated outside the calendar."""
@@ -64,6 +68,26 @@ def lookup(
     return _salted_join(rows, dimension, keys, how, _is_frequent(rows if like is None else like, keys))
 
 
+def split_by_hashes(rows: DataFrame, keys: Sequence[str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key is certainly not, without shuffling either.
+
+    ``listed`` has the ``xxhash64`` of any number of keys as ``key_hash``. They are folded into a Bloom filter,
+    a row per 64-bit word, that stays within the broadcast limit. At the default limit and six million keys, about
+    one unlisted row in a hundred lands in the first frame; more keys send more there, which costs only time.
+    """
+    words = max(_broadcast_limit(rows) // _BYTES_PER_FILTER_WORD, _FEWEST_FILTER_WORDS)
+    key_hash, word, bits = (spare_name(rows, name) for name in ("_key_hash", "_word", "_bits"))
+    place = F.shiftrightunsigned(key_hash, 6 * _FILTER_BITS_PER_KEY) % words
+    mask = F.expr(" | ".join(f"(1L << int(({key_hash} >> {6 * n}) & 63))" for n in range(_FILTER_BITS_PER_KEY)))
+
+    hashes = listed.select(F.col("key_hash").alias(key_hash))
+    bloom = hashes.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(key_hash, F.xxhash64(*keys)).join(F.broadcast(bloom), place == F.col(word), "left")
+    may_be_listed = F.coalesce(bits, F.lit(0)).bitwiseAND(mask) == mask
+    suspects, others = (probed.where(side).drop(key_hash, word, bits) for side in (may_be_listed, ~may_be_listed))
+    return suspects, others
+
+
 def near_keys(stored: DataFrame, sought: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of a large stored table, among them all whose keys are in the stored ``sought``, to join with those.
 
@@ -85,7 +109,7 @@ def near_keys(stored: DataFrame, sought: DataFrame, keys: Sequence[str]) -> Data
 
 def fits_broadcast(rows: DataFrame, at_most_bytes: int | None = None) -> bool:
     """Measure a frame, uncompressed, against the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = _broadcast_limit(rows)
     if at_most_bytes is not None and at_most_bytes <= limit:
         return True
     fixed_bytes = 16 * (len(rows.columns) + 2)
@@ -94,6 +118,10 @@ def fits_broadcast(rows: DataFrame, at_most_bytes: int | None = None) -> bool:
     return (size or 0) <= limit
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _variable_bytes(column: StructField) -> str | None:
     """SQL for the size of a value, unless that is fixed. Eight bytes to a character of JSON cover a nested one."""
     name = f"`{column.name.replace('`', '``')}`"

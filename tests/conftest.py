@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 
@@ -57,6 +58,14 @@ def empty_book(tmp_path_factory):
     return books.write_book(tmp_path_factory.mktemp("empty"), **dict.fromkeys(books.TABLES, []))
 
 
+@pytest.fixture(scope="session")
+def wordy_book(tmp_path_factory):
+    """A thousand deliveries, ten of them repeats, with a megabyte of made-up notes that a shuffle cannot compress."""
+    notes = random.Random(0)
+    trades = [books.trade(f"T{seq % 990}", seq, failure_reason=notes.randbytes(500).hex()) for seq in range(1000)]
+    return books.write_book(tmp_path_factory.mktemp("wordy"), trades=trades)
+
+
 @pytest.fixture(scope="session")
 def worked_book(tmp_path_factory):
     """Six deliveries whose figures are easy to work out by hand. The last one repeats the first trade."""

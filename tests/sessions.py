@@ -1,6 +1,8 @@
 """Look at plans, and run code under other session settings."""
 
 import time
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 
 from settlebook.operators.joins import BROADCAST_LIMIT_SETTING
@@ -43,3 +45,19 @@ def recorded_plans(spark):
         if execution.submissionTime() < began:
             break
         plans.append(execution.physicalPlanDescription())
+
+
+@contextmanager
+def recorded_traffic(spark):
+    """Yields a counter that gets the bytes ``shuffled`` and ``written`` by the jobs run in the block."""
+    context, tag, traffic = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield traffic
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        traffic.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())

@@ -21,7 +21,7 @@ from settlebook.views.catalog import VIEWS
 from tests import books
 from tests.books import trade, trade_line
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, by_key, run_sql
-from tests.sessions import plan_of, with_settings
+from tests.sessions import plan_of, recorded_traffic, with_settings
 
 SOUND_DIMENSIONS = {
     "calendar": ["2021-07-01,Thursday,False,3,2021,False", "2021-07-05,Monday,False,3,2021,False"],
@@ -204,6 +204,13 @@ def test_an_export_replaces_the_last_one_and_is_ordinary_csv(spark, awkward_book
     assert [len(exported_records(f"{out}/{table.name}")) for table in STAR] == [1827, 1, 1, 1]
 
 
+def test_an_export_shuffles_only_the_trades_that_repeat(spark, wordy_book):
+    with recorded_traffic(spark) as traffic:
+        exported = queries.star_csv_export(spark, wordy_book)
+    assert 0 < traffic["shuffled"] < 100_000
+    assert_matches_sql(exported, wordy_book, STATEMENTS["star_csv_export"])
+
+
 def test_every_short_run_of_special_characters_survives_the_round_trip(spark, tmp_path):
     special = 'a ,"\\\r\n\t#\x00\x1a\ufeff\u2028'
     texts = ["".join(run) for length in (1, 2, 3, 4) for run in product(special, repeat=length)]

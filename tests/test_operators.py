@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.operators.dedupe import first_per_key
+from settlebook.operators.dedupe import first_deliveries, first_per_key, split_repeated
 from settlebook.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from settlebook.operators.medians import Median, exact_medians
 from settlebook.operators.ranking import top_rows, with_descending_rank, with_position
@@ -29,6 +29,16 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert first.where("key = -1").first().seq == -2997
 
 
+@pytest.mark.parametrize("repeats", [0, 300, 20_000])
+def test_first_deliveries_are_exact_however_full_the_filter_of_repeats(spark, repeats):
+    ids = "IF(id % 30000 < 2, NULL, concat('T', id % 30000)) AS transaction_id"
+    rows = spark.range(0, 30_000 + repeats, numPartitions=4).selectExpr(ids, "-id AS ingest_seq", "id AS _bits")
+    expected = first_per_key(rows, ["transaction_id"], "ingest_seq").collect()
+    with with_settings(spark, AS_IF_HUGE):
+        assert_same_rows(first_deliveries(rows).collect(), expected)
+    assert split_repeated(rows, ["transaction_id"])[0].count() <= 2 * repeats + 5
+
+
 _rng = random.Random(5)
 CENTS = {
     "one value": [7],
