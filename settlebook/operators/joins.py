@@ -68,6 +68,22 @@ def lookup(
     return _salted_join(rows, dimension, keys, how, _is_frequent(rows if like is None else like, keys))
 
 
+def sparse_lookup(
+    rows: DataFrame, listed: DataFrame, on: str | Sequence[str], how: str = "inner", at_most_bytes: int | None = None
+) -> DataFrame:
+    """:func:`lookup` for ``rows`` that are unique on ``on``, of which a small share is ``listed``.
+
+    Even if the list is too long to broadcast, only the rows that may be on it are shuffled. ``how`` is
+    ``inner``, ``left_semi`` or ``left_anti``, and the keys have the same types on both sides.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(listed, at_most_bytes):
+        return rows.join(F.broadcast(listed), keys, how)
+    suspects, others = split_by_hashes(rows, keys, listed.select(F.xxhash64(*keys).alias("key_hash")))
+    joined = suspects.join(listed, keys, how)
+    return joined.unionByName(others) if how == "left_anti" else joined
+
+
 def split_by_hashes(rows: DataFrame, keys: Sequence[str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be ``listed``, and those whose key is certainly not, without shuffling either.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from settlebook.book import Book
@@ -13,7 +13,7 @@ from settlebook.quality.records import BAD_SHAPE
 from settlebook.schemas import STAR, TRADES, Table
 from settlebook.sources import files
 from settlebook.sources.csv_files import read_csv, write_csv
-from settlebook.sources.scratch import scratch_folder, temporary_stages
+from settlebook.sources.scratch import scratch_folder
 
 
 def export_star(book: Book, destination: str) -> dict[str, DataFrame]:
@@ -28,20 +28,21 @@ def export_star(book: Book, destination: str) -> dict[str, DataFrame]:
     return dict(map_concurrently(book.spark, export, STAR))
 
 
-@temporary_stages()
 def reload_star(book: Book, destination: str) -> DataFrame:
     """Load a book's own export into ``destination``, and reconcile the load with the book's rows.
 
     The loader takes one line per record. A row with a line break in a field would reach it as several broken
-    records, so it is held back and counted as one.
+    records, so it is held back and counted as one. Only the loader reads these files, so they are gzipped.
     """
     exported = scratch_folder(book.spark, "export")
 
     def export(table: Table) -> tuple[str, int]:
-        rows = book.stored_trades() if table is TRADES else book.dimension(table)
+        rows = book.trades.select(table.columns) if table is TRADES else book.dimension(table)
         spans_lines = F.concat_ws("", *[field.name for field in table.fields if field.type == "string"]).rlike("[\r\n]")
-        write_csv(rows.where(~spans_lines), files.join(exported, table.name))
-        return table.name, rows.where(spans_lines).count()
+        seen = Observation()
+        counted = rows.withColumn("spans_lines", spans_lines).observe(seen, F.count_if("spans_lines").alias("rows"))
+        write_csv(counted.where("NOT spans_lines").drop("spans_lines"), files.join(exported, table.name), gzipped=True)
+        return table.name, seen.get["rows"]
 
     held_back = value_for("table_name", dict(map_concurrently(book.spark, export, STAR)))
     report = load_star(book.spark, exported, destination)

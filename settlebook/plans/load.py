@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from settlebook.book import VALIDATED_MARKER, replace_trades
 from settlebook.concurrency import map_concurrently, run_concurrently
-from settlebook.operators.joins import lookup
+from settlebook.operators.joins import fits_broadcast, lookup, sparse_lookup
 from settlebook.operators.reshape import union_all
 from settlebook.quality import records
 from settlebook.schemas import DIMENSIONS, FOREIGN_KEYS, STAR, TRADES, Table
@@ -104,15 +104,16 @@ def read_quarantine(spark: SparkSession, destination: str) -> DataFrame:
 def _read(spark: SparkSession, source: str, table: Table) -> _Records:
     lines, read = read_lines(spark, source, table), Observation()
     typed = records.check(lines, table).select("line_id", "fault", *table.columns)
-    return _Records(table, lines, stage(typed.observe(read, F.count("*").alias("records"))), read.get["records"])
+    stored = stage(typed.observe(read, F.count("*").alias("records")), compression="zstd")
+    return _Records(table, lines, stored, read.get["records"])
 
 
 def _sort(read: _Records, foreign_keys: Mapping[str, _Sorted]) -> _Sorted:
     """Only the refused line numbers are stored. The text of a line is fetched from the source if it is among them."""
     faulty = read.typed.where("fault IS NOT NULL").select("line_id", "fault")
     refused = checkpoint(faulty.union(_key_faults(read, foreign_keys)))
-    accepted = lookup(read.typed, refused, "line_id", "left_anti", at_most_bytes=read.bytes_of_keys)
-    refused_lines = lookup(read.lines, refused, "line_id", at_most_bytes=read.bytes_of_keys)
+    accepted = sparse_lookup(read.typed, refused, "line_id", "left_anti", at_most_bytes=read.bytes_of_keys)
+    refused_lines = sparse_lookup(read.lines, refused, "line_id", at_most_bytes=read.bytes_of_keys)
     return _Sorted(read, accepted, refused_lines.select(*records.QUARANTINE_COLUMNS))
 
 
@@ -121,9 +122,7 @@ def _key_faults(read: _Records, foreign_keys: Mapping[str, _Sorted]) -> DataFram
     sound, key = read.typed.where("fault IS NULL"), read.table.key
     candidates = sound.select("line_id", key, *foreign_keys, F.lit(False).alias("is_orphan"))
     for column, dimension in foreign_keys.items():
-        known = dimension.accepted.selectExpr(f"{dimension.records.table.key} AS {column}", "true AS is_known")
-        matched = lookup(candidates, known, column, "left", sound, dimension.records.bytes_of_keys)
-        candidates = matched.withColumn("is_orphan", F.expr("is_orphan OR is_known IS NULL")).drop("is_known")
+        candidates = _mark_orphans(candidates, sound, column, dimension)
 
     # An orphan is not loaded, and so makes no later line a duplicate.
     per_key = candidates.where("NOT is_orphan").groupBy(key)
@@ -133,6 +132,21 @@ def _key_faults(read: _Records, foreign_keys: Mapping[str, _Sorted]) -> DataFram
     return marked.select("line_id", fault.alias("fault")).where("fault IS NOT NULL")
 
 
+def _mark_orphans(candidates: DataFrame, sound: DataFrame, column: str, dimension: _Sorted) -> DataFrame:
+    """Set ``is_orphan`` where the dimension lacks a candidate's value of ``column``.
+
+    A dimension too large to broadcast is compared with the distinct values, so that the records need no shuffle.
+    """
+    known = dimension.accepted.selectExpr(f"{dimension.records.table.key} AS {column}", "true AS is_listed")
+    if fits_broadcast(known, dimension.records.bytes_of_keys):
+        matched, is_unknown = candidates.join(F.broadcast(known), column, "left"), F.isnull("is_listed")
+    else:
+        unknown = checkpoint(sound.select(column).distinct().join(known, column, "left_anti"))
+        matched = lookup(candidates, unknown.withColumn("is_listed", F.lit(True)), column, "left", sound)
+        is_unknown = F.isnull(column) | F.isnotnull("is_listed")
+    return matched.withColumn("is_orphan", F.col("is_orphan") | is_unknown).drop("is_listed")
+
+
 def _reconcile(read: _Records, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Set the source's records against what was actually written."""
     outcomes = loaded.select(F.lit("loaded_rows").alias("outcome")).union(quarantined.select("fault"))

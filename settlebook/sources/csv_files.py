@@ -26,6 +26,8 @@ _DIALECT = {
 # A file whose fields may span lines is read by a single task, so none is allowed to grow large.
 _RECORDS_PER_FILE = 1_000_000
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def landed_lines_path(source: str, table: Table) -> str:
     """Where a table's CSV lines are if they were landed in Parquet, one row per line."""
@@ -62,7 +64,7 @@ def number_lines(blocks: DataFrame, source: str) -> DataFrame:
     A ``file_name`` is the path within its table's folder in ``source``, so that namesakes stay apart.
     """
     leading_folders = f"^[^:/]+:(//[^/]*)?/([^/]*/){{0,{files.depth(blocks.sparkSession, source) + 1}}}"
-    numbered = stage(blocks.withColumn("id", F.monotonically_increasing_id()))
+    numbered = stage(blocks.withColumn("id", F.monotonically_increasing_id()), compression="zstd")
     sizes = numbered.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
     offsets = sizes.select(
         "file",
@@ -77,11 +79,11 @@ def number_lines(blocks: DataFrame, source: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", gzipped: bool = False) -> None:
     """Write a folder of CSV files, each with a header. Booleans are ``True`` or ``False``; null is empty."""
     flags = [name for name, kind in rows.dtypes if kind == "boolean"]
     spelled = {name: F.when(F.col(name), "True").when(~F.col(name), "False") for name in flags}
-    writer = rows.withColumns(spelled).write.mode(mode)
+    writer = rows.withColumns(spelled).write.mode(mode).options(**(_FAST_GZIP if gzipped else {}))
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 

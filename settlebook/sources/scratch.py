@@ -27,7 +27,7 @@ def lasting_path(spark: SparkSession, purpose: str) -> str:
     return files.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a large frame once, as Parquet, so that later passes read only the columns they need.
 
     The copy lasts until the enclosing :func:`temporary_stages` block ends, or else the application.
@@ -40,7 +40,8 @@ def stage(rows: DataFrame) -> DataFrame:
     path = files.join(folder.path, "rows")
     # Amounts seldom repeat, so trying to build dictionaries for them only slows the write.
     amounts = [name for name, kind in rows.dtypes if kind.startswith("decimal(18")]
-    rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in amounts}).parquet(path)
+    writer = rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in amounts})
+    writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

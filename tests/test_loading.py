@@ -1,4 +1,5 @@
 import csv
+import random
 import re
 from itertools import product
 from pathlib import Path
@@ -7,7 +8,7 @@ import pytest
 
 from settlebook import Book
 from settlebook.kpi.cleaning import MissingRateError
-from settlebook.operators.joins import in_calendar
+from settlebook.operators.joins import BROADCAST_LIMIT_SETTING, in_calendar
 from settlebook.plans import queries
 from settlebook.plans.bootstrap import bootstrap
 from settlebook.plans.load import load_star, read_quarantine
@@ -21,7 +22,7 @@ from settlebook.views.catalog import VIEWS
 from tests import books
 from tests.books import trade, trade_line
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, by_key, run_sql
-from tests.sessions import plan_of, recorded_traffic, with_settings
+from tests.sessions import AS_IF_HUGE, plan_of, recorded_traffic, with_settings
 
 SOUND_DIMENSIONS = {
     "calendar": ["2021-07-01,Thursday,False,3,2021,False", "2021-07-05,Monday,False,3,2021,False"],
@@ -241,3 +242,29 @@ def test_reloading_an_export_keeps_exactly_the_trades_that_meet_the_constraints(
 def test_a_reloaded_trade_with_line_breaks_counts_once(spark, tmp_path):
     book = books.write_book(tmp_path, trades=[trade("T1", 1), trade("T2", 2, failure_reason="a\nb\r\nc")])
     assert by_key(queries.star_csv_reload(spark, book), "table_name")["trades"][1:4] == (2, 1, 1)
+
+
+def test_a_reload_writes_less_than_its_text_in_all(spark, tmp_path):
+    trades = [trade(f"T{seq}", seq, failure_reason="note " * 200) for seq in range(1000)]
+    with recorded_traffic(spark) as traffic:
+        report = queries.star_csv_reload(spark, books.write_book(tmp_path, trades=trades))
+    assert 0 < traffic["written"] < 500_000
+    assert by_key(report, "table_name")["trades"].bad_value == 1000
+
+
+def test_an_empty_book_reloads(spark, empty_book):
+    report = queries.star_csv_reload(spark, empty_book).collect()
+    assert [(row.source_records, row.status) for row in report] == [(0, "OK")] * len(STAR)
+
+
+def test_sound_lines_are_not_shuffled_when_the_refused_ones_cannot_be_broadcast(spark, tmp_path):
+    # The long decimals are made up for the test: they make a line large, but not the record that is loaded.
+    digits = random.Random(0)
+    lines = [trade_line(transaction_id=f"T{n}", revenue=f"1.{digits.getrandbits(3300)}") for n in range(1000)]
+    orphans = [trade_line(transaction_id=f"O{n}", employee_id="E9") for n in range(30)]
+    source = csv_source(tmp_path / "in", lines + orphans)
+    with with_settings(spark, {**AS_IF_HUGE, BROADCAST_LIMIT_SETTING: "1000"}), recorded_traffic(spark) as traffic:
+        report = load_star(spark, source, str(tmp_path / "star"))
+    assert 0 < traffic["shuffled"] < 500_000
+    loaded = by_key(report, "table_name")["trades"]
+    assert (loaded.loaded_rows, loaded.orphan) == (1000, 30)
