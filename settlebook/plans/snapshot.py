@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from settlebook.book import SNAPSHOT_MARKER, Book, replace_trades
 from settlebook.concurrency import map_concurrently
 from settlebook.functions.dates import year_month
-from settlebook.operators.dedupe import first_per_key
+from settlebook.operators.dedupe import first_per_key, split_repeated
 from settlebook.operators.joins import with_in_calendar
 from settlebook.schemas import DIMENSIONS, TRADES
 from settlebook.sources import files
@@ -18,7 +18,7 @@ from settlebook.sources.tables import replace_table
 def take_snapshot(spark: SparkSession, source: str, destination: str) -> Book:
     """Replace the book under ``destination`` with the deliveries of ``source`` that count, and its dimensions.
 
-    Removing repeats shuffles every trade, and is the larger part of most reports. On the snapshot,
+    Removing repeats shuffles every trade's key, and is a large part of most reports. On the snapshot,
     each report that counts a trade once gives the same result without it. Checks and reconciliations
     of the delivered rows themselves still need the source.
     """
@@ -35,7 +35,8 @@ def counted_deliveries(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The first of them all is flagged ``is_first``. Outside the calendar a trade keeps one delivery per date.
     """
-    dated, is_inside = with_in_calendar(deliveries, calendar), F.col("in_calendar")
+    repeated, single = split_repeated(deliveries, [TRADES.key])
+    dated, is_inside = with_in_calendar(repeated, calendar), F.col("in_calendar")
     outside = first_per_key(dated.where(~is_inside), [TRADES.key, "trade_date"], "ingest_seq")
     delivery = F.struct("ingest_seq", *deliveries.drop("ingest_seq").columns)
     firsts = (
@@ -52,6 +53,7 @@ def counted_deliveries(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
         firsts.select(F.posexplode(F.array_append(earlier, F.col("inside"))).alias("place", "delivery"))
         .where("delivery IS NOT NULL")
         .selectExpr(*[f"delivery.{name}" for name in deliveries.columns], "place = 0 AS is_first")
+        .unionByName(single.withColumn("is_first", F.lit(True)))
     )
 
 

@@ -14,7 +14,7 @@ from settlebook.streaming.queries import kpi_refresh_incremental
 from tests import books
 from tests.books import trade, trade_line
 from tests.compare import QUERIES
-from tests.sessions import plan_of
+from tests.sessions import plan_of, recorded_traffic
 from tests.test_loading import csv_source
 
 
@@ -71,6 +71,13 @@ def test_a_snapshot_keeps_both_deliveries_that_count_and_is_read_without_a_shuff
     assert "hashpartitioning" not in plan_of(clean) + plan_of(snapshot.trades)
 
 
+def test_a_snapshot_shuffles_a_trade_that_came_once_only_to_its_month(spark, wordy_book, tmp_path):
+    with recorded_traffic(spark) as traffic:
+        snapshot = take_snapshot(spark, wordy_book, str(tmp_path))
+    assert 0 < traffic["shuffled"] < 1_300_000
+    assert sorted(row.ingest_seq for row in snapshot.trades.collect()) == list(range(990))
+
+
 def test_a_snapshot_never_replaces_its_source(spark, worked_book):
     with pytest.raises(ValueError, match="cannot replace"):
         take_snapshot(spark, worked_book, f"file://{worked_book}/")
