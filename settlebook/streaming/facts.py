@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.operators.dedupe import first_deliveries
+from settlebook.operators.dedupe import first_deliveries, split_repeated
 from settlebook.schemas import TRADES
 from settlebook.sources import files
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
@@ -98,16 +98,19 @@ def _compact_when_due(facts: KeyedTable) -> None:
 
 
 def _first_and_last(deliveries: DataFrame) -> DataFrame:
-    """One row per trade. The aggregates combine before the shuffle, so a much-repeated trade stays small."""
+    """One row per trade. Only repeated ones are shuffled, combined beforehand so that a frequent one stays small."""
+    repeated, single = split_repeated(deliveries, [TRADES.key])
     content = F.struct(*TRADES.columns)
-    ends = deliveries.groupBy(F.hash(TRADES.key), TRADES.key).agg(
+    ends = repeated.groupBy(F.hash(TRADES.key), TRADES.key).agg(
         F.max_by(content, "ingest_seq").alias("last"),
         F.min_by(content, "ingest_seq").alias("first"),
         F.max("ingest_seq").alias("ingest_seq"),
         F.min("ingest_seq").alias("first_ingest_seq"),
     )
     original = F.when(F.col("first_ingest_seq") < F.col("ingest_seq"), F.col("first"))
-    return ends.select("last.*", "ingest_seq", "first_ingest_seq", original.alias("original"))
+    return ends.select("last.*", "ingest_seq", "first_ingest_seq", original.alias("original")).unionByName(
+        single.selectExpr(*TRADES.columns, "ingest_seq", "ingest_seq AS first_ingest_seq"), allowMissingColumns=True
+    )
 
 
 def _first_content(side: str) -> Column:

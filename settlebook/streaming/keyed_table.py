@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settlebook.operators.joins import near_keys
+from settlebook.operators.joins import near_keys, sparse_lookup
 from settlebook.sources import files
 from settlebook.sources.scratch import stage, temporary_stages
 
@@ -84,6 +84,9 @@ class KeyedTable:
             changes = self._changes(stage(rows), self._current(committed), when_matched)
         else:
             changes = self._as_inserts(rows)
+        if not self._partitions:
+            # Each task sorts what it writes, so its share must not grow with the batch.
+            changes = changes.hint("rebalance", *self.keys)
         folder = files.join(self.path, f"batch={self.next_batch()}")
         self._write(changes, folder, "kind")
         files.touch(self.spark, files.join(folder, _COMMITTED))
@@ -114,17 +117,25 @@ class KeyedTable:
         return rows.select(*typed, F.lit(1).alias("_version"), kind)
 
     def _changes(self, rows: DataFrame, stored: DataFrame, when_matched: WhenMatched) -> DataFrame:
-        def paired(incoming: DataFrame, sought: DataFrame) -> DataFrame:
-            return incoming.alias("new").join(near_keys(stored, sought, self.keys).alias("old"), self.keys, "left")
-
-        is_insert, replacing = F.isnull("old._version"), rows
-        if when_matched.condition is not None:
-            # Most matches change nothing, and the columns of the condition are enough to see that.
-            due = paired(rows, rows).where(is_insert | when_matched.condition)
-            rows = stage(due.select(*[f"new.{name}" for name in rows.columns], is_insert.alias("_is_insert")))
-            replacing = rows.where("NOT _is_insert")
-            if replacing.isEmpty():
-                return self._as_inserts(rows)
+        if when_matched.condition is None:
+            return self._merged(self._paired(rows, stored, rows, "left"), when_matched)
+
+        # Most rows are new or change nothing, and the keys and the columns of the condition are enough to see that.
+        pairs = self._paired(rows, stored, rows, "inner")
+        matched = stage(pairs.select(*self.keys, when_matched.condition.alias("_is_due")))
+        inserts = self._as_inserts(sparse_lookup(rows, matched.select(self.keys), self.keys, "left_anti"))
+        due = matched.where("_is_due").select(self.keys)
+        if due.isEmpty():
+            return inserts
+        replacing = sparse_lookup(rows, due, self.keys, "left_semi")
+        return inserts.unionByName(self._merged(self._paired(replacing, stored, due, "inner"), when_matched))
+
+    def _paired(self, rows: DataFrame, stored: DataFrame, sought: DataFrame, how: str) -> DataFrame:
+        return rows.alias("new").join(near_keys(stored, sought, self.keys).alias("old"), self.keys, how)
+
+    def _merged(self, pairs: DataFrame, when_matched: WhenMatched) -> DataFrame:
+        """The row to write for each pair, and the stored one that it replaces, if any."""
+        is_insert = F.isnull("old._version")
 
         def incoming(name: str) -> Column:
             value = F.col(f"new.{name}")
@@ -135,7 +146,7 @@ class KeyedTable:
         written = F.struct(*map(incoming, self._types), version, F.lit("written").alias("kind"))
         replaced = F.struct(*[f"old.{name}" for name in [*self._types, "_version"]], F.lit("replaced").alias("kind"))
         both = F.when(is_insert, F.array(written)).otherwise(F.array(written, replaced))
-        return paired(rows, replacing).select(F.inline(both))
+        return pairs.select(F.inline(both))
 
     def _current(self, batches: Sequence[int]) -> DataFrame:
         """The table after the given batches, with each row's ``_version``."""
@@ -143,7 +154,8 @@ class KeyedTable:
         batches = [batch for batch in batches if batch > start]
         rows = self._scan(self._folders([start], "whole") + self._folders(batches, "written"))
         if replaced := self._folders(batches, "replaced"):
-            return rows.join(self._scan(replaced), [*self.keys, "_version"], "left_anti").select(rows.columns)
+            versions = self._scan(replaced).select(*self.keys, "_version")
+            return sparse_lookup(rows, versions, versions.columns, "left_anti").select(rows.columns)
         return rows
 
     def _marked(self, marker: str) -> list[int]:

@@ -24,6 +24,7 @@ from settlebook.streaming.runner import feed, landed_deliveries
 from tests import awkward, books
 from tests.books import trade, trade_line
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, by_key
+from tests.sessions import AS_IF_HUGE, recorded_traffic, with_settings
 
 
 def land(folder, name, rows, table="trades"):
@@ -180,6 +181,13 @@ def test_corrections_in_any_order_and_applied_twice(spark, awkward_book, tmp_pat
     assert_matches_sql(rerun, awkward_book, STATEMENTS["trade_corrections_upsert"])
 
 
+def test_corrections_shuffle_an_unamended_trade_once_although_nothing_can_be_broadcast(spark, wordy_book):
+    with with_settings(spark, AS_IF_HUGE), recorded_traffic(spark) as traffic:
+        current = queries.trade_corrections_upsert(spark, wordy_book)
+        assert_matches_sql(current, wordy_book, STATEMENTS["trade_corrections_upsert"])
+    assert 0 < traffic["shuffled"] < 1_500_000
+
+
 def test_corrections_can_be_fed_from_a_stream(spark, worked_book, tmp_path):
     current = CurrentTrades(spark, str(tmp_path))
     feed(landed_deliveries(spark, worked_book), current)
