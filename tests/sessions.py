@@ -3,7 +3,9 @@
 import time
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JJavaError
 
 from settlebook.operators.joins import BROADCAST_LIMIT_SETTING
 
@@ -59,5 +61,8 @@ def recorded_traffic(spark):
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        traffic.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # A long session forgets its skipped stages first, and those have moved nothing.
+        with suppress(Py4JJavaError):
+            stage = core.statusStore().lastStageAttempt(stage_id)
+            traffic.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
