trade_corrections_upsert: find repeated trades once per backfill

Symptom: A backfill in three slices scanned the deliveries ten times, and staged each later slice whole to read it six more times.
Evidence: On 3,332,656 deliveries it read 48,117,716 rows. Each slice ran its own three-scan search for repeats, and each later one broadcast a million keys (up to 155 MB) to find about 200 stored trades.
Fix: When the table starts empty, stage the repeated trades once for all slices. Only those are grouped and looked up; the others are inserted straight from their slice. The slices and the stored table are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1497 -> 1133 s, shuffle 4.14 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.79 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 218 -> 303 MB; at 6 GB of input CPU 4926 -> 3759 s, shuffle 24.87 -> 23.84 GB, spill 0.00 -> 0.00 GB, read 30.40 -> 23.97 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 575 -> 541 MB; with hot keys, at 1 GB of input CPU 1100 -> 966 s, shuffle 4.11 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 3.74 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 218 -> 303 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.columns import spare_name
 from settlebook.operators.joins import split_by_hashes
+from settlebook.sources.scratch import stage
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column | str) -> DataFrame:
@@ -34,6 +35,14 @@ def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return split_by_hashes(rows, keys, rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where("count > 1"))
 
 
+def stage_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_repeated` for several uses. The first frame is staged, and the second takes one scan of ``rows``."""
+    repeated = stage(split_repeated(rows, keys)[0])
+    # The keys that passed a Bloom filter build the same filter again, so every row is in exactly one frame.
+    _, single = split_by_hashes(rows, keys, repeated.select(F.xxhash64(*keys).alias("key_hash")))
+    return repeated, single
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each trade as it was first delivered. Those that came only once are neither sorted nor shuffled."""
     repeated, single = split_repeated(deliveries, ["transaction_id"])

@@ -12,9 +12,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.operators.dedupe import first_deliveries, split_repeated
+from settlebook.operators.dedupe import first_deliveries, split_repeated, stage_repeated
 from settlebook.schemas import TRADES
 from settlebook.sources import files
+from settlebook.sources.scratch import temporary_stages
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
 
 _FIRST_COMPACTION = 16
@@ -56,7 +57,8 @@ class CurrentTrades:
         schema = f"{TRADES.ddl}, ingest_seq bigint, first_ingest_seq bigint, original struct<{TRADES.ddl}>"
         self.table = KeyedTable(spark, files.join(folder, "trades"), [TRADES.key], schema)
 
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+    def apply(self, batch: DataFrame, batch_id: int | None = None, *, unseen: DataFrame | None = None) -> None:
+        """Upsert deliveries. A caller that has set apart the new trades that come once passes them as ``unseen``."""
         is_later = F.expr("new.ingest_seq > old.ingest_seq")
         is_earlier = F.expr("new.first_ingest_seq < old.first_ingest_seq")
         values = {
@@ -65,18 +67,36 @@ class CurrentTrades:
         }
         values["first_ingest_seq"] = F.least("new.first_ingest_seq", "old.first_ingest_seq")
         values["original"] = F.when(is_earlier, _first_content("new")).otherwise(_first_content("old"))
-        self.table.upsert(_first_and_last(batch), WhenMatched(is_later | is_earlier, values))
+        when_matched = WhenMatched(is_later | is_earlier, values)
+        if unseen is None:
+            repeated, single = split_repeated(batch, [TRADES.key])
+            self.table.upsert(_first_and_last(repeated).unionByName(_unamended(single)), when_matched)
+        else:
+            self.table.upsert(_first_and_last(batch), when_matched, _unamended(unseen))
         _compact_when_due(self.table)
 
+    @temporary_stages()
     def backfill(self, deliveries: DataFrame, batches: int) -> None:
-        """Apply a long history in slices of about equal size, which bounds the shuffle that any one needs."""
+        """Apply a long history in slices of about equal size, which bounds the rows that any one shuffles.
+
+        If the table starts empty, only a trade that the history repeats can meet a stored version. Those
+        are found once for all slices, and no other trade is staged or searched for.
+        """
         fractions = [part / batches for part in range(1, batches)]
         cuts = deliveries.agg(F.percentile_approx("ingest_seq", fractions, 100)).first()[0] if fractions else None
-        rest = deliveries
+        slices, rest = [], F.lit(True)
         for cut in cuts or []:
-            self.apply(rest.where(F.col("ingest_seq") <= cut))
-            rest = deliveries.where(F.col("ingest_seq") > cut)
-        self.apply(rest)
+            slices.append(rest & (F.col("ingest_seq") <= cut))
+            rest = F.col("ingest_seq") > cut
+        slices.append(rest)
+
+        if self.table.batches() or not cuts:
+            for in_slice in slices:
+                self.apply(deliveries.where(in_slice))
+        else:
+            repeated, single = stage_repeated(deliveries.select(self.inputs), [TRADES.key])
+            for in_slice in slices:
+                self.apply(repeated.where(in_slice), unseen=single.where(in_slice))
 
     def read(self) -> DataFrame:
         stored = self.table.read().alias("trade")
@@ -97,9 +117,8 @@ def _compact_when_due(facts: KeyedTable) -> None:
         facts.compact()
 
 
-def _first_and_last(deliveries: DataFrame) -> DataFrame:
-    """One row per trade. Only repeated ones are shuffled, combined beforehand so that a frequent one stays small."""
-    repeated, single = split_repeated(deliveries, [TRADES.key])
+def _first_and_last(repeated: DataFrame) -> DataFrame:
+    """One row per trade. Its deliveries are combined before the shuffle, so that a frequent one stays small."""
     content = F.struct(*TRADES.columns)
     ends = repeated.groupBy(F.hash(TRADES.key), TRADES.key).agg(
         F.max_by(content, "ingest_seq").alias("last"),
@@ -108,9 +127,12 @@ def _first_and_last(deliveries: DataFrame) -> DataFrame:
         F.min("ingest_seq").alias("first_ingest_seq"),
     )
     original = F.when(F.col("first_ingest_seq") < F.col("ingest_seq"), F.col("first"))
-    return ends.select("last.*", "ingest_seq", "first_ingest_seq", original.alias("original")).unionByName(
-        single.selectExpr(*TRADES.columns, "ingest_seq", "ingest_seq AS first_ingest_seq"), allowMissingColumns=True
-    )
+    return ends.select("last.*", "ingest_seq", "first_ingest_seq", original.alias("original"))
+
+
+def _unamended(single: DataFrame) -> DataFrame:
+    """The rows of trades whose one delivery is both their first and their last."""
+    return single.selectExpr(*TRADES.columns, "ingest_seq", "ingest_seq AS first_ingest_seq", "NULL AS original")
 
 
 def _first_content(side: str) -> Column:

@@ -78,12 +78,17 @@ class KeyedTable:
         return self._scan(folders).drop("_version") if folders else None
 
     @temporary_stages()
-    def upsert(self, rows: DataFrame, when_matched: WhenMatched) -> None:
-        """Merge ``rows``, which are unique on the keys, as the next batch."""
+    def upsert(self, rows: DataFrame, when_matched: WhenMatched, unseen: DataFrame | None = None) -> None:
+        """Merge ``rows``, which are unique on the keys, as the next batch.
+
+        ``unseen`` are further rows whose keys are known to occur nowhere else. They are inserted without a search.
+        """
         if committed := self.batches():
             changes = self._changes(stage(rows), self._current(committed), when_matched)
         else:
             changes = self._as_inserts(rows)
+        if unseen is not None:
+            changes = changes.unionByName(self._as_inserts(unseen))
         if not self._partitions:
             # Each task sorts what it writes, so its share must not grow with the batch.
             changes = changes.hint("rebalance", *self.keys)

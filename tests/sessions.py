@@ -51,7 +51,7 @@ def recorded_plans(spark):
 
 @contextmanager
 def recorded_traffic(spark):
-    """Yields a counter that gets the bytes ``shuffled`` and ``written`` by the jobs run in the block."""
+    """Yields a counter that gets the ``rows_read`` and the bytes ``shuffled`` and ``written`` by the block's jobs."""
     context, tag, traffic = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -66,3 +66,4 @@ def recorded_traffic(spark):
         with suppress(Py4JJavaError):
             stage = core.statusStore().lastStageAttempt(stage_id)
             traffic.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+            traffic.update(rows_read=stage.inputRecords())

@@ -188,6 +188,29 @@ def test_corrections_shuffle_an_unamended_trade_once_although_nothing_can_be_bro
     assert 0 < traffic["shuffled"] < 1_500_000
 
 
+def test_a_backfill_looks_for_repeats_once_rather_than_in_every_slice(spark, wordy_book):
+    with recorded_traffic(spark) as traffic:
+        queries.trade_corrections_upsert(spark, wordy_book)
+    assert 0 < traffic["rows_read"] < 8 * 1000
+
+
+def test_a_backfill_stores_each_trade_once_although_the_filter_of_repeats_is_crowded(spark, tmp_path):
+    book = books.write_book(tmp_path, trades=[trade(f"T{seq % 3000}", seq, revenue=seq) for seq in range(4500)])
+    with with_settings(spark, AS_IF_HUGE):
+        current = queries.trade_corrections_upsert(spark, book, batches=2)
+    assert_matches_sql(current, book, STATEMENTS["trade_corrections_upsert"])
+
+
+def test_a_backfill_merges_null_ids_only_within_a_slice_and_skips_deliveries_without_a_number(spark, tmp_path):
+    ids = [None, None, "copied", "moved", "once", None, "moved", None, "half numbered", "last"]
+    odd = [trade("copied", 2), trade("half numbered", None), trade("unnumbered", None)]
+    book = books.write_book(tmp_path, trades=[*(trade(name, seq) for seq, name in enumerate(ids)), *odd])
+    current = queries.trade_corrections_upsert(spark, book, batches=2)
+    named = [("copied", 2, 2), ("moved", 3, 6), ("once", 4, 4), ("half numbered", 8, 8), ("last", 9, 9)]
+    ends = current.select("transaction_id", "first_ingest_seq", "ingest_seq").collect()
+    assert_same_rows(ends, [(None, 0, 1), (None, 5, 7), *named])
+
+
 def test_corrections_can_be_fed_from_a_stream(spark, worked_book, tmp_path):
     current = CurrentTrades(spark, str(tmp_path))
     feed(landed_deliveries(spark, worked_book), current)
