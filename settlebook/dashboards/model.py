dashboard_model_publish: remove repeats once for KPIs and views

Symptom: Publishing the model scanned the deliveries six times and wrote two staged copies of the trades.
Evidence: On 3,332,656 deliveries it read 42,845,130 rows. The KPIs and the views each ran their own removal of repeats, and the two staging writes were the costliest stages, at 23 task seconds each.
Fix: Keep each trade's first delivery inside and outside the calendar in one removal, flag the first of all, and stage that once. The views read the flagged rows and the KPIs those dated in the calendar.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 853 -> 696 s, shuffle 1.32 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 3331 -> 2640 s, shuffle 8.86 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 29.97 -> 22.80 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 924 -> 724 s, shuffle 1.30 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.74 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -12,7 +12,9 @@ from settlebook.concurrency import map_concurrently, run_concurrently
 from settlebook.forecasting import outlook, series
 from settlebook.functions.dates import year_month
 from settlebook.functions.numbers import MONEY_TOTAL
-from settlebook.kpi.tables import KPI_TABLE_DDL, book_figures
+from settlebook.kpi.tables import KPI_TABLE_DDL, book_figures, figure_inputs
+from settlebook.operators.dedupe import first_deliveries
+from settlebook.operators.joins import in_calendar, with_in_calendar
 from settlebook.operators.reshape import overall, union_all
 from settlebook.sources.database import Database
 from settlebook.sources.scratch import checkpoint, stage, temporary_stages
@@ -46,7 +48,9 @@ def publish_model(book: Book, destination: str | Database) -> dict[str, DataFram
         "counterparties": book.counterparties,
         "employees": book.employees,
     }
-    tables = {**book_figures(book).tables(), **imported_views(book.trades, book), **dimensions}
+    view_trades, kpi_trades = _stored_trades(book)
+    kpis = book_figures(book, staged=kpi_trades).tables()
+    tables = {**kpis, **imported_views(view_trades, book, is_staged=True), **dimensions}
     ready = dict(zip(tables, map_concurrently(spark, stage, tables.values())))
 
     def replace(name: str) -> DataFrame:
@@ -62,9 +66,9 @@ def publish_model(book: Book, destination: str | Database) -> dict[str, DataFram
     return stored | {"revenue_forecast": replace("revenue_forecast")}
 
 
-def imported_views(trades: DataFrame, book: Book) -> dict[str, DataFrame]:
+def imported_views(trades: DataFrame, book: Book, *, is_staged: bool = False) -> dict[str, DataFrame]:
     """The three views that the pages show, over some of a book's trades, which are deduplicated only once."""
-    trades = trades if book.is_deduplicated else stage(trades.select(*_VIEW_INPUTS))
+    trades = trades if is_staged or book.is_deduplicated else stage(trades.select(*_VIEW_INPUTS))
     by_counterparty, by_reason = run_concurrently(
         book.spark,
         lambda: checkpoint(definitions.counterparty_totals(trades, book.counterparties)),
@@ -104,3 +108,16 @@ def contents(tables: Mapping[str, DataFrame]) -> DataFrame:
         ).withColumn("related_rows", related_rows(name).cast("bigint"))
         for name, rows in tables.items()
     )
+
+
+def _stored_trades(book: Book) -> tuple[DataFrame, DataFrame]:
+    """A book's ``trades`` and ``kpi_trades``, from one removal of repeats and one staged copy.
+
+    They differ only where a trade first came dated outside the calendar, so only such a trade is staged twice.
+    """
+    if book.is_deduplicated:
+        return book.trades, book.kpi_trades
+    dated = with_in_calendar(book.deliveries, book.calendar.select("cal_date").distinct())
+    columns = dict.fromkeys([*figure_inputs(), *_VIEW_INPUTS, "is_first"])
+    firsts = stage(first_deliveries(dated, per="in_calendar").select(*columns))
+    return firsts.where("is_first"), in_calendar(firsts, book.calendar)

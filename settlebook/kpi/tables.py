@@ -235,14 +235,22 @@ class Figures:
         return stored_kpis(spark, destination)
 
 
+def figure_inputs() -> list[str]:
+    """The trade columns that :class:`Figures` are made from."""
+    return cleaning.inputs_of([*SUBTOTAL_GRAIN, "counterparty_id", *sources_of()])
+
+
 @temporary_stages()
-def book_figures(book: Book, extraction: Observation | None = None) -> Figures:
+def book_figures(book: Book, extraction: Observation | None = None, *, staged: DataFrame | None = None) -> Figures:
     """The figures from one cleaning of a book's trades. Raises ``MissingRateError`` if one of them has no rate.
 
-    Unless the book is deduplicated, ``extraction`` is told how many ``rows`` were dated in the calendar.
+    A caller that has already stored the book's ``kpi_trades`` passes them as ``staged``. Otherwise, unless the
+    book is deduplicated, ``extraction`` is told how many ``rows`` were dated in the calendar.
     """
-    inputs = cleaning.inputs_of([*SUBTOTAL_GRAIN, "counterparty_id", *sources_of()])
-    if book.is_deduplicated:
+    inputs = figure_inputs()
+    if staged is not None:
+        trades = staged.select(inputs)
+    elif book.is_deduplicated:
         trades = book.kpi_trades.select(inputs)
     else:
         dated = in_calendar(book.deliveries, book.calendar).select(TRADES.key, "ingest_seq", *inputs)

@@ -43,10 +43,18 @@ def stage_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return repeated, single
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each trade as it was first delivered. Those that came only once are neither sorted nor shuffled."""
+def first_deliveries(deliveries: DataFrame, *, per: str | None = None) -> DataFrame:
+    """Each trade as it was first delivered. Those that came only once are neither sorted nor shuffled.
+
+    ``per`` names a column with few values. A trade then keeps its first delivery with each of them, and the
+    first of all is flagged ``is_first``.
+    """
     repeated, single = split_repeated(deliveries, ["transaction_id"])
-    return single.unionByName(first_per_key(repeated, ["transaction_id"], "ingest_seq"))
+    if per is None:
+        return single.unionByName(first_per_key(repeated, ["transaction_id"], "ingest_seq"))
+    place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("ingest_seq"))
+    firsts = first_per_key(repeated, ["transaction_id", per], "ingest_seq").withColumn("is_first", place == 1)
+    return single.withColumn("is_first", F.lit(True)).unionByName(firsts)
 
 
 def first_deliveries_where(deliveries: DataFrame, condition: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from settlebook.sources.database import Database
 from tests import books
 from tests.books import day, trade
 from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, by_key
+from tests.sessions import recorded_plans
 
 
 def test_rates_are_weighted_by_volume_from_the_rounded_daily_figures(spark, tmp_path):
@@ -139,3 +140,24 @@ def test_the_published_model_is_the_same_in_a_folder_and_in_a_database(spark, wo
         name = table.stem.replace("revenue_forecast", "actuals_with_forecast")
         if name in STATEMENTS:
             assert_matches_sql(spark.read.parquet(str(table)), awkward_book, STATEMENTS[name])
+
+
+def test_the_model_removes_repeats_once_for_its_kpis_and_its_views(spark, wordy_book, tmp_path):
+    with recorded_plans(spark) as plans:
+        queries.dashboard_model_publish(spark, wordy_book, str(tmp_path))
+    assert sum("transaction_id" in plan for plan in plans) == 1
+
+
+def test_the_kpis_and_the_views_of_the_model_each_count_their_own_delivery(spark, tmp_path):
+    mistyped = trade("corrected", 1, trade_date="2031-07-01", revenue=1)
+    corrected = [mistyped, mistyped, trade("corrected", 2, revenue=2), trade("corrected", 3, revenue=4)]
+    spoiled = [trade("spoiled", 4, revenue=8), trade("spoiled", 5, trade_date="2031-07-01", revenue=16)]
+    nameless = [{**trade(None, 6, revenue=32), "trade_date": None}, trade(None, 7, revenue=64)]
+    single = [trade("outside", 8, trade_date="2031-07-01", revenue=128), trade("plain", 9, revenue=256)]
+    days_twice = books.calendar("2021-07-01", "2021-07-02") * 2
+    book = books.write_book(tmp_path / "in", trades=corrected + spoiled + nameless + single, trade_calendar=days_twice)
+
+    tables = by_key(queries.dashboard_model_publish(spark, book), "table_name")
+    covered = {name: (table.trades_covered, table.revenue_total) for name, table in tables.items()}
+    assert covered["daily_kpi"] == (4, 2 + 8 + 64 + 256)
+    assert covered["vw_top_counterparties"] == (5, 1 + 8 + 32 + 128 + 256)
