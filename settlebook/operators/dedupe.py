@@ -27,29 +27,33 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Column |
     return rows.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(copy)
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_repeated(rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur more than once, and those whose key certainly does not.
 
     Only hashes of the keys are shuffled. Each frame reads ``rows`` again, so that should be a plain scan.
+    A row that meets the condition ``also`` counts twice, which puts it in the first frame.
     """
-    return split_by_hashes(rows, keys, rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where("count > 1"))
+    count = F.count("*") if also is None else F.sum(F.when(also, 2).otherwise(1))
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(count.alias("count"))
+    return split_by_hashes(rows, keys, counts.where("count > 1"))
 
 
-def stage_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def stage_repeated(rows: DataFrame, keys: Sequence[str], also: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """:func:`split_repeated` for several uses. The first frame is staged, and the second takes one scan of ``rows``."""
-    repeated = stage(split_repeated(rows, keys)[0])
+    repeated = stage(split_repeated(rows, keys, also)[0])
     # The keys that passed a Bloom filter build the same filter again, so every row is in exactly one frame.
     _, single = split_by_hashes(rows, keys, repeated.select(F.xxhash64(*keys).alias("key_hash")))
     return repeated, single
 
 
-def first_deliveries(deliveries: DataFrame, *, per: str | None = None) -> DataFrame:
+def first_deliveries(deliveries: DataFrame, *, per: str | None = None, single: DataFrame | None = None) -> DataFrame:
     """Each trade as it was first delivered. Those that came only once are neither sorted nor shuffled.
 
     ``per`` names a column with few values. A trade then keeps its first delivery with each of them, and the
-    first of all is flagged ``is_first``.
+    first of all is flagged ``is_first``. A caller that has already split off the trades that came once passes
+    those as ``single``, and only the rest as ``deliveries``.
     """
-    repeated, single = split_repeated(deliveries, ["transaction_id"])
+    repeated, single = split_repeated(deliveries, ["transaction_id"]) if single is None else (deliveries, single)
     if per is None:
         return single.unionByName(first_per_key(repeated, ["transaction_id"], "ingest_seq"))
     place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("ingest_seq"))

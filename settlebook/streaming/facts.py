@@ -37,8 +37,10 @@ class FirstDeliveries:
         schema, dated_by = f"{kept.ddl}, ingest_seq bigint", "trade_date" if by_month else None
         self.table = KeyedTable(spark, files.join(folder, "trades"), [kept.key], schema, dated_by)
 
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        self.table.upsert(first_deliveries(batch), WhenMatched(F.expr("new.ingest_seq < old.ingest_seq")))
+    def apply(self, batch: DataFrame, batch_id: int | None = None, *, single: DataFrame | None = None) -> None:
+        """Merge deliveries. A caller that has split off the trades that come once passes them as ``single``."""
+        is_earlier = F.expr("new.ingest_seq < old.ingest_seq")
+        self.table.upsert(first_deliveries(batch, single=single), WhenMatched(is_earlier))
         _compact_when_due(self.table)
 
     def read(self) -> DataFrame:

@@ -25,10 +25,12 @@ from settlebook.kpi.tables import (
     sum_of,
     with_gaps_filled,
 )
-from settlebook.operators.joins import calendar_days, in_calendar
+from settlebook.operators.dedupe import stage_repeated
+from settlebook.operators.joins import in_calendar, with_in_calendar
 from settlebook.operators.medians import exact_medians, histogram_entries
-from settlebook.schemas import DELIVERIES_DDL, NUMBERS
+from settlebook.schemas import DELIVERIES_DDL, NUMBERS, TRADES
 from settlebook.sources import files
+from settlebook.sources.scratch import temporary_stages
 from settlebook.streaming.facts import FirstDeliveries
 from settlebook.streaming.totals import AT_LEAST, AT_MOST, SUM, RunningTotals
 
@@ -65,12 +67,19 @@ class IncrementalKpis:
             {"size": SUM, "low": AT_LEAST, "high": AT_MOST},
         )
 
+    @temporary_stages()
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Take in deliveries. Those dated outside the calendar are set aside, in case it grows."""
+        """Take in deliveries. Those dated outside the calendar are set aside, in case it grows.
+
+        Each use of a stream's batch decodes all its columns again, so one pass picks those out with the repeats.
+        """
         self._resume()
-        outside = batch.join(calendar_days(self._calendar, "trade_date"), "trade_date", "left_anti")
+        dated, is_outside = with_in_calendar(batch, self._calendar.select("cal_date").distinct()), ~F.col("in_calendar")
+        picked, single = stage_repeated(dated, [TRADES.key], also=is_outside)
+        outside = picked.where(is_outside).select(batch.columns)
         set_aside = partial(outside.write.mode("append").parquet, self._set_aside_folder)
-        run_concurrently(self._spark, set_aside, partial(self._update, batch.select(self.inputs)))
+        update = partial(self._update, picked.select(self.inputs), single=single.select(self.inputs))
+        run_concurrently(self._spark, set_aside, update)
 
     def publish(self) -> dict[str, DataFrame]:
         """Replace the three KPI tables under the destination, unless nothing has changed, and return them.
@@ -109,8 +118,10 @@ class IncrementalKpis:
         files.write_bytes(self._spark, note, days.encode())
         self._is_resumed = True
 
-    def _update(self, deliveries: DataFrame, repriced: DataFrame | None = None) -> None:
-        self._facts.apply(in_calendar(deliveries, self._calendar))
+    def _update(
+        self, deliveries: DataFrame, repriced: DataFrame | None = None, single: DataFrame | None = None
+    ) -> None:
+        self._facts.apply(in_calendar(deliveries, self._calendar), single=single)
         self._catch_up(repriced)
 
     def _catch_up(self, repriced: DataFrame | None = None) -> None:

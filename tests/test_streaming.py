@@ -20,6 +20,7 @@ from settlebook.sources import files
 from settlebook.streaming import csv_load, queries, totals
 from settlebook.streaming.facts import CurrentTrades
 from settlebook.streaming.keyed_table import KeyedTable, WhenMatched
+from settlebook.streaming.kpi_refresh import IncrementalKpis
 from settlebook.streaming.runner import feed, landed_deliveries
 from tests import awkward, books
 from tests.books import trade, trade_line
@@ -98,6 +99,34 @@ def test_the_refresh_follows_new_rates_and_a_longer_calendar(spark, tmp_path):
     assert_kpis_equal_a_full_refresh(spark, book, out)
 
 
+def test_setting_deliveries_aside_takes_no_scan_of_its_own(spark, tmp_path):
+    trades = [trade(f"T{seq % 990}", seq) for seq in range(999)] + [trade("early", 999, trade_date="2031-01-01")]
+    one_day = books.calendar("2021-07-01", "2021-07-01")
+    book = Book(spark, books.write_book(tmp_path / "in", trades=trades, trade_calendar=one_day))
+    kpis = IncrementalKpis(book.calendar, book.fx_rates, str(tmp_path / "out"))
+    with recorded_traffic(spark) as traffic:
+        kpis.apply(book.deliveries)
+    # Three passes over the batch, and one over its facts for each of the three totals.
+    assert 0 < traffic["rows_read"] < 6.5 * len(trades)
+
+
+def test_odd_deliveries_that_were_set_aside_count_once_the_calendar_has_their_day(spark, tmp_path):
+    days_twice = books.calendar("2021-07-01", "2021-07-01") * 2
+    book, out = books.write_book(tmp_path / "in", trade_calendar=days_twice), str(tmp_path / "out")
+    early = trade("moved", 1, trade_date="2021-07-02", revenue=1)
+    nameless = [{**trade(None, 3, revenue=4), "trade_date": None}, trade(None, 4, revenue=8), trade(None, 5)]
+    single = [trade("outside", 6, trade_date="2021-07-02", revenue=16), trade("plain", 7, revenue=32)]
+    land(book, "a", [early, early, trade("moved", 2, revenue=2), *nameless, *single])
+
+    def days():
+        daily = queries.kpi_refresh_incremental(spark, book, out).orderBy("trade_date").collect()
+        return [(day.transaction_count, day.total_revenue_usd) for day in daily]
+
+    assert days() == [(3, 2 + 8 + 32)]
+    books.write_book(book)
+    assert days() == [(2, 8 + 32), (2, 1 + 16)]
+
+
 def test_a_rate_raised_after_a_stop_reprices_the_earlier_trades_too(spark, tmp_path, monkeypatch):
     book, out = books.write_book(tmp_path / "in"), str(tmp_path / "out")
     land(book, "a", [trade("T1", 1, currency="EUR")])
